@@ -1,0 +1,96 @@
+"""State for streams in which a row may come, or be corrected, at any delay.
+
+No watermark is safe then, and a correction has to take back what the earlier copy added, which
+Spark's built-in stateful operators do not report. So each batch is appended to a ledger, and only
+the keys in the batch are looked up there. Nothing but those keys' rows is merged or written.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from minutebook.operators.keyed import last_per_key
+from minutebook.sinks.store import Store
+from minutebook.sinks.table import Table
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """An append-only table in which ``merge`` folds all the rows of a ``key`` into its state.
+
+    Once the table has ``compact_at`` folders, the next batch first folds them into one.
+    """
+
+    table: Table
+    key: str
+    merge: Callable[[DataFrame], DataFrame]
+    compact_at: int = 256
+
+    @classmethod
+    def of_latest(cls, table: Table, key: str, order: Sequence[str]) -> "Ledger":
+        """The last row by ``order`` counts, whichever batch brought it."""
+        return cls(table, key, lambda rows: last_per_key(rows, [key], order))
+
+    def current(self) -> DataFrame:
+        return self.merge(self.table.read())
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch, unless it is the one that was recorded last."""
+        if self.table.last_batch_id() == batch_id:
+            return
+        if len(self.table.live_folders()) >= self.compact_at:
+            self.table.replace(self.current().orderBy(self.key))
+        self.table.append(self.merge(rows), batch_id)
+
+    def last_recorded(self) -> DataFrame:
+        return self.table.last_addition().rows
+
+    def before_and_after(self, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The state before and after the last batch, of its own keys or of ``keys`` that include them.
+
+        The range of the keys goes down to the scan, which skips whole earlier batches where ids
+        rise over time. The keys come from files, so Spark broadcasts them if they are small.
+        """
+        batch = self.table.last_addition()
+        keys = (batch.rows if keys is None else keys).select(self.key)
+        lowest, highest = (keys.select(bound(self.key)).scalar() for bound in (F.min, F.max))
+        in_range = batch.earlier.where(F.col(self.key).between(lowest, highest))
+        before = self.merge(in_range.join(keys, self.key, "left_semi"))
+        return before, self.merge(before.unionByName(batch.rows))
+
+
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum every other column by ``keys``."""
+    measures = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def difference(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """By how much each sum changed, for the keys where any did."""
+    measures = [name for name in after.columns if name not in keys]
+    taken_back = before.withColumns({name: -F.col(name) for name in measures})
+    return _without_zeros(summed(after.unionByName(taken_back), keys), keys)
+
+
+def _without_zeros(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sums.where(" or ".join(f"{name} <> 0" for name in sums.columns if name not in keys))
+
+
+class MonthlyTotals:
+    """Stored sums by ``keys``, one of which is ``month``. A batch rewrites only months it changes."""
+
+    def __init__(self, store: Store, name: str, keys: Sequence[str]):
+        self.table = store.table(name, "month")
+        self._changes = store.table(f"{name}_changes", "month")
+        self._keys = keys
+
+    def adjust(self, after: DataFrame, before: DataFrame, batch_id: int) -> list[str]:
+        """Add what ``after`` contributes, take back ``before``, and return the changed months."""
+        self._changes.replace(difference(after, before, self._keys), batch_id=batch_id)
+        changes, months = self._changes.read(), self._changes.partitions()
+        self.table.create_if_absent(changes.schema)
+        totals = summed(self.table.read(months).unionByName(changes), self._keys)
+        self.table.replace(_without_zeros(totals, self._keys), months, batch_id)
+        return months
