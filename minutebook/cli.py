@@ -27,7 +27,9 @@ from minutebook.settings import (
     SendSettings,
     WriteSwitches,
 )
+from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
+from minutebook.sources import usage_files
 from minutebook.sources.tables import Tables
 
 RUN_LOG = "job_runs"
@@ -66,6 +68,9 @@ def _create_invoices(tables: Tables, store: Store, args: argparse.Namespace) ->
         clients=ClientRange(args.lower_client, args.upper_client),
         net_terms_clients=args.net_terms,
     )
+    if args.usage_folder:
+        lines = usage_files.read_folder(tables.spark, args.usage_folder, settings.period)
+        tables = Tables(tables.spark, tables.data_dir, usage_exports=materialize(lines))
     switches = WriteSwitches(args.write_invoices, args.write_files, args.update_crm)
     bills = billing.run_billing(tables, store, settings, switches, args.redo, _termination.is_set)
     return _counted(bills, is_invoiced(), ~is_invoiced())
@@ -73,7 +78,9 @@ def _create_invoices(tables: Tables, store: Store, args: argparse.Namespace) ->
 
 def _send_invoices(tables: Tables, store: Store, args: argparse.Namespace) -> JobResult:
     """queue the day's invoices and report to the bookkeeper"""
-    settings = SendSettings(args.run_date, args.sender, args.bookkeeper, args.exclude, args.template)
+    settings = SendSettings(
+        args.run_date, args.sender, args.bookkeeper, args.exclude, args.template
+    )
     statuses = sending.send_invoices(tables, store, settings)
     return _counted(statuses, F.col("status") == SENT, F.col("status").startswith(ERROR))
 
@@ -81,7 +88,7 @@ def _send_invoices(tables: Tables, store: Store, args: argparse.Namespace) -> Jo
 def _sync_processes(tables: Tables, store: Store, args: argparse.Namespace) -> JobResult:
     """upsert processes and assistants into the dimension"""
     sync.sync_processes(tables, store, args.synced_at)
-    counts = store.table(sync.COUNTS).read().first()
+    counts = store.read(sync.COUNTS).first()
     status = "succeeded" if counts.succeeded else "incomplete"
     return JobResult(status, counts.success_count, counts.error_count)
 
@@ -122,6 +129,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     option = parser.add_argument_group("billing").add_argument
     option("--reference-date", type=date.fromisoformat, help="default: first of last month")
+    option("--usage-folder", help="read the provider's CSV files there, not usage_exports")
     option("--lower-client", type=int, default=ClientRange.lower, help="lowest client number")
     option("--upper-client", type=int, help="first client number that is left out")
     option("--net-terms", type=parse_comma_list, default=(), help="clients with a month to pay")

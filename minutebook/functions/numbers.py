@@ -40,8 +40,17 @@ def overage_minutes(total: Column, included: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Round to cents, halves away from zero."""
-    return F.round(amount, 2).cast(MONEY)
+    """Round to cents, halves away from zero; null if the amount is too large for money."""
+    return F.round(amount, 2).try_cast(MONEY)
+
+
+def money_total(amounts: Column) -> Column:
+    """The sum of an array of amounts. Nulls count as 0, and so does a null array."""
+
+    def add(total: Column, amount: Column) -> Column:
+        return (total + F.zeroifnull(amount)).cast(MONEY_SUM)
+
+    return F.zeroifnull(F.aggregate(amounts, F.lit(0).cast(MONEY_SUM), add))
 
 
 def money_text(amount: Column | str) -> Column:

@@ -19,7 +19,7 @@ def entries(**values: Column) -> Column:
 
 
 def filled(template: Column, data: Column) -> Column:
-    """Replace each entry's token in turn, so only a later entry fills a token that a value holds."""
+    """Replace each entry's token in turn. A token inside a value is left to later entries."""
 
     def fill_one(text: Column, entry: Column) -> Column:
         return F.replace(text, _token(entry["key"]), text_or(entry["value"], NULL_VALUE_TEXT))

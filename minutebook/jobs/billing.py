@@ -1,12 +1,15 @@
 """The monthly billing run: meter every client, apply its contract, and store what follows."""
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.numbers import MONEY
+from minutebook.jobs import counters
 from minutebook.jobs.client_files import ALL_TABLES, ClientFiles
 from minutebook.operators import clients, crm, invoicing, master_data, metering, reports
 from minutebook.session import side_by_side
@@ -19,15 +22,19 @@ BILLS = "bills"
 REJECTS = "billing_rejects"
 INVOICES = "invoice_documents"
 ATTACHMENTS = "invoice_attachments"
-COUNTERS = "usage_counters"
-COUNTER_UPDATES = "counter_updates"
-ACCOUNTS = "crm_accounts"
+BACKFILL = "billing_backfill"
+
+Writes = dict[str, Callable[[], object]]
 
 
 class Stopped(RuntimeError):
     """The run was asked to stop and did so between two writes. Running it again completes it."""
 
 
+class SettingsChanged(ValueError):
+    """The period was billed with other settings, so this run cannot complete that one."""
+
+
 def billed_minutes(tables: Tables, settings: BillingSettings) -> DataFrame:
     """The minutes of every billable client. Fails if the period has no usage file."""
     usage_files.require_period(tables.usage_exports, settings.period)
@@ -60,40 +67,85 @@ def run_billing(
     """Bill one period and return one row per billable client.
 
     The bills are stored first, and invoices and counters are made from the stored bills. Every
-    output is committed by itself, and one that the period already has is left alone. So a stopped
-    run can be started again, even after the inputs have moved on, and no client is invoiced or
-    counted twice. ``redo`` bills the period afresh and replaces its outputs.
+    output appears whole or not at all, and one that the period already has is left alone. So a
+    stopped run can be started again, even after the inputs have moved on, and no client is invoiced
+    or counted twice. ``redo`` first withdraws the period's outputs, to bill it afresh.
     """
-    period = settings.period.key
-    computed = bills(tables, settings)
     files = ClientFiles(tables, settings)
     if not switches.any:
-        return with_report_flag(computed, files)
+        return with_report_flag(bills(tables, settings), files)
 
-    def missing(name: str) -> bool:
-        return redo or not store.has_period(name, period)
+    usage_files.require_period(tables.usage_exports, settings.period)
+    missing = _missing_outputs(store, settings, switches, redo)
+    files.prepare(missing)
 
     def unless_stopped(write: Callable[[], object]) -> None:
         if should_stop():
-            raise Stopped(f"billing for {period} is not complete")
+            raise Stopped(f"billing for {settings.period.key} is not complete")
         write()
 
-    writes = files.writes(store, list(filter(missing, ALL_TABLES))) if switches.files else []
-    if missing(BILLS):
-        unless_stopped(lambda: store.save_period(BILLS, with_report_flag(computed, files), period))
-    stored = store.table(BILLS, "period").read_partition(period)
+    def complete(writes: Writes) -> None:
+        due = (write for name, write in writes.items() if name in missing)
+        side_by_side(store.spark, *(partial(unless_stopped, write) for write in due))
+
+    def bill() -> DataFrame:
+        complete({BILLS: lambda: _write_bills(tables, files, store, settings)})
+        stored = store.read_period(BILLS, settings.period.key).drop("settings")
+        complete(_writes_from_bills(stored, tables, store, settings))
+        return stored
 
-    outputs = {REJECTS: lambda: store.save_period(REJECTS, _rejects(tables, stored, settings), period)}
-    if switches.invoices:
-        links = invoicing.attachment_links(stored, settings.period)
-        outputs[INVOICES] = lambda: write_documents(stored, store, settings)
-        outputs[ATTACHMENTS] = lambda: store.save_period(ATTACHMENTS, links, period)
-    if switches.crm:
-        outputs[COUNTERS] = lambda: store.save_period(COUNTERS, crm.usage_counters(stored), period)
-        outputs[ACCOUNTS] = lambda: write_counters(stored, tables.crm_accounts, store, period)
-    writes += [write for name, write in outputs.items() if missing(name)]
-    side_by_side(store.spark, (partial(unless_stopped, write) for write in writes))
-    return stored
+    stored_bills, _ = side_by_side(store.spark, bill, lambda: complete(files.writes(store)))
+    return stored_bills
+
+
+def _missing_outputs(
+    store: Store, settings: BillingSettings, switches: WriteSwitches, redo: bool
+) -> list[str]:
+    """The tables that are switched on and lack the period."""
+    period = settings.period.key
+    outputs = [
+        *([INVOICES, ATTACHMENTS] if switches.invoices else []),
+        *(ALL_TABLES if switches.files else []),
+        *([counters.TOTALS, counters.ACCOUNTS] if switches.crm else []),
+        REJECTS,
+        BILLS,
+    ]
+    if redo:
+        # The bills go last, so that a stop here never leaves invoices without their bills.
+        for name in outputs:
+            store.table(name).withdraw_partition(period)
+    elif store.has_period(BILLS, period):
+        earlier = store.read_period(BILLS, period).select("settings").first()
+        if earlier and earlier.settings != _as_text(settings):
+            raise SettingsChanged(f"{period} was billed with {earlier.settings}")
+    return [name for name in outputs if not store.has_period(name, period)]
+
+
+def _as_text(settings: BillingSettings) -> str:
+    invoice_month = {"invoice_month": f"{settings.invoice_month:%Y-%m}"}
+    return json.dumps(asdict(settings) | invoice_month, default=str)
+
+
+def _write_bills(
+    tables: Tables, files: ClientFiles, store: Store, settings: BillingSettings
+) -> None:
+    computed = with_report_flag(bills(tables, settings), files)
+    stamped = computed.withColumn("settings", F.lit(_as_text(settings)))
+    store.save_period(BILLS, stamped, settings.period.key)
+
+
+def _writes_from_bills(
+    bills: DataFrame, tables: Tables, store: Store, settings: BillingSettings
+) -> Writes:
+    period = settings.period.key
+    links = invoicing.attachment_links(bills, settings.period)
+    return {
+        INVOICES: lambda: write_documents(bills, store, settings),
+        ATTACHMENTS: lambda: store.save_period(ATTACHMENTS, links, period),
+        counters.TOTALS: lambda: counters.write_totals(bills, store, period),
+        counters.ACCOUNTS: lambda: counters.update(bills, tables.crm_accounts, store, period),
+        REJECTS: lambda: store.save_period(REJECTS, _rejects(tables, bills, settings), period),
+    }
 
 
 def _rejects(tables: Tables, bills: DataFrame, settings: BillingSettings) -> DataFrame:
@@ -117,19 +169,18 @@ def read_documents(store: Store, period: str) -> DataFrame:
     return store.table(INVOICES, "period", "json").read_partition(period)
 
 
-def planned_counters(billed: DataFrame, accounts: DataFrame, store: Store, period: str) -> DataFrame:
-    """The period's counter updates, starting from what its first run found in the accounts."""
-    updates = store.table(COUNTER_UPDATES, "period")
-    earlier = updates.read_partition(period) if period in updates.partitions() else None
-    return crm.counter_updates(billed, accounts, earlier)
-
-
-def write_counters(billed: DataFrame, accounts: DataFrame, store: Store, period: str) -> DataFrame:
-    """Store the counter updates, then the accounts as they are after them; return the updates."""
-    planned = planned_counters(billed, accounts, store, period)
-    updates = store.save_period(COUNTER_UPDATES, planned, period)
-    store.save_period(ACCOUNTS, crm.with_counters_updated(accounts, updates), period)
-    return updates
+def stored_totals(store: Store, period: str) -> DataFrame:
+    """Per client, the invoices and the lifetime counter that are really stored for a period."""
+    invoices = (
+        invoicing.document_summary(read_documents(store, period))
+        .groupBy("client_number")
+        .agg(
+            F.count("*").alias("invoice_count"),
+            F.sum("total_amount").cast(MONEY).alias("total_amount"),
+        )
+    )
+    totals = store.read_period(counters.TOTALS, period).select("client_number", "lifetime_minutes")
+    return invoices.join(totals, "client_number", "left")
 
 
 def write_back_usage(
@@ -139,7 +190,7 @@ def write_back_usage(
     period, accounts = settings.period.key, tables.crm_accounts
     billed = billed_minutes(tables, settings)
     if not update:
-        return planned_counters(billed, accounts, store, period)
+        return counters.planned(billed, accounts, store, period)
     without_account = (
         clients.billable(tables.client_orgs, settings.clients)
         .join(crm.first_accounts(accounts), "client_number", "left_anti")
@@ -147,37 +198,26 @@ def write_back_usage(
     )
     updates, _ = side_by_side(
         store.spark,
-        [
-            lambda: write_counters(billed, accounts, store, period),
-            lambda: store.save_period("clients_without_account", without_account, period),
-        ],
+        lambda: counters.update(billed, accounts, store, period),
+        lambda: store.save_period("clients_without_account", without_account, period),
     )
     return updates
 
 
-def stored_totals(store: Store, period: str) -> DataFrame:
-    """Per client, the invoices and the lifetime counter that are really stored for a period."""
-    invoices = (
-        invoicing.document_summary(read_documents(store, period))
-        .groupBy("client_number")
-        .agg(F.count("*").alias("invoice_count"), F.sum("total_amount").cast(MONEY).alias("total_amount"))
-    )
-    counters = store.table(COUNTERS, "period").read_partition(period)
-    return invoices.join(counters.select("client_number", "lifetime_minutes"), "client_number", "left")
-
-
 def backfill(
     tables: Tables,
     store: Store,
     limits: ClientRange = ClientRange(),
-    periods: Sequence[str] | None = None,
+    periods: Sequence[str] = (),
 ) -> DataFrame:
     """Store minutes and overage, on today's terms, for all periods or only the named ones."""
-    billable = clients.billable(tables.client_orgs, limits)
-    minutes = metering.billed_minutes_by_period(billable, tables.usage_exports, tables.assistant_runs)
-    if periods is not None:
+    minutes = metering.billed_minutes_by_period(
+        clients.billable(tables.client_orgs, limits), tables.usage_exports, tables.assistant_runs
+    )
+    if periods:
         minutes = minutes.where(F.col("period").isin(*periods))
-    charged = invoicing.with_overage(minutes, tables.crm_accounts)
-    table = store.table("billing_backfill", "period")
-    table.replace(charged.select(*minutes.columns, "overage_minutes", "overage_amount"), periods)
-    return table.read()
+    charged = invoicing.with_overage(minutes, tables.crm_accounts).select(
+        *minutes.columns, "overage_minutes", "overage_amount"
+    )
+    store.table(BACKFILL, "period").replace_partitions(charged, periods)
+    return store.read(BACKFILL)

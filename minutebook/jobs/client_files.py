@@ -1,6 +1,6 @@
 """Writing each client's monthly report tables and exports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from minutebook.functions.paths import export_name
 from minutebook.operators import reports
 from minutebook.operators.clients import billable
-from minutebook.operators.keyed import stacked
+from minutebook.operators.keyed import numbered, stacked, summed
 from minutebook.session import side_by_side
 from minutebook.settings import BillingSettings
 from minutebook.sinks.scratch import materialize
@@ -30,6 +30,7 @@ EXPORT_TABLES = {
     "unattended_processes": ["row_id"],
 }
 ALL_TABLES = REPORT_TABLES | EXPORT_TABLES
+TABLE_OF_EXPORT = {kind: kind for kind in EXPORT_TABLES} | {"runtime_report": "run_data"}
 
 
 class ClientFiles:
@@ -39,19 +40,24 @@ class ClientFiles:
         self.tables = tables
         self.period = settings.period
         self.clients = billable(tables.client_orgs, settings.clients)
+        self._name_assistants = settings.name_assistants
         self._metered: DataFrame | None = None
 
     def reported(self) -> DataFrame:
+        """The runs that the report shows, by workspace."""
         if self._metered is not None:
             return self._metered
-        tables = self.tables
         return reports.report_runs(
-            tables.process_runs, tables.step_runs, tables.assistant_runs, self.period
+            self.tables.process_runs,
+            self.tables.step_runs,
+            self.tables.assistant_runs,
+            self.period,
+            self._name_assistants,
         )
 
-    def meter_once(self) -> None:
-        """Store the reported runs, so that the tables built on them do not each read all steps."""
-        if self._metered is None:
+    def prepare(self, names: Iterable[str]) -> None:
+        """Meter the runs once if several of the named tables would each read all steps."""
+        if self._metered is None and len(REPORT_TABLES.keys() & names) > 1:
             self._metered = materialize(self.reported())
 
     def usage_pivot(self) -> DataFrame:
@@ -76,31 +82,26 @@ class ClientFiles:
 
     def workbooks(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """The report as spreadsheet files, one sheet per table, for attaching or handing out."""
-        self.meter_once()
-        months = {f"minutes_{m:%Y_%m}": f"{m:%Y-%m}" for m in self.period.reported.months}
-        layout = {
-            "usage_pivot": ("Usage Pivot", {"process": "Process", **months}),
-            "daily_compare": ("Two Month Run Compare", {"day_of_month": "Day", **months}),
-            "run_data": ("Run Data", reports.RUN_DATA_HEADERS),
-            "overage_sheet": ("Overage Calculation", {"label": "Item", "value": "Value"}),
-        }
+        self.prepare(REPORT_TABLES)
+        months = {reports.month_column(m): f"{m:%Y-%m}" for m in self.period.reported.months}
+        pivot, compare = {"process": "Process", **months}, {"day_of_month": "Day", **months}
+        overage = {"label": "Item", "value": "Value"}
+        run_data = numbered(self.run_data(), ["client_number"], REPORT_TABLES["run_data"], "row_no")
         sheets = [
-            Sheet(title, getattr(self, name)(), headers, REPORT_TABLES[name])
-            for name, (title, headers) in layout.items()
+            Sheet("Usage Pivot", self.usage_pivot(), pivot, line="row_no"),
+            Sheet("Two Month Run Compare", self.daily_compare(), compare, line="day_of_month"),
+            Sheet("Run Data", run_data, reports.RUN_DATA_HEADERS, line="row_no"),
+            Sheet("Overage Calculation", self.overage_sheet(), overage, line="line_no"),
         ]
         return workbooks(sheets, "client_number", rows_per_file)
 
-    def writes(self, store: Store, names: Sequence[str]) -> list[Callable[[], None]]:
-        """One action per named table that replaces this period in it."""
-        if len(REPORT_TABLES.keys() & set(names)) > 1:
-            self.meter_once()
-        return [partial(self._write, store, name) for name in names]
+    def writes(self, store: Store) -> dict[str, Callable[[], None]]:
+        """Per table, the action that replaces this period in it."""
+        return {name: partial(self._write, store, name) for name in ALL_TABLES}
 
-    def write(self, store: Store, names: Sequence[str]) -> None:
-        side_by_side(store.spark, self.writes(store, names))
-
-    def read(self, store: Store, name: str) -> DataFrame:
-        return store.client_table(name).read_partition(self.period.key)
+    def write(self, store: Store, names: Collection[str]) -> None:
+        self.prepare(names)
+        side_by_side(store.spark, *(partial(self._write, store, name) for name in names))
 
     def _write(self, store: Store, name: str) -> None:
         store.client_table(name).write(getattr(self, name)(), self.period.key, ALL_TABLES[name])
@@ -111,26 +112,27 @@ def write_exports(files: ClientFiles, store: Store) -> DataFrame:
 
     Every client has both process exports, even if empty; only a client with runs has a report.
     """
-    tables = {name: name for name in EXPORT_TABLES} | {"runtime_report": "run_data"}
-    files.write(store, list(tables.values()))
-    found = (
-        files.read(store, name).select("client_number", F.lit(kind).alias("kind"), F.lit(1).alias("row"))
-        for kind, name in tables.items()
-    )
-    always = files.clients.select("client_number", F.explode(F.lit(list(EXPORT_TABLES))).alias("kind"))
-    period = F.lit(files.period.key)
-    return (
-        stacked(always, *found)
-        .groupBy("client_number", "kind")
-        .agg(
-            period.alias("period"),
-            export_name("client_number", "kind", period).alias("export_name"),
-            F.count("row").alias("row_count"),
-        )
+    period = files.period.key
+    files.write(store, TABLE_OF_EXPORT.values())
+
+    def counting(rows: DataFrame, kind: str, each: int) -> DataFrame:
+        return rows.select("client_number", F.lit(kind).alias("kind"), F.lit(each).alias("rows"))
+
+    due = [counting(files.clients, kind, each=0) for kind in EXPORT_TABLES]
+    found = [
+        counting(store.read_period(name, period), kind, each=1)
+        for kind, name in TABLE_OF_EXPORT.items()
+    ]
+    return summed(stacked(*due, *found), ["client_number", "kind"]).select(
+        "client_number",
+        "kind",
+        F.lit(period).alias("period"),
+        export_name("client_number", "kind", F.lit(period)).alias("export_name"),
+        F.col("rows").alias("row_count"),
     )
 
 
 def write_usage_csv(lines: DataFrame, store: Store, period: str) -> None:
-    """Hand out the split usage file: a folder of CSV per client, under the provider's own header."""
+    """Hand out the split usage file: a folder of CSV per client, under the provider's header."""
     table = store.client_table("unattended_csv", "csv")
     table.write(lines.withColumnsRenamed(HEADERS), period, order=["row_id"], hide=["row_id"])

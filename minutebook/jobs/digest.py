@@ -1,6 +1,6 @@
 """The monthly digest of code changes, and its running archive page."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.operators import digest
@@ -39,17 +39,18 @@ def write_digest(tables: Tables, store: Store, settings: DigestSettings) -> Data
 
 def archive_months(pulls: DataFrame, store: Store) -> None:
     """Store a section for each month among the merged pull requests, replacing an earlier one."""
-    store.table(SECTIONS, "month").replace(digest.archive_sections(pulls), partitions=[])
+    store.table(SECTIONS, "month").replace_partitions(digest.archive_sections(pulls))
 
 
 def publish_page(store: Store) -> DataFrame:
-    """Write the archive as one text, newest month first, and return its numbered sections."""
-    # One row per calendar month, so one task can order them all.
-    newest_first = Window.partitionBy(F.lit("page")).orderBy(F.desc("month"))
-    sections = store.table(SECTIONS, "month").read()
-    numbered = sections.select("month", F.row_number().over(newest_first).alias("section_no"), "section")
+    """Write the archive as text, newest month first, and return its numbered sections.
+
+    A page too long for one task comes as several files, which follow each other in name order.
+    """
+    newest_first = F.lit(store.table(SECTIONS).partitions()[::-1]).cast("array<string>")
+    section_no = F.array_position(newest_first, F.col("month")).cast("int")
+    sections = store.read(SECTIONS).select("month", section_no.alias("section_no"), "section")
     # The text writer ends each row with the line feed that is taken off here.
     text = F.left("section", F.length("section") - 1).alias("value")
-    page = numbered.coalesce(1).sortWithinPartitions("section_no").select(text)
-    store.table(PAGE, file_format="text").replace(page)
-    return numbered
+    store.table(PAGE, file_format="text").replace(sections.orderBy("section_no").select(text))
+    return sections

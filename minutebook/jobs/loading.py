@@ -22,7 +22,7 @@ RUN_TABLES = ("process_runs", "step_runs", "assistant_runs")
 def quarantine(responses: DataFrame, endpoint: str, store: Store) -> None:
     """Keep an endpoint's unusable responses, with the reason, in ``quarantined_responses``."""
     bad = pages.bad_responses(pages.of_endpoint(responses, endpoint))
-    store.table("quarantined_responses", "endpoint").replace(bad, [endpoint])
+    store.table("quarantined_responses", "endpoint").replace_partition(bad, endpoint)
 
 
 def check_listings(responses: DataFrame, store: Store) -> DataFrame:
@@ -33,41 +33,47 @@ def check_listings(responses: DataFrame, store: Store) -> DataFrame:
 
 
 def load_usage_files(folder: str, store: Store, period: BillingPeriod | None = None) -> DataFrame:
-    """Load a download folder, or one period of it, into ``usage_lines`` and return the lines.
+    """Load a download folder, or one period of it, into ``usage_lines`` and return that table.
 
-    Lines with unreadable numbers and files that were passed over are listed beside them.
+    Lines with unreadable numbers and files that were passed over are listed beside it.
     """
     spark = store.spark
-    periods = [period.key] if period else None
-    table = store.table("usage_lines", "period")
-    table.replace(usage_files.read_folder(spark, folder, period), periods)
-    lines = table.read(periods)
+    typed = usage_files.typed_lines(usage_files.read_folder(spark, folder, period))
+    store.table("usage_lines", "period").replace_partitions(typed, [period.key] if period else [])
+    lines = store.read("usage_lines")
     strays = F.lit(usage_files.stray_files(spark, folder)).cast("array<string>")
-    bad_lines = store.table("usage_bad_numbers", "period")
     side_by_side(
         spark,
-        [
-            lambda: bad_lines.replace(lines.where("has_bad_number"), periods),
-            lambda: store.save("usage_ignored_files", spark.tvf.explode(strays).toDF("file_name")),
-        ],
+        lambda: store.save("usage_bad_numbers", lines.where("has_bad_number")),
+        lambda: store.save("usage_ignored_files", spark.tvf.explode(strays).toDF("file_name")),
     )
     return lines
 
 
+def load_fetched_runs(fetched: DataFrame, store: Store) -> None:
+    """Append the runs and steps of a fetch to stored tables shaped like the input tables.
+
+    Loading a fetch twice adds exact repeats, which no job counts.
+    """
+
+    def load(name: str) -> None:
+        store.table(name).append(listings.fetched_copies(fetched, name))
+
+    side_by_side(store.spark, *(partial(load, name) for name in RUN_TABLES))
+
+
 def merge_run_history(process_runs: DataFrame, responses: DataFrame, store: Store) -> DataFrame:
     """Store the history with the polled runs merged in, by start month, and return it."""
     merged = history.merged_history(process_runs, listings.polled_runs(responses))
     by_month = merged.withColumn("start_month", text_or(utc_month("started_at"), "undated"))
     without_id = pages.page_entries(responses, "process-runs").where(F.col("entry.id").isNull())
-    stored, *_ = side_by_side(
+    side_by_side(
         store.spark,
-        [
-            lambda: store.save("run_history", by_month, "start_month"),
-            lambda: quarantine(responses, "process-runs", store),
-            lambda: store.save("quarantined_run_entries", without_id),
-        ],
+        lambda: store.save("run_history", by_month, "start_month"),
+        lambda: quarantine(responses, "process-runs", store),
+        lambda: store.save("quarantined_run_entries", without_id),
     )
-    return stored.drop("start_month")
+    return store.read("run_history").drop("start_month")
 
 
 def validate_runs(tables: Tables, store: Store) -> DataFrame:
@@ -76,21 +82,30 @@ def validate_runs(tables: Tables, store: Store) -> DataFrame:
     Each ``checked_<table>`` is written in one pass: its ``ok`` partition holds the clean rows, and
     the other partitions are the quarantine.
     """
+    spark = store.spark
+    checks = (partial(tables.check_schema, name) for name in ("client_orgs", *RUN_TABLES))
+    side_by_side(spark, *checks)
+
+    workspaces = stacked(*(getattr(tables, name).select("workspace_id") for name in RUN_TABLES))
+    parents = tables.step_runs.select("process_run_id")
+    unknown_workspaces, unknown_runs = side_by_side(
+        spark,
+        lambda: history.dangling(workspaces, tables.client_orgs.select("workspace_id")),
+        lambda: history.dangling(parents, tables.process_runs.select("id")),
+    )
 
     def validate(source: str) -> DataFrame:
         copies = getattr(tables, source)
-        parents = tables.process_runs if source == "step_runs" else None
-        judged = history.with_verdict(copies, tables.client_orgs, parents)
+        judged = history.with_verdict(copies, unknown_workspaces, unknown_runs)
         stored = store.save(f"checked_{source}", judged, "verdict")
         return history.verdict_counts(copies, stored).select(F.lit(source).alias("source"), "*")
 
-    side_by_side(store.spark, (partial(tables.check_schema, n) for n in ("client_orgs", *RUN_TABLES)))
-    return stacked(*side_by_side(store.spark, (partial(validate, name) for name in RUN_TABLES)))
+    return stacked(*side_by_side(spark, *(partial(validate, name) for name in RUN_TABLES)))
 
 
-def append_run_log(loggable: DataFrame, store: Store) -> DataFrame:
+def append_run_log(loggable: DataFrame, tables: Tables, store: Store) -> DataFrame:
     """Add the runs that the log lacks, creating it if need be, and return the whole log."""
     log = store.table("run_log")
     log.create_if_absent(StructType.fromDDL(history.RUN_LOG_SCHEMA))
-    log.append(history.new_log_rows(loggable, log.read()))
+    log.append(history.new_log_rows(loggable, log.read(), tables.dim_processes, tables.client_orgs))
     return log.read()

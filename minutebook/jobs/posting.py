@@ -13,7 +13,9 @@ from minutebook.sinks.store import Store
 from minutebook.sources.tables import Tables
 
 
-def post_period(tables: Tables, store: Store, settings: BillingSettings, service: Service) -> DataFrame:
+def post_period(
+    tables: Tables, store: Store, settings: BillingSettings, service: Service
+) -> DataFrame:
     """Create the period's stored invoices, billing it first if need be, and attach the reports.
 
     Returns one row per invoice. Its ``outcome`` is ``posted``, ``try_again`` after a passing
@@ -23,10 +25,12 @@ def post_period(tables: Tables, store: Store, settings: BillingSettings, service
 
     def post_invoices() -> DataFrame:
         billing.run_billing(tables, store, settings, WriteSwitches(invoices=True))
-        return accounting.post_invoices(billing.read_documents(store, period), service, store, period)
+        documents = billing.read_documents(store, period)
+        return accounting.post_invoices(documents, service, store, period)
 
-    posted, reports = side_by_side(store.spark, [post_invoices, ClientFiles(tables, settings).workbooks])
-    links = store.table(billing.ATTACHMENTS, "period").read_partition(period)
+    files = ClientFiles(tables, settings)
+    posted, reports = side_by_side(store.spark, post_invoices, files.workbooks)
+    links = store.read_period(billing.ATTACHMENTS, period)
     attached = (
         accounting.attach_files(reports, links, posted, service, store, period)
         .groupBy("client_number")

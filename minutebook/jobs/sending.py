@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 
 from minutebook.operators import sending
+from minutebook.operators.keyed import upsert
+from minutebook.services import accounting
+from minutebook.services.http import Service
 from minutebook.session import side_by_side
 from minutebook.settings import SendSettings
 from minutebook.sinks.store import Store
@@ -14,27 +17,37 @@ REQUESTS = "send_requests"
 MAILS = "bookkeeper_mails"
 
 
-def send_invoices(tables: Tables, store: Store, settings: SendSettings) -> DataFrame:
+def send_invoices(
+    tables: Tables, store: Store, settings: SendSettings, service: Service | None = None
+) -> DataFrame:
     """Store the day's statuses, its send requests and the bookkeeper's mail; return the statuses.
 
-    A rerun replaces that day's outputs and no others.
+    Statuses follow the landed answers of the accounting system. Given that ``service``, the job
+    first has it send what has not gone out. A rerun replaces that day's outputs and no others.
     """
     if not settings.sender.strip() or not settings.bookkeeper.strip():
         raise ValueError("both the sender's and the bookkeeper's address are needed")
     template = read_template(store.spark, "sent_invoices.html", settings.template_path)
     day = settings.run_date.isoformat()
-    found = sending.day_statuses(
-        tables.invoices, tables.api_responses, settings.run_date, settings.excluded_customers
-    )
-    statuses = store.save_period(STATUSES, found, day)
+
+    def statuses_by(answers: DataFrame) -> DataFrame:
+        excluded = settings.excluded_customers
+        return sending.day_statuses(tables.invoices, answers, settings.run_date, excluded)
+
+    answers = sending.landed_answers(tables.api_responses)
+    if service is not None:
+        requests = sending.send_requests(statuses_by(answers))
+        receipts = accounting.send_invoices(requests, service, store, day)
+        fresh = receipts.select("invoice_id", "status").toDF(*answers.columns)
+        answers = upsert(answers, fresh, "id")
+
+    statuses = store.save_period(STATUSES, statuses_by(answers), day)
     mail = sending.summary_mail(
         statuses, template, settings.sender, settings.bookkeeper, store.path(STATUSES)
     )
     side_by_side(
         store.spark,
-        [
-            lambda: store.save_period(REQUESTS, sending.send_requests(statuses), day),
-            lambda: store.save_period(MAILS, mail, day),
-        ],
+        lambda: store.save_period(REQUESTS, sending.send_requests(statuses), day),
+        lambda: store.save_period(MAILS, mail, day),
     )
     return statuses

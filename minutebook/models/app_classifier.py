@@ -41,7 +41,9 @@ def train(tagged: DataFrame) -> PipelineModel | None:
     apps = StringIndexer(inputCol="app_label", outputCol="label").fit(tagged)
     if not apps.labels:
         return None
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True
+    )
     bayes = NaiveBayes(modelType="complement", smoothing=_SMOOTHING)
     fitted = bayes.fit(hashing.transform(_with_words(apps.transform(tagged))))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_app", labels=apps.labels)

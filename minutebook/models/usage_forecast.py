@@ -22,7 +22,7 @@ DECAYS = (0.5, 0.2, 0.35, 0.65, 0.8)
 def _histories(metered: DataFrame, month: date) -> DataFrame:
     """Per workspace its ``past`` months, newest first with ``age`` 1, and two exact totals."""
     age = month_index(F.lit(month)) - month_index(utc_date("started_at"))
-    is_past = F.col("age") >= 1
+    past_month = F.when(F.col("age") >= 1, F.struct("age", "runs", "minutes"))
     return (
         runs.started(metered)
         .groupBy("workspace_id", age.alias("age"))
@@ -30,7 +30,7 @@ def _histories(metered: DataFrame, month: date) -> DataFrame:
         .groupBy("workspace_id")
         .agg(
             # One element per calendar month at most.
-            F.sort_array(F.collect_list(F.when(is_past, F.struct("age", "runs", "minutes")))).alias("past"),
+            F.sort_array(F.collect_list(past_month)).alias("past"),
             runs.minutes_where(F.col("age") == 1).alias("last_minutes"),
             runs.minutes_where(F.col("age") == 0).alias("actual_minutes"),
         )

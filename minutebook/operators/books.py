@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.dates import month_key
 from minutebook.functions.fields import records_where
-from minutebook.functions.numbers import MONEY_SUM, sum_or_zero
+from minutebook.functions.numbers import MONEY_SUM, money_total, sum_or_zero
 from minutebook.functions.text import text_or
 from minutebook.operators.graphs import climb
 from minutebook.operators.invoicing import SALES_LINE
@@ -29,9 +29,6 @@ def line_audit(invoices: DataFrame) -> DataFrame:
     The lines are folded inside their row, so there is no shuffle.
     """
 
-    def add_amount(total: Column, line: Column) -> Column:
-        return (total + F.zeroifnull(line["amount"])).cast(MONEY_SUM)
-
     def is_mispriced(line: Column) -> Column:
         detail = line["sales_item_line_detail"]
         return line["amount"] != F.round(detail["qty"] * detail["unit_price"], 2)
@@ -41,7 +38,7 @@ def line_audit(invoices: DataFrame) -> DataFrame:
         "id",
         "total_amt",
         F.zeroifnull(F.array_size("lines")).alias("sales_lines"),
-        F.zeroifnull(F.aggregate("lines", F.lit(0).cast(MONEY_SUM), add_amount)).alias("line_total"),
+        money_total(F.col("lines.amount")).alias("line_total"),
         F.zeroifnull(F.array_size(F.filter("lines", is_mispriced))).alias("mispriced_lines"),
     )
     verdict = (
@@ -89,6 +86,7 @@ def revenue_by_item(invoices: DataFrame) -> DataFrame:
     """
     items = F.transform("lines.sales_item_line_detail.item_ref.value", lambda item: text_or(item))
     item_id = F.col("items")[F.col("position")]
+    is_first_of_item = F.array_position("items", item_id) - 1 == F.col("position")
     per_customer = (
         booked(invoices)
         .select(month_key("txn_date").alias("month"), "customer_id", _sales_lines().alias("lines"))
@@ -98,7 +96,7 @@ def revenue_by_item(invoices: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.col("position") == 0).alias("invoices"),
-            F.count_if(F.array_position("items", item_id) - 1 == F.col("position")).alias("with_item"),
+            F.count_if(is_first_of_item).alias("with_item"),
             F.sum("line.sales_item_line_detail.qty").alias("quantity"),
             F.sum("line.amount").alias("revenue"),
         )

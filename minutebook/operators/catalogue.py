@@ -33,10 +33,11 @@ def latest_visits(responses: DataFrame) -> DataFrame:
     """
     visits = pages.of_endpoint(responses, *ENDPOINTS)
     newest = visits.groupBy("scope").agg(F.max("scan_id").alias("scan_id"))
-    last_answers = last_per_key(visits, ["scope", "endpoint", "page_no"], ["scan_id", "response_id"])
-    current = join_grouped(last_answers, newest, ["scope", "scan_id"], "left_semi")
+    answers = last_per_key(visits, ["scope", "endpoint", "page_no"], ["scan_id", "response_id"])
+    current = join_grouped(answers, newest, ["scope", "scan_id"], "left_semi")
     is_workspace = F.col("endpoint") == "workspace"
-    entries = F.filter(pages.parsed_body("processes")["data"], lambda entry: entry["id"].isNotNull())
+    listed = pages.parsed_body("processes")["data"]
+    entries = F.filter(listed, lambda entry: entry["id"].isNotNull())
     return pages.with_page_flags(current).select(
         F.col("scope").alias("workspace_id"),
         "endpoint",
@@ -55,10 +56,9 @@ def visit_summaries(visits: DataFrame) -> DataFrame:
         F.sum(F.array_size("entries")).alias("entries"),
         F.any_value("workspace", True).alias("workspace"),
     )
-    sizes = (F.sum(F.when(F.col("endpoint") == name, F.col("entries"))).alias(name) for name in LISTS)
     summaries = by_listing.groupBy("workspace_id").agg(
         (F.count_if("whole") == len(ENDPOINTS)).alias("whole"),
-        *sizes,
+        *(F.sum(F.when(F.col("endpoint") == name, F.col("entries"))).alias(name) for name in LISTS),
         F.any_value("workspace", True).alias("workspace"),
     )
     return summaries.select("*", *listings.workspace_attributes("workspace")).drop("workspace")
@@ -137,7 +137,10 @@ def dimension_changes(dim_processes: DataFrame, source: DataFrame) -> DataFrame:
         ),
     )
     change = (
-        F.when(~in_old, "insert").when(~in_new, "stale").when(changed == "", "same").otherwise("update")
+        F.when(~in_old, "insert")
+        .when(~in_new, "stale")
+        .when(changed == "", "same")
+        .otherwise("update")
     )
     return old.join(new, "process_id", "full").select(
         "process_id",
@@ -160,8 +163,9 @@ def owned_workspaces(client_orgs: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def _sightings(responses: DataFrame) -> DataFrame:
-    entries = listings.identified_entries(responses, *LISTS)
-    return entries.withColumns({"process_id": F.col("entry.id"), "process_name": F.col("entry.name")})
+    return listings.identified_entries(responses, *LISTS).withColumns(
+        {"process_id": F.col("entry.id"), "process_name": F.col("entry.name")}
+    )
 
 
 def page_upserts(responses: DataFrame, workspaces: DataFrame) -> DataFrame:

@@ -30,10 +30,9 @@ def screening_verdict(limits: ClientRange) -> Column:
 def screened(client_orgs: DataFrame, limits: ClientRange) -> DataFrame:
     """Every client with the value of its number and its verdict."""
     number = F.col("client_number")
+    value = F.when(is_digits(number, limits.max_digits), number.try_cast("bigint"))
     return client_orgs.select(
-        number,
-        F.when(is_digits(number, limits.max_digits), number.try_cast("bigint")).alias("client_value"),
-        screening_verdict(limits).alias("verdict"),
+        number, value.alias("client_value"), screening_verdict(limits).alias("verdict")
     )
 
 

@@ -72,8 +72,18 @@ def with_terms(clients: DataFrame, crm_accounts: DataFrame) -> DataFrame:
     )
 
 
-def usage_counters(bills: DataFrame) -> DataFrame:
-    """Both counters after the period for each client with an account, whatever fields that has."""
+def usage_counters(bills: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Both counters after the period for each client with an account, whatever fields that has.
+
+    ``earlier`` is as in :func:`counter_updates`.
+    """
+    if earlier is not None:
+        first_found = earlier.where(F.col("field_name") == LIFETIME).select(
+            "client_number", whole_number_or_zero(F.col("old_value")).alias("first_found")
+        )
+        bills = bills.join(first_found, "client_number", "left").withColumn(
+            "lifetime_minutes", F.coalesce("first_found", "lifetime_minutes")
+        )
     return bills.where(F.col("account_id").isNotNull()).select(
         "client_number",
         "account_id",

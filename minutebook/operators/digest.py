@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.dates import month_label, utc_date, utc_month
 from minutebook.functions.fields import records_where
 from minutebook.functions.text import joined_in_order, stripped, text_or
-from minutebook.operators.keyed import join_grouped
+from minutebook.operators.keyed import join_grouped, numbered, summed
 from minutebook.periods import Span
 
 NO_APP = "Unassigned"
@@ -47,7 +47,7 @@ def _participants(pulls: DataFrame) -> DataFrame:
 
 def _with_names(rows: DataFrame, user_names: DataFrame) -> DataFrame:
     named = join_grouped(rows, user_names, "login", "left")
-    return named.withColumn("name", F.coalesce("full_name", "login"))
+    return named.withColumn("name", F.coalesce("full_name", "login")).drop("full_name")
 
 
 def digest_lines(pulls: DataFrame, user_names: DataFrame) -> DataFrame:
@@ -88,18 +88,20 @@ def contributors(
 
     ``shown`` may escape a name for the text that the list goes into.
     """
-    counts = ("authored", "approved")
     by_login = (
         _participants(pulls)
         .groupBy(*group, "login")
-        .agg(F.count_if("is_author").alias("authored"), F.count_if(~F.col("is_author")).alias("approved"))
+        .agg(
+            F.count_if("is_author").alias("authored"),
+            F.count_if(~F.col("is_author")).alias("approved"),
+        )
     )
-    by_name = (
-        _with_names(by_login, user_names)
-        .groupBy(*group, "name")
-        .agg(*(F.sum(count).alias(count) for count in counts))
+    by_name = summed(_with_names(by_login, user_names).drop("login"), [*group, "name"])
+    role = (
+        F.when(F.col("approved") == 0, "(A) ")
+        .when(F.col("authored") == 0, "(R) ")
+        .otherwise("(A/R) ")
     )
-    role = F.when(F.col("approved") == 0, "(A) ").when(F.col("authored") == 0, "(R) ").otherwise("(A/R) ")
     return by_name.groupBy(*group).agg(
         F.sum("authored").alias("pull_count"),
         joined_in_order(F.concat(role, shown(F.col("name"))), "name", "<br>").alias("contributors"),
@@ -108,14 +110,14 @@ def contributors(
 
 def app_contributors(pulls: DataFrame, user_names: DataFrame) -> DataFrame:
     """The contributors of each app in each month, with the apps numbered in name order."""
-    app_order = F.row_number().over(Window.partitionBy("month").orderBy("app"))
-    return contributors(pulls, user_names, ["month", "app"]).select(
-        "month", "app", app_order.alias("app_order"), "pull_count", "contributors"
+    apps = contributors(pulls, user_names, ["month", "app"])
+    return numbered(apps, ["month"], ["app"], "app_order").select(
+        "month", "app", F.col("app_order").cast("int"), "pull_count", "contributors"
     )
 
 
 def review_workload(pulls: DataFrame) -> DataFrame:
-    """Per month and login: changes written, those of them that nobody else approved, and approvals."""
+    """Per month and login: changes written, those that nobody else approved, and approvals."""
     is_author = F.col("is_author")
     return (
         _participants(pulls.withColumn("is_unapproved", F.size("approvers") == 0))

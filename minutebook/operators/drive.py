@@ -19,17 +19,19 @@ EXPORT_KINDS = ("assistant_processes", "unattended_processes", "runtime_report")
 
 
 def _nodes(drive_items: DataFrame, kind: str | None = None) -> DataFrame:
-    nodes = drive_items.select("id", "name", "kind", "size", F.col("parent_reference.id").alias("parent"))
+    parent = F.col("parent_reference.id").alias("parent")
+    nodes = drive_items.select("id", "name", "kind", "size", parent)
     return nodes.where(F.col("kind") == kind) if kind else nodes
 
 
 def _children(drive_items: DataFrame, kind: str, parent_kind: str, parent_name: str) -> DataFrame:
     parents = _nodes(drive_items, parent_kind).where(F.col("name") == parent_name)
-    return _nodes(drive_items, kind).join(parents.select(F.col("id").alias("parent")), "parent", "semi")
+    parent_ids = parents.select(F.col("id").alias("parent"))
+    return _nodes(drive_items, kind).join(parent_ids, "parent", "left_semi")
 
 
 def sole_match(candidates: DataFrame, key: Column | str, name: str) -> DataFrame:
-    """Per key, the record ``name``: the ``count`` of candidates, and ``id`` and ``name`` if just one."""
+    """Per key, a record with the ``count`` of candidates, and ``id`` and ``name`` if it is 1."""
     count = F.count("*")
     sole = (F.when(count == 1, F.min(column)).alias(column) for column in ("id", "name"))
     return candidates.groupBy(key).agg(F.struct(count.alias("count"), *sole).alias(name))
@@ -52,7 +54,7 @@ def site_libraries(drive_items: DataFrame, library: str = LIBRARY) -> DataFrame:
 
 
 def client_folders(client_orgs: DataFrame, drive_items: DataFrame) -> DataFrame:
-    """Each client's folder, whose name starts with its number, and the export folder inside it."""
+    """Each client's folder, whose name starts with its number, and the export folder in it."""
     top_folders = _children(drive_items, "folder", "drive", LIBRARY)
     by_number = with_prefixes(top_folders, "name", client_orgs, "client_number")
     export_folders = _nodes(drive_items, "folder").where(F.col("name").startswith(EXPORT_FOLDER))
@@ -77,59 +79,74 @@ def client_folders(client_orgs: DataFrame, drive_items: DataFrame) -> DataFrame:
     )
 
 
-def resolve_paths(requests: DataFrame, drive_items: DataFrame, last_kind: str = "file") -> DataFrame:
+def resolve_paths(
+    requests: DataFrame, drive_items: DataFrame, last_kind: str = "file"
+) -> DataFrame:
     """Add ``outcome`` and ``found_id`` to rows with a ``path`` like ``site/drive/folders/file``.
 
-    Instead of walking each path level by level, this works out the routes of just those items
-    whose names occur in a request, and looks up all the beginnings of all paths in one join. The
-    first beginning without exactly one item decides. ``last_kind`` may also be ``folder``.
+    Instead of walking each path level by level, this looks up all the beginnings of all paths in
+    one join. The first beginning without exactly one item decides. ``last_kind`` may also be
+    ``folder``.
     """
     requests = materialize(requests)
+    beginnings = _beginnings(requests.select("path").distinct(), last_kind)
+    routes = _routes(drive_items, beginnings.select("step").distinct())
+
+    count, position = F.col("count"), F.col("position")
+    fault = F.when(count.isNull(), F.concat(F.lit("no_"), "kind")).when(count > 1, "ambiguous")
+    first_fault = F.min_by(fault, F.when(fault.isNotNull(), position))
+    outcomes = (
+        join_grouped(beginnings, routes, "route", "left")
+        .groupBy("path")
+        .agg(
+            F.coalesce(first_fault, F.lit(FOUND)).alias("outcome"),
+            F.when(first_fault.isNull(), F.max_by("id", position)).alias("found_id"),
+        )
+    )
+    return join_grouped(requests, outcomes, "path", "left").fillna({"outcome": "bad_path"})
+
+
+def _step(kind: Column, name: Column) -> Column:
+    """A route is a path that also says what each segment is: ``/site:Clients/drive:Documents``."""
+    return F.concat(F.lit("/"), kind, F.lit(":"), name)
+
+
+def _beginnings(distinct_paths: DataFrame, last_kind: str) -> DataFrame:
+    """Per path and ``position``: the ``kind`` and ``step`` there, and the ``route`` so far."""
     parts, position = F.col("parts"), F.col("position")
 
     def kind_at(index: Column) -> Column:
-        is_last = index == F.size(parts) - 1
-        return F.when(index == 0, "site").when(index == 1, "drive").when(is_last, last_kind).otherwise("folder")
-
-    def step(kind: Column, name: Column) -> Column:
-        return F.concat(F.lit("/"), kind, F.lit(":"), name)
+        below_drive = F.when(index == F.size(parts) - 1, last_kind).otherwise("folder")
+        return F.when(index == 0, "site").when(index == 1, "drive").otherwise(below_drive)
 
-    beginnings = (
-        requests.select("path")
-        .distinct()
-        .withColumn("parts", paths.segments("path"))
+    return (
+        distinct_paths.withColumn("parts", paths.segments("path"))
         .where(F.size(parts) >= 3)
-        .withColumn("steps", F.transform(parts, lambda name, index: step(kind_at(index), name)))
+        .withColumn("steps", F.transform(parts, lambda name, index: _step(kind_at(index), name)))
         .select("*", F.posexplode("steps").alias("position", "step"))
+        .withColumn("kind", kind_at(position))
         .withColumn("route", F.array_join(F.slice("steps", 1, position + 1), ""))
     )
-    named = _nodes(drive_items).select(
+
+
+def _routes(drive_items: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``count`` of items, and an ``id``, at each ``route`` made only of the given steps."""
+    nodes = _nodes(drive_items).select(
         "id",
         F.when(F.col("kind") != "site", F.col("parent")).alias("parent"),
-        step(F.col("kind"), F.col("name")).alias("route"),
+        _step(F.col("kind"), F.col("name")).alias("step"),
     )
-    wanted = beginnings.select(F.col("step").alias("route")).distinct()
-    routes = (
-        climb(materialize(join_grouped(named, wanted, "route", "left_semi")), ["route"])
-        .groupBy("route")
+    wanted = materialize(join_grouped(nodes, steps, "step", "left_semi"))
+    return (
+        climb(wanted, trails=["step"])
+        .groupBy(F.col("step").alias("route"))
         .agg(F.count("*").alias("count"), F.min("id").alias("id"))
     )
-    fault = F.when(F.col("count").isNull(), F.concat(F.lit("no_"), kind_at(position))).when(
-        F.col("count") > 1, "ambiguous"
-    )
-    first_fault = F.min_by(fault, F.when(fault.isNotNull(), position))
-    outcomes = (
-        join_grouped(beginnings, routes, "route", "left")
-        .groupBy("path")
-        .agg(
-            F.coalesce(first_fault, F.lit(FOUND)).alias("outcome"),
-            F.when(first_fault.isNull(), F.max_by("id", position)).alias("found_id"),
-        )
-    )
-    return join_grouped(requests, outcomes, "path", "left").fillna({"outcome": "bad_path"})
 
 
-def missing_exports(clients: DataFrame, drive_items: DataFrame, periods: Sequence[str]) -> DataFrame:
+def missing_exports(
+    clients: DataFrame, drive_items: DataFrame, periods: Sequence[str]
+) -> DataFrame:
     """The export files of the given periods that are in no export folder under their exact name."""
     stored = _children(drive_items, "file", "folder", EXPORT_FOLDER)
     file_name = F.concat(paths.export_name("client_number", "kind", "period"), F.lit(".xlsx"))
@@ -138,11 +155,12 @@ def missing_exports(clients: DataFrame, drive_items: DataFrame, periods: Sequenc
         .withColumn("kind", F.explode(F.lit(list(EXPORT_KINDS))))
         .withColumn("file_name", file_name)
     )
-    return expected.join(stored.select("name").distinct(), F.col("file_name") == F.col("name"), "anti")
+    names = stored.select("name").distinct()
+    return expected.join(names, F.col("file_name") == F.col("name"), "left_anti")
 
 
 def upload_names(drive_items: DataFrame, moment: datetime) -> DataFrame:
-    """Each file's archive names, with the date or also the time, and the first as a URL takes it."""
+    """Each file's archive name with the date, with the time too, and encoded for a URL."""
     dated = paths.dated_name(F.col("name"), moment)
     return _nodes(drive_items, "file").select(
         "id",

@@ -5,7 +5,7 @@ Every pass is written to shared scratch space, so these functions run Spark jobs
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.operators.keyed import stacked
@@ -54,18 +54,21 @@ def climb(nodes: DataFrame, trails: Sequence[str] = ()) -> DataFrame:
 
 
 def _jump(climbing: DataFrame, above: DataFrame, trails: Sequence[str]) -> DataFrame:
-    found = F.col("above.id").isNotNull()
+    """Extend each unfinished stretch by the one that starts at its ``beyond``."""
+    # A finished row looks itself up, so that the many of them do not meet under one key.
+    sought = F.when(F.col("ended"), F.col("id")).otherwise(F.col("beyond"))
+    found = ~F.col("ended") & F.col("above.id").isNotNull()
 
-    def extended(name, value):
+    def extended(name: str, value: Column) -> Column:
         return F.when(found, value).otherwise(F.col(name)).alias(name)
 
-    return climbing.join(above, F.col("beyond") == F.col("above.id"), "left").select(
+    return climbing.join(above, sought == F.col("above.id"), "left").select(
         "id",
         extended("top", F.col("above.top")),
         extended("depth", F.col("depth") + F.col("above.depth") + 1),
         extended("beyond", F.col("above.beyond")),
         *(extended(trail, F.concat(f"above.{trail}", trail)) for trail in trails),
-        F.coalesce("above.ended", F.lit(True)).alias("ended"),
+        (~found | F.col("above.ended")).alias("ended"),
     )
 
 

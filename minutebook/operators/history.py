@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.dates import utc_date
 from minutebook.operators import runs
-from minutebook.operators.keyed import join_grouped, last_per_key, numbered, stacked
+from minutebook.operators.keyed import last_per_key, numbered, stacked, summed
+from minutebook.sinks.scratch import materialize
 from minutebook.sources.pages import LANDING_ORDER
 
 CLEAN = "ok"
@@ -32,20 +33,31 @@ def merged_history(process_runs: DataFrame, polled: DataFrame) -> DataFrame:
     return merged.select(*RUN_COLUMNS, origin.alias("origin"))
 
 
+def dangling(references: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct values of the one-column ``references`` that the one-column ``known`` lacks.
+
+    They are usually few. Stored, their size is known, so Spark can then flag the rows that hold one
+    without shuffling those rows; if they turn out to be many, it shuffles after all.
+    """
+    (key,) = references.columns
+    return materialize(references.distinct().join(known.toDF(key).distinct(), key, "left_anti"))
+
+
 def with_verdict(
-    copies: DataFrame, client_orgs: DataFrame, parent_runs: DataFrame | None = None
+    copies: DataFrame, unknown_workspaces: DataFrame, unknown_runs: DataFrame
 ) -> DataFrame:
     """The current rows of a run or step table, each with ``ok`` or its first fault as ``verdict``.
 
-    Steps are also checked against ``parent_runs``, and durations wherever the table has them.
+    The other two arguments come from :func:`dangling`. Parent runs and durations are checked in
+    the tables that have them.
     """
-    workspaces = client_orgs.select("workspace_id", F.lit(True).alias("has_client")).distinct()
-    rows = join_grouped(runs.current_copies(copies), workspaces, "workspace_id", "left")
-    verdict = F.when(F.col("has_client").isNull(), "unknown_workspace")
-    if parent_runs is not None:
-        parents = parent_runs.select(F.col("id").alias("process_run_id"), F.lit(True).alias("has_run"))
-        rows = join_grouped(rows, parents.distinct(), "process_run_id", "left")
-        verdict = verdict.when(F.col("has_run").isNull(), "orphan_step")
+    rows = runs.current_copies(copies).join(
+        unknown_workspaces.withColumn("no_client", F.lit(True)), "workspace_id", "left"
+    )
+    verdict = F.when(F.col("no_client"), "unknown_workspace")
+    if "process_run_id" in copies.columns:
+        rows = rows.join(unknown_runs.withColumn("no_run", F.lit(True)), "process_run_id", "left")
+        verdict = verdict.when(F.col("no_run"), "orphan_step")
     verdict = verdict.when(F.col("started_at").isNull(), "no_start")
     if "duration" in copies.columns:
         verdict = verdict.when(F.col("duration").isNull(), "no_duration")
@@ -57,49 +69,42 @@ def verdict_counts(copies: DataFrame, judged: DataFrame) -> DataFrame:
     """Rows per workspace and verdict. Whatever landed but is not current is ``superseded``."""
     superseded = F.lit("superseded").alias("verdict")
     tally = stacked(
-        judged.select("workspace_id", "verdict", F.lit(1).alias("rows")),
-        copies.select("workspace_id", superseded, F.lit(1).alias("rows")),
-        judged.select("workspace_id", superseded, F.lit(-1).alias("rows")),
+        judged.select("workspace_id", "verdict", F.lit(1).alias("row_count")),
+        copies.select("workspace_id", superseded, F.lit(1).alias("row_count")),
+        judged.select("workspace_id", superseded, F.lit(-1).alias("row_count")),
     )
-    counts = tally.groupBy("workspace_id", "verdict").agg(F.sum("rows").alias("row_count"))
-    return counts.where(F.col("row_count") > 0)
+    return summed(tally, ["workspace_id", "verdict"]).where(F.col("row_count") > 0)
 
 
-def loggable_runs(
-    unattended: DataFrame, dim_processes: DataFrame, client_orgs: DataFrame
-) -> DataFrame:
-    """Metered runs under the run log's column names, with ``started_at`` but no number yet."""
-    owners = dim_processes.select("process_id", "client_number", "client_name", "workspace_name").join(
-        client_orgs.select("client_number", "organization_id"), "client_number", "left"
-    )
-    return (
-        runs.started(unattended)
-        .join(owners, "process_id", "left")
-        .select(
-            F.concat(F.lit("run-"), "run_id").alias("id"),
-            utc_date("started_at").cast("string").alias("date_created"),
-            "organization_id",
-            "client_number",
-            "client_name",
-            F.col("workspace_id").alias("workspace_uuid"),
-            "workspace_name",
-            F.col("process_id").alias("process_uuid"),
-            "process_name",
-            F.col("run_id").alias("run_uuid"),
-            "minutes",
-            "started_at",
-        )
+def loggable_runs(unattended: DataFrame) -> DataFrame:
+    """What the run log takes from each metered run that has a start, under the log's names."""
+    return runs.started(unattended).select(
+        F.col("run_id").alias("run_uuid"),
+        F.col("workspace_id").alias("workspace_uuid"),
+        F.col("process_id").alias("process_uuid"),
+        "process_name",
+        "started_at",
+        "minutes",
     )
 
 
-def new_log_rows(loggable: DataFrame, log: DataFrame) -> DataFrame:
+def new_log_rows(
+    loggable: DataFrame, log: DataFrame, dim_processes: DataFrame, client_orgs: DataFrame
+) -> DataFrame:
     """The runs that the log lacks, numbered on from each process's last ``run_number``."""
-    process = ["workspace_uuid", "process_uuid"]
-    unlogged = loggable.join(log, "run_uuid", "left_anti")
-    fresh = numbered(unlogged, process, ["started_at", "run_uuid"], "place")
-    # Joined as a record, a null process finds its own earlier runs.
-    key = F.struct(*process).alias("process")
-    reached = log.groupBy(key).agg(F.max("run_number").alias("reached"))
-    continued = join_grouped(fresh.select("*", key), reached, "process", "left")
-    run_number = F.zeroifnull("reached") + F.col("place")
-    return continued.withColumn("run_number", run_number).select(log.columns)
+    unlogged = numbered(
+        loggable.join(log, "run_uuid", "left_anti"),
+        group=["workspace_uuid", "process_uuid"],
+        order=["started_at", "run_uuid"],
+        name="run_number",
+        after=log,
+    )
+    owners = dim_processes.select(
+        F.col("process_id").alias("process_uuid"), "client_number", "client_name", "workspace_name"
+    ).join(client_orgs.select("client_number", "organization_id"), "client_number", "left")
+    return (
+        unlogged.join(owners, "process_uuid", "left")
+        .withColumn("id", F.concat(F.lit("run-"), "run_uuid"))
+        .withColumn("date_created", utc_date("started_at").cast("string"))
+        .select(log.columns)
+    )

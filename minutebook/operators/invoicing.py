@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.dates import day_in_month, long_date, month_label
-from minutebook.functions.numbers import MONEY, MONEY_SUM, RATE, overage_minutes, to_cents
+from minutebook.functions.numbers import (
+    MONEY,
+    MONEY_SUM,
+    RATE,
+    money_total,
+    overage_minutes,
+    to_cents,
+)
 from minutebook.functions.paths import export_name
 from minutebook.functions.text import text_or
 from minutebook.operators import crm, metering
@@ -68,11 +75,13 @@ def bills(
 
     A fault in a client's records becomes its outcome and affects no other client.
     """
+    total = to_cents(F.col("monthly_rate") + F.col("overage_amount"))
     outcome = (
         F.when(F.col("account_id").isNull(), "no_contract")
         .when(F.col("day_to_bill") == 0, "bad_bill_day")
         .when(F.col("customer_id").isNull(), "no_customer")
         .when(F.col("email").isNull(), "no_email")
+        .when(total.isNull(), "amount_too_large")
         .otherwise(INVOICED)
     )
     txn_date = day_in_month(F.lit(settings.invoice_month), F.col("day_to_bill"))
@@ -80,7 +89,7 @@ def bills(
     invoice = {
         "txn_date": txn_date,
         "due_date": F.when(on_net_terms, F.add_months(txn_date, 1)).otherwise(txn_date),
-        "total_amount": (F.col("monthly_rate") + F.col("overage_amount")).cast(MONEY),
+        "total_amount": total,
     }
     return (
         with_overage(billed, crm_accounts)
@@ -135,7 +144,9 @@ def _overage_line(invoice_month: date) -> Column:
     return F.when(F.col("overage_minutes") > 0, line)
 
 
-def _line(item: tuple[str, str], amount: Column, text: Column, price: Column, qty: Column) -> Column:
+def _line(
+    item: tuple[str, str], amount: Column, text: Column, price: Column, qty: Column
+) -> Column:
     item_id, item_name = item
     detail = F.struct(
         F.struct(F.lit(item_id).alias("value"), F.lit(item_name).alias("name")).alias("ItemRef"),
@@ -153,7 +164,7 @@ def _line(item: tuple[str, str], amount: Column, text: Column, price: Column, qt
 def document_lines(documents: DataFrame) -> DataFrame:
     """One row per line of each document, numbered from 1."""
     detail = F.col("line.SalesItemLineDetail")
-    lines = documents.select("client_number", F.posexplode("invoice.Line").alias("position", "line"))
+    lines = documents.select("*", F.posexplode("invoice.Line").alias("position", "line"))
     return lines.select(
         "client_number",
         (F.col("position") + 1).alias("line_no"),
@@ -168,9 +179,6 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
 def document_summary(documents: DataFrame) -> DataFrame:
     """The main members of each document beside its JSON text."""
-    total = F.aggregate(
-        "invoice.Line.Amount", F.lit(0).cast(MONEY), lambda sum_, amount: (sum_ + amount).cast(MONEY)
-    )
     return documents.select(
         "client_number",
         F.col("invoice.TxnDate").alias("txn_date"),
@@ -179,7 +187,7 @@ def document_summary(documents: DataFrame) -> DataFrame:
         F.col("invoice.BillEmail.Address").alias("bill_email"),
         F.col("invoice.BillEmailCc.Address").alias("bill_email_cc"),
         F.size("invoice.Line").alias("line_count"),
-        total.alias("total_amount"),
+        money_total(F.col("invoice.Line.Amount")).cast(MONEY).alias("total_amount"),
         F.to_json("invoice", {"ignoreNullFields": "true"}).alias("document"),
     )
 

@@ -1,14 +1,24 @@
 """Work by key that stays spread out when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from minutebook.sinks.scratch import materialize
 
 
+def find(rows: DataFrame, **key: object) -> Row | None:
+    """The one row with these column values, or none. Several are an error."""
+    for name, value in key.items():
+        rows = rows.where(F.col(name) == value)
+    found = rows.take(2)
+    if len(found) > 1:
+        raise LookupError(f"several rows have {key}")
+    return found[0] if found else None
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
@@ -26,19 +36,39 @@ def first_per_key(
     return _one_per_key(F.min_by, rows, keys, order, totals)
 
 
-def _one_per_key(pick, rows, keys, order, totals) -> DataFrame:
+def _one_per_key(
+    pick: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: dict[str, Column],
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    chosen = pick(F.struct(*others), F.struct(*order)).alias("_row")
-    grouped = rows.groupBy(*keys).agg(chosen, *(total.alias(name) for name, total in totals.items()))
+    grouped = rows.groupBy(*keys).agg(
+        pick(F.struct(*others), F.struct(*order)).alias("_row"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
     return grouped.select(*keys, "_row.*", *totals)
 
 
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum every other column by ``keys``."""
+    measures = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """The target with each source row replacing the row of its key, or added.
 
-    The source must hold one row per key; :func:`last_per_key` sees to that.
+    The source must hold one row per key; :func:`last_per_key` sees to that. Each side is read once.
     """
-    return target.join(source, key, "left_anti").unionByName(source).select(target.columns)
+    both = stacked(target.withColumn("_side", F.lit(0)), source.withColumn("_side", F.lit(1)))
+    return last_per_key(both, [key], ["_side"]).select(target.columns)
 
 
 def join_grouped(
@@ -54,29 +84,32 @@ def join_grouped(
     return rows.join(grouped.hint("rebalance"), on, how)
 
 
-def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    after: DataFrame | None = None,
+) -> DataFrame:
     """Number each group's rows from 1 by ``order``, without sorting a whole group in one task.
 
     The rows are sorted across all tasks, which cuts a large group into pieces, and are written to
     scratch space with their position. A row's number is its place in its piece plus the sizes of
-    the group's earlier pieces. A null in ``group`` is a value like any other.
+    the group's earlier pieces. A null in ``group`` is a value like any other. ``after`` are rows
+    that were numbered before; each group goes on from its greatest number there.
     """
-    placed = materialize(
-        rows.orderBy(*group, *order).withColumns(
-            {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    ).withColumn("_group", F.struct(*group))
-    piece = ["_group", "_task"]
-    earlier_rows = F.sum("rows").over(Window.partitionBy("_group").orderBy("_task")) - F.col("rows")
-    shifts = (
-        placed.groupBy(*piece)
-        .agg(F.count("*").alias("rows"), F.min("_position").alias("start"))
-        .select(*piece, (earlier_rows + 1 - F.col("start")).alias("_shift"))
+    places = {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*group, *order).withColumns(places))
+    piece = [*group, "_task"]
+    pieces = placed.groupBy(*piece).agg(
+        F.count("*").alias("_size"), F.min("_position").alias("_start")
     )
-    number = F.col("_position") + F.col("_shift")
-    return placed.join(shifts, piece).select(*rows.columns, number.alias(name))
-
-
-def stacked(*parts: DataFrame) -> DataFrame:
-    """All rows of all parts, matched by column name; a column that a part lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    if after is not None:
+        taken = after.groupBy(*group).agg(F.lit(-1).alias("_task"), F.max(name).alias("_size"))
+        pieces = stacked(pieces, taken)
+    earlier = F.sum("_size").over(Window.partitionBy(*group).orderBy("_task")) - F.col("_size")
+    pieces = pieces.withColumn("_shift", earlier + 1 - F.col("_start"))
+
+    same_piece = [F.col(f"row.{key}").eqNullSafe(F.col(f"piece.{key}")) for key in piece]
+    joined = placed.alias("row").join(pieces.alias("piece"), same_piece)
+    return joined.select("row.*", (F.col("_position") + F.col("_shift")).alias(name)).drop(*places)

@@ -17,10 +17,13 @@ def _field(name: str) -> Column:
 
 
 def template_files(items: DataFrame, drive_items: DataFrame) -> DataFrame:
-    """Each requested template path in its parts, with its file or the level at which it fails."""
+    """Each requested template path in its parts, with its file or the level that fails."""
     requests = items.select(*KEY, _field("TemplatePath").alias("path")).dropna(subset="path")
-    resolved = drive.resolve_paths(requests, drive_items).withColumn("parts", paths.path_parts("path"))
-    return resolved.select(*KEY, "parts.*", "outcome", F.col("found_id").alias("file_id"))
+    return (
+        drive.resolve_paths(requests, drive_items)
+        .withColumn("parts", paths.path_parts("path"))
+        .select(*KEY, "parts.*", "outcome", F.col("found_id").alias("file_id"))
+    )
 
 
 def target_folders(items: DataFrame, drive_items: DataFrame) -> DataFrame:
@@ -34,7 +37,8 @@ def copy_plan(items: DataFrame) -> DataFrame:
     """Where each requested copy goes and what it is called. Nothing is looked up."""
     template, target = _field("TemplatePath"), _field("TargetFolder")
     same_drive = paths.on_same_drive(target, template)
-    new_name = F.coalesce(F.nullif(_field("NewName"), F.lit("")), F.substring_index(template, "/", -1))
+    template_name = F.substring_index(template, "/", -1)
+    new_name = F.coalesce(F.nullif(_field("NewName"), F.lit("")), template_name)
     return items.where(template.isNotNull() & target.isNotNull()).select(
         *KEY,
         same_drive.alias("same_drive"),
@@ -45,8 +49,8 @@ def copy_plan(items: DataFrame) -> DataFrame:
 
 
 def mail_merge(items: DataFrame, drive_items: DataFrame) -> DataFrame:
-    """Each request with its ``template``, ``data`` and ``filled_text``; null without a template."""
-    stored = drive_items.select(F.col("id").alias("template_id"), F.col("content").alias("template"))
+    """Each request with its ``data``, and its ``template`` and ``filled_text`` if it has one."""
+    stored = drive_items.select("id", "content").toDF("template_id", "template")
     requests = items.select(
         *KEY, _field("TemplateId").alias("template_id"), F.map_entries("fields").alias("data")
     )
@@ -55,7 +59,7 @@ def mail_merge(items: DataFrame, drive_items: DataFrame) -> DataFrame:
 
 
 def merge_audit(merges: DataFrame) -> DataFrame:
-    """Per filled letter, the tokens left in it and the fields that its template has no token for."""
+    """Per filled letter, the tokens left in it and the fields that its template never uses."""
     unfilled = templates.unfilled_tokens("filled_text")
     return merges.where(F.col("template").isNotNull()).select(
         *KEY,

@@ -1,6 +1,6 @@
 """How hard the workspaces work: concurrency, step durations and volumes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.dates import month_key, utc_date
@@ -84,14 +84,21 @@ def active_counts(process_runs: DataFrame, assistant_runs: DataFrame) -> DataFra
     )
     merged = [
         sum_or_zero("row_count").alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        *(_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     ]
-    periods = F.create_map(F.lit("day"), F.col("day").cast("string"), F.lit("month"), month_key("day"))
+    periods = F.create_map(
+        F.lit("day"), F.col("day").cast("string"), F.lit("month"), month_key("day")
+    )
     by_period = days.select("*", F.explode(periods).alias("level", "period"))
     overall = days.select(F.lit("all"), F.lit(""), *merged)
     return by_period.groupBy("level", "period").agg(*merged).union(overall)
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its rows; merging forgets it."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def heavy_workspaces(step_runs: DataFrame, min_share: float = 0.003) -> DataFrame:
     """The workspaces with at least ``min_share`` of a month's fetched step rows.
 

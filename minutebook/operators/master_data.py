@@ -19,7 +19,7 @@ def _numbered_customers(customers: DataFrame, client_orgs: DataFrame) -> DataFra
 
 
 def customer_match(client_orgs: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each client with the customer whose name starts with its number; the smallest id of several."""
+    """Each client with the customer of the smallest id whose name starts with its number."""
     candidates = _numbered_customers(customers, client_orgs).select(
         "client_number",
         F.col("id").alias("customer_id"),
@@ -39,23 +39,19 @@ def customer_match(client_orgs: DataFrame, customers: DataFrame) -> DataFrame:
 def match_suggestions(
     client_orgs: DataFrame, crm_accounts: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """For clients without a customer, every customer without a client whose name is nearly theirs."""
+    """For each client without a customer, the customers without a client of nearly its name."""
     by_number = _numbered_customers(customers, client_orgs)
-    taken = by_number.join(client_orgs, "client_number", "left_semi")
-    unmatched = client_orgs.join(by_number.select("client_number").distinct(), "client_number", "anti")
-
-    long_enough = F.length("letters") >= _SHORTEST_COMPARED_NAME
-    client_names = materialize(
+    matched = by_number.select("client_number").distinct()
+    unmatched = (
         crm.first_accounts(crm_accounts, "name")
-        .join(unmatched, "client_number", "left_semi")
-        .select("client_number", plain_letters("name").alias("letters"))
-        .where(long_enough)
-    )
-    customer_names = materialize(
-        customers.join(taken, "id", "left_anti")
-        .select(F.col("id").alias("customer_id"), plain_letters("fully_qualified_name").alias("letters"))
-        .where(long_enough)
+        .join(client_orgs, "client_number", "left_semi")
+        .join(matched, "client_number", "left_anti")
     )
+    taken = by_number.join(client_orgs, "client_number", "left_semi")
+    free = customers.join(taken, "id", "left_anti").withColumnRenamed("id", "customer_id")
+
+    client_names = _compared_names(unmatched, "client_number", "name")
+    customer_names = _compared_names(free, "customer_id", "fully_qualified_name")
     pairs = (
         near_spellings(client_names.select("letters"), customer_names.select("letters"))
         .join(client_names.withColumnRenamed("letters", "word"), "word")
@@ -66,6 +62,11 @@ def match_suggestions(
     return ranked.withColumn("suggestion_rank", F.col("suggestion_rank").cast("int"))
 
 
+def _compared_names(rows: DataFrame, key: str, name: str) -> DataFrame:
+    letters = rows.select(key, plain_letters(name).alias("letters"))
+    return materialize(letters.where(F.length("letters") >= _SHORTEST_COMPARED_NAME))
+
+
 def gaps(
     client_orgs: DataFrame,
     crm_accounts: DataFrame,
@@ -74,27 +75,25 @@ def gaps(
     invoices: DataFrame,
 ) -> DataFrame:
     """One row per kind of missing counterpart and ``subject``, with the rows that show it."""
-    accounts = crm.by_account_number(crm_accounts).groupBy("client_number").count()
-    customer_numbers = _numbered_customers(customers, client_orgs).select("client_number").distinct()
-    usage = usage_exports.where(F.col("organization_id").isNotNull()).groupBy("organization_id").count()
-    organizations = client_orgs.select("organization_id").distinct()
+    client, organization = "client_number", "organization_id"
+    accounts = crm.by_account_number(crm_accounts).groupBy(client).count()
+    stray_accounts = accounts.join(client_orgs, client, "anti")
+    customer_numbers = _numbered_customers(customers, client_orgs).select(client).distinct()
+    usage = usage_exports.dropna(subset=organization).groupBy(organization).count()
+    stray_usage = usage.join(client_orgs.select(organization).distinct(), organization, "anti")
     customer_ids = customers.select(F.col("id").alias("customer_id"))
     billed_to = invoices.select("id", F.col("customer_ref.value").alias("customer_id"))
 
-    def gap(name: str, rows: DataFrame, subject: str = "client_number") -> DataFrame:
-        row_count = F.col("count") if "count" in rows.columns else F.lit(1).cast("bigint")
+    def gap(name: str, rows: DataFrame, subject: str, counted: bool = False) -> DataFrame:
+        row_count = F.col("count") if counted else F.lit(1).cast("bigint")
         return rows.select(F.lit(name), subject, row_count).toDF("gap", "subject", "row_count")
 
     return stacked(
-        gap("client_without_key", client_orgs.where(~F.col("has_api_key"))),
-        gap("client_without_account", client_orgs.join(accounts, "client_number", "anti")),
-        gap("client_without_customer", client_orgs.join(customer_numbers, "client_number", "anti")),
-        gap("account_without_client", accounts.join(client_orgs, "client_number", "anti")),
-        gap(
-            "usage_without_client",
-            usage.join(organizations, "organization_id", "anti"),
-            "organization_id",
-        ),
+        gap("client_without_key", client_orgs.where(~F.col("has_api_key")), client),
+        gap("client_without_account", client_orgs.join(accounts, client, "anti"), client),
+        gap("client_without_customer", client_orgs.join(customer_numbers, client, "anti"), client),
+        gap("account_without_client", stray_accounts, client, counted=True),
+        gap("usage_without_client", stray_usage, organization, counted=True),
         gap("invoice_without_customer", billed_to.join(customer_ids, "customer_id", "anti"), "id"),
     )
 
@@ -115,11 +114,11 @@ def linked_groups(client_orgs: DataFrame, customers: DataFrame) -> DataFrame:
     )
     shared = (
         ties.groupBy("kind", "value")
-        .agg(F.min("client_number").alias("b"), F.count("*").alias("clients"))
+        .agg(F.min("client_number").alias("smallest"), F.count("*").alias("clients"))
         .where(F.col("clients") > 1)
     )
-    links = join_grouped(ties, shared, ["kind", "value"]).select(F.col("client_number").alias("a"), "b")
-    followers = smallest_linked(links).toDF("client_number", "group_id")
+    links = join_grouped(ties, shared, ["kind", "value"]).select("client_number", "smallest")
+    followers = smallest_linked(links.toDF("a", "b")).toDF("client_number", "group_id")
     sizes = followers.groupBy("group_id").agg(F.count("*").alias("followers"))
     members = client_orgs.join(followers, "client_number", "left").select(
         "client_number", F.coalesce("group_id", "client_number").alias("group_id")

@@ -11,7 +11,9 @@ from minutebook.periods import BillingPeriod, Span
 from minutebook.sources import usage_files
 
 
-def with_file_usage(clients: DataFrame, usage_exports: DataFrame, period: BillingPeriod) -> DataFrame:
+def with_file_usage(
+    clients: DataFrame, usage_exports: DataFrame, period: BillingPeriod
+) -> DataFrame:
     """Add each client's ``unattended_minutes`` and the name on its first line of the usage file."""
     usage = (
         usage_files.period_lines(usage_exports, period)
@@ -29,7 +31,9 @@ def with_file_usage(clients: DataFrame, usage_exports: DataFrame, period: Billin
     )
 
 
-def with_assistant_minutes(clients: DataFrame, assistant_runs: DataFrame, **spans: Span) -> DataFrame:
+def with_assistant_minutes(
+    clients: DataFrame, assistant_runs: DataFrame, **spans: Span
+) -> DataFrame:
     """Add one column per named span: the minutes of the client's assistant runs started in it."""
     covering = Span(min(s.first for s in spans.values()), max(s.until for s in spans.values()))
     sums = (
@@ -87,7 +91,7 @@ def billed_minutes_by_period(
 
 
 def billing_calendar(reference_dates: DataFrame) -> DataFrame:
-    """Period bounds and file labels for each ``reference_date``, as :class:`BillingPeriod` has them."""
+    """The bounds and file labels of the :class:`BillingPeriod` of each ``reference_date``."""
     day = F.col("reference_date")
     return reference_dates.select(
         day,

@@ -24,8 +24,9 @@ def _templates(invoices: DataFrame) -> DataFrame:
 
 
 def template_lines(invoices: DataFrame) -> DataFrame:
-    """One row per line of each template, with its schedule; line 0 stands for a template without."""
-    lines = _templates(invoices).select("*", F.posexplode_outer("line_items").alias("position", "line"))
+    """One row per line of each template, with its schedule. An empty one gets a line 0."""
+    each_line = F.posexplode_outer("line_items").alias("position", "line")
+    lines = _templates(invoices).select("*", each_line)
     return lines.select(
         "template_id",
         F.zeroifnull(F.col("position") + 1).alias("line_no"),
@@ -88,5 +89,6 @@ def projected_invoices(invoices: DataFrame, first: date, last: date) -> DataFram
         .withColumn("occurrence", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))))
         .withColumn("bill_date", bill_date)
         .where(F.col("bill_date").between(F.greatest(start, F.lit(first)), last))
-        .select("template_id", "bill_date", "customer_id", F.zeroifnull("total_amt").alias("amount"))
+        .withColumn("amount", F.zeroifnull("total_amt"))
+        .select("template_id", "bill_date", "customer_id", "amount")
     )

@@ -4,6 +4,8 @@ The report tables are worked out per workspace from :func:`report_runs` and hand
 workspace's clients last.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +65,15 @@ def reported_clients(reported: DataFrame, clients: DataFrame) -> DataFrame:
     return for_clients(reported.select("workspace_id").distinct(), clients)
 
 
+def month_column(month: date) -> str:
+    return f"minutes_{month:%Y_%m}"
+
+
 def _minutes_per_month(period: BillingPeriod) -> list[Column]:
     """One sum per month of the report; the columns follow from the period, never from the data."""
     month_of_run = F.trunc("run_date", "month")
     return [
-        sum_or_zero(F.when(month_of_run == month, F.col("runtime"))).alias(f"minutes_{month:%Y_%m}")
+        sum_or_zero(F.when(month_of_run == month, F.col("runtime"))).alias(month_column(month))
         for month in period.reported.months
     ]
 
@@ -103,7 +109,10 @@ def latest_month_totals(reported: DataFrame) -> DataFrame:
         .groupBy("workspace_id", F.trunc("run_date", "month").alias("first_day"))
         .agg(F.sum("runtime").alias("total"))
         .groupBy("workspace_id")
-        .agg(month_key(F.max("first_day")).alias("month"), F.max_by("total", "first_day").alias("total"))
+        .agg(
+            month_key(F.max("first_day")).alias("month"),
+            F.max_by("total", "first_day").alias("total"),
+        )
     )
 
 
@@ -137,15 +146,17 @@ def overage_sheet(reported: DataFrame, clients: DataFrame, crm_accounts: DataFra
 
 def column_widths(reported: DataFrame, clients: DataFrame) -> DataFrame:
     """The width that shows each column of a client's run data in full, header included."""
-    widths = (display_width(name, header).alias(header) for name, header in RUN_DATA_HEADERS.items())
-    by_client = for_clients(reported.groupBy("workspace_id").agg(*widths), clients)
-    return by_client.unpivot("client_number", list(RUN_DATA_HEADERS.values()), "column_name", "width")
+    widths = reported.groupBy("workspace_id").agg(
+        *(display_width(name, header).alias(header) for name, header in RUN_DATA_HEADERS.items())
+    )
+    headers = list(RUN_DATA_HEADERS.values())
+    return for_clients(widths, clients).unpivot("client_number", headers, "column_name", "width")
 
 
 def assistant_export(
     clients: DataFrame, usage_exports: DataFrame, assistant_runs: DataFrame, period: BillingPeriod
 ) -> DataFrame:
-    """Each client's billed assistant runs. ``organization_id`` has always held the workspace here."""
+    """Each client's billed assistant runs. Readers expect the workspace in ``organization_id``."""
     named = metering.with_file_usage(clients, usage_exports, period)
     billed = runs.metered_assistant_runs(assistant_runs, period.billed_assistants)
     return without_zones(
@@ -164,7 +175,9 @@ def assistant_export(
     )
 
 
-def unattended_export(clients: DataFrame, usage_exports: DataFrame, period: BillingPeriod) -> DataFrame:
+def unattended_export(
+    clients: DataFrame, usage_exports: DataFrame, period: BillingPeriod
+) -> DataFrame:
     """The usage file split by client: each gets its own organization's lines and no others."""
-    lines = usage_files.period_lines(usage_exports, period)
-    return lines.join(clients, "organization_id").select("client_number", "row_id", *usage_files.HEADERS)
+    lines = usage_files.period_lines(usage_exports, period).join(clients, "organization_id")
+    return lines.select("client_number", "row_id", *usage_files.HEADERS)

@@ -19,17 +19,25 @@ def current_copies(copies: DataFrame, started_in: Span | None = None) -> DataFra
     """The latest fetched copy of each ``id``, optionally only if that copy starts within a span.
 
     Copies equal in id and fetch time are equal throughout, so each column can be picked by itself
-    and Spark reads only the columns that are used later. A copy outside the span may still
-    supersede one inside; it takes part with nothing but its id and fetch time.
+    and Spark reads only the columns that are used later.
     """
-    values = {name: F.col(name) for name in copies.columns if name != "id"}
     if started_in:
-        inside = started_in.holds(F.col("started_at"))
-        values = {name: F.when(inside, value) for name, value in values.items()}
-    current = copies.groupBy("id").agg(
-        *(F.max_by(value, "fetched_at").alias(name) for name, value in values.items())
-    )
-    return started(current) if started_in else current
+        return started(current_copies(_bearing_on(started_in, copies)))
+    latest = (F.max_by(name, "fetched_at").alias(name) for name in copies.columns if name != "id")
+    return copies.groupBy("id").agg(*latest)
+
+
+def _bearing_on(span: Span, copies: DataFrame) -> DataFrame:
+    """The copies that start in a span, and just id and fetch time of those that may supersede one.
+
+    What was fetched before the span's first copy can supersede none, so the scan skips the older
+    history.
+    """
+    inside = span.holds(F.col("started_at"))
+    first_fetch = copies.where(inside).agg(F.min("fetched_at")).scalar()
+    details = [name for name in copies.columns if name not in ("id", "fetched_at")]
+    blanked = {name: F.when(inside, F.col(name)) for name in details}
+    return copies.where(F.col("fetched_at") >= first_fetch).withColumns(blanked)
 
 
 def started(runs: DataFrame) -> DataFrame:

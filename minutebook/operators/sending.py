@@ -27,15 +27,19 @@ def _with_hold(invoices: DataFrame, excluded: Sequence[str]) -> DataFrame:
     return invoices.withColumns({"name": name, "amount": amount, "held": held})
 
 
-def day_statuses(
-    invoices: DataFrame, responses: DataFrame, day: date, excluded: Sequence[str]
-) -> DataFrame:
-    """The invoices dated on a day: held back, or with the last answer to their send request."""
-    answers = (
+def landed_answers(responses: DataFrame) -> DataFrame:
+    """Per invoice ``id``, the HTTP status of the last ``answer`` to a request to send it."""
+    return (
         of_endpoint(responses, "invoice-send")
         .groupBy(F.col("scope").alias("id"))
         .agg(F.max_by("status", "response_id").alias("answer"))
     )
+
+
+def day_statuses(
+    invoices: DataFrame, answers: DataFrame, day: date, excluded: Sequence[str]
+) -> DataFrame:
+    """The invoices dated on a day: held back, or with what became of their send request."""
     answer = F.col("answer")
     outcome = F.when(answer == 200, SENT).otherwise(F.concat(F.lit(ERROR), answer.cast("string")))
     return (

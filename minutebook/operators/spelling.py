@@ -1,10 +1,13 @@
 """An exact join on "at most two letters apart" that does not compare all pairs."""
 
+from collections.abc import Iterable
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebook.session import shuffle_tasks
+
 MAX_EDITS = 2
 _BLOCKS = 12
 
@@ -37,12 +40,14 @@ def near_spellings(words: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(pairs) -> Column:
+def _pairs(pairs: Iterable[tuple[int, int]]) -> Column:
     return F.expr(f"array({', '.join(f'array({a}, {b})' for a, b in pairs)})")
 
 
 def _with_blanks(words: DataFrame) -> DataFrame:
-    return words.withColumn("blanks", F.explode(_pairs(combinations(range(_BLOCKS), 2))))
+    """Each word once per pair of blocks. A word becomes many rows, so words are spread first."""
+    spread = words.repartition(shuffle_tasks(words.sparkSession), *words.columns)
+    return spread.withColumn("blanks", F.explode(_pairs(combinations(range(_BLOCKS), 2))))
 
 
 def _key(word: Column, first_growth: Column, second_growth: Column) -> Column:

@@ -52,14 +52,15 @@ def top_processes(metered: DataFrame, clients: DataFrame, places: int = 5) -> Da
         leaders.where(F.col("usage_rank") <= places)
         .join(totals, month)
         .withColumn("share", F.col("minutes") / F.col("total"))
+        .select(*month, "usage_rank", "process_id", "minutes", "share")
     )
-    return for_clients(shares.select(*month, "usage_rank", "process_id", "minutes", "share"), clients)
+    return for_clients(shares, clients)
 
 
 def usage_spikes(
     metered: DataFrame, days: int = 28, factor: int = 5, min_minutes: int = 60
 ) -> DataFrame:
-    """Days on which a workspace used over ``factor`` times its daily mean of the ``days`` before."""
+    """Days on which a workspace used over ``factor`` times its mean of the ``days`` before."""
     daily = (
         runs.started(metered)
         .groupBy("workspace_id", utc_date("started_at").alias("day"))
@@ -93,7 +94,9 @@ def unbilled_usage(
     )
     billable = F.col("billable")
     reason = (
-        F.when(billable.isNull(), "no_client").when(billable == 0, "not_billable").otherwise("shared")
+        F.when(billable.isNull(), "no_client")
+        .when(billable == 0, "not_billable")
+        .otherwise("shared")
     )
     return (
         monthly.join(owners, "workspace_id", "left")

@@ -152,7 +152,7 @@ PERIOD_ALIGNMENT_GAP = f"""
            (aligned_charge - billed_charge)::DECIMAL(18,2) AS difference
     FROM ({BILLED_MINUTES}) JOIN ({CONTRACT_TERMS}) USING (client_number)
     JOIN (SELECT client_number,
-                 coalesce(sum(minutes) FILTER (strftime(started_at, '%Y-%m') = '2024-01'), 0)::BIGINT
+                 sum(if(strftime(started_at, '%Y-%m') = '2024-01', minutes, 0))::BIGINT
                      AS january
           FROM {BILLABLE} LEFT JOIN {ASSISTANT_RUNS} USING (workspace_id) GROUP BY 1)
     USING (client_number)"""

@@ -21,11 +21,13 @@ _VISITS = f"""
         FROM client_orgs
         LEFT JOIN (SELECT scope, scan_id, count(*) FILTER (complete) AS complete_listings
                    FROM ({SCAN_COMPLETENESS}) WHERE endpoint IN ('workspace', {LISTS}) GROUP BY 1, 2
-                   QUALIFY scan_id = max(scan_id) OVER (PARTITION BY scope)) ON scope = workspace_id),
+                   QUALIFY scan_id = max(scan_id) OVER (PARTITION BY scope))
+             ON scope = workspace_id),
     visited_pages AS (
         SELECT * FROM visits JOIN {LAST_PAGES} USING (scope, scan_id) WHERE outcome = 'synced'),
     listed AS (
-        SELECT * FROM {entries(LISTS, "$.data", "visited_pages")} WHERE (entry->>'id') IS NOT NULL)"""
+        SELECT * FROM {entries(LISTS, "$.data", "visited_pages")}
+        WHERE (entry->>'id') IS NOT NULL)"""
 
 _WINNERS = f"""{_VISITS},
     winners AS (

@@ -16,7 +16,10 @@ from minutebook.sources.tables import Tables
 
 
 def monthly_change_digest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: DigestSettings = DIGEST
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: DigestSettings = DIGEST,
 ) -> DataFrame:
     """Run the digest job and return one line per pull request merged last month."""
     return write_digest(Tables(spark, data_dir), Store(spark, out_dir), settings)
@@ -54,7 +57,10 @@ def digest_archive(
 
 
 def pull_request_app_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, train_before: date = BILLED_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    train_before: date = BILLED_MONTH,
 ) -> DataFrame:
     """The app of every pull request, as learned from the earlier hand-tagged ones."""
     pull_requests = Tables(spark, data_dir).pull_requests

@@ -59,7 +59,8 @@ CHANGED_FILES_BY_MODULE = f"""
     FROM (SELECT *, string_split(path, '/') AS parts
           FROM (SELECT month, number, unnest(regexp_extract_all(body, '[A-Za-z0-9_./-]+')) AS path
                 FROM merged))
-    WHERE path LIKE 'libs/%.py' AND len(parts) >= 3 AND NOT list_contains(parts, '') GROUP BY 1, 2"""
+    WHERE path LIKE 'libs/%.py' AND len(parts) >= 3 AND NOT list_contains(parts, '')
+    GROUP BY 1, 2"""
 
 DIGEST_ARCHIVE = rf"""
     WITH {_MERGED}

@@ -22,7 +22,9 @@ def drive_lookup(
     return Store(spark, out_dir).save_with_rejects("site_libraries", sites, unresolved)
 
 
-def client_folder_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def client_folder_lookup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each client's folder and export folder. Ambiguous clients are also stored as rejects."""
     tables = Tables(spark, data_dir)
     folders = drive.client_folders(tables.client_orgs, tables.drive_items)
@@ -35,7 +37,9 @@ def drive_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return drive.full_paths(Tables(spark, data_dir).drive_items)
 
 
-def upload_file_names(spark: SparkSession, data_dir: str, moment: datetime = UPLOADED_AT) -> DataFrame:
+def upload_file_names(
+    spark: SparkSession, data_dir: str, moment: datetime = UPLOADED_AT
+) -> DataFrame:
     """The dated and the percent-encoded name under which each file is archived."""
     return drive.upload_names(Tables(spark, data_dir).drive_items, moment)
 
@@ -74,7 +78,7 @@ def template_copy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return the filled letters. Requests without a template are also stored as rejects."""
+    """Store and return the filled letters. Requests without a template become rejects too."""
     tables = Tables(spark, data_dir)
     merges = letters.mail_merge(list_items(tables.api_responses), tables.drive_items)
     filled = merges.select(*letters.KEY, "template_id", "filled_text")
@@ -84,4 +88,5 @@ def template_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def template_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that each letter leaves unfilled and the fields that it leaves unused."""
     tables = Tables(spark, data_dir)
-    return letters.merge_audit(letters.mail_merge(list_items(tables.api_responses), tables.drive_items))
+    merges = letters.mail_merge(list_items(tables.api_responses), tables.drive_items)
+    return letters.merge_audit(merges)

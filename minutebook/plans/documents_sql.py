@@ -4,7 +4,8 @@ from minutebook.plans.shared_sql import BILLABLE, LIST_ITEMS
 
 DRIVE_LOOKUP = """
     SELECT s.id AS site_id, s.name AS site_name, count(d.id) AS match_count,
-           CASE match_count WHEN 0 THEN 'missing' WHEN 1 THEN 'found' ELSE 'ambiguous' END AS outcome,
+           CASE match_count WHEN 0 THEN 'missing' WHEN 1 THEN 'found' ELSE 'ambiguous' END
+               AS outcome,
            if(match_count = 1, min(d.id), NULL) AS drive_id
     FROM drive_items s LEFT JOIN drive_items d
          ON d.parent_reference.id = s.id AND d.kind = 'drive' AND d.name = 'Documents'
@@ -55,7 +56,8 @@ UPLOAD_FILE_NAMES = f"""
 
 MISSING_EXPORT_FILES = f"""
     SELECT *, client_number || '_' || kind || '_' || period || '.xlsx' AS file_name
-    FROM (SELECT *, unnest(['assistant_processes', 'unattended_processes', 'runtime_report']) AS kind
+    FROM (SELECT *,
+                 unnest(['assistant_processes', 'unattended_processes', 'runtime_report']) AS kind
           FROM (SELECT client_number, unnest(['2023-09', '2023-10', '2023-11', '2023-12']) AS period
                 FROM {BILLABLE}))
     WHERE file_name NOT IN (
@@ -74,7 +76,8 @@ def _walked(field: str, last_kind: str) -> str:
             FROM requests
             UNION ALL
             SELECT parts, step + 1, min(id),
-                   CASE WHEN count(id) = 0 THEN 'no_' || wanted WHEN count(id) > 1 THEN 'ambiguous' END
+                   CASE WHEN count(id) = 0 THEN 'no_' || wanted
+                        WHEN count(id) > 1 THEN 'ambiguous' END
             FROM (SELECT *, CASE step WHEN 0 THEN 'site' WHEN 1 THEN 'drive'
                          WHEN len(parts) - 1 THEN '{last_kind}' ELSE 'folder' END AS wanted
                   FROM walk WHERE fault IS NULL AND step < len(parts))

@@ -33,7 +33,9 @@ SENDING = SendSettings(
     RUN_DATE,
     sender="billing@firm.example",
     bookkeeper="books@firm.example",
-    excluded_customers=parse_comma_list(" 10002 - Quenmoth Tax Partners ,,10003 - ostrevane payroll"),
+    excluded_customers=parse_comma_list(
+        " 10002 - Quenmoth Tax Partners ,,10003 - ostrevane payroll"
+    ),
 )
 DIGEST = DigestSettings(
     RUN_DATE,

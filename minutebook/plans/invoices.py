@@ -65,4 +65,5 @@ def recurring_schedule(
     """The invoices that active templates will raise. Unusable schedules are stored as rejects."""
     invoices = Tables(spark, data_dir).invoices
     Store(spark, out_dir).save("recurring_rejects", recurring.unusable_schedules(invoices))
-    return recurring.projected_invoices(invoices, first, add_months(first, months) - timedelta(days=1))
+    last = add_months(first, months) - timedelta(days=1)
+    return recurring.projected_invoices(invoices, first, last)

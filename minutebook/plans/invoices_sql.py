@@ -88,7 +88,8 @@ RECURRING_SCHEDULE = """
     SELECT id AS template_id, day::DATE AS bill_date, customer_id, amount
     FROM (SELECT id, customer_ref.value AS customer_id, coalesce(total_amt, 0) AS amount,
                  unnest(recurring_info.schedule_info),
-                 unnest(generate_series(DATE '2024-03-01', DATE '2025-02-28', INTERVAL 1 DAY)) AS day
+                 unnest(generate_series(DATE '2024-03-01', DATE '2025-02-28', INTERVAL 1 DAY))
+                     AS day
           FROM invoices WHERE recurring_info.active)
     WHERE day >= start_date AND CASE
         WHEN num_interval < 1 THEN false

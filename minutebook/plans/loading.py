@@ -63,8 +63,8 @@ def model_reply_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the run history with the newest poll merged in."""
-    tables = Tables(spark, data_dir)
-    return loading.merge_run_history(tables.process_runs, tables.api_responses, Store(spark, out_dir))
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    return loading.merge_run_history(tables.process_runs, tables.api_responses, store)
 
 
 def run_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,8 +81,8 @@ def run_log_append(
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     metered = runs.metered_process_runs(tables.process_runs, tables.step_runs)
-    loggable = materialize(history.loggable_runs(metered, tables.dim_processes, tables.client_orgs))
+    loggable = materialize(history.loggable_runs(metered))
     is_recent = F.col("started_at") >= midnight(cutover)
-    loading.append_run_log(loggable.where(~is_recent), store)
-    loading.append_run_log(loggable.where(is_recent), store)
-    return loading.append_run_log(loggable.where(is_recent), store)
+    loading.append_run_log(loggable.where(~is_recent), tables, store)
+    loading.append_run_log(loggable.where(is_recent), tables, store)
+    return loading.append_run_log(loggable.where(is_recent), tables, store)

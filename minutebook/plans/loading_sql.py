@@ -52,7 +52,8 @@ CRM_FOLDER_LISTS = f"""
     WITH folders AS (SELECT *, doc->>'name' AS folder_name FROM {latest_good("folder")})
     SELECT scope AS folder_id, (position - 1)::INT AS list_position, folder_name,
            entry->>'id' AS list_id, entry->>'name' AS list_name,
-           count(*) FILTER (NOT is_closed) AS open_tasks, count(*) FILTER (is_closed) AS closed_tasks
+           count(*) FILTER (NOT is_closed) AS open_tasks,
+           count(*) FILTER (is_closed) AS closed_tasks
     FROM {entries("'folder'", "$.lists", "folders")}
     LEFT JOIN ({TASK_PAGES_LOAD}) t ON t.list_id = (entry->>'id') GROUP BY 1, 2, 3, 4, 5"""
 
@@ -102,11 +103,13 @@ def _verdicts(table: str, orphan: str, duration: str) -> str:
         FROM {table} t"""
 
 
+_IS_ORPHAN = "process_run_id NOT IN (SELECT id FROM process_runs)"
+
 RUN_VALIDATION = f"""
     SELECT source, workspace_id, verdict, count(*) AS row_count
     FROM ({_verdicts("process_runs", "false", "0")} UNION ALL
-          {_verdicts("step_runs", "process_run_id NOT IN (SELECT id FROM process_runs)", "duration")}
-          UNION ALL {_verdicts("assistant_runs", "false", "duration")})
+          {_verdicts("step_runs", _IS_ORPHAN, "duration")} UNION ALL
+          {_verdicts("assistant_runs", "false", "duration")})
     GROUP BY 1, 2, 3"""
 
 RUN_LOG_APPEND = f"""

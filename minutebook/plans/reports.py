@@ -49,8 +49,8 @@ def runtime_report(
 ) -> DataFrame:
     """Store the report's four tables and return the first: minutes by process and month."""
     files, store = ClientFiles(Tables(spark, data_dir), settings), Store(spark, out_dir)
-    files.write(store, list(REPORT_TABLES))
-    return files.read(store, "usage_pivot")
+    files.write(store, REPORT_TABLES)
+    return store.read_period("usage_pivot", settings.period.key)
 
 
 def report_workbooks(
@@ -74,7 +74,7 @@ def assistant_export(
     """Store and return each client's billed assistant runs."""
     files, store = ClientFiles(Tables(spark, data_dir), settings), Store(spark, out_dir)
     files.write(store, ["assistant_processes"])
-    return files.read(store, "assistant_processes")
+    return store.read_period("assistant_processes", settings.period.key)
 
 
 def unattended_export(

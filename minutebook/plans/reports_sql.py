@@ -59,7 +59,8 @@ UNATTENDED_EXPORT = f"""
     WHERE file_name = 'account-usage-2024-0.csv'"""
 
 FILE_USAGE = f"""(
-    SELECT client_number, coalesce(first(organization_name ORDER BY row_id), '') AS organization_name,
+    SELECT client_number,
+           coalesce(first(organization_name ORDER BY row_id), '') AS organization_name,
            coalesce(sum(total_minutes), 0)::BIGINT AS unattended_minutes
     FROM {BILLABLE} LEFT JOIN ({UNATTENDED_EXPORT}) USING (client_number) GROUP BY 1)"""
 

@@ -36,7 +36,7 @@ def job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
         shared = [f"--{option}={value}" for option, value in options.items()]
         cli.run(spark, cli.parse_arguments([*actions, f"--name={name}", *shared]))
 
-    side_by_side(spark, (partial(call, name) for name in calls))
+    side_by_side(spark, *(partial(call, name) for name in calls))
     return cli.read_run_log(store).select(
         F.col("name").alias("action"), "exit_code", "done_count", "problem_count"
     )

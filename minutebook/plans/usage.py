@@ -59,7 +59,9 @@ def rounding_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.rounding_uplift(tables.process_runs, tables.step_runs)
 
 
-def process_activity(spark: SparkSession, data_dir: str, active_since: date = RUN_DATE) -> DataFrame:
+def process_activity(
+    spark: SparkSession, data_dir: str, active_since: date = RUN_DATE
+) -> DataFrame:
     """Which processes are active, idle, never run or missing from the dimension."""
     tables = Tables(spark, data_dir)
     return usage.process_activity(_metered(tables), tables.dim_processes, active_since)

@@ -18,7 +18,8 @@ ALL_RUNS = f"""(
           FROM {ASSISTANT_RUNS}))"""
 
 PROCESS_RUN_MINUTES = f"""
-    SELECT id AS run_id, workspace_id, started_at, steps AS step_count, timed AS timed_steps, minutes
+    SELECT id AS run_id, workspace_id, started_at, steps AS step_count, timed AS timed_steps,
+           minutes
     FROM {UNATTENDED_RUNS}"""
 
 LIFETIME_USAGE = f"""
@@ -121,7 +122,8 @@ EXACT_ACTIVE_COUNTS = """
     FROM (SELECT *, unnest(['day', 'month', 'all']) AS level,
                  unnest([day, day[1:7], '']) AS period
           FROM (SELECT *, timezone('UTC', started_at)::DATE::VARCHAR AS day
-                FROM (SELECT id, workspace_id, process.id AS process_id, started_at FROM process_runs
+                FROM (SELECT id, workspace_id, process.id AS process_id, started_at
+                      FROM process_runs
                       UNION ALL
                       SELECT id, workspace_id, assistant.id, started_at FROM assistant_runs)
                 WHERE started_at IS NOT NULL))

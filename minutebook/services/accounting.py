@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.operators.keyed import last_per_key
-from minutebook.services.http import Service, post_each
+from minutebook.services.http import REQUEST_COLUMNS, Service, post_each
 from minutebook.sinks.store import Store
 
 _JSON = "application/json"
@@ -28,33 +28,22 @@ def post_invoices(documents: DataFrame, service: Service, store: Store, period:
 
 
 def attach_files(
-    files: DataFrame, links: DataFrame, posted: DataFrame, service: Service, store: Store, period: str
+    files: DataFrame,
+    links: DataFrame,
+    posted: DataFrame,
+    service: Service,
+    store: Store,
+    period: str,
 ) -> DataFrame:
-    """Upload each ``part`` of a client's report to its invoice; return ``attachment_id`` per part."""
-    reference = F.struct(
-        F.struct(F.col("entity_type").alias("type"), F.col("invoice_id").alias("value")).alias("EntityRef"),
-        F.col("include_on_send").alias("IncludeOnSend"),
-    )
-    part_mark = F.when(F.col("part") > 1, F.format_string(" (%d)", "part")).otherwise("")
-    file_name = F.replace("file_name", F.lit(".xlsx"), F.concat(part_mark, F.lit(".xlsx")))
-    metadata = F.struct(
-        F.array(reference).alias("AttachableRef"),
-        F.col("content_type").alias("ContentType"),
-        file_name.alias("FileName"),
-    )
+    """Upload each ``part`` of a client's report to its invoice; return its ``attachment_id``."""
+    invoices = posted.select("client_number", "invoice_id").dropna().join(links, "client_number")
     # A file cannot hold its own hash, which makes that a safe boundary.
     boundary = F.sha2("content", 256)
-    body = F.concat(
-        _form_part(boundary, "file_metadata_01", F.lit("metadata.json"), F.lit(_JSON), F.to_json(metadata)),
-        _form_part(boundary, "file_content_01", file_name, F.col("content_type"), F.col("content")),
-        F.format_string("--%s--\r\n", boundary).cast("binary"),
-    )
-    invoices = posted.select("client_number", "invoice_id").dropna().join(links, "client_number")
-    calls = files.select("client_number", "part", "content").join(invoices, "client_number").select(
+    calls = files.join(invoices, "client_number").select(
         "client_number",
         "part",
         F.lit("/upload").alias("path"),
-        body.alias("body"),
+        _upload_form(boundary).alias("body"),
         F.concat(F.lit("multipart/form-data; boundary="), boundary).alias("content_type"),
     )
     created = "$.AttachableResponse[0].Attachable.Id"
@@ -63,24 +52,41 @@ def attach_files(
 
 
 def send_invoices(requests: DataFrame, service: Service, store: Store, day: str) -> DataFrame:
-    """Have the service mail a day's invoices to their customers; return whether each was ``sent``."""
+    """Have the service mail a day's invoices to their customers; return each ``status``."""
     calls = requests.where("not already_sent").select(
         "invoice_id",
         F.format_string("/invoice/%s/send", F.url_encode("invoice_id")).alias("path"),
         F.lit(b"").alias("body"),
         F.lit("application/octet-stream").alias("content_type"),
     )
-    receipts = _once(calls, "send", "$.Invoice.Id", service, store, day)
-    return receipts.withColumn("sent", F.col("created_id").isNotNull()).drop("created_id")
+    return _once(calls, "send", "$.Invoice.Id", service, store, day).drop("created_id")
 
 
-def _form_part(boundary: Column, field: str, name: Column, kind: Column, content: Column) -> Column:
-    head = (
-        f'--%s\r\nContent-Disposition: form-data; name="{field}"; filename="%s"\r\n'
-        "Content-Type: %s\r\n\r\n"
+def _upload_form(boundary: Column) -> Column:
+    """A multipart form of two fields: what the file belongs to, and the file itself."""
+    part_mark = F.when(F.col("part") > 1, F.format_string(" (%d)", "part")).otherwise("")
+    file_name = F.replace("file_name", F.lit(".xlsx"), F.concat(part_mark, F.lit(".xlsx")))
+    entity = F.struct(F.col("entity_type").alias("type"), F.col("invoice_id").alias("value"))
+    link = F.struct(entity.alias("EntityRef"), F.col("include_on_send").alias("IncludeOnSend"))
+    metadata = F.struct(
+        F.array(link).alias("AttachableRef"),
+        F.col("content_type").alias("ContentType"),
+        file_name.alias("FileName"),
+    )
+
+    def field(name: str, shown_as: Column, content_type: Column, content: Column) -> Column:
+        head = (
+            f'--%s\r\nContent-Disposition: form-data; name="{name}"; filename="%s"\r\n'
+            "Content-Type: %s\r\n\r\n"
+        )
+        pieces = (F.format_string(head, boundary, shown_as, content_type), content, F.lit("\r\n"))
+        return F.concat(*(piece.cast("binary") for piece in pieces))
+
+    return F.concat(
+        field("file_metadata_01", F.lit("metadata.json"), F.lit(_JSON), F.to_json(metadata)),
+        field("file_content_01", file_name, F.col("content_type"), F.col("content")),
+        F.format_string("--%s--\r\n", boundary).cast("binary"),
     )
-    pieces = (F.format_string(head, boundary, name, kind), content, F.lit("\r\n"))
-    return F.concat(*(piece.cast("binary") for piece in pieces))
 
 
 def _once(
@@ -90,15 +96,15 @@ def _once(
 
     The columns beside the request's own name a call. It has succeeded once an answer holds an id.
     """
-    key = calls.drop("path", "body", "content_type").columns
+    key = calls.drop(*REQUEST_COLUMNS).columns
     receipts = store.table(f"{kind}_receipts", "period")
     if receipts.exists():
         calls = calls.join(receipts.read([period]).dropna(subset="created_id"), key, "left_anti")
-    request_id = F.sha1(F.to_json(F.struct(F.lit(kind).alias("kind"), F.lit(period).alias("period"), *key)))
-    keyed = calls.withColumn("path", F.concat("path", F.lit("?requestid="), request_id))
+    subject = F.struct(F.lit(kind).alias("kind"), F.lit(period).alias("period"), *key)
+    path = F.concat("path", F.lit("?requestid="), F.sha1(F.to_json(subject)))
     created_id = F.when(F.col("status") == 200, F.get_json_object("answer", id_member))
     receipts.append(
-        post_each(keyed, service).withColumns(
+        post_each(calls.withColumn("path", path), service).withColumns(
             {"created_id": created_id, "called_at": F.current_timestamp(), "period": F.lit(period)}
         )
     )

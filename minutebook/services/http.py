@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 NO_ANSWER = 0
 # Statuses worth another try: no answer at all, a rate limit, and passing server faults.
 PASSING_FAILURES = frozenset({NO_ANSWER, 429, 500, 502, 503, 504})
+REQUEST_COLUMNS = ("path", "body", "content_type")
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def post_each(calls: DataFrame, service: Service) -> DataFrame:
     Rows also need a ``content_type``. A lost task makes its calls again, and so does each action on
     the result: give every call a key by which the service knows a repeat, and store the result.
     """
-    kept = calls.drop("path", "body", "content_type").schema
+    kept = calls.drop(*REQUEST_COLUMNS).schema
     schema = StructType([*kept, *StructType.fromDDL("status int, answer string, attempts int")])
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,7 +1,12 @@
-"""Fetching runs and steps from the automation provider, and landing the pages as they came."""
+"""Fetching runs, steps and catalogues from the automation provider, landing pages as they come.
+
+A listing's pages have to be followed one by one, but listings run in parallel. A page that fails
+for good is landed too, and makes its listing incomplete. The landed table has the columns of
+``api_responses``, and also each page's ``workspace_id`` and the ``attempts`` that it took.
+"""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from itertools import islice
 
@@ -10,108 +15,124 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from minutebook.operators.catalogue import workspace_owners
+from minutebook.operators import catalogue
 from minutebook.operators.keyed import join_grouped
 from minutebook.periods import Span
 from minutebook.services.http import Request, Response, Service
 from minutebook.sinks.store import Store
-from minutebook.sinks.table import Table
 from minutebook.sources import listings, pages
 from minutebook.sources.schemas import TABLES
 
 PAGE_SIZE = 500
 LANDED = "fetched_responses"
 
-_PAGE_COLUMNS = {
-    "endpoint": "string",
-    "scope": "string",
-    "page_no": "int",
-    "status": "int",
-    "fetched_at": "timestamp_ltz",
-    "body": "string",
-    "attempts": "int",
-}
+_LANDED_SCHEMA = f"{TABLES['api_responses']}, workspace_id string, attempts int"
+_PAGE_SCHEMA = """
+    workspace_id string, endpoint string, scope string, page_no int, status int,
+    fetched_at timestamp_ltz, body string, attempts int"""
 _PAGES_PER_CHUNK = 256
 
 
-def listing_path(workspace_id: Column, endpoint: Column, run_id: Column | None = None) -> Column:
-    """The path of a listing's first page; steps are listed per run."""
-    of_run = [] if run_id is None else [F.lit("&process_run_id="), F.url_encode(run_id)]
-    path = F.format_string(f"/workspaces/%s/%s?limit={PAGE_SIZE}", F.url_encode(workspace_id), endpoint)
-    return F.concat(path, *of_run)
+def listing_path(workspace_id: Column, endpoint: Column, scope: Column) -> Column:
+    """The path of a listing's first page. The ``scope`` of a step listing is its run."""
+    listing = F.concat(F.lit("/"), endpoint, F.lit(f"?limit={PAGE_SIZE}"))
+    of_run = F.concat(F.lit("&process_run_id="), F.url_encode(scope))
+    return F.concat_ws(
+        "",
+        F.lit("/workspaces/"),
+        F.url_encode(workspace_id),
+        F.when(endpoint != "workspace", listing),
+        F.when(endpoint == "step-runs", of_run),
+    )
+
+
+def fetch_catalogues(client_orgs: DataFrame, service: Service, store: Store) -> DataFrame:
+    """Land what the process sync reads about every workspace that has a key; return the pages."""
+    owners = catalogue.workspace_owners(client_orgs)
+    return _land(_workspace_listings(owners, catalogue.ENDPOINTS), service, store)
 
 
 def fetch_runs(
     client_orgs: DataFrame, service: Service, store: Store, steps_for: Span | None = None
 ) -> DataFrame:
-    """Land one scan of every workspace that has a key, and return its pages.
+    """Land the runs and steps of every workspace that has a key, and return the pages.
 
-    A listing's pages have to be followed one by one, but listings run in parallel. The run pages
-    are landed first; the step listings, one per run, are then spread over all tasks, so a large
-    workspace does not hold up the rest. ``steps_for`` asks for steps only of runs started in it.
-    A page that fails for good is landed too, and makes its listing incomplete.
+    The run pages are landed first; the step listings, one per run, are then spread over all tasks,
+    so a large workspace does not hold up the rest. ``steps_for`` asks for steps only of runs
+    started in it.
     """
-    landed = store.table(LANDED)
-    landed.create_if_absent(StructType.fromDDL(f"{TABLES['api_responses']}, attempts int"))
-    scan_id = _following(landed, "scan_id")
-    owners = workspace_owners(client_orgs)
-    workspace, endpoint, run_id = F.col("workspace_id"), F.col("endpoint"), F.col("id")
-
-    run_listings = owners.withColumn("endpoint", F.explode(F.lit(["process-runs", "assistant-runs"])))
-    run_listings = run_listings.withColumns(
-        {"scope": workspace, "path": listing_path(workspace, endpoint)}
-    )
-    run_pages = _land(run_listings, service, landed, scan_id)
+    owners = catalogue.workspace_owners(client_orgs)
+    run_listings = _workspace_listings(owners, ["process-runs", "assistant-runs"])
+    run_pages = _land(run_listings, service, store)
 
     runs = listings.polled_runs(run_pages)
     if steps_for:
         runs = runs.where(steps_for.holds(F.col("started_at")))
-    steps = F.lit("step-runs")
-    step_listings = join_grouped(runs.select(workspace, run_id).distinct(), owners, "workspace_id")
-    step_listings = step_listings.withColumns(
-        {"endpoint": steps, "scope": run_id, "path": listing_path(workspace, steps, run_id)}
-    )
-    return run_pages.union(_land(step_listings, service, landed, scan_id))
+    run_ids = runs.select("workspace_id", F.col("id").alias("scope")).distinct()
+    step_listings = join_grouped(run_ids, owners, "workspace_id")
+    step_listings = step_listings.withColumn("endpoint", F.lit("step-runs"))
+    return run_pages.union(_land(step_listings, service, store, same_scan=True))
 
 
 def fetch_report(landed: DataFrame) -> DataFrame:
-    """Per listing: its pages, the calls and records that they took, and whether it is complete."""
+    """Per workspace and endpoint: listings, the incomplete ones, and their pages and records."""
     records = F.json_array_length(F.get_json_object("body", "$.data"))
-    return pages.with_page_flags(landed).groupBy(*pages.LISTING).agg(
-        F.count("*").alias("pages"),
-        F.sum("attempts").alias("calls"),
-        F.zeroifnull(F.sum(records)).alias("records"),
-        pages.is_whole_listing().alias("complete"),
+    return (
+        pages.with_page_flags(landed)
+        .groupBy("workspace_id", *pages.LISTING)
+        .agg(
+            pages.is_whole_listing().alias("complete"),
+            F.count("*").alias("pages"),
+            F.sum("attempts").alias("calls"),
+            F.sum(F.zeroifnull(records)).alias("records"),
+        )
+        .groupBy("workspace_id", "endpoint")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(~F.col("complete")).alias("incomplete"),
+            *(F.sum(name).alias(name) for name in ("pages", "calls", "records")),
+        )
     )
 
 
-def _following(table: Table, column: str) -> int:
-    return table.read().agg(F.zeroifnull(F.max(column)) + 1).first()[0]
+def _workspace_listings(owners: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+    each = F.explode(F.lit(list(endpoints)))
+    return owners.withColumn("endpoint", each).withColumn("scope", F.col("workspace_id"))
 
 
-def _land(wanted: DataFrame, service: Service, landed: Table, scan_id: int) -> DataFrame:
+def _land(wanted: DataFrame, service: Service, store: Store, same_scan: bool = False) -> DataFrame:
+    """Fetch listings into a new scan, or into the last one, and return their stored pages."""
+    landed = store.table(LANDED)
+    landed.create_if_absent(StructType.fromDDL(_LANDED_SCHEMA))
+    greatest = (F.zeroifnull(F.max(name)) for name in ("scan_id", "response_id"))
+    last_scan, last_response = landed.read().agg(*greatest).first()
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples())
-        fetched = (page for listing in rows for page in _pages_of(listing, service))
+        asked = (listing for batch in batches for listing in batch.to_dict("records"))
+        fetched = (page for listing in asked for page in _pages_of(service, **listing))
         while chunk := list(islice(fetched, _PAGES_PER_CHUNK)):
-            yield pd.DataFrame(chunk, columns=list(_PAGE_COLUMNS))
+            yield pd.DataFrame(chunk)
 
-    spread = wanted.repartition(service.connections, "path").sortWithinPartitions("path")
-    fetched = spread.mapInPandas(fetch, ", ".join(map(" ".join, _PAGE_COLUMNS.items())))
-    response_id = F.monotonically_increasing_id() + _following(landed, "response_id")
+    # In path order, a task's calls stay with one workspace and its credentials for a long time.
+    spread = wanted.withColumn(
+        "path", listing_path(F.col("workspace_id"), F.col("endpoint"), F.col("scope"))
+    ).repartitionByRange(service.connections, "path")
     landed.append(
-        fetched.withColumns({"response_id": response_id, "scan_id": F.lit(scan_id).cast("bigint")})
+        spread.sortWithinPartitions("path")
+        .mapInPandas(fetch, _PAGE_SCHEMA)
+        .withColumn("response_id", F.monotonically_increasing_id() + last_response + 1)
+        .withColumn("scan_id", F.lit(last_scan if same_scan else last_scan + 1).cast("bigint"))
     )
-    return landed.last_addition().rows
+    return landed.last_written()
 
 
-def _pages_of(listing, service: Service) -> Iterator[tuple]:
+def _pages_of(service: Service, path: str, client_number: str, **labels: str) -> Iterator[dict]:
     """Follow a cursor to its end. One that loops or leads off the service is not followed."""
-    url, visited = service.base_url + listing.path, set()
+    url, visited = service.base_url + path, set()
     while url and url.startswith(f"{service.base_url}/") and url not in visited:
-        page = service.transport(Request(url, account=listing.client_number))
-        now = datetime.now(timezone.utc)
-        yield listing.endpoint, listing.scope, len(visited), page.status, now, page.body, page.attempts
+        page = service.transport(Request(url, account=client_number))
+        landing = {"page_no": len(visited), "fetched_at": datetime.now(timezone.utc)}
+        yield labels | landing | vars(page)
         visited.add(url)
         url = _next_url(page)
 

@@ -7,7 +7,13 @@ names and markup are done by Spark, so they are exact and the HTML and Markdown
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.text import html_escaped, joined_in_order, stripped, text_or, without_fence
+from minutebook.functions.text import (
+    html_escaped,
+    joined_in_order,
+    stripped,
+    text_or,
+    without_fence,
+)
 from minutebook.operators import digest
 from minutebook.operators.keyed import first_per_key, numbered
 from minutebook.services.http import Service, post_each
@@ -57,7 +63,9 @@ def _prompts(lines: DataFrame) -> DataFrame:
     def message(role: str, content: Column) -> Column:
         return F.struct(F.lit(role).alias("role"), content.alias("content"))
 
-    messages = F.array(message("system", F.lit(INSTRUCTIONS)), message("user", F.to_json("changes")))
+    messages = F.array(
+        message("system", F.lit(INSTRUCTIONS)), message("user", F.to_json("changes"))
+    )
     chat = F.struct(messages.alias("messages"), F.lit(0).alias("temperature"))
     return blocks.select(
         F.col("changes.number").alias("asked"),
@@ -82,25 +90,26 @@ def _descriptions(answers: DataFrame) -> DataFrame:
 def summary_pages(
     described: DataFrame, user_names: DataFrame, changes_per_page: int = CHANGES_PER_PAGE
 ) -> DataFrame:
-    """Each month's changes by app as an ``html`` and a ``markdown`` table, in pages of bounded size."""
+    """Each month's changes by app as ``html`` and ``markdown`` tables, in pages of bounded size."""
     narrow = described.select("month", "app", "number", "update", "by_model", "login", "approvers")
     changes = numbered(narrow, ["month"], ["app", "number"], "place").withColumn(
         "page_no", F.ceil(F.col("place") / changes_per_page).cast("int")
     )
     row = ["month", "page_no", "app"]
+    bullet = F.concat(F.lit("- "), _cell(F.col("update")))
     updates = changes.groupBy(*row).agg(
-        joined_in_order(F.concat(F.lit("- "), _cell(F.col("update"))), "number", "<br>").alias("updates"),
+        joined_in_order(bullet, "number", "<br>").alias("updates"),
         F.count_if("by_model").alias("described"),
     )
-    people = digest.contributors(changes, user_names, row, shown=_cell)
+    rows = updates.join(digest.contributors(changes, user_names, row, shown=_cell), row)
     cells = [_cell(F.col("app")), F.col("contributors"), F.col("updates")]
 
     def table(head: str, row_format: str, end: str = "") -> Column:
-        rows = joined_in_order(F.format_string(row_format, *cells), "app", "\n")
-        return F.concat(F.lit(head % HEADERS), rows, F.lit(end))
+        body = joined_in_order(F.format_string(row_format, *cells), "app", "\n")
+        return F.concat(F.lit(head % HEADERS), body, F.lit(end))
 
     html_head = "<table>\n<tr><th>%s</th><th>%s</th><th>%s</th></tr>\n"
-    return updates.join(people, row).groupBy("month", "page_no").agg(
+    return rows.groupBy("month", "page_no").agg(
         F.count("*").alias("apps"),
         F.sum("pull_count").alias("pull_count"),
         F.sum("described").alias("described_count"),

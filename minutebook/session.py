@@ -1,6 +1,6 @@
 """The Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -9,12 +9,18 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these, so the library also works in a session that it did not build.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default timestamp encoding has no value ranges for a reader to skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the call site of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -23,7 +29,12 @@ def build_session(app_name: str = "minutebook") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's shuffle width. Spark never merges partitions that were asked for by number."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run actions at once, so that small writes do not leave the cluster idle.
 
     Results come back in order. A failure is raised once all the actions have ended.

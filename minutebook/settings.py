@@ -24,13 +24,15 @@ class BillingSettings:
     """What a billing run meters, and how it dates its invoices.
 
     ``invoice_month`` is any day of the month in which the invoices are dated. Clients in
-    ``net_terms_clients`` get one calendar month to pay; the others pay on receipt.
+    ``net_terms_clients`` get one calendar month to pay; the others pay on receipt. Without
+    ``name_assistants`` the report's pivot and overage calculation leave out assistant runs.
     """
 
     period: BillingPeriod
     invoice_month: date
     clients: ClientRange = ClientRange()
     net_terms_clients: tuple[str, ...] = ()
+    name_assistants: bool = True
 
 
 @dataclass(frozen=True)

@@ -1,24 +1,27 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor."""
 
-import re
-import tempfile
 import uuid
 from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_first_use = Lock()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path under the cluster's shared folder, grouped by application for easy expiry."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _single_machine_folder()
+        with _first_use:
+            shared = _single_machine_folder().name
     return f"{shared.rstrip('/')}/minutebook-{context.applicationId}/{uuid.uuid4().hex}"
 
 
@@ -42,5 +45,6 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="minutebook-")
+def _single_machine_folder() -> TemporaryDirectory:
+    """Stands in where Spark runs on one machine. It lasts until the program ends."""
+    return TemporaryDirectory(prefix="minutebook-", ignore_cleanup_errors=True)

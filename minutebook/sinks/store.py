@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebook.session import shuffle_tasks
 from minutebook.sinks.scratch import scratch_folder
 from minutebook.sinks.table import Table
 
@@ -29,8 +30,8 @@ class ClientTable(Table):
         order = ["client_number", *order]
         if self.subfolders:
             # Opening files is the cost here, so keep Spark from merging the small partitions.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+            spread = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
+            rows = spread.sortWithinPartitions(*order)
         else:
             rows = rows.orderBy(*order)
         self.replace_partition(rows.drop(*hide), period)
@@ -62,23 +63,28 @@ class Store:
         folders = self.client_folders or file_format != "parquet"
         return ClientTable(self.spark, self.path(name), file_format, folders)
 
+    def read(self, name: str) -> DataFrame:
+        """A whole Parquet table, with all its periods if it has any."""
+        return self.table(name).read()
+
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table and return it as read back."""
-        table = self.table(name, partition_by)
-        table.replace(rows)
-        return table.read()
+        self.table(name, partition_by).replace(rows)
+        return self.read(name)
 
     def save_with_rejects(self, name: str, rows: DataFrame, rejected: Column | str) -> DataFrame:
-        """As :meth:`save`, and copy the rows that need a person's attention to ``<name>_rejects``."""
+        """As :meth:`save`, and copy the rows that need attention to ``<name>_rejects``."""
         stored = self.save(name, rows)
         self.table(f"{name}_rejects").replace(stored.where(rejected))
         return stored
 
-    def save_period(self, name: str, rows: DataFrame, period: str) -> DataFrame:
-        """Replace one period, a month or a day, of a table and return it as read back."""
-        table = self.table(name, "period")
-        table.replace_partition(rows, period)
-        return table.read_partition(period)
-
     def has_period(self, name: str, period: str) -> bool:
         return period in self.table(name).partitions()
+
+    def read_period(self, name: str, period: str) -> DataFrame:
+        return self.table(name, "period").read_partition(period)
+
+    def save_period(self, name: str, rows: DataFrame, period: str) -> DataFrame:
+        """Replace one period, a month or a day, of a table and return it as read back."""
+        self.table(name, "period").replace_partition(rows, period)
+        return self.read_period(name, period)

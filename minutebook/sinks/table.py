@@ -1,16 +1,15 @@
-"""Stored tables that change all at once or not at all.
+"""Output tables that readers see whole or not at all.
 
-Spark's own overwrite deletes first and writes second, so a stop in between loses the table, and a
-table cannot be rewritten from itself. Here each write goes to a new ``version=`` folder, and a
-small commit file then names the folders that make up the table. A folder that no commit names is
+Spark's overwrite deletes first and writes second, so a stop in between loses the table, and a table
+cannot be rewritten from itself. Here Spark writes each result to a new ``version=`` folder, and a
+small manifest then lists the folders that make up the table. A folder that no manifest lists is
 never read, and nothing is ever deleted. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,38 +32,33 @@ FORMAT_OPTIONS = {
     },
 }
 
-_COMMITS = "_commits"
 _UNPARTITIONED = ""
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """The state of a table: its schema and the folders of each partition."""
+class _Manifest:
+    """The ``folders`` of each partition after a write, and those ``written`` by it.
+
+    ``other_schemas`` names the partitions whose columns are not those of that write.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    written: list[str] = field(default_factory=list)
+    other_schemas: dict[str, dict] = field(default_factory=dict)
     batch_id: int | None = None
 
-    @property
-    def all_folders(self) -> list[str]:
-        return list(chain(*self.folders.values()))
-
-
-@dataclass(frozen=True)
-class Addition:
-    """The rows of a table's last append, and the rows that were there before."""
-
-    rows: DataFrame
-    earlier: DataFrame
+    def schema_of(self, partition: str) -> dict | None:
+        return self.other_schemas.get(partition, self.schema)
 
 
 class Table:
-    """A folder of Parquet, JSON or CSV files that is replaced or appended to atomically.
+    """A folder of Parquet, JSON, CSV or text files.
 
     ``partition_by`` names a column of short labels, such as months, that can be replaced one by
     one. ``subfolders`` are further columns to lay out as folders inside a partition. A write with
-    the ``batch_id`` of the last commit does nothing, which makes a replayed stream batch harmless.
+    the ``batch_id`` of the last one does nothing, which makes a replayed stream batch harmless.
     """
 
     def __init__(
@@ -82,63 +76,78 @@ class Table:
         self.subfolders = tuple(subfolders)
 
     def exists(self) -> bool:
-        return self._last_commit().number > 0
+        return self._manifest().number > 0
 
     def partitions(self) -> list[str]:
         """The stored partitions, including those stored without rows."""
-        return sorted(self._last_commit().folders)
+        return sorted(self._manifest().folders)
 
-    def last_batch_id(self) -> int | None:
-        return self._last_commit().batch_id
+    def has_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id == self._manifest().batch_id
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows. Any other version may be expired."""
-        return self._last_commit().all_folders
+        return [folder for folders in self._manifest().folders.values() for folder in folders]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        commit = self._last_commit()
-        wanted = commit.folders if partitions is None else partitions
-        return self._open(commit, chain(*(commit.folders.get(name, ()) for name in wanted)))
+        """All partitions or the named ones, with the columns of the last write."""
+        manifest = self._manifest()
+        wanted = manifest.folders if partitions is None else partitions
+        folders = [folder for name in wanted for folder in manifest.folders.get(name, ())]
+        return self._open(manifest.schema, folders)
 
     def read_partition(self, partition: str) -> DataFrame:
-        return self.read([partition]).drop(self.partition_by)
+        """One partition, with the columns that it was stored with."""
+        manifest = self._manifest()
+        rows = self._open(manifest.schema_of(partition), manifest.folders.get(partition, []))
+        return rows.drop(self.partition_by)
 
-    def last_addition(self) -> Addition:
-        commit = self._last_commit()
-        before = self._commit(commit.number - 1).all_folders
-        added = [folder for folder in commit.all_folders if folder not in before]
-        return Addition(self._open(commit, added), self._open(commit, before))
+    def last_written(self) -> DataFrame:
+        """Only the rows of the last write."""
+        manifest = self._manifest()
+        return self._open(manifest.schema, manifest.written)
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists():
-            self._publish(_Commit(1, schema.jsonValue()))
+            self._publish(_Manifest(1, schema.jsonValue()))
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] | None = None, batch_id: int | None = None
+    def replace(self, rows: DataFrame) -> None:
+        self._write(rows, self._manifest(), kept={})
+
+    def replace_partitions(
+        self, rows: DataFrame, also: Iterable[str] = (), batch_id: int | None = None
     ) -> None:
-        """Replace the whole table, or only ``partitions`` and the others that the rows fall in."""
-        last = self._last_commit()
-        kept = {} if partitions is None else last.folders | {name: [] for name in partitions}
-        self._write(rows, last, batch_id, lambda written: kept | written)
+        """Replace the partitions that the rows fall in, and ``also`` those named, rows or not."""
+        last = self._manifest()
+        self._write(rows, last, last.folders | {name: [] for name in also}, batch_id)
 
     def replace_partition(self, rows: DataFrame, partition: str) -> None:
         """Store the rows, even none, as one partition and leave the others alone."""
-        self.replace(rows.withColumn(self.partition_by, F.lit(partition)), [partition])
+        self.replace_partitions(rows.withColumn(self.partition_by, F.lit(partition)), [partition])
+
+    def withdraw_partition(self, partition: str) -> None:
+        """Hide a partition from readers, as if it had never been stored. Its files stay."""
+        last = self._manifest()
+        if partition in last.folders:
+            kept = {name: folders for name, folders in last.folders.items() if name != partition}
+            self._publish(_Manifest(last.number + 1, last.schema, kept, [], last.other_schemas))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows in the table's own column order, without touching earlier files."""
-        last = self._last_commit()
+        last = self._manifest()
         if last.schema is not None:
             rows = rows.select(StructType.fromJson(last.schema).names)
+        self._write(rows, last, last.folders, batch_id, extend=True)
 
-        def extended(written: dict[str, list[str]]) -> dict[str, list[str]]:
-            grown = {name: last.folders.get(name, []) + new for name, new in written.items()}
-            return last.folders | grown
-
-        self._write(rows, last, batch_id, extended)
-
-    def _write(self, rows: DataFrame, last: _Commit, batch_id: int | None, arrange: Callable) -> None:
-        """Write a new version; ``arrange`` turns its folders into those of the whole table."""
+    def _write(
+        self,
+        rows: DataFrame,
+        last: _Manifest,
+        kept: dict[str, list[str]],
+        batch_id: int | None = None,
+        extend: bool = False,
+    ) -> None:
+        """Write a new version, whose folders replace or ``extend`` those ``kept``."""
         if batch_id is not None and batch_id == last.batch_id:
             return
         version = f"version={last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -149,43 +158,48 @@ class Table:
             partitionBy=[*layout, *self.subfolders],
             **FORMAT_OPTIONS[self.file_format],
         )
-        folders = arrange(self._folders_of(version))
-        self._publish(_Commit(last.number + 1, rows.schema.jsonValue(), folders, batch_id))
+        written = self._partition_folders(version)
+        folders = dict(kept)
+        for partition, folder in written.items():
+            folders[partition] = [*kept.get(partition, ()), folder] if extend else [folder]
+        schema = rows.schema.jsonValue()
+        untouched = (name for name in folders if folders[name] == last.folders.get(name))
+        others = {name: own for name in untouched if (own := last.schema_of(name)) != schema}
+        self._publish(
+            _Manifest(last.number + 1, schema, folders, list(written.values()), others, batch_id)
+        )
 
-    def _folders_of(self, version: str) -> dict[str, list[str]]:
+    def _partition_folders(self, version: str) -> dict[str, str]:
         if not self.partition_by:
-            return {_UNPARTITIONED: [version]}
+            return {_UNPARTITIONED: version}
         prefix = f"{self.partition_by}="
         names = (name for name in self.folder.names(version) if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)): [f"{version}/{name}"] for name in names}
+        return {unquote(name.removeprefix(prefix)): f"{version}/{name}" for name in names}
 
-    def _open(self, commit: _Commit, folders: Iterable[str]) -> DataFrame:
-        if commit.schema is None:
+    def _open(self, stored_schema: dict | None, folders: list[str]) -> DataFrame:
+        if stored_schema is None:
             raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        schema = StructType.fromJson(commit.schema)
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        if not paths:
+        schema = StructType.fromJson(stored_schema)
+        if not folders:
             return no_rows(self.spark, schema)
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
         options = {"basePath": self.folder.path, **FORMAT_OPTIONS[self.file_format]}
         return self.spark.read.load(paths, self.file_format, schema, **options).select(schema.names)
 
-    def _last_commit(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found in a few probes."""
+    def _manifest(self) -> _Manifest:
+        """The last manifest. They are numbered without gaps, so a few probes find it."""
         number, stride = 0, 1
         while stride:
-            if self.folder.has(_commit_name(number + stride)):
+            if self.folder.has(_manifest_name(number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return self._commit(number)
-
-    def _commit(self, number: int) -> _Commit:
         if number == 0:
-            return _Commit()
-        return _Commit(**json.loads(self.folder.read_text(_commit_name(number))))
+            return _Manifest()
+        return _Manifest(**json.loads(self.folder.read_text(_manifest_name(number))))
 
-    def _publish(self, commit: _Commit) -> None:
-        self.folder.publish_text(_commit_name(commit.number), json.dumps(asdict(commit)))
+    def _publish(self, manifest: _Manifest) -> None:
+        self.folder.publish_text(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -194,5 +208,5 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return nothing.select("row.*").limit(0)
 
 
-def _commit_name(number: int) -> str:
-    return f"{_COMMITS}/{number:08d}.json"
+def _manifest_name(number: int) -> str:
+    return f"_manifests/{number:08d}.json"

@@ -8,7 +8,6 @@ import io
 import zipfile
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from xml.sax.saxutils import quoteattr
 
 import pandas as pd
@@ -17,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from minutebook.functions.text import display_width, html_escaped, joined_in_order, text_or
-from minutebook.operators.keyed import numbered, stacked
-from minutebook.session import side_by_side
+from minutebook.operators.keyed import stacked
 
 ROWS_PER_FILE = 50_000
 _WIDEST_COLUMN = 255
@@ -32,26 +30,34 @@ _PART_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 @dataclass(frozen=True)
 class Sheet:
-    """The ``rows`` of all owners for one sheet, their ``order``, and each column's header."""
+    """The ``rows`` of all owners for one sheet, and the header of each column that it shows.
+
+    The column ``line`` orders an owner's rows by distinct whole numbers from 1 up.
+    """
 
     name: str
     rows: DataFrame
     headers: dict[str, str]
-    order: Sequence[str]
+    line: str
 
 
 def workbooks(sheets: Sequence[Sheet], owner: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """One row per owner and ``part``, with the file's ``content`` and its ``row_count``.
 
-    Part 1 holds the first ``rows_per_file`` rows of every sheet, part 2 the next, and so on. A
+    Part 1 holds the first ``rows_per_file`` lines of every sheet, part 2 the next, and so on. A
     sheet is left out of a part in which it has no rows.
     """
-    rendering = (partial(_rendered, sheet, owner, rows_per_file) for sheet in sheets)
-    rendered = side_by_side(sheets[0].rows.sparkSession, rendering)
-    in_order = (rows.withColumn("sheet_no", F.lit(number)) for number, rows in enumerate(rendered))
-    files = stacked(*in_order).groupBy(owner, "part").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sort_array(F.collect_list(F.struct("sheet_no", "name", "xml"))).alias("sheets"),
+    rendered = (
+        _rendered(sheet, owner, rows_per_file).withColumn("sheet_no", F.lit(number))
+        for number, sheet in enumerate(sheets)
+    )
+    files = (
+        stacked(*rendered)
+        .groupBy(owner, "part")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sort_array(F.collect_list(F.struct("sheet_no", "name", "xml"))).alias("sheets"),
+        )
     )
 
     @F.pandas_udf("binary")
@@ -79,14 +85,12 @@ def _rendered(sheet: Sheet, owner: str, rows_per_file: int) -> DataFrame:
         *(width(number, name) for number, name in enumerate(sheet.headers, 1)),
         F.lit("</cols><sheetData>"),
         _row([_text_cell(F.lit(header)) for header in sheet.headers.values()]),
-        joined_in_order(_row([cell(name) for name in sheet.headers]), "_line", ""),
+        joined_in_order(_row([cell(name) for name in sheet.headers]), sheet.line, ""),
         F.lit("</sheetData></worksheet>"),
     )
-    part = F.ceil(F.col("_line") / rows_per_file).cast("int").alias("part")
-    return (
-        numbered(sheet.rows, [owner], sheet.order, "_line")
-        .groupBy(owner, part)
-        .agg(F.lit(sheet.name).alias("name"), xml.alias("xml"), F.count("*").alias("row_count"))
+    part = F.ceil(F.col(sheet.line) / rows_per_file).cast("int").alias("part")
+    return sheet.rows.groupBy(owner, part).agg(
+        F.lit(sheet.name).alias("name"), xml.alias("xml"), F.count("*").alias("row_count")
     )
 
 

@@ -1,7 +1,8 @@
 """Typed tables from landed pages. Where a record landed twice, the later one counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from minutebook.functions.dates import iso_instant
 from minutebook.functions.paths import tenant_slug
@@ -9,6 +10,7 @@ from minutebook.functions.text import is_fenced, text_or, without_fence
 from minutebook.operators.keyed import join_grouped, last_per_key
 from minutebook.sources import pages
 from minutebook.sources.pages import LANDING_ORDER
+from minutebook.sources.schemas import TABLES
 
 
 def identified_entries(responses: DataFrame, *endpoints: str) -> DataFrame:
@@ -70,7 +72,21 @@ def list_items(responses: DataFrame, with_fields: bool = True) -> DataFrame:
 def item_fields(items: DataFrame) -> DataFrame:
     """One row per field of each list item; an item without fields keeps one row, named ''."""
     fields = F.explode_outer("fields").alias("field_name", "field_value")
-    return items.select("list_id", "item_id", fields).withColumn("field_name", text_or("field_name"))
+    return items.select("list_id", "item_id", fields).fillna({"field_name": ""})
+
+
+def drive_items(responses: DataFrame) -> DataFrame:
+    """The current folders and files of the document store, shaped like the input table."""
+    parent = F.col("entry.parentReference")
+    listed = identified_entries(responses, "drive-items").select(
+        "entry.id",
+        text_or("entry.name").alias("name"),
+        F.when(F.col("entry.folder").isNull(), "file").otherwise("folder").alias("kind"),
+        parent.cast("struct<drive_id: string, id: string>").alias("parent_reference"),
+        "entry.size",
+        *LANDING_ORDER,
+    )
+    return last_per_key(listed, ["id"], LANDING_ORDER).drop(*LANDING_ORDER)
 
 
 def pulls(responses: DataFrame) -> DataFrame:
@@ -100,7 +116,24 @@ def polled_runs(responses: DataFrame) -> DataFrame:
     )
 
 
-def workspace_attributes(record: str) -> list:
+def fetched_copies(fetched: DataFrame, table: str) -> DataFrame:
+    """The rows of a run or step table in the pages that :mod:`~minutebook.services` fetched.
+
+    Each fetch gives a copy; of an id that one page lists twice, the later entry counts.
+    """
+    entries = identified_entries(fetched, table.replace("_", "-")).select(
+        "entry.*",
+        "workspace_id",
+        F.col("scope").alias("process_run_id"),
+        "fetched_at",
+        *LANDING_ORDER,
+    )
+    typed = entries.withColumn("started_at", iso_instant(F.col("started_at")))
+    copies = last_per_key(typed, ["id", "fetched_at"], LANDING_ORDER)
+    return copies.select(StructType.fromDDL(TABLES[table]).names)
+
+
+def workspace_attributes(record: str) -> list[Column]:
     """Name, tenant slug and organization of a workspace record; '' for what is missing."""
     return [
         text_or(f"{record}.name").alias("workspace_name"),

@@ -9,13 +9,14 @@ from minutebook.sources.schemas import BODIES
 LANDING_ORDER = ["response_id", "position"]
 LISTING = ["scan_id", "scope", "endpoint"]
 
+# Listings that page by cursor, and those that page by a link to the next.
+_BY_CURSOR = ("processes", "assistants", "process-runs", "assistant-runs", "step-runs")
+_BY_LINK = ("list-items", "drive-items")
 # The member of a page that holds its entries; pages of pulls are bare arrays.
 _ENTRIES = {
-    "processes": "data",
-    "assistants": "data",
-    "process-runs": "data",
+    **dict.fromkeys(_BY_CURSOR, "data"),
+    **dict.fromkeys(_BY_LINK, "value"),
     "tasks": "tasks",
-    "list-items": "value",
     "pulls": None,
 }
 _END_MARK = "end of the landed body"
@@ -68,7 +69,8 @@ def page_entries(responses: DataFrame, endpoint: str, *alike: str) -> DataFrame:
 def latest_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """Per scope, the newest good answer as ``record``; a later failure hides nothing."""
     good = of_endpoint(responses, endpoint).where(is_good())
-    records = good.select("scope", "response_id", "fetched_at", parsed_body(endpoint).alias("record"))
+    record = parsed_body(endpoint).alias("record")
+    records = good.select("scope", "response_id", "fetched_at", record)
     return last_per_key(records, ["scope"], ["response_id"])
 
 
@@ -78,13 +80,11 @@ def is_final_page() -> Column:
     cursor = F.from_json("body", "has_more boolean")
     numbered = F.from_json("body", "tasks array<struct<id: string>>, last_page boolean")
     linked = F.from_json("body", "`@odata.nextLink` string")
+    is_last_number = numbered["last_page"].eqNullSafe(True) | numbered["tasks"].isNull()
     return (
-        F.when(
-            endpoint.isin("processes", "assistants", "process-runs", "step-runs", "assistant-runs"),
-            ~cursor["has_more"].eqNullSafe(True),
-        )
-        .when(endpoint == "tasks", numbered["last_page"].eqNullSafe(True) | numbered["tasks"].isNull())
-        .when(endpoint == "list-items", linked["@odata.nextLink"].isNull())
+        F.when(endpoint.isin(*_BY_CURSOR), ~cursor["has_more"].eqNullSafe(True))
+        .when(endpoint.isin(*_BY_LINK), linked["@odata.nextLink"].isNull())
+        .when(endpoint == "tasks", is_last_number)
         .when(endpoint == "pulls", F.json_array_length("body").eqNullSafe(0))
         .otherwise(F.col("page_no") == 0)
     )

@@ -64,6 +64,10 @@ def _cursor_page(entry: str) -> str:
     return f"struct<data: array<{entry}>, has_more: boolean, next: string>"
 
 
+def _linked_page(entry: str) -> str:
+    return f"struct<value: array<{entry}>, `@odata.nextLink`: string>"
+
+
 BODIES = {
     "workspace": f"struct<id: string, name: string, url: string, organization: {_ID_AND_NAME}>",
     "processes": _cursor_page(_ID_AND_NAME),
@@ -71,12 +75,22 @@ BODIES = {
     "process-runs": _cursor_page(
         f"struct<id: string, state: string, started_at: string, process: {_ID_AND_NAME}>"
     ),
+    "assistant-runs": _cursor_page(
+        f"""struct<id: string, state: string, started_at: string, duration: double,
+            assistant: {_ID_AND_NAME}>"""
+    ),
+    "step-runs": _cursor_page(
+        """struct<id: bigint, state: string, started_at: string, duration: double,
+            step_name: string, error: string>"""
+    ),
     "tasks": """struct<
         tasks: array<struct<id: string, name: string, status: string>>, last_page: boolean>""",
     "folder": f"struct<id: string, name: string, lists: array<{_ID_AND_NAME}>>",
-    "list-items": """struct<
-        value: array<struct<id: string, fields: map<string, string>>>,
-        `@odata.nextLink`: string>""",
+    "list-items": _linked_page("struct<id: string, fields: map<string, string>>"),
+    "drive-items": _linked_page(
+        """struct<id: string, name: string, size: bigint, folder: struct<childCount: bigint>,
+            parentReference: struct<driveId: string, id: string>>"""
+    ),
     "pulls": """array<
         struct<number: bigint, title: string, merged_at: string, user: struct<login: string>>>""",
     "user": "struct<login: string, name: string>",

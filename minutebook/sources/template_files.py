@@ -8,7 +8,7 @@ from minutebook.folders import Folder
 
 
 def read_template(spark: SparkSession, packaged_name: str, path: str | None = None) -> str:
-    """The whole text of the file at ``path``, or else of the template that ships with the package."""
+    """The whole text of the file at ``path``, or else of the package's own template."""
     if path is None:
         return (resources.files("minutebook") / "templates" / packaged_name).read_text("utf-8")
     folder, _, name = str(path).rpartition("/")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from minutebook.folders import Folder
-from minutebook.functions.numbers import minutes_cell
+from minutebook.functions.numbers import minutes_cell, sum_or_zero
+from minutebook.functions.text import text_or
+from minutebook.operators.keyed import stacked
 from minutebook.periods import BillingPeriod
 from minutebook.sinks.table import FORMAT_OPTIONS, no_rows
+from minutebook.sources.schemas import TABLES
 
 # The six cells of a line, and the header under which the provider writes each.
 HEADERS = {
@@ -55,43 +58,51 @@ def monthly_minutes(usage_exports: DataFrame, key: str) -> DataFrame:
     """``minutes`` per ``period`` and ``key`` over all files that are named for a period."""
     return (
         usage_exports.groupBy("file_name", key)
-        .agg(F.sum(minutes_cell(F.col("total_minutes"))).alias("minutes"))
-        .select(file_period("file_name").alias("period"), key, F.zeroifnull("minutes").alias("minutes"))
+        .agg(sum_or_zero(minutes_cell(F.col("total_minutes"))).alias("minutes"))
+        .select(file_period("file_name").alias("period"), key, "minutes")
         .where(F.col("period").isNotNull())
     )
 
 
+def typed_lines(usage_exports: DataFrame) -> DataFrame:
+    """Each line with its ``period``, typed minutes, and whether a filled cell was no number."""
+    total, on_demand = (
+        (text_or(cell) != "") & minutes_cell(F.col(cell)).isNull() for cell in MINUTE_CELLS
+    )
+    flagged = usage_exports.select(
+        file_period("file_name").alias("period"),
+        *HEADERS,
+        (total | on_demand).alias("has_bad_number"),
+    )
+    return with_typed_minutes(flagged)
+
+
 def stray_files(spark: SparkSession, folder: str) -> list[str]:
     """The names in a download folder that stand for no period, such as a second download."""
     return [name for name in Folder(spark, folder).names() if not re.fullmatch(_FILE_NAME, name)]
 
 
 def read_folder(spark: SparkSession, folder: str, period: BillingPeriod | None = None) -> DataFrame:
-    """The typed lines of all usage files in a folder, or of one period's, which must be there.
+    """A download folder's usage files, or one period's, in the shape of ``usage_exports``.
 
-    A wrong header or a malformed line fails the read. Cells may hold line breaks, so Spark cannot
-    split a file; a large month may come as a folder of parts under the file's name.
+    A missing folder or period, a wrong header and a malformed line each fail the read. Cells may
+    hold line breaks, so Spark cannot split a file; a large month may come as a folder of parts
+    under the file's name.
     """
     downloads = Folder(spark, folder)
-    names = [name for name in downloads.names() if re.fullmatch(_FILE_NAME, name)]
-    if period:
-        if period.usage_file not in names:
-            raise MissingUsageFile(f"{downloads.path}/{period.usage_file}")
-        names = [period.usage_file]
+    required = period.usage_file if period else ""
+    if not downloads.has(required):
+        raise MissingUsageFile(f"{downloads.path}/{required}")
+    listed = [period.usage_file] if period else downloads.names()
+    names = [name for name in listed if re.fullmatch(_FILE_NAME, name)]
+    if not names:
+        return no_rows(spark, StructType.fromDDL(TABLES["usage_exports"]))
+
     schema = StructType([StructField(header, StringType()) for header in HEADERS.values()])
-    if names:
-        lines = spark.read.csv(
-            [f"{downloads.path}/{name}" for name in names],
-            schema,
-            enforceSchema=False,
-            mode="FAILFAST",
-            **FORMAT_OPTIONS["csv"],
-        )
-    else:
-        lines = no_rows(spark, schema)
-    file_name = F.regexp_extract(F.input_file_name(), rf".*/({_FILE_NAME})(/[^/]*)?\z", 1)
-    cells = lines.toDF(*HEADERS).select(file_period(file_name).alias("period"), *HEADERS)
-    total, on_demand = (
-        F.col(cell).isNotNull() & minutes_cell(F.col(cell)).isNull() for cell in MINUTE_CELLS
-    )
-    return with_typed_minutes(cells.withColumn("has_bad_number", total | on_demand))
+    strict = {"enforceSchema": False, "mode": "FAILFAST", **FORMAT_OPTIONS["csv"]}
+
+    def read(name: str) -> DataFrame:
+        cells = spark.read.csv(f"{downloads.path}/{name}", schema, **strict).toDF(*HEADERS)
+        return cells.select(F.lit(name).alias("file_name"), "*")
+
+    return stacked(*map(read, names)).select(F.monotonically_increasing_id().alias("row_id"), "*")

@@ -1,6 +1,6 @@
 """Starting streams whose batches update stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +21,21 @@ def resumable(stream: DataFrame, store: Store, name: str, every: str | None) ->
 
 
 def for_each_batch(
-    stream: DataFrame,
     store: Store,
     name: str,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[..., None],
+    streams: Sequence[DataFrame],
     every: str | None,
 ) -> StreamingQuery:
-    """Start a stream. Spark may hand over the last batch again after a stop, under the same id."""
-    return resumable(stream, store, name, every).foreachBatch(apply_batch).start()
+    """Start streams that share their batches, calling ``apply_batch(*rows_of_each, batch_id)``.
 
+    After a stop, Spark may hand over the last batch again, with the same rows and id.
+    """
+    slots = [f"stream_{number}" for number in range(len(streams))]
+    records = (stream.select(F.struct("*").alias(slot)) for slot, stream in zip(slots, streams))
 
-def bundled(**streams: DataFrame) -> DataFrame:
-    """Several streams as one, so that they share batches. Each travels as a record of its name."""
-    return stacked(*(stream.select(F.struct("*").alias(name)) for name, stream in streams.items()))
-
+    def apply_to_parts(batch: DataFrame, batch_id: int) -> None:
+        parts = (batch.where(F.col(slot).isNotNull()).select(f"{slot}.*") for slot in slots)
+        apply_batch(*parts, batch_id)
 
-def unbundled(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+    return resumable(stacked(*records), store, name, every).foreachBatch(apply_to_parts).start()

@@ -10,42 +10,42 @@ from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import pages
 from minutebook.streaming.batches import for_each_batch
-from minutebook.streaming.ledger import Ledger
+from minutebook.streaming.state import LatestRows
 
 
 class DimensionUpserts:
     """Upserts every entry of every good page, without waiting for its scan to be complete.
 
     Rows keep their place in the landing order, so an early page that comes late replaces nothing.
+    ``directory`` is the result of :func:`minutebook.sources.listings.workspaces`.
     """
 
-    def __init__(self, store: Store, client_orgs: DataFrame, workspace_directory: DataFrame):
+    def __init__(self, store: Store, client_orgs: DataFrame, directory: DataFrame):
         self._store = store
-        self._workspaces = materialize(catalogue.owned_workspaces(client_orgs, workspace_directory))
-        self._rows = Ledger.of_latest(store.table("live_dimension"), "process_id", pages.LANDING_ORDER)
+        self._workspaces = materialize(catalogue.owned_workspaces(client_orgs, directory))
         self._quarantine = store.table("live_dimension_quarantine")
+        self.rows = LatestRows(store.table("live_dimension"), "process_id", pages.LANDING_ORDER)
 
     def start(
         self, responses: DataFrame, dim_processes: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume. The first start copies ``dim_processes``, ranked below any upsert."""
-        if not self._rows.table.exists():
-            unranked = {"response_id": F.lit(None).cast("bigint"), "position": F.lit(None).cast("int")}
-            self._rows.table.append(dim_processes.withColumns(unranked))
+        if not self.rows.table.exists():
+            null = F.lit(None)
+            unranked = {"response_id": null.cast("bigint"), "position": null.cast("int")}
+            self.rows.put(dim_processes.withColumns(unranked))
         listed = pages.of_endpoint(responses, *catalogue.LISTS)
-        return for_each_batch(listed, self._store, "dimension_upserts", self.apply_batch, every)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self._store.spark,
-            [
-                lambda: self._rows.record(catalogue.page_upserts(batch, self._workspaces), batch_id),
-                lambda: self._quarantine.append(pages.bad_responses(batch), batch_id),
-            ],
-        )
+        return for_each_batch(self._store, "dimension_upserts", self._apply, [listed], every)
 
     def dimension(self) -> DataFrame:
-        return self._rows.current().select(catalogue.DIMENSION_COLUMNS)
+        return self.rows.read().select(catalogue.DIMENSION_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()
+
+    def _apply(self, responses: DataFrame, batch_id: int) -> None:
+        side_by_side(
+            self._store.spark,
+            lambda: self.rows.upsert(catalogue.page_upserts(responses, self._workspaces), batch_id),
+            lambda: self._quarantine.append(pages.bad_responses(responses), batch_id),
+        )

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from minutebook.functions.dates import utc_month
 from minutebook.functions.text import text_or
 from minutebook.operators import runs
 from minutebook.operators.history import RUN_COLUMNS
-from minutebook.session import side_by_side
+from minutebook.operators.keyed import join_grouped, stacked
 from minutebook.sinks.store import Store
-from minutebook.streaming.batches import bundled, for_each_batch, unbundled
-from minutebook.streaming.ledger import Ledger, MonthlyTotals, difference, summed
+from minutebook.streaming.batches import for_each_batch
+from minutebook.streaming.state import LatestRows, Ledger, MonthlyTotals, months_of
 
 
 class RunLanding:
@@ -18,14 +19,11 @@ class RunLanding:
 
     def __init__(self, store: Store):
         self._store = store
-        self._runs = Ledger.of_latest(store.table("landed_runs"), "id", ["fetched_at"])
+        self.runs = LatestRows(store.table("landed_runs"), "id", ["fetched_at"])
 
     def start(self, process_runs: DataFrame, every: str | None = None) -> StreamingQuery:
         flat = runs.flat_process(process_runs).select(*RUN_COLUMNS, "fetched_at")
-        return for_each_batch(flat, self._store, "run_landing", self._runs.record, every)
-
-    def current_runs(self) -> DataFrame:
-        return self._runs.current()
+        return for_each_batch(self._store, "run_landing", self.runs.upsert, [flat], every)
 
 
 class RunMinutes:
@@ -35,63 +33,47 @@ class RunMinutes:
     moves it to another month, its whole sum goes with it.
     """
 
-    _KEYS = ["workspace_id", "process_id", "month"]
+    _KEYS = ("workspace_id", "process_id", "month")
 
     def __init__(self, store: Store):
         self._store = store
-        self._runs = Ledger.of_latest(store.table("run_minutes_runs"), "id", ["fetched_at"])
-        self._steps = Ledger.of_latest(store.table("run_minutes_steps"), "id", ["fetched_at"])
-        self._sums = Ledger(store.table("run_minutes_sums"), "id", lambda rows: summed(rows, ["id"]))
-        self._totals = MonthlyTotals(store, "run_minutes", self._KEYS)
+        self._steps = Ledger(store.table("run_minutes_steps"))
+        self._runs = Ledger(store.table("run_minutes_runs"), sums=["steps", "minutes"])
+        self._totals = MonthlyTotals(store.table("run_minutes", "month"), self._KEYS, count="runs")
 
     def start(
         self, process_runs: DataFrame, step_runs: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        both = self.bundle(process_runs, step_runs)
-        return for_each_batch(both, self._store, "run_minutes", self.apply_batch, every)
-
-    @staticmethod
-    def bundle(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame:
-        process_id = text_or("process.id").alias("process_id")
-        minutes = runs.record_minutes().alias("minutes")
-        return bundled(
-            runs=process_runs.select("id", "fetched_at", "workspace_id", process_id, "started_at"),
-            steps=step_runs.select("id", "fetched_at", "process_run_id", minutes),
-        )
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        side_by_side(
-            self._store.spark,
-            [
-                lambda: self._runs.record(unbundled(batch, "runs"), batch_id),
-                lambda: self._record_steps(unbundled(batch, "steps"), batch_id),
-            ],
+        run_copies = process_runs.select(
+            "id",
+            "fetched_at",
+            "workspace_id",
+            text_or("process.id").alias("process_id"),
+            utc_month("started_at").alias("month"),
         )
-        touched = self._runs.last_recorded().select("id").union(self._sums.last_recorded().select("id"))
-        runs_before, runs_after = self._runs.before_and_after(touched)
-        sums_before, sums_after = self._sums.before_and_after(touched)
-        self._totals.adjust(
-            self._contribution(runs_after, sums_after),
-            self._contribution(runs_before, sums_before),
-            batch_id,
+        step_copies = step_runs.select(
+            "id", "fetched_at", "process_run_id", runs.record_minutes().alias("minutes")
         )
+        streams = [run_copies, step_copies]
+        return for_each_batch(self._store, "run_minutes", self._apply, streams, every)
 
     def process_minutes(self) -> DataFrame:
         return self._totals.table.read()
 
     def waiting_steps(self) -> DataFrame:
         """The steps whose run has not arrived."""
-        arrived = self._runs.table.read().select(F.col("id").alias("process_run_id"))
-        return self._steps.current().join(arrived, "process_run_id", "left_anti")
-
-    def _record_steps(self, steps: DataFrame, batch_id: int) -> None:
-        self._steps.record(steps, batch_id)
-        before, after = (
-            state.select(F.col("process_run_id").alias("id"), F.lit(1).alias("steps"), "minutes")
-            for state in self._steps.before_and_after()
+        awaited = self._runs.current().where(F.col("fetched_at").isNull())
+        run_ids = awaited.select(F.col("id").alias("process_run_id"))
+        return join_grouped(self._steps.current(), run_ids, "process_run_id", "left_semi")
+
+    def _apply(self, run_copies: DataFrame, step_copies: DataFrame, batch_id: int) -> None:
+        sign = F.col("sign")
+        minutes = (sign * F.col("minutes")).alias("minutes")
+        step_amounts = self._steps.update(step_copies, batch_id).select(
+            F.col("process_run_id").alias("id"), sign.alias("steps"), minutes
         )
-        self._sums.record(difference(after, before, ["id"]), batch_id)
-
-    def _contribution(self, current_runs: DataFrame, step_sums: DataFrame) -> DataFrame:
-        joined = runs.with_month(current_runs).join(step_sums, "id", "left")
-        return joined.select(*self._KEYS, F.lit(1).alias("runs"), "steps", "minutes").fillna(0)
+        changed_runs = self._runs.update(stacked(run_copies, step_amounts), batch_id)
+        amounts = changed_runs.where(F.col("month").isNotNull()).select(
+            *self._KEYS, sign.alias("runs"), (sign * F.col("steps")).alias("steps"), minutes
+        )
+        self._totals.add(amounts, months_of(amounts), batch_id)

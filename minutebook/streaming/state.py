@@ -1,0 +1,130 @@
+"""Stored state for streams in which a row may come, or be corrected, at any delay.
+
+No watermark is safe then, and a correction has to take back what the earlier copy added, which
+Spark's built-in stateful operators do not report. So the state is kept in tables, and a batch
+writes only what it changes. Every step skips a batch that it has already stored, so a batch that
+was cut short can simply be applied again.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from minutebook.functions.numbers import sum_or_zero
+from minutebook.operators.keyed import last_per_key, summed
+from minutebook.sinks.table import Table
+
+
+@dataclass(frozen=True)
+class LatestRows:
+    """A table of the last row per ``key`` by ``order``, whichever batch brought it.
+
+    An upsert appends its rows and rewrites nothing; reading picks each key's last. Once the table
+    has ``compact_at`` folders, the next batch first folds them into one.
+    """
+
+    table: Table
+    key: str
+    order: Sequence[str]
+    compact_at: int = 256
+
+    def read(self) -> DataFrame:
+        rows = self.table.read()
+        return self._latest(rows) if len(self.table.live_folders()) > 1 else rows
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self.put(self._latest(rows), batch_id)
+
+    def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """As :meth:`upsert`, for rows that hold no key twice."""
+        if self.table.has_batch(batch_id):
+            return
+        if len(self.table.live_folders()) >= self.compact_at:
+            self.compact()
+        self.table.append(rows, batch_id)
+
+    def compact(self) -> None:
+        """Rewrite the table without its superseded rows. Call this only between batches."""
+        if len(self.table.live_folders()) > 1:
+            self.table.replace(self.read().sortWithinPartitions(self.key))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [self.key], self.order)
+
+
+class Ledger:
+    """Per ``id``, the latest fetched copy and any running ``sums``; tells what a batch changed.
+
+    A stored row holds an id's state ``before`` and ``after`` a batch, so one write is both the new
+    state and the record of the change.
+    """
+
+    def __init__(self, table: Table, sums: Sequence[str] = (), compact_at: int = 256):
+        self._entries = LatestRows(table, "id", ["batch_id"], compact_at)
+        self._table = table
+        self._sums = sums
+
+    def current(self) -> DataFrame:
+        return self._flat(self._entries.read(), "after")
+
+    def update(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch. Each changed id comes back as it is (``sign`` 1) and was (-1)."""
+        if not self._table.has_batch(batch_id):
+            self._entries.put(self._changed(rows, batch_id), batch_id)
+        both = F.stack(F.lit(2), F.lit(1), "after", F.lit(-1), "before").alias("sign", "state")
+        signed = self._table.last_written().select("id", both)
+        return self._flat(signed.where(F.col("state").isNotNull()), "state", "sign")
+
+    def _changed(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        # With the fetch time first in a record, the greatest record is the latest copy.
+        copy = F.struct("fetched_at", *rows.drop("id", "fetched_at", *self._sums).columns)
+        arrived = rows.groupBy("id").agg(
+            F.max(copy).alias("copy"), *(sum_or_zero(name).alias(name) for name in self._sums)
+        )
+        if self._table.exists():
+            compared = arrived.join(self._states_of(rows.select("id")), "id", "left")
+        else:
+            compared = arrived.withColumn("before", F.lit(None).cast(arrived.drop("id").schema))
+        after = F.struct(
+            F.greatest("copy", "before.copy").alias("copy"),
+            *((F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in self._sums),
+        )
+        return compared.select(
+            "id", "before", after.alias("after"), F.lit(batch_id).cast("bigint").alias("batch_id")
+        ).where(~F.col("after").eqNullSafe(F.col("before")))
+
+    def _states_of(self, ids: DataFrame) -> DataFrame:
+        stored = self._table.read()
+        if isinstance(ids.schema["id"].dataType, IntegralType):
+            # Numeric ids rise over time, so their range lets the scan skip the older history.
+            lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+            stored = stored.where(F.col("id").between(lowest, highest))
+        wanted = stored.join(ids.distinct(), "id", "left_semi")
+        return wanted.groupBy("id").agg(F.max_by("after", "batch_id").alias("before"))
+
+    def _flat(self, rows: DataFrame, state: str, *more: str) -> DataFrame:
+        sums = (f"{state}.{name}" for name in self._sums)
+        return rows.select("id", f"{state}.copy.*", *sums, *more)
+
+
+@dataclass(frozen=True)
+class MonthlyTotals:
+    """Stored sums by ``keys``, partitioned by ``month``. A key goes once its ``count`` is 0."""
+
+    table: Table
+    keys: Sequence[str]
+    count: str
+
+    def add(self, amounts: DataFrame, months: Sequence[str], batch_id: int) -> None:
+        """Add signed amounts, all of which lie in ``months``. No other month is rewritten."""
+        self.table.create_if_absent(summed(amounts, self.keys).schema)
+        totals = summed(self.table.read(months).unionByName(amounts), self.keys)
+        self.table.replace_partitions(totals.where(F.col(self.count) > 0), months, batch_id)
+
+
+def months_of(changes: DataFrame) -> list[str]:
+    """The distinct values of ``month``; the calendar bounds their number."""
+    return changes.agg(F.collect_set("month")).first()[0]

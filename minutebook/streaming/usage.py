@@ -1,7 +1,6 @@
 """Each client's daily minutes, and warnings when they pass its allowance, kept as records land."""
 
 from abc import ABC, abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,125 +8,109 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.dates import month_key, utc_date
 from minutebook.operators import crm, runs
-from minutebook.operators.keyed import stacked
+from minutebook.operators.clients import for_clients
+from minutebook.operators.keyed import stacked, summed
 from minutebook.session import side_by_side
 from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
-from minutebook.streaming.batches import bundled, for_each_batch, unbundled
-from minutebook.streaming.ledger import Ledger, MonthlyTotals, summed
+from minutebook.streaming.batches import for_each_batch
+from minutebook.streaming.state import Ledger, MonthlyTotals, months_of
 
-_KINDS = ("step", "assistant")
 
+class _ClientDays(ABC):
+    """Keeps records and minutes per client and day, and a second table made from each month."""
 
-class _UsageStream(ABC):
-    """Keeps minutes per workspace and day; a subclass turns the changed months into its tables."""
-
-    def __init__(self, store: Store, name: str):
+    def __init__(self, store: Store, name: str, clients: DataFrame):
         self._store = store
         self._name = name
-        self._ledgers = {
-            kind: Ledger.of_latest(store.table(f"{name}_{kind}s"), "id", ["fetched_at"])
-            for kind in _KINDS
-        }
-        self._days = MonthlyTotals(store, f"{name}_workspaces", ["workspace_id", "month", "day"])
+        self._clients = clients
+        self._steps = Ledger(store.table(f"{name}_steps"))
+        self._assistant_runs = Ledger(store.table(f"{name}_assistant_runs"))
+        self._days = MonthlyTotals(
+            store.table(f"{name}_days", "month"), ["client_number", "month", "day"], count="records"
+        )
+        self._months = store.table(f"{name}_months", "month")
 
     def start(
         self, step_runs: DataFrame, assistant_runs: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        both = self.bundle(step_runs, assistant_runs)
-        return for_each_batch(both, self._store, self._name, self.apply_batch, every)
-
-    @staticmethod
-    def bundle(step_runs: DataFrame, assistant_runs: DataFrame) -> DataFrame:
         day, minutes = utc_date("started_at").alias("day"), runs.record_minutes().alias("minutes")
         columns = ["id", "fetched_at", "workspace_id", day, minutes]
-        return bundled(step=step_runs.select(columns), assistant=assistant_runs.select(columns))
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        recording = (partial(self._record, batch, batch_id, kind) for kind in _KINDS)
-        before, after = zip(*side_by_side(self._store.spark, recording))
-        months = self._days.adjust(stacked(*after), stacked(*before), batch_id)
-        self._publish(self._days.table.read(months), months, batch_id)
-
-    def _record(self, batch: DataFrame, batch_id: int, kind: str) -> list[DataFrame]:
-        """Record one kind of row; return what its ids added to their days before and add now."""
-        ledger = self._ledgers[kind]
-        ledger.record(unbundled(batch, kind), batch_id)
-        minutes = [(F.col("minutes") if k == kind else F.lit(0)).alias(f"{k}_minutes") for k in _KINDS]
-        return [
-            state.where(F.col("day").isNotNull()).select(
-                "workspace_id", month_key("day").alias("month"), "day", F.lit(1).alias("records"), *minutes
-            )
-            for state in ledger.before_and_after()
-        ]
+        streams = [step_runs.select(columns), assistant_runs.select(columns)]
+        return for_each_batch(self._store, self._name, self._apply, streams, every)
+
+    def _apply(self, steps: DataFrame, assistant_runs: DataFrame, batch_id: int) -> None:
+        changed_steps, changed_runs = side_by_side(
+            self._store.spark,
+            lambda: self._steps.update(steps, batch_id),
+            lambda: self._assistant_runs.update(assistant_runs, batch_id),
+        )
+        amounts = stacked(
+            _amounts(changed_steps, "step_minutes"), _amounts(changed_runs, "assistant_minutes")
+        ).fillna(0)
+        month = month_key("day").alias("month")
+        months = months_of(amounts.select("day").distinct().select(month))
+
+        by_workspace = summed(amounts, ["workspace_id", "day"]).select("*", month)
+        self._days.add(for_clients(by_workspace, self._clients), months, batch_id)
+        whole_months = self._from_days(self._days.table.read(months))
+        self._months.replace_partitions(whole_months, months, batch_id)
 
     @abstractmethod
-    def _publish(self, workspace_days: DataFrame, months: list[str], batch_id: int) -> None:
-        """Replace ``months`` in the result tables, given all their workspace days."""
+    def _from_days(self, days: DataFrame) -> DataFrame:
+        """The second table's rows, with their ``month``, from all the days of some months."""
+
+
+def _amounts(changed: DataFrame, minutes_name: str) -> DataFrame:
+    """What each changed record adds to its day, or takes back."""
+    sign = F.col("sign")
+    return changed.where(F.col("day").isNotNull()).select(
+        "workspace_id", "day", sign.alias("records"), (sign * F.col("minutes")).alias(minutes_name)
+    )
 
 
-class DailyUsage(_UsageStream):
-    """Keeps each client's records and minutes by day and by month. A newer copy replaces an older."""
+class DailyUsage(_ClientDays):
+    """Keeps each client's records and minutes by day and month. A newer copy replaces an older."""
 
     def __init__(self, store: Store, client_orgs: DataFrame):
-        super().__init__(store, "daily_usage")
-        self._clients = client_orgs.select("client_number", "workspace_id")
-        self._daily = store.table("daily_usage", "month")
-        self._monthly = store.table("monthly_usage", "month")
+        super().__init__(store, "live_usage", client_orgs)
 
     def daily(self) -> DataFrame:
-        return self._daily.read().drop("month")
+        return self._days.table.read().drop("month")
 
     def monthly(self) -> DataFrame:
-        return self._monthly.read()
+        return self._months.read()
 
-    def _publish(self, workspace_days: DataFrame, months: list[str], batch_id: int) -> None:
-        days = self._clients.join(workspace_days, "workspace_id").drop("workspace_id")
-        totals = summed(days.drop("day"), ["client_number", "month"])
-        side_by_side(
-            self._store.spark,
-            [
-                lambda: self._daily.replace(days, months, batch_id),
-                lambda: self._monthly.replace(totals, months, batch_id),
-            ],
-        )
+    def _from_days(self, days: DataFrame) -> DataFrame:
+        return summed(days.drop("day"), ["client_number", "month"])
 
 
-class AllowanceAlerts(_UsageStream):
-    """Keeps an alert per client and month in which the minutes pass the included ones.
+class AllowanceAlerts(_ClientDays):
+    """Keeps, per client and month, the first day by whose end the minutes pass the included ones.
 
     Late rows and corrections can move an alert to another day or withdraw it.
     """
 
     def __init__(self, store: Store, client_orgs: DataFrame, crm_accounts: DataFrame):
-        super().__init__(store, "allowance_alerts")
-        contracted = crm.with_terms(client_orgs, crm_accounts).where(F.col("account_id").isNotNull())
-        self._allowances = materialize(
-            contracted.select("client_number", "workspace_id", "included_minutes")
-        )
-        self._alerts = store.table("allowance_alerts", "month")
+        terms = crm.with_terms(client_orgs, crm_accounts).where(F.col("account_id").isNotNull())
+        allowances = materialize(terms.select("client_number", "workspace_id", "included_minutes"))
+        super().__init__(store, "allowance_alerts", allowances)
 
     def alerts(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _publish(self, workspace_days: DataFrame, months: list[str], batch_id: int) -> None:
-        self._alerts.replace(allowance_crossings(workspace_days, self._allowances), months, batch_id)
-
-
-def allowance_crossings(workspace_days: DataFrame, allowances: DataFrame) -> DataFrame:
-    """Per client and month, the first day by whose end the minutes exceed ``included_minutes``."""
-    minutes = F.sum(F.col("step_minutes") + F.col("assistant_minutes"))
-    month = Window.partitionBy("workspace_id", "month")
-    running = workspace_days.withColumns(
-        {"so_far": minutes.over(month.orderBy("day")), "month_minutes": minutes.over(month)}
-    )
-    return (
-        running.join(allowances, "workspace_id")
-        .where(F.col("so_far") > F.col("included_minutes"))
-        .groupBy("client_number", "month", "included_minutes")
-        .agg(
-            F.min("day").alias("crossed_on"),
-            F.min_by("so_far", "day").alias("minutes_at_crossing"),
-            F.max("month_minutes").alias("month_minutes"),
+        return self._months.read()
+
+    def _from_days(self, days: DataFrame) -> DataFrame:
+        minutes = F.sum(F.col("step_minutes") + F.col("assistant_minutes"))
+        month = Window.partitionBy("client_number", "month")
+        return (
+            days.join(self._clients, "client_number")
+            .withColumn("so_far", minutes.over(month.orderBy("day")))
+            .withColumn("month_minutes", minutes.over(month))
+            .where(F.col("so_far") > F.col("included_minutes"))
+            .groupBy("client_number", "month", "included_minutes")
+            .agg(
+                F.min("day").alias("crossed_on"),
+                F.min_by("so_far", "day").alias("minutes_at_crossing"),
+                F.max("month_minutes").alias("month_minutes"),
+            )
         )
-    )
