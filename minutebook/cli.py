@@ -94,9 +94,11 @@ def _sync_processes(tables: Tables, store: Store, args: argparse.Namespace) -> J
 
 
 def _digest(tables: Tables, store: Store, args: argparse.Namespace) -> JobResult:
-    """list last month's merged pull requests"""
+    """list last month's merged pull requests and add them to the archive page"""
     settings = DigestSettings(args.run_date, args.sender, args.recipients, args.branch)
-    return JobResult("succeeded", digest.write_digest(tables, store, settings).count())
+    lines = digest.write_digest(tables, store, settings)
+    digest.archive_digest(tables, store, settings)
+    return JobResult("succeeded", lines.count())
 
 
 JOBS = {

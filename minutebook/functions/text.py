@@ -64,11 +64,6 @@ def without_fence(reply: Column) -> Column:
     return stripped(F.regexp_replace(opened, rf"{FENCE}\z", ""))
 
 
-def html_escaped(text: Column) -> Column:
-    """The text made safe to stand between HTML tags."""
-    return replace_each(text, {"&": "&amp;", "<": "&lt;", ">": "&gt;"})
-
-
 def joined_in_order(text: Column | str, order: Column | str, separator: str) -> Column:
     """Aggregate: the group's non-null texts, sorted by ``order`` and joined; '' if none."""
     pairs = F.collect_list(F.named_struct(F.lit("order"), order, F.lit("text"), text))

@@ -87,6 +87,7 @@ class ClientFiles:
         pivot, compare = {"process": "Process", **months}, {"day_of_month": "Day", **months}
         overage = {"label": "Item", "value": "Value"}
         run_data = numbered(self.run_data(), ["client_number"], REPORT_TABLES["run_data"], "row_no")
+        # The titles are those under which clients know the sheets.
         sheets = [
             Sheet("Usage Pivot", self.usage_pivot(), pivot, line="row_no"),
             Sheet("Two Month Run Compare", self.daily_compare(), compare, line="day_of_month"),

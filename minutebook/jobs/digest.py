@@ -4,39 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.operators import digest
-from minutebook.periods import Span, previous_month
+from minutebook.services import summaries
+from minutebook.services.http import Service
 from minutebook.settings import DigestSettings
 from minutebook.sinks.store import Store
 from minutebook.sources import listings
 from minutebook.sources.tables import Tables
 
 LINES = "digest_lines"
+SUMMARIES = "digest_summaries"
 MAILS = "digest_mails"
 SECTIONS = "digest_sections"
 PAGE = "digest_page"
 
 
-def write_digest(tables: Tables, store: Store, settings: DigestSettings) -> DataFrame:
-    """Replace last month's lines and mail record, and return the lines. No merges, no mail."""
-    month = Span(previous_month(settings.run_date), settings.run_date.replace(day=1))
-    period = f"{month.first:%Y-%m}"
-    pulls = digest.merged(tables.pull_requests, settings.branch, month)
+def write_digest(
+    tables: Tables, store: Store, settings: DigestSettings, model: Service | None = None
+) -> DataFrame:
+    """Replace last month's lines and mail record, and return the lines.
+
+    There is no mail without merges or without recipients. Given a language ``model``, the job also
+    stores a summary by app and mails its first page.
+    """
+    period = f"{settings.month.first:%Y-%m}"
+    pulls = digest.merged(tables.pull_requests, settings.branch, settings.month)
     names = listings.user_names(tables.api_responses)
     lines = store.save_period(LINES, digest.digest_lines(pulls, names), period)
+
+    body = F.format_string(
+        "<p>%d changes were merged. See %s.</p>", F.count("*"), F.lit(store.path(LINES))
+    )
+    if model is not None:
+        described = summaries.describe_changes(pulls, names, model, store)
+        pages = store.save_period(SUMMARIES, summaries.summary_pages(described, names), period)
+        body = F.concat(body, F.lit(_first_page(pages)))
     mail = lines.groupBy("month_label").agg(
         F.lit(settings.sender).alias("sender"),
         F.lit(list(settings.recipients)).cast("array<string>").alias("recipients"),
         F.concat(F.lit("Monthly Code Update - "), "month_label").alias("subject"),
-        F.format_string(
-            "<p>%d changes were merged. They are listed at %s.</p>",
-            F.count("*"),
-            F.lit(store.path(LINES)),
-        ).alias("body"),
+        body.alias("body"),
     )
-    store.save_period(MAILS, mail, period)
+    store.save_period(MAILS, mail.where(F.size("recipients") > 0), period)
     return lines
 
 
+def _first_page(pages: DataFrame) -> str:
+    count, table = pages.agg(F.count("*"), F.min_by("html", "page_no")).first()
+    return f"\n<p>Summary, page 1 of {count}:</p>\n{table}"
+
+
+def archive_digest(tables: Tables, store: Store, settings: DigestSettings) -> None:
+    """Put last month's section at the top of the archive page."""
+    archive_months(digest.merged(tables.pull_requests, settings.branch, settings.month), store)
+    publish_page(store)
+
+
 def archive_months(pulls: DataFrame, store: Store) -> None:
     """Store a section for each month among the merged pull requests, replacing an earlier one."""
     store.table(SECTIONS, "month").replace_partitions(digest.archive_sections(pulls))

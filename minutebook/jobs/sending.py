@@ -42,9 +42,7 @@ def send_invoices(
         answers = upsert(answers, fresh, "id")
 
     statuses = store.save_period(STATUSES, statuses_by(answers), day)
-    mail = sending.summary_mail(
-        statuses, template, settings.sender, settings.bookkeeper, store.path(STATUSES)
-    )
+    mail = sending.summary_mail(statuses, template, settings, store.path(STATUSES))
     side_by_side(
         store.spark,
         lambda: store.save_period(REQUESTS, sending.send_requests(statuses), day),

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from minutebook.periods import midnight
 from minutebook.sinks.store import Store
 
-_HASHED_WORDS = 2**14
-_SMOOTHING = 0.05
-
 
 def with_split(pull_requests: DataFrame, train_before: date) -> DataFrame:
     """Mark tagged pull requests as ``train`` or, from that day on, ``test``."""
@@ -36,15 +33,17 @@ def _with_words(pulls: DataFrame) -> DataFrame:
     return pulls.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}_]+"), 0))
 
 
-def train(tagged: DataFrame) -> PipelineModel | None:
-    """A model from pull requests with an ``app_label``; none if there are none."""
+def train(tagged: DataFrame, buckets: int = 2**14) -> PipelineModel | None:
+    """A model from pull requests with an ``app_label``; none if there are none.
+
+    Words are hashed into ``buckets``, which bounds the model's size per app.
+    """
     apps = StringIndexer(inputCol="app_label", outputCol="label").fit(tagged)
     if not apps.labels:
         return None
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True
-    )
-    bayes = NaiveBayes(modelType="complement", smoothing=_SMOOTHING)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
+    # Smoothing adds one word over all buckets, so that empty ones cannot drown a rare app.
+    bayes = NaiveBayes(modelType="complement", smoothing=1 / buckets)
     fitted = bayes.fit(hashing.transform(_with_words(apps.transform(tagged))))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_app", labels=apps.labels)
     return PipelineModel([hashing, fitted, naming])

@@ -110,6 +110,6 @@ def numbered(
     earlier = F.sum("_size").over(Window.partitionBy(*group).orderBy("_task")) - F.col("_size")
     pieces = pieces.withColumn("_shift", earlier + 1 - F.col("_start"))
 
-    same_piece = [F.col(f"row.{key}").eqNullSafe(F.col(f"piece.{key}")) for key in piece]
-    joined = placed.alias("row").join(pieces.alias("piece"), same_piece)
-    return joined.select("row.*", (F.col("_position") + F.col("_shift")).alias(name)).drop(*places)
+    same_piece = [F.col(f"_row.{key}").eqNullSafe(F.col(f"_piece.{key}")) for key in piece]
+    joined = placed.alias("_row").join(pieces.alias("_piece"), same_piece)
+    return joined.select("_row.*", (F.col("_position") + F.col("_shift")).alias(name)).drop(*places)

@@ -1,23 +1,36 @@
 """Which booked invoices go out, what became of each, and what the bookkeeper is told."""
 
+import html
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions import templates
+from minutebook.functions import markup, templates
 from minutebook.functions.dates import utc_date
 from minutebook.functions.numbers import MONEY_SUM, money_text, sum_or_zero
 from minutebook.functions.text import text_or
 from minutebook.operators.books import booked
+from minutebook.settings import SendSettings
 from minutebook.sources.pages import of_endpoint
 
+# The statuses of an invoice, and the subject and columns of the mail, as the bookkeeper knows them.
 ZERO_AMOUNT = "Zero Amount"
 EXCLUDED = "Excluded - Do Not Send"
 NOT_SENT = "Not Sent"
 SENT = "Sent"
 ERROR = "Error: "
+MAIL_SUBJECT = "Invoices Sent Today"
+MAIL_HEADERS = {
+    "id": "Id",
+    "invoice_num": "Invoice Num",
+    "name": "Name",
+    "invoice_date": "Invoice Date",
+    "invoice_due": "Invoice Due",
+    "amount": "Amount",
+    "status": "Status",
+}
 
 
 def _with_hold(invoices: DataFrame, excluded: Sequence[str]) -> DataFrame:
@@ -90,18 +103,23 @@ def daily_summaries(invoices: DataFrame, template: str) -> DataFrame:
 
 
 def summary_mail(
-    statuses: DataFrame, template: str, sender: str, bookkeeper: str, table_location: str
+    statuses: DataFrame, template: str, settings: SendSettings, stored_at: str
 ) -> DataFrame:
-    """One mail record for a day's statuses, none if there are none.
+    """One mail record for a day's stored statuses, none if there are none.
 
-    A day may hold more invoices than a mail can, so the text says where the status table is.
+    The mail lists every invoice, or says where they are stored if they are too many for a mail.
     """
-    days = statuses.groupBy("invoice_date").agg(*_day_totals("amount"))
+    if statuses.count() <= settings.most_rows_in_mail:
+        cells = {header: markup.cell(F.col(name)) for name, header in MAIL_HEADERS.items()}
+        table = markup.html_table(cells, order="id")
+    else:
+        table = F.lit(f"<p>The status of each is stored at {html.escape(stored_at)}.</p>")
+    days = statuses.groupBy("invoice_date").agg(*_day_totals("amount"), table.alias("table"))
     return days.select(
-        F.lit(sender).alias("sender"),
-        F.lit([bookkeeper]).alias("recipients"),
-        F.lit("Invoices Sent Today").alias("subject"),
-        _mail_text(template, invoices_table=F.lit(table_location)).alias("body"),
+        F.lit(settings.sender).alias("sender"),
+        F.lit([settings.bookkeeper]).alias("recipients"),
+        F.lit(MAIL_SUBJECT).alias("subject"),
+        _mail_text(template, invoices_table=F.col("table")).alias("body"),
         "invoice_count",
         "total_amount",
     )

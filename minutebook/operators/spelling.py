@@ -31,8 +31,9 @@ def near_spellings(words: DataFrame, others: DataFrame) -> DataFrame:
         .withColumn("growth", F.explode(growth))
         .select("word", _key(F.col("word"), F.col("growth")[0], F.col("growth")[1]).alias("key"))
     )
+    # Spark's size estimate ignores the many keys per word, so it must not choose a broadcast here.
     return (
-        probing.join(indexed, "key")
+        probing.join(indexed.hint("merge"), "key")
         .select("word", "other")
         .distinct()
         .withColumn("distance", F.levenshtein("word", "other", MAX_EDITS))

@@ -76,7 +76,7 @@ def fetch_runs(
 
 def fetch_report(landed: DataFrame) -> DataFrame:
     """Per workspace and endpoint: listings, the incomplete ones, and their pages and records."""
-    records = F.json_array_length(F.get_json_object("body", "$.data"))
+    records = F.array_size(F.from_json("body", "data array<struct<id: string>>")["data"])
     return (
         pages.with_page_flags(landed)
         .groupBy("workspace_id", *pages.LISTING)

@@ -7,13 +7,8 @@ names and markup are done by Spark, so they are exact and the HTML and Markdown
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.text import (
-    html_escaped,
-    joined_in_order,
-    stripped,
-    text_or,
-    without_fence,
-)
+from minutebook.functions import markup
+from minutebook.functions.text import joined_in_order, stripped, text_or, without_fence
 from minutebook.operators import digest
 from minutebook.operators.keyed import first_per_key, numbered
 from minutebook.services.http import Service, post_each
@@ -28,6 +23,7 @@ INSTRUCTIONS = (
 )
 CHANGES_PER_PROMPT = 20
 CHANGES_PER_PAGE = 200
+# The columns of the summary table.
 HEADERS = ("App / Library", "Author/Reviewer", "Updates")
 
 _DESCRIPTIONS = "array<struct<number: bigint, app: string, update: string>>"
@@ -96,29 +92,17 @@ def summary_pages(
         "page_no", F.ceil(F.col("place") / changes_per_page).cast("int")
     )
     row = ["month", "page_no", "app"]
-    bullet = F.concat(F.lit("- "), _cell(F.col("update")))
+    bullet = F.concat(F.lit("- "), markup.cell(F.col("update")))
     updates = changes.groupBy(*row).agg(
         joined_in_order(bullet, "number", "<br>").alias("updates"),
         F.count_if("by_model").alias("described"),
     )
-    rows = updates.join(digest.contributors(changes, user_names, row, shown=_cell), row)
-    cells = [_cell(F.col("app")), F.col("contributors"), F.col("updates")]
-
-    def table(head: str, row_format: str, end: str = "") -> Column:
-        body = joined_in_order(F.format_string(row_format, *cells), "app", "\n")
-        return F.concat(F.lit(head % HEADERS), body, F.lit(end))
-
-    html_head = "<table>\n<tr><th>%s</th><th>%s</th><th>%s</th></tr>\n"
+    rows = updates.join(digest.contributors(changes, user_names, row, shown=markup.cell), row)
+    cells = dict(zip(HEADERS, [markup.cell(F.col("app")), F.col("contributors"), F.col("updates")]))
     return rows.groupBy("month", "page_no").agg(
         F.count("*").alias("apps"),
         F.sum("pull_count").alias("pull_count"),
         F.sum("described").alias("described_count"),
-        table(html_head, "<tr><td>%s</td><td>%s</td><td>%s</td></tr>", "\n</table>").alias("html"),
-        table("| %s | %s | %s |\n|---|---|---|\n", "| %s | %s | %s |").alias("markdown"),
+        markup.html_table(cells, order="app").alias("html"),
+        markup.markdown_table(cells, order="app").alias("markdown"),
     )
-
-
-def _cell(text: Column) -> Column:
-    """Text that can break out of neither an HTML nor a Markdown table cell."""
-    one_line = F.regexp_replace(html_escaped(text), r"[\r\n]+", " ")
-    return F.replace(one_line, F.lit("|"), F.lit("&#124;"))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from minutebook.periods import BillingPeriod
+from minutebook.periods import BillingPeriod, Span, previous_month
 
 
 @dataclass(frozen=True)
@@ -57,13 +57,19 @@ class SendSettings:
     bookkeeper: str
     excluded_customers: tuple[str, ...] = ()
     template_path: str | None = None
+    most_rows_in_mail: int = 1_000
 
 
 @dataclass(frozen=True)
 class DigestSettings:
-    """The digest covers the calendar month before ``run_date``."""
+    """Which branch and month the digest covers, and who gets it."""
 
     run_date: date
     sender: str
     recipients: tuple[str, ...]
     branch: str = "main"
+
+    @property
+    def month(self) -> Span:
+        """The calendar month before ``run_date``."""
+        return Span(previous_month(self.run_date), self.run_date.replace(day=1))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from minutebook.functions.text import display_width, html_escaped, joined_in_order, text_or
+from minutebook.functions import markup
+from minutebook.functions.text import display_width, joined_in_order, text_or
 from minutebook.operators.keyed import stacked
 
 ROWS_PER_FILE = 50_000
@@ -97,7 +98,7 @@ def _rendered(sheet: Sheet, owner: str, rows_per_file: int) -> DataFrame:
 def _text_cell(text: Column) -> Column:
     """An inline string, which is never run as a formula. XML cannot hold control characters."""
     allowed = F.regexp_replace(text, r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "\uFFFD")
-    escaped = F.replace(html_escaped(allowed), F.lit("\r"), F.lit("&#13;"))
+    escaped = F.replace(markup.escaped(allowed), F.lit("\r"), F.lit("&#13;"))
     start, end = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
     return F.concat(F.lit(start), escaped, F.lit(end))
 

@@ -18,17 +18,23 @@ _SCHEMA = f"""
 class InvoiceOutbox:
     """Queues each invoice once, including back-dated ones that the daily job never sees.
 
-    Spark's state remembers every id, since an invoice may be delivered again at any delay, and its
-    file sink shows a batch either whole or not at all.
+    Spark reads each landed file once, and its file sink shows a batch either whole or not at all,
+    so this needs no state. Set ``ids_may_repeat`` for a feed that can deliver an invoice again;
+    Spark then remembers every id.
     """
 
-    def __init__(self, store: Store, excluded_customers: Sequence[str] = ()):
+    def __init__(
+        self, store: Store, excluded_customers: Sequence[str] = (), ids_may_repeat: bool = False
+    ):
         self._store = store
         self._path = store.path("invoice_outbox")
         self._excluded = excluded_customers
+        self._ids_may_repeat = ids_may_repeat
 
     def start(self, invoices: DataFrame, every: str | None = None) -> StreamingQuery:
-        entries = outbox_entries(invoices, self._excluded).dropDuplicates(["id"])
+        entries = outbox_entries(invoices, self._excluded)
+        if self._ids_may_repeat:
+            entries = entries.dropDuplicates(["id"])
         sorted_out = entries.withColumn("queued", entries["held"].isNull())
         writer = resumable(sorted_out, self._store, "invoice_outbox", every)
         return writer.partitionBy("queued").start(self._path, "parquet")

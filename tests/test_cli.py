@@ -6,10 +6,10 @@ import pytest
 
 from minutebook import cli
 from minutebook.cli import JobResult
-from minutebook.jobs import billing
+from minutebook.jobs import billing, digest
 from minutebook.sources.usage_files import HEADERS
 from tests.support.compare import rows
-from tests.support.records import JANUARY_FILE, client, contract, customer, usage_line, visit
+from tests.support.records import JANUARY_FILE, client, contract, customer, pull, usage_line, visit
 
 
 @pytest.fixture
@@ -56,6 +56,14 @@ def test_a_sync_that_misses_a_client_exits_with_one(call, tables):
     assert (result, result.exit_code) == (JobResult("incomplete", 2, 1), 1)
 
 
+def test_a_digest_without_recipients_is_archived_but_not_mailed(call, make_tables, store):
+    assert call(make_tables().data_dir, "--digest") == JobResult("succeeded")
+    tables = make_tables(pull_requests=[pull(1), pull(2, merged="2023-12-01")])
+    assert call(tables.data_dir, "--digest") == JobResult("succeeded", 1)
+    assert rows(store.read(digest.SECTIONS), "month") == [("2024-01",)]
+    assert store.read(digest.MAILS).isEmpty()
+
+
 def test_a_failure_is_logged_by_its_type_only(call, store, tmp_path):
     # The token is made up for the test. Spark's error text repeats the path that holds it.
     assert call(tmp_path / "token=hunter2", "--digest").exit_code == 1

@@ -40,6 +40,23 @@ def test_the_saved_classifier_names_most_later_changes_rightly(
     assert rows(again, "number", "predicted_app") == rows(predicted.drop("split"))
 
 
+def test_a_rare_app_is_learned_from_words_at_the_end_of_a_long_text(spark, make_tables):
+    def change(number, app, ending, created="2023-12-01"):
+        body = "Tidy the code. " * 2_000 + ending
+        return pull(number, app=app, title=None, body=body, created_at=utc(created))
+
+    tables = make_tables(
+        pull_requests=[
+            *(change(number, "Ledger", "journal") for number in range(9)),
+            change(9, "Büro", "Größe"),
+            change(10, None, "größe", "2024-01-05"),
+            change(11, None, "JOURNAL", "2024-01-05"),
+        ]
+    )
+    unseen = pull_request_app_classifier(spark, tables.data_dir).where("split = 'unlabelled'")
+    assert by_key(unseen, "number", "predicted_app") == {10: "Büro", 11: "Ledger"}
+
+
 @pytest.mark.parametrize("only_app", ["Ledger", "", None])
 def test_predictions_come_from_training_tags_alone(spark, make_tables, only_app):
     tables = make_tables(

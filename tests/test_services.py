@@ -10,14 +10,15 @@ from zipfile import ZipFile
 import pytest
 
 from minutebook.jobs import loading, posting, sending, sync
+from minutebook.jobs.digest import MAILS, SUMMARIES, write_digest
 from minutebook.operators import digest, runs
 from minutebook.periods import Span
-from minutebook.plans.example import BILLING, SENDING, SYNCED_AT
+from minutebook.plans.example import BILLING, DIGEST, SENDING, SYNCED_AT
 from minutebook.services import http, run_fetch, summaries
 from minutebook.services.http import HttpTransport, Request, Response, Retrying
 from minutebook.sources import listings
 from minutebook.sources.tables import Tables
-from tests.support.compare import by_key, rows
+from tests.support.compare import by_key, rows, values
 from tests.support.records import (
     catalogue_page,
     client,
@@ -178,11 +179,9 @@ def test_a_summary_holds_every_change_whatever_the_model_answers(make_tables, st
 
     tables = make_tables(pull_requests=[pull(1, "ada", ["bo"]), pull(2, "cy"), pull(40, "cy")])
     pulls, names = digest.merged(tables.pull_requests), listings.user_names(tables.api_responses)
-    for _ in range(2):
-        described = summaries.describe_changes(pulls, names, log.service(forgetful_model), store)
-    assert sum(b"PR #1:" in call.body for call in log.calls()) == 1
+    write_digest(tables, store, DIGEST, log.service(forgetful_model))
 
-    ((html, markdown),) = rows(summaries.summary_pages(described, names), "html", "markdown")
+    ((html, markdown),) = rows(store.read(SUMMARIES), "html", "markdown")
     assert markdown.splitlines() == [
         "| App / Library | Author/Reviewer | Updates |",
         "|---|---|---|",
@@ -190,5 +189,9 @@ def test_a_summary_holds_every_change_whatever_the_model_answers(make_tables, st
         "| Payroll | (A) ada<br>(R) bo | - Handles &lt;b&gt; &#124; pipes |",
     ]
     assert "<tr><td>Ledger</td><td>(A) cy</td><td>- Change 2<br>- Change 40</td></tr>" in html
+    assert values(store.read(MAILS), "body")[0].endswith(html)
+
+    described = summaries.describe_changes(pulls, names, log.service(forgetful_model), store)
+    assert sum(b"PR #1:" in call.body for call in log.calls()) == 1
     paged = summaries.summary_pages(described, names, changes_per_page=2)
     assert rows(paged, "page_no", "pull_count", "described_count") == [(1, 2, 0), (2, 1, 1)]

@@ -1,8 +1,10 @@
 """Stored tables and scratch space."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,18 @@ def test_one_client_is_read_alone_and_keeps_its_leading_zeros(spark, tmp_path, c
     assert bool(list(tmp_path.rglob("client_number=007"))) == client_folders
 
 
+@pytest.mark.parametrize("client_folders", [False, True])
+def test_files_hold_each_clients_rows_together_and_in_order(spark, tmp_path, client_folders):
+    lines = [(client, place, f"{client}{place:03}") for client in "abc" for place in range(300)]
+    shuffled = Random(0).sample(lines, len(lines))
+    notes = frame(spark, "client_number string, place int, note string", shuffled).repartition(4)
+    table = Store(spark, tmp_path, client_folders).client_table("notes")
+    table.write(notes, "2024-01", order=["place"], hide=["place"])
+    files = (pq.ParquetFile(file).read() for file in sorted(tmp_path.rglob("part-*")))
+    stored = [note for file in files for note in file["note"].to_pylist()]
+    assert stored == [note for *_, note in lines]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING)).as_uri()
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()

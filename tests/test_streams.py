@@ -144,11 +144,13 @@ def test_the_page_that_landed_last_wins_whenever_it_is_read(deliver, make_tables
     assert values(upserts.quarantined(), "reason") == ["invalid_json"]
 
 
-def test_an_invoice_is_queued_once_even_if_back_dated_or_delivered_again(deliver, store):
-    outbox = InvoiceOutbox(store, ["Exempt"])
+@pytest.mark.parametrize("ids_may_repeat", [False, True])
+def test_an_invoice_is_queued_once_even_if_back_dated(deliver, store, ids_may_repeat):
+    outbox = InvoiceOutbox(store, ["Exempt"], ids_may_repeat)
     refund, late = invoice("refund", "-5"), invoice("late", name=None, created="2024-02-20 23:00")
     deliver(outbox.start, invoices=[refund, invoice("zero", "0"), invoice("undated", dated=None)])
-    deliver(outbox.start, invoices=[refund, late, invoice("exempt", name="Exempt")])
+    again = [refund] if ids_may_repeat else []
+    deliver(outbox.start, invoices=[*again, late, invoice("exempt", name="Exempt")])
     assert rows(outbox.queued()) == [
         ("late", "Unknown", 100, date(2024, 2, 20), True),
         ("refund", "Acme", -5, date(2024, 2, 1), False),

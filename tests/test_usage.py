@@ -4,10 +4,12 @@ from datetime import datetime, timedelta
 from math import ceil
 from random import Random
 
+import pytest
+
 from minutebook.operators import load
 from minutebook.plans import usage, usage_sql
 from minutebook.sources.tables import Tables
-from tests.support.compare import by_key, rows, run_sql
+from tests.support.compare import by_key, rows, run_sql, values
 from tests.support.records import assistant_run, client, run, step
 
 
@@ -47,7 +49,7 @@ def test_a_spike_is_measured_against_calendar_days_once_there_are_enough(spark,
     assert [(f"{day:%m-%d}", prior) for day, prior in spikes] == [("01-30", 632), ("05-01", 0)]
 
 
-def test_a_top_processs_share_counts_those_beyond_the_list(spark, make_tables):
+def test_shares_of_the_top_processes_count_those_beyond_the_list(spark, make_tables):
     minutes = {"b": 4, "a": 4, "c": 2, "negative": -9}
     tables = make_tables(
         client_orgs=[client("10001")],
@@ -74,8 +76,7 @@ def test_each_quantile_is_a_duration_near_its_rank(spark, data_dir):
             assert min(abs(rank - share * size) for rank in ranks) <= 0.005 * size + 1
 
 
-def test_active_counts_are_within_five_percent_and_ignore_repeats(spark, sample_dir):
-    data_dir = str(sample_dir / "sf0.1")
+def test_active_counts_are_within_five_percent_and_ignore_repeats(spark, data_dir):
     _, exact = run_sql(data_dir, usage_sql.EXACT_ACTIVE_COUNTS)
     counts = usage.active_counts(spark, data_dir)
     for truth, estimate in zip(sorted(exact), rows(counts), strict=True):
@@ -93,3 +94,4 @@ def test_a_busy_days_estimate_does_not_depend_on_how_its_rows_are_split(make_tab
     whole = load.active_counts(tables.process_runs, tables.assistant_runs)
     split = load.active_counts(tables.process_runs.repartition(5), tables.assistant_runs)
     assert rows(whole) == rows(split)
+    assert values(whole, "runs") == pytest.approx([20_000] * 3, rel=0.05)
