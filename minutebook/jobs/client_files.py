@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.paths import export_name
 from minutebook.operators import reports
-from minutebook.operators.clients import billable
+from minutebook.operators.clients import billable, for_clients
 from minutebook.operators.keyed import numbered, stacked, summed
 from minutebook.session import side_by_side
 from minutebook.settings import BillingSettings
@@ -67,7 +67,7 @@ class ClientFiles:
         return reports.daily_compare(self.reported(), self.clients, self.period)
 
     def run_data(self) -> DataFrame:
-        return reports.run_data(self.reported(), self.clients)
+        return for_clients(self.reported(), self.clients)
 
     def overage_sheet(self) -> DataFrame:
         return reports.overage_sheet(self.reported(), self.clients, self.tables.crm_accounts)

@@ -96,8 +96,8 @@ def validate_runs(tables: Tables, store: Store) -> DataFrame:
 
     def validate(source: str) -> DataFrame:
         copies = getattr(tables, source)
-        judged = history.with_verdict(copies, unknown_workspaces, unknown_runs)
-        stored = store.save(f"checked_{source}", judged, "verdict")
+        checked = history.with_verdict(copies, unknown_workspaces, unknown_runs)
+        stored = store.save(f"checked_{source}", checked, "verdict")
         return history.verdict_counts(copies, stored).select(F.lit(source).alias("source"), "*")
 
     return stacked(*side_by_side(spark, *(partial(validate, name) for name in RUN_TABLES)))

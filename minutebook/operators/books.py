@@ -78,16 +78,16 @@ def duplicates(invoices: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_item(invoices: DataFrame) -> DataFrame:
-    """Revenue per month and item, with monthly subtotals and a grand total.
+def _sales_per_customer(invoices: DataFrame) -> DataFrame:
+    """Lines, quantity and revenue per month, item and customer.
 
-    An invoice is counted at its first line, and per item at its first line of that item. That
-    makes invoice counts plain sums and leaves customers as the only distinct count.
+    An invoice is counted at its first line, and under ``with_item`` at its first line of each item.
+    That makes invoice counts plain sums and leaves customers as the only distinct count.
     """
     items = F.transform("lines.sales_item_line_detail.item_ref.value", lambda item: text_or(item))
     item_id = F.col("items")[F.col("position")]
     is_first_of_item = F.array_position("items", item_id) - 1 == F.col("position")
-    per_customer = (
+    return (
         booked(invoices)
         .select(month_key("txn_date").alias("month"), "customer_id", _sales_lines().alias("lines"))
         .withColumn("items", items)
@@ -101,10 +101,14 @@ def revenue_by_item(invoices: DataFrame) -> DataFrame:
             F.sum("line.amount").alias("revenue"),
         )
     )
+
+
+def revenue_by_item(invoices: DataFrame) -> DataFrame:
+    """Revenue per month and item, with monthly subtotals and a grand total."""
     # A row of no lines, so that there is a grand total even when nothing was sold.
     nothing = invoices.sparkSession.range(1).select(F.lit(0).alias("lines"))
     totals = (
-        stacked(per_customer, nothing)
+        stacked(_sales_per_customer(invoices), nothing)
         .rollup("month", "item_id")
         .agg(
             (F.grouping("month") + F.grouping("item_id")).alias("rolled_up"),

@@ -36,8 +36,12 @@ def screened(client_orgs: DataFrame, limits: ClientRange) -> DataFrame:
     )
 
 
+def is_billable(limits: ClientRange) -> Column:
+    return screening_verdict(limits) == SELECTED
+
+
 def billable(client_orgs: DataFrame, limits: ClientRange = ClientRange()) -> DataFrame:
-    return client_orgs.where(screening_verdict(limits) == SELECTED)
+    return client_orgs.where(is_billable(limits))
 
 
 def for_clients(by_workspace: DataFrame, clients: DataFrame) -> DataFrame:
@@ -46,4 +50,10 @@ def for_clients(by_workspace: DataFrame, clients: DataFrame) -> DataFrame:
     Operators sum by workspace and call this last, so a shared workspace is metered only once.
     """
     owners = clients.select("client_number", "workspace_id")
-    return join_grouped(owners, by_workspace, "workspace_id").drop("workspace_id")
+    return owners.join(by_workspace, "workspace_id").drop("workspace_id")
+
+
+def totals_for_clients(totals: DataFrame, clients: DataFrame) -> DataFrame:
+    """As :func:`for_clients`, straight after a grouping or window by the workspace alone."""
+    owners = clients.select("client_number", "workspace_id")
+    return join_grouped(owners, totals, "workspace_id").drop("workspace_id")

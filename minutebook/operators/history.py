@@ -65,13 +65,13 @@ def with_verdict(
     return rows.select(*copies.columns, verdict.otherwise(CLEAN).alias("verdict"))
 
 
-def verdict_counts(copies: DataFrame, judged: DataFrame) -> DataFrame:
+def verdict_counts(copies: DataFrame, checked: DataFrame) -> DataFrame:
     """Rows per workspace and verdict. Whatever landed but is not current is ``superseded``."""
     superseded = F.lit("superseded").alias("verdict")
     tally = stacked(
-        judged.select("workspace_id", "verdict", F.lit(1).alias("row_count")),
+        checked.select("workspace_id", "verdict", F.lit(1).alias("row_count")),
         copies.select("workspace_id", superseded, F.lit(1).alias("row_count")),
-        judged.select("workspace_id", superseded, F.lit(-1).alias("row_count")),
+        checked.select("workspace_id", superseded, F.lit(-1).alias("row_count")),
     )
     return summed(tally, ["workspace_id", "verdict"]).where(F.col("row_count") > 0)
 
@@ -92,19 +92,19 @@ def new_log_rows(
     loggable: DataFrame, log: DataFrame, dim_processes: DataFrame, client_orgs: DataFrame
 ) -> DataFrame:
     """The runs that the log lacks, numbered on from each process's last ``run_number``."""
+    owners = dim_processes.select(
+        F.col("process_id").alias("process_uuid"), "client_number", "client_name", "workspace_name"
+    ).join(client_orgs.select("client_number", "organization_id"), "client_number", "left")
     unlogged = numbered(
         loggable.join(log, "run_uuid", "left_anti"),
         group=["workspace_uuid", "process_uuid"],
         order=["started_at", "run_uuid"],
         name="run_number",
         after=log,
+        per_group=lambda processes: processes.join(owners, "process_uuid", "left"),
     )
-    owners = dim_processes.select(
-        F.col("process_id").alias("process_uuid"), "client_number", "client_name", "workspace_name"
-    ).join(client_orgs.select("client_number", "organization_id"), "client_number", "left")
     return (
-        unlogged.join(owners, "process_uuid", "left")
-        .withColumn("id", F.concat(F.lit("run-"), "run_uuid"))
+        unlogged.withColumn("id", F.concat(F.lit("run-"), "run_uuid"))
         .withColumn("date_created", utc_date("started_at").cast("string"))
         .select(log.columns)
     )

@@ -233,6 +233,24 @@ def reconciliation(bills: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
+def report_gap(bills: DataFrame, report_totals: DataFrame) -> DataFrame:
+    """Each invoice's overage beside the one in its client's report, which the client may compare.
+
+    ``report_totals`` holds each client's latest report ``month`` and its ``total``.
+    """
+    reported = overage_charge(F.col("total"))
+    both = bills.where(is_invoiced()).join(report_totals, "client_number")
+    return both.select(
+        "client_number",
+        F.col("month").alias("report_month"),
+        F.col("total_minutes").alias("billed_total"),
+        F.col("total").alias("reported_total"),
+        F.col("overage_amount").alias("billed_charge"),
+        reported.alias("reported_charge"),
+        (reported - F.col("overage_amount")).cast(MONEY).alias("difference"),
+    )
+
+
 def alignment_gap(
     clients: DataFrame,
     usage_exports: DataFrame,

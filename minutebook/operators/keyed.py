@@ -90,13 +90,17 @@ def numbered(
     order: Sequence[str],
     name: str,
     after: DataFrame | None = None,
+    per_group: Callable[[DataFrame], DataFrame] = lambda groups: groups,
 ) -> DataFrame:
     """Number each group's rows from 1 by ``order``, without sorting a whole group in one task.
 
     The rows are sorted across all tasks, which cuts a large group into pieces, and are written to
     scratch space with their position. A row's number is its place in its piece plus the sizes of
-    the group's earlier pieces. A null in ``group`` is a value like any other. ``after`` are rows
-    that were numbered before; each group goes on from its greatest number there.
+    the group's earlier pieces. A null in ``group`` is a value like any other.
+
+    ``after`` are rows that were numbered before; each group goes on from its greatest number there.
+    ``per_group`` may add columns that follow from the group alone. It is applied to the pieces, so
+    a lookup by a hot key costs the rows no shuffle of its own.
     """
     places = {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*group, *order).withColumns(places))
@@ -108,8 +112,12 @@ def numbered(
         taken = after.groupBy(*group).agg(F.lit(-1).alias("_task"), F.max(name).alias("_size"))
         pieces = stacked(pieces, taken)
     earlier = F.sum("_size").over(Window.partitionBy(*group).orderBy("_task")) - F.col("_size")
-    pieces = pieces.withColumn("_shift", earlier + 1 - F.col("_start"))
-
-    same_piece = [F.col(f"_row.{key}").eqNullSafe(F.col(f"_piece.{key}")) for key in piece]
-    joined = placed.alias("_row").join(pieces.alias("_piece"), same_piece)
-    return joined.select("_row.*", (F.col("_position") + F.col("_shift")).alias(name)).drop(*places)
+    shifts = per_group(pieces.select(*piece, (earlier + 1 - F.col("_start")).alias("_shift")))
+
+    renamed = {key: f"_piece_{key}" for key in piece}
+    same_piece = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return (
+        placed.join(shifts.withColumnsRenamed(renamed), same_piece)
+        .withColumn(name, F.col("_position") + F.col("_shift"))
+        .drop(*places, *renamed.values(), "_shift")
+    )

@@ -13,7 +13,7 @@ from minutebook.functions.dates import month_key, utc_date, without_zones
 from minutebook.functions.numbers import overage_minutes, sum_or_zero
 from minutebook.functions.text import display_width, text_or
 from minutebook.operators import crm, metering, runs
-from minutebook.operators.clients import for_clients
+from minutebook.operators.clients import for_clients, totals_for_clients
 from minutebook.operators.keyed import numbered
 from minutebook.periods import BillingPeriod
 from minutebook.sources import usage_files
@@ -54,15 +54,9 @@ def report_runs(
     )
 
 
-def run_data(reported: DataFrame, clients: DataFrame) -> DataFrame:
-    """One row per client and reported run of its workspace."""
-    owners = clients.select("client_number", "workspace_id")
-    return owners.join(reported, "workspace_id").drop("workspace_id")
-
-
 def reported_clients(reported: DataFrame, clients: DataFrame) -> DataFrame:
     """The ``client_number`` of each client that has a run to report."""
-    return for_clients(reported.select("workspace_id").distinct(), clients)
+    return totals_for_clients(reported.select("workspace_id").distinct(), clients)
 
 
 def month_column(month: date) -> str:
@@ -93,7 +87,7 @@ def usage_pivot(reported: DataFrame, clients: DataFrame, period: BillingPeriod)
         F.col("row_no").cast("int"),
         *months,
     )
-    return run_data(rows, clients)
+    return for_clients(rows, clients)
 
 
 def daily_compare(reported: DataFrame, clients: DataFrame, period: BillingPeriod) -> DataFrame:
@@ -102,9 +96,9 @@ def daily_compare(reported: DataFrame, clients: DataFrame, period: BillingPeriod
     return for_clients(days.agg(*_minutes_per_month(period)), clients)
 
 
-def latest_month_totals(reported: DataFrame) -> DataFrame:
-    """Per workspace, the latest ``month`` of the pivot and its ``total``."""
-    return (
+def latest_month_totals(reported: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per client, the latest ``month`` of its pivot and that month's ``total``, if above 0."""
+    totals = (
         reported.where(F.col("process").isNotNull())
         .groupBy("workspace_id", F.trunc("run_date", "month").alias("first_day"))
         .agg(F.sum("runtime").alias("total"))
@@ -114,6 +108,7 @@ def latest_month_totals(reported: DataFrame) -> DataFrame:
             F.max_by("total", "first_day").alias("total"),
         )
     )
+    return totals_for_clients(totals.where(F.col("total") > 0), clients)
 
 
 def overage_sheet(reported: DataFrame, clients: DataFrame, crm_accounts: DataFrame) -> DataFrame:
@@ -121,7 +116,7 @@ def overage_sheet(reported: DataFrame, clients: DataFrame, crm_accounts: DataFra
 
     It rests on the minutes metered from runs, so it can differ from the invoice.
     """
-    totals = for_clients(latest_month_totals(reported).where(F.col("total") > 0), clients)
+    totals = latest_month_totals(reported, clients)
     total, included, rate = F.col("total"), F.col("included_minutes"), F.col("consumption_rate")
     lines = {
         "Prior Month Total Runtime": total,
@@ -149,8 +144,9 @@ def column_widths(reported: DataFrame, clients: DataFrame) -> DataFrame:
     widths = reported.groupBy("workspace_id").agg(
         *(display_width(name, header).alias(header) for name, header in RUN_DATA_HEADERS.items())
     )
-    headers = list(RUN_DATA_HEADERS.values())
-    return for_clients(widths, clients).unpivot("client_number", headers, "column_name", "width")
+    return totals_for_clients(widths, clients).unpivot(
+        "client_number", list(RUN_DATA_HEADERS.values()), "column_name", "width"
+    )
 
 
 def assistant_export(

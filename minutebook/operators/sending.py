@@ -49,24 +49,41 @@ def landed_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(invoices: DataFrame, answers: DataFrame, excluded: Sequence[str]) -> DataFrame:
+    """Add the ``status``: held back, or what became of the request to send the invoice."""
+    answer = F.col("answer")
+    outcome = F.when(answer == 200, SENT).otherwise(F.concat(F.lit(ERROR), answer.cast("string")))
+    answered = _with_hold(invoices, excluded).join(answers, "id", "left")
+    return answered.withColumn("status", F.coalesce("held", outcome, F.lit(NOT_SENT)))
+
+
+def _is_backdated() -> Column:
+    """Booked after its own date, when the daily job for that date had already run."""
+    return utc_date("created_at") > F.col("txn_date")
+
+
 def day_statuses(
     invoices: DataFrame, answers: DataFrame, day: date, excluded: Sequence[str]
 ) -> DataFrame:
-    """The invoices dated on a day: held back, or with what became of their send request."""
-    answer = F.col("answer")
-    outcome = F.when(answer == 200, SENT).otherwise(F.concat(F.lit(ERROR), answer.cast("string")))
+    """The invoices dated on a day, each with its status, as the bookkeeper sees them."""
+    return _with_status(invoices.where(F.col("txn_date") == day), answers, excluded).select(
+        "id",
+        text_or("doc_number", "N/A").alias("invoice_num"),
+        "name",
+        F.col("txn_date").cast("string").alias("invoice_date"),
+        text_or(F.col("due_date").cast("string")).alias("invoice_due"),
+        "amount",
+        "status",
+    )
+
+
+def unsent(invoices: DataFrame, answers: DataFrame, excluded: Sequence[str]) -> DataFrame:
+    """The invoices of any day that are to go out and have not. No later daily job looks back."""
+    is_open = F.col("held").isNull() & (F.col("status") != SENT)
     return (
-        _with_hold(invoices.where(F.col("txn_date") == day), excluded)
-        .join(answers, "id", "left")
-        .select(
-            "id",
-            text_or("doc_number", "N/A").alias("invoice_num"),
-            "name",
-            F.col("txn_date").cast("string").alias("invoice_date"),
-            text_or(F.col("due_date").cast("string")).alias("invoice_due"),
-            "amount",
-            F.coalesce("held", outcome, F.lit(NOT_SENT)).alias("status"),
-        )
+        _with_status(booked(invoices), answers, excluded)
+        .where(is_open)
+        .select("id", "name", "txn_date", "amount", "status", _is_backdated().alias("backdated"))
     )
 
 
@@ -127,12 +144,11 @@ def summary_mail(
 
 def outbox_entries(invoices: DataFrame, excluded: Sequence[str]) -> DataFrame:
     """Each booked invoice with the day it can go out, and a ``held`` reason if it must not."""
-    booked_on = utc_date("created_at")
     return _with_hold(booked(invoices), excluded).select(
         "id",
         "name",
         "amount",
-        F.greatest("txn_date", booked_on).alias("send_on"),
-        (booked_on > F.col("txn_date")).alias("backdated"),
+        F.greatest("txn_date", utc_date("created_at")).alias("send_on"),
+        _is_backdated().alias("backdated"),
         "held",
     )

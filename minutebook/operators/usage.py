@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from minutebook.functions.dates import utc_date
 from minutebook.functions.numbers import whole_minutes
 from minutebook.operators import runs
-from minutebook.operators.clients import SELECTED, for_clients, screening_verdict
+from minutebook.operators.clients import for_clients, is_billable, totals_for_clients
 from minutebook.periods import midnight
 from minutebook.settings import ClientRange
 from minutebook.sources import usage_files
@@ -30,7 +30,7 @@ def lifetime_usage(metered: DataFrame, clients: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("workspace_id").orderBy("month")
     lifetime = F.sum(F.col("unattended_minutes") + F.col("assistant_minutes")).over(so_far)
-    return for_clients(monthly.withColumn("lifetime_minutes", lifetime), clients)
+    return totals_for_clients(monthly.withColumn("lifetime_minutes", lifetime), clients)
 
 
 def top_processes(metered: DataFrame, clients: DataFrame, places: int = 5) -> DataFrame:
@@ -85,7 +85,7 @@ def unbilled_usage(
 ) -> DataFrame:
     """Monthly usage of workspaces that have no billable client, or more than one."""
     owners = client_orgs.groupBy("workspace_id").agg(
-        F.count_if(screening_verdict(limits) == SELECTED).alias("billable")
+        F.count_if(is_billable(limits)).alias("billable")
     )
     monthly = (
         runs.with_month(metered)

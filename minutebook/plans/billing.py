@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebook.functions.dates import utc_date
 from minutebook.jobs import billing
 from minutebook.jobs.client_files import ClientFiles
-from minutebook.operators import clients, invoicing, metering, runs
+from minutebook.operators import clients, invoicing, metering, reports, runs
 from minutebook.plans.example import ALL_WRITES, BILLING, NUMBER_RANGE
 from minutebook.settings import BillingSettings, ClientRange, WriteSwitches
 from minutebook.sinks.store import Store
@@ -131,6 +131,16 @@ def invoice_reconciliation(
     return invoicing.reconciliation(billing.bills(tables, settings), tables.invoices)
 
 
+def report_invoice_gap(
+    spark: SparkSession, data_dir: str, settings: BillingSettings = BILLING
+) -> DataFrame:
+    """How far the overage on each invoice is from the one in the report attached to it."""
+    tables = Tables(spark, data_dir)
+    files = ClientFiles(tables, settings)
+    totals = reports.latest_month_totals(files.reported(), files.clients)
+    return invoicing.report_gap(billing.bills(tables, settings), totals)
+
+
 def usage_write_back(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,7 @@ from minutebook.plans.accounts_sql import (
     CUSTOMER_MATCH,
     LAST_FIELDS,
 )
-from minutebook.plans.reports_sql import FILE_USAGE, REPORT_RUN_DATA
+from minutebook.plans.reports_sql import FILE_USAGE, OVERAGE_SHEET, REPORT_RUN_DATA
 from minutebook.plans.shared_sql import ASSISTANT_RUNS, BILLABLE, IN_DECEMBER, USAGE_LINES
 
 
@@ -121,6 +121,13 @@ INVOICE_RECONCILIATION = f"""
                ON i.customer_ref.value = customer_id AND i.txn_date = b.txn_date
           GROUP BY 1, 2, 3, 4)"""
 
+REPORT_INVOICE_GAP = f"""
+    SELECT client_number, month AS report_month, total_minutes AS billed_total,
+           value::BIGINT AS reported_total, overage_amount AS billed_charge,
+           {_charge("reported_total")} AS reported_charge,
+           (reported_charge - billed_charge)::DECIMAL(18,2) AS difference
+    FROM {_INVOICED} JOIN ({OVERAGE_SHEET}) USING (client_number) WHERE line_no = 1"""
+
 USAGE_WRITE_BACK = f"""
     SELECT client_number, field.name AS field_name, t.account_id, field.id AS field_id,
            field.value AS old_value,

@@ -1,5 +1,6 @@
 """Queries on booked invoices and recurring templates."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,14 @@ def daily_invoice_summary(
     return sending.daily_summaries(Tables(spark, data_dir).invoices, template)
 
 
+def unsent_invoices(
+    spark: SparkSession, data_dir: str, excluded: Sequence[str] = SENDING.excluded_customers
+) -> DataFrame:
+    """The invoices of all days that the daily job missed or failed to send."""
+    tables = Tables(spark, data_dir)
+    return sending.unsent(tables.invoices, sending.landed_answers(tables.api_responses), excluded)
+
+
 def invoice_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each invoice's total and lines add up."""
     return books.line_audit(Tables(spark, data_dir).invoices)

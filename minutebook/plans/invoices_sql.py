@@ -8,6 +8,10 @@ _SALES_LINES = """(
     FROM (SELECT *, unnest(line_items) AS line FROM invoices WHERE txn_date IS NOT NULL)
     WHERE line.detail_type = 'SalesItemLineDetail')"""
 
+_ANSWERS = """(
+    SELECT scope AS id, arg_max(status, response_id) AS answer FROM api_responses
+    WHERE endpoint = 'invoice-send' GROUP BY 1)"""
+
 DAILY_INVOICE_SEND = f"""
     SELECT id, coalesce(doc_number, 'N/A') AS invoice_num,
            coalesce(customer_ref.name, 'Unknown') AS name, txn_date::VARCHAR AS invoice_date,
@@ -17,8 +21,7 @@ DAILY_INVOICE_SEND = f"""
                 WHEN answer IS NULL THEN 'Not Sent' WHEN answer = 200 THEN 'Sent'
                 ELSE 'Error: ' || answer END AS status
     FROM invoices
-    LEFT JOIN (SELECT scope AS id, arg_max(status, response_id) AS answer FROM api_responses
-               WHERE endpoint = 'invoice-send' GROUP BY 1) USING (id)
+    LEFT JOIN {_ANSWERS} USING (id)
     WHERE txn_date = '2024-02-01'"""
 
 DAILY_INVOICE_SUMMARY = """
@@ -29,6 +32,14 @@ DAILY_INVOICE_SUMMARY = """
            '<p>' || invoice_count || ' invoices, ' || total_text || ' in all.</p>' AS mail_text
     FROM invoices WHERE txn_date IS NOT NULL GROUP BY 1"""
 
+UNSENT_INVOICES = f"""
+    SELECT id, coalesce(customer_ref.name, 'Unknown') AS name, txn_date, total_amt AS amount,
+           coalesce('Error: ' || answer, 'Not Sent') AS status,
+           timezone('UTC', created_at)::DATE > txn_date AS backdated
+    FROM invoices LEFT JOIN {_ANSWERS} USING (id)
+    WHERE txn_date IS NOT NULL AND total_amt <> 0 AND name NOT IN {EXCLUDED_NAMES}
+      AND answer IS DISTINCT FROM 200"""
+
 INVOICE_LINE_AUDIT = f"""
     SELECT id, total_amt, count(l.id)::INT AS sales_lines,
            coalesce(sum(amount), 0)::DECIMAL(28,2) AS line_total,

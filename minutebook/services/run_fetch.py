@@ -33,19 +33,6 @@ _PAGE_SCHEMA = """
 _PAGES_PER_CHUNK = 256
 
 
-def listing_path(workspace_id: Column, endpoint: Column, scope: Column) -> Column:
-    """The path of a listing's first page. The ``scope`` of a step listing is its run."""
-    listing = F.concat(F.lit("/"), endpoint, F.lit(f"?limit={PAGE_SIZE}"))
-    of_run = F.concat(F.lit("&process_run_id="), F.url_encode(scope))
-    return F.concat_ws(
-        "",
-        F.lit("/workspaces/"),
-        F.url_encode(workspace_id),
-        F.when(endpoint != "workspace", listing),
-        F.when(endpoint == "step-runs", of_run),
-    )
-
-
 def fetch_catalogues(client_orgs: DataFrame, service: Service, store: Store) -> DataFrame:
     """Land what the process sync reads about every workspace that has a key; return the pages."""
     owners = catalogue.workspace_owners(client_orgs)
@@ -100,6 +87,19 @@ def _workspace_listings(owners: DataFrame, endpoints: Sequence[str]) -> DataFram
     return owners.withColumn("endpoint", each).withColumn("scope", F.col("workspace_id"))
 
 
+def _listing_path(workspace_id: Column, endpoint: Column, scope: Column) -> Column:
+    """The path of a listing's first page. The ``scope`` of a step listing is its run."""
+    listing = F.concat(F.lit("/"), endpoint, F.lit(f"?limit={PAGE_SIZE}"))
+    of_run = F.concat(F.lit("&process_run_id="), F.url_encode(scope))
+    return F.concat_ws(
+        "",
+        F.lit("/workspaces/"),
+        F.url_encode(workspace_id),
+        F.when(endpoint != "workspace", listing),
+        F.when(endpoint == "step-runs", of_run),
+    )
+
+
 def _land(wanted: DataFrame, service: Service, store: Store, same_scan: bool = False) -> DataFrame:
     """Fetch listings into a new scan, or into the last one, and return their stored pages."""
     landed = store.table(LANDED)
@@ -113,12 +113,11 @@ def _land(wanted: DataFrame, service: Service, store: Store, same_scan: bool = F
         while chunk := list(islice(fetched, _PAGES_PER_CHUNK)):
             yield pd.DataFrame(chunk)
 
-    # In path order, a task's calls stay with one workspace and its credentials for a long time.
-    spread = wanted.withColumn(
-        "path", listing_path(F.col("workspace_id"), F.col("endpoint"), F.col("scope"))
-    ).repartitionByRange(service.connections, "path")
+    path = _listing_path(F.col("workspace_id"), F.col("endpoint"), F.col("scope"))
     landed.append(
-        spread.sortWithinPartitions("path")
+        wanted.repartitionByRange(service.connections, "scope")
+        .sortWithinPartitions("scope", "endpoint")
+        .withColumn("path", path)
         .mapInPandas(fetch, _PAGE_SCHEMA)
         .withColumn("response_id", F.monotonically_increasing_id() + last_response + 1)
         .withColumn("scan_id", F.lit(last_scan if same_scan else last_scan + 1).cast("bigint"))

@@ -1,6 +1,6 @@
 """Having a language model sort merged changes by app and describe them.
 
-The model is asked only for what takes judgement: the app and one sentence per change. Grouping,
+The model is asked only for what no rule can give: the app and one sentence per change. Grouping,
 names and markup are done by Spark, so they are exact and the HTML and Markdown tables agree.
 """
 

@@ -17,6 +17,19 @@ class Tables:
     name takes the place of that table's files.
     """
 
+    client_orgs: DataFrame
+    process_runs: DataFrame
+    step_runs: DataFrame
+    assistant_runs: DataFrame
+    usage_exports: DataFrame
+    crm_accounts: DataFrame
+    accounting_customers: DataFrame
+    invoices: DataFrame
+    dim_processes: DataFrame
+    pull_requests: DataFrame
+    drive_items: DataFrame
+    api_responses: DataFrame
+
     def __init__(self, spark: SparkSession, data_dir: str, **replacements: DataFrame):
         if unknown := replacements.keys() - TABLES.keys():
             raise ValueError(f"not input tables: {', '.join(sorted(unknown))}")
