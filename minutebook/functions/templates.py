@@ -7,6 +7,10 @@ from minutebook.functions.text import text_or
 
 NULL_VALUE_TEXT = "None"
 
+# From "[[" through the next "]]", or else to the line's end. Matching an unclosed token too keeps
+# the search from scanning the rest of its line again for every further "[[".
+_AFTER_OPENING = r"\[\[([^\n]*?\]\]|[^\n]*)"
+
 
 def entries(**values: Column) -> Column:
     """Template data from named columns, in the order given."""
@@ -29,7 +33,9 @@ def filled(template: Column, data: Column) -> Column:
 
 def unfilled_tokens(text: Column | str) -> Column:
     """The distinct keys of the tokens left in a text, sorted. A token spans no line feed."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(r"\[\[([^\n]*?)\]\]"))))
+    opened = F.array_distinct(F.regexp_extract_all(text, F.lit(_AFTER_OPENING)))
+    closed = F.filter(opened, lambda rest: rest.endswith("]]"))
+    return F.sort_array(F.transform(closed, lambda rest: F.left(rest, F.length(rest) - 2)))
 
 
 def unused_keys(template: Column, data: Column) -> Column:

@@ -1,7 +1,9 @@
 """The column functions, at their boundaries."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from urllib.parse import quote
 
 import pytest
@@ -132,4 +134,10 @@ def test_tokens_are_filled_in_order_and_literally(check):
 
 
 def test_a_token_is_the_shortest_stretch_within_a_line(check):
-    check(templates.unfilled_tokens, {"[[b]]]] [[]] [[b]] [[x\ny]] [[[a]]": ("", "[a", "b")})
+    letters = map("".join, product(["[[", "[", "]]", "]", "a", "\n", "\r"], repeat=5))
+    tokens = {each: tuple(sorted(set(re.findall(r"\[\[(.*?)\]\]", each)))) for each in letters}
+    check(templates.unfilled_tokens, tokens)
+
+
+def test_a_long_line_of_unclosed_tokens_is_read_once(check):
+    check(templates.unfilled_tokens, {"[[" * 500_000 + "\n[[last]]": ("last",)})
