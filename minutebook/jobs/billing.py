@@ -166,7 +166,8 @@ def write_documents(bills: DataFrame, store: Store, settings: BillingSettings) -
 
 
 def read_documents(store: Store, period: str) -> DataFrame:
-    return store.table(INVOICES, "period", "json").read_partition(period)
+    """Read the JSON back with ``invoicing.DOCUMENT_SCHEMA``, which is stored with the table."""
+    return store.read_period(INVOICES, period)
 
 
 def stored_totals(store: Store, period: str) -> DataFrame:

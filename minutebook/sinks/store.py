@@ -64,7 +64,7 @@ class Store:
         return ClientTable(self.spark, self.path(name), file_format, folders)
 
     def read(self, name: str) -> DataFrame:
-        """A whole Parquet table, with all its periods if it has any."""
+        """A whole table, with all its periods if it has any."""
         return self.table(name).read()
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from dataclasses import replace as amended
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ class _Manifest:
     """
 
     number: int = 0
+    file_format: str = "parquet"
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     written: list[str] = field(default_factory=list)
@@ -83,7 +85,11 @@ class Table:
         return sorted(self._manifest().folders)
 
     def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id == self._manifest().batch_id
+        """Whether this batch was the last write. A stream never goes back any further."""
+        last = None if batch_id is None else self._manifest().batch_id
+        if last is not None and batch_id < last:
+            raise ValueError(f"{self.folder.path} already holds batch {last} of another stream")
+        return last is not None and batch_id == last
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows. Any other version may be expired."""
@@ -94,22 +100,22 @@ class Table:
         manifest = self._manifest()
         wanted = manifest.folders if partitions is None else partitions
         folders = [folder for name in wanted for folder in manifest.folders.get(name, ())]
-        return self._open(manifest.schema, folders)
+        return self._open(manifest, folders)
 
     def read_partition(self, partition: str) -> DataFrame:
         """One partition, with the columns that it was stored with."""
         manifest = self._manifest()
-        rows = self._open(manifest.schema_of(partition), manifest.folders.get(partition, []))
-        return rows.drop(self.partition_by)
+        as_stored = amended(manifest, schema=manifest.schema_of(partition))
+        return self._open(as_stored, manifest.folders.get(partition, [])).drop(self.partition_by)
 
     def last_written(self) -> DataFrame:
         """Only the rows of the last write."""
         manifest = self._manifest()
-        return self._open(manifest.schema, manifest.written)
+        return self._open(manifest, manifest.written)
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists():
-            self._publish(_Manifest(1, schema.jsonValue()))
+            self._publish(_Manifest(1, self.file_format, schema.jsonValue()))
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, self._manifest(), kept={})
@@ -130,7 +136,7 @@ class Table:
         last = self._manifest()
         if partition in last.folders:
             kept = {name: folders for name, folders in last.folders.items() if name != partition}
-            self._publish(_Manifest(last.number + 1, last.schema, kept, [], last.other_schemas))
+            self._publish(amended(last, number=last.number + 1, folders=kept, written=[]))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows in the table's own column order, without touching earlier files."""
@@ -148,7 +154,7 @@ class Table:
         extend: bool = False,
     ) -> None:
         """Write a new version, whose folders replace or ``extend`` those ``kept``."""
-        if batch_id is not None and batch_id == last.batch_id:
+        if self.has_batch(batch_id):
             return
         version = f"version={last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         layout = [self.partition_by] if self.partition_by else []
@@ -166,7 +172,15 @@ class Table:
         untouched = (name for name in folders if folders[name] == last.folders.get(name))
         others = {name: own for name in untouched if (own := last.schema_of(name)) != schema}
         self._publish(
-            _Manifest(last.number + 1, schema, folders, list(written.values()), others, batch_id)
+            _Manifest(
+                last.number + 1,
+                self.file_format,
+                schema,
+                folders,
+                written=list(written.values()),
+                other_schemas=others,
+                batch_id=batch_id,
+            )
         )
 
     def _partition_folders(self, version: str) -> dict[str, str]:
@@ -176,15 +190,16 @@ class Table:
         names = (name for name in self.folder.names(version) if name.startswith(prefix))
         return {unquote(name.removeprefix(prefix)): f"{version}/{name}" for name in names}
 
-    def _open(self, stored_schema: dict | None, folders: list[str]) -> DataFrame:
-        if stored_schema is None:
+    def _open(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        if manifest.schema is None:
             raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        schema = StructType.fromJson(stored_schema)
+        schema = StructType.fromJson(manifest.schema)
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        options = {"basePath": self.folder.path, **FORMAT_OPTIONS[self.file_format]}
-        return self.spark.read.load(paths, self.file_format, schema, **options).select(schema.names)
+        options = {"basePath": self.folder.path, **FORMAT_OPTIONS[manifest.file_format]}
+        rows = self.spark.read.load(paths, manifest.file_format, schema, **options)
+        return rows.select(schema.names)
 
     def _manifest(self) -> _Manifest:
         """The last manifest. They are numbered without gaps, so a few probes find it."""

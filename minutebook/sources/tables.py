@@ -67,7 +67,8 @@ def arriving(
     spark: SparkSession, name: str, landing_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream an input table from the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)

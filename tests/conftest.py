@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.executorEnv.PYTHONPATH", str(REPOSITORY))
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -109,6 +109,7 @@ def test_a_client_gets_only_its_own_usage_lines_as_csv(spark, tables, store):
     assert file.parts[-3:-1] == ("period=2024-01", "client_number=10001")
     line = ["o", 'Acme, "Ltd"', "Payroll", "Payroll", "5", "0"]
     assert list(csv.reader(file.read_text().splitlines())) == [[*HEADERS.values()], line]
+    assert rows(store.read("unattended_csv")) == [("10001", *line[:4], 5, 0, "2024-01")]
 
 
 def test_the_workbook_has_a_sheet_per_report_table(spark, tables, store):

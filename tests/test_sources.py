@@ -15,9 +15,9 @@ from tests.support.compare import by_key, rows, values
 from tests.support.records import JANUARY_FILE, catalogue_page, letter_requests, response
 
 
-def write_csv(path, lines, header=HEADERS.values()):
+def write_csv(path, lines, header=HEADERS.values(), encoding="utf-8"):
     path.parent.mkdir(exist_ok=True)
-    with path.open("w", encoding="utf-8", newline="") as file:
+    with path.open("w", encoding=encoding, newline="") as file:
         csv.writer(file).writerows([header, *lines])
 
 
@@ -124,7 +124,8 @@ def test_drive_pages_give_each_item_where_it_was_last_seen(make_tables):
 def test_usage_files_load_with_their_text_unchanged(tmp_path, store):
     downloads, odd_name = tmp_path / "downloads", ' Büro, "Süd"\nzwei\\ '
     write_csv(downloads / JANUARY_FILE, [["o", odd_name, "", "p", "007", ""]] * 2)
-    write_csv(downloads / "account-usage-2023-11.csv", [["o", "n", "m", "p", "1", "n/a"]])
+    december = [["o", "n", "m", "p", "1", "n/a"]]
+    write_csv(downloads / "account-usage-2023-11.csv", december, encoding="utf-8-sig")
     write_csv(downloads / "account-usage-2024-0 (1).csv", [["stray"] * 6])
 
     assert rows(loading.load_usage_files(downloads, store)) == [

@@ -52,6 +52,12 @@ def test_appends_follow_the_tables_column_order_and_skip_a_replayed_batch(spark,
     assert rows(table.last_written()) == [(3, 4)]
 
 
+def test_a_stream_that_lost_its_progress_cannot_write_over_its_tables(spark, store):
+    store.table("numbers").append(spark.range(1), batch_id=7)
+    with pytest.raises(ValueError, match="already holds batch 7"):
+        store.table("numbers").append(spark.range(1), batch_id=0)
+
+
 def test_reading_a_table_that_was_never_stored_fails(store):
     with pytest.raises(FileNotFoundError):
         store.read("nothing")

@@ -1,6 +1,7 @@
 """The streams: late rows, corrections, and stopping in the middle of a batch."""
 
-from datetime import date
+import os
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -33,13 +34,20 @@ EARLIER, LATER = "2024-02-15", "2024-03-15"
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Lands one file per table, then starts a stream on them and lets it work off what is new."""
+    """Lands one file per table, then starts a stream on them and lets it work off what is new.
+
+    Each file is dated a month before the last, like one that is moved in from an archive.
+    """
     deliveries = count()
 
     def deliver(start, **rows_by_table):
         streams = []
         for table, new_rows in rows_by_table.items():
-            write_rows(tmp_path / table / f"{next(deliveries)}.parquet", table, new_rows)
+            number = next(deliveries)
+            file = tmp_path / table / f"{number}.parquet"
+            write_rows(file, table, new_rows)
+            dated = (datetime.now() - timedelta(days=30 * number)).timestamp()
+            os.utime(file, (dated, dated))
             streams.append(arriving(spark, table, str(tmp_path / table)))
         assert start(*streams).awaitTermination(timeout=300)
 
