@@ -1,10 +1,10 @@
-"""The command line."""
+"""The two commands: the scheduled jobs and the ready-made queries."""
 
 from pathlib import Path
 
 import pytest
 
-from minutebook import cli
+from minutebook import cli, query
 from minutebook.cli import JobResult
 from minutebook.jobs import billing, digest
 from minutebook.sources.usage_files import HEADERS
@@ -71,3 +71,17 @@ def test_a_failure_is_logged_by_its_type_only(call, store, tmp_path):
     assert rows(logged) == [("digest", "failed", 1, 0, 0, "AnalysisException")]
     (file,) = Path(store.path(cli.RUN_LOG)).glob("*.json")
     assert "hunter2" not in file.read_text()
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    query.main([])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == query.ready_made().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
+def test_a_query_is_stored_beside_its_own_tables(spark, tables, store, monkeypatch):
+    monkeypatch.setattr(query, "build_session", lambda: spark)
+    query.main(["customer_match", "--data", tables.data_dir, "--out", store.root])
+    assert store.read("customer_match_result").count() == 3
+    assert store.read("customer_matches_rejects").count() == 2

@@ -1,13 +1,11 @@
 """Every ready-made query against the SQL that states its result."""
 
-import inspect
-import pkgutil
 from importlib import import_module
 
 import pytest
 
-from minutebook import plans
 from minutebook.plans import billing, billing_sql
+from minutebook.query import ready_made
 from tests.support.compare import assert_matches_sql, plan_text
 
 # Estimates, learned values and generated files, which other modules test by their properties.
@@ -23,11 +21,8 @@ WITHOUT_SQL = {
 
 def queries_and_sql():
     """Each query with the constant of its name in the SQL module beside it, if there is one."""
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if not found.name.endswith("_sql"):
-            for name, query in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if query.__module__ == found.name and not name.startswith("_"):
-                    yield query, getattr(import_module(f"{found.name}_sql"), name.upper(), None)
+    for name, query in ready_made().items():
+        yield query, getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
 
 
 STATED = [pytest.param(query, sql, id=query.__name__) for query, sql in queries_and_sql() if sql]
