@@ -88,6 +88,7 @@ def test_comma_lists_split_alike_in_columns_and_settings(check):
 
 
 def test_only_the_outer_code_fence_is_removed(check):
+    # Model replies, made up for the test.
     replies = {
         " ```html\n<p>a</p>\n``` ": "<p>a</p>",
         "a ``` b": "a ``` b",

@@ -63,6 +63,7 @@ def test_http_failures_become_responses_and_keys_follow_no_redirect(monkeypatch,
         raise failure
 
     monkeypatch.setattr(http.request, "urlopen", refuse)
+    # The key is made up for the test.
     transport = HttpTransport(lambda account: {"Authorization": f"key of {account}"})
     assert transport(Request(BASE_URL, account="10001")) == expected
 
@@ -170,6 +171,7 @@ def test_no_invoice_is_mailed_twice(make_tables, store, log):
 
 def test_a_summary_holds_every_change_whatever_the_model_answers(make_tables, store, log):
     def forgetful_model(call):
+        # The replies are made up for the test.
         described = [
             {"number": 1, "app": "Payroll", "update": "Handles <b> | pipes"},
             {"number": 40, "app": "Never asked", "update": "x"},
