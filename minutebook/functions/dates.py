@@ -42,7 +42,7 @@ def iso_instant(text: Column) -> Column:
     A bare cast would also take ``now``, ``2024`` and times without a zone.
     """
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp_ltz"))
 
 
 def month_key(day: Column | str) -> Column:

@@ -61,7 +61,9 @@ def test_days_and_clocks_are_utc(check):
     check(dates.utc_wall_clock, {late: late.replace(tzinfo=None)}, "timestamp")
 
 
-def test_an_instant_needs_a_zone(check):
+@pytest.mark.parametrize("default_type", ["TIMESTAMP_LTZ", "TIMESTAMP_NTZ"])
+def test_an_instant_needs_a_zone(check, configure, default_type):
+    configure({"spark.sql.timestampType": default_type})
     readable = {
         "2024-01-31T23:30:00-01:00": datetime(2024, 2, 1, 0, 30),
         "2024-01-31T23:30+0530": datetime(2024, 1, 31, 18),
