@@ -49,10 +49,12 @@ class NeighbourModel:
         cosines = _unit_rows(terms @ self.projection) @ self.examples.T
         place = max(len(self.labels) - neighbours, 0)
         least = np.partition(cosines, place, axis=1)[:, place, None]
-        cosines *= cosines >= np.maximum(least - _TIE, _TIE)
-        weights = cosines.sum(axis=1)
+        rows, voters = np.nonzero(cosines >= np.maximum(least - _TIE, _TIE))
+        weights = vote_weight(cosines[rows, voters])
+        total = np.bincount(rows, weights, len(terms))
+        in_favour = np.bincount(rows, weights * self.labels[voters], len(terms))
         votes = np.full(len(terms), self.labels.mean())
-        np.divide(cosines @ self.labels, weights, out=votes, where=weights > 0)
+        np.divide(in_favour, total, out=votes, where=total > 0)
         return votes.round(9).clip(0, 1)
 
 
@@ -98,7 +100,7 @@ def fit(
 
 
 def score(documents: DataFrame, model: NeighbourModel, neighbours: int = 15) -> DataFrame:
-    """``doc_id`` and ``score``: the mean label of the nearest examples, weighted by their cosine.
+    """``doc_id`` and ``score``: the mean label of the nearest examples, weighted by similarity.
 
     One pass without a shuffle. The score follows from the whole text alone; no other column is
     read, and each row, repeated or with a null id, gives one row. Examples that tie with the last
@@ -115,6 +117,11 @@ def score(documents: DataFrame, model: NeighbourModel, neighbours: int = 15) ->
     return id_and_text(documents).mapInArrow(vote, "doc_id long, score double")
 
 
+def vote_weight(cosine: np.ndarray) -> np.ndarray:
+    """Rises steeply with similarity, so a few close examples of a rare kind outvote distant ones."""
+    return (cosine / (1.01 - cosine)) ** 4
+
+
 def term_matrix(texts: pa.Array) -> np.ndarray:
     """One row of ``TERMS`` weights for each text."""
     return np.array([_terms(text) for text in utf8(texts)], np.float32)
