@@ -34,7 +34,8 @@ _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": rf"(?:{_ASSIGNMENT}(?![A-Za-z]+\b)|\b(?:{_KEY_PREFIX}))[A-Za-z0-9_+/-]{{8,}}",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
-    "card": r"\b[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})\b",
+    "card": r"\b(?:[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+    r"|[2-6][0-9]{3}(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5}))\b",
     "ssn": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
     "phone": r"(?<!\w)(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
     r"|\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9])\b",
