@@ -13,6 +13,13 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._at(""))
+
     def has(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

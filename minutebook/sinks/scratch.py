@@ -1,27 +1,27 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor."""
 
+import os
 import uuid
-from functools import cache
-from tempfile import TemporaryDirectory
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-_first_use = Lock()
+SINGLE_MACHINE_VARIABLE = "MINUTEBOOK_LOCAL_SCRATCH"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path under the cluster's shared folder, grouped by application for easy expiry."""
+    """A new path under the cluster's shared folder, grouped by application for easy expiry.
+
+    A cluster must name that folder. Spark on a single machine falls back on the folder that the
+    environment names, and then on its warehouse.
+    """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        with _first_use:
-            shared = _single_machine_folder().name
+        shared = os.getenv(SINGLE_MACHINE_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/minutebook-{context.applicationId}/{uuid.uuid4().hex}"
 
 
@@ -42,9 +42,3 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return materialize(rows.observe(observation, *named)), observation.get
-
-
-@cache
-def _single_machine_folder() -> TemporaryDirectory:
-    """Stands in where Spark runs on one machine. It lasts until the program ends."""
-    return TemporaryDirectory(prefix="minutebook-", ignore_cleanup_errors=True)

@@ -27,14 +27,16 @@ class ClientTable(Table):
         self, rows: DataFrame, period: str, order: Sequence[str], hide: Sequence[str] = ()
     ) -> None:
         """Replace a period. ``order`` sorts a client's rows; ``hide`` columns are not stored."""
+        self.replace_partition(self.laid_out(rows, order).drop(*hide), period)
+
+    def laid_out(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The rows as they are to lie in files: by client, then by ``order``."""
         order = ["client_number", *order]
-        if self.subfolders:
-            # Opening files is the cost here, so keep Spark from merging the small partitions.
-            spread = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
-            rows = spread.sortWithinPartitions(*order)
-        else:
-            rows = rows.orderBy(*order)
-        self.replace_partition(rows.drop(*hide), period)
+        if not self.subfolders:
+            return rows.orderBy(*order)
+        # Opening files is the cost here, so keep Spark from merging the small partitions.
+        spread = rows.repartitionByRange(shuffle_tasks(self.spark), *order)
+        return spread.sortWithinPartitions(*order)
 
     def read_client(self, client_number: str, period: str) -> DataFrame:
         """One client's rows. A client without any still gets the columns."""

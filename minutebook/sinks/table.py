@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from dataclasses import replace as amended
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,8 @@ _UNPARTITIONED = ""
 class _Manifest:
     """The ``folders`` of each partition after a write, and those ``written`` by it.
 
-    ``other_schemas`` names the partitions whose columns are not those of that write.
+    ``other_schemas`` names the partitions whose columns are not those of that write, and ``notes``
+    holds what a partition's last writer wanted known together with its rows.
     """
 
     number: int = 0
@@ -50,6 +52,7 @@ class _Manifest:
     written: list[str] = field(default_factory=list)
     other_schemas: dict[str, dict] = field(default_factory=dict)
     batch_id: int | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def schema_of(self, partition: str) -> dict | None:
         return self.other_schemas.get(partition, self.schema)
@@ -95,11 +98,25 @@ class Table:
         """The folders that hold the current rows. Any other version may be expired."""
         return [folder for folders in self._manifest().folders.values() for folder in folders]
 
+    def paths(self, partition: str) -> list[str]:
+        """Where one partition's files are, for a reader outside the library."""
+        folders = self._manifest().folders.get(partition, [])
+        return [f"{self.folder.path}/{folder}" for folder in folders]
+
+    def note(self, partition: str = _UNPARTITIONED) -> Any:
+        return self._manifest().notes.get(partition)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All partitions or the named ones, with the columns of the last write."""
+        """All partitions or the named ones. A column that only some have is null in the others."""
         manifest = self._manifest()
-        wanted = manifest.folders if partitions is None else partitions
+        wanted = list(manifest.folders if partitions is None else partitions)
         folders = [folder for name in wanted for folder in manifest.folders.get(name, ())]
+        if manifest.other_schemas:
+            schemas = [manifest.schema, *map(manifest.schema_of, wanted)]
+            columns = {}
+            for column in (column for schema in schemas for column in schema["fields"]):
+                columns.setdefault(column["name"], column)
+            manifest = amended(manifest, schema={"type": "struct", "fields": [*columns.values()]})
         return self._open(manifest, folders)
 
     def read_partition(self, partition: str) -> DataFrame:
@@ -127,9 +144,14 @@ class Table:
         last = self._manifest()
         self._write(rows, last, last.folders | {name: [] for name in also}, batch_id)
 
-    def replace_partition(self, rows: DataFrame, partition: str) -> None:
-        """Store the rows, even none, as one partition and leave the others alone."""
-        self.replace_partitions(rows.withColumn(self.partition_by, F.lit(partition)), [partition])
+    def replace_partition(
+        self, rows: DataFrame, partition: str, note: Any = None, extend: bool = False
+    ) -> None:
+        """Store the rows, even none, as one partition, or ``extend`` it by them."""
+        last = self._manifest()
+        kept = last.folders | {partition: last.folders.get(partition, []) if extend else []}
+        labelled = rows.withColumn(self.partition_by, F.lit(partition))
+        self._write(labelled, last, kept, extend=extend, notes={partition: note})
 
     def withdraw_partition(self, partition: str) -> None:
         """Hide a partition from readers, as if it had never been stored. Its files stay."""
@@ -138,12 +160,12 @@ class Table:
             kept = {name: folders for name, folders in last.folders.items() if name != partition}
             self._publish(amended(last, number=last.number + 1, folders=kept, written=[]))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | None = None, note: Any = None) -> None:
         """Add rows in the table's own column order, without touching earlier files."""
         last = self._manifest()
         if last.schema is not None:
             rows = rows.select(StructType.fromJson(last.schema).names)
-        self._write(rows, last, last.folders, batch_id, extend=True)
+        self._write(rows, last, last.folders, batch_id, extend=True, notes={_UNPARTITIONED: note})
 
     def _write(
         self,
@@ -152,6 +174,7 @@ class Table:
         kept: dict[str, list[str]],
         batch_id: int | None = None,
         extend: bool = False,
+        notes: dict[str, Any] | None = None,
     ) -> None:
         """Write a new version, whose folders replace or ``extend`` those ``kept``."""
         if self.has_batch(batch_id):
@@ -169,7 +192,8 @@ class Table:
         for partition, folder in written.items():
             folders[partition] = [*kept.get(partition, ()), folder] if extend else [folder]
         schema = rows.schema.jsonValue()
-        untouched = (name for name in folders if folders[name] == last.folders.get(name))
+        untouched = [name for name in folders if folders[name] == last.folders.get(name)]
+        notes = {name: last.notes.get(name) for name in untouched} | (notes or {})
         others = {name: own for name in untouched if (own := last.schema_of(name)) != schema}
         self._publish(
             _Manifest(
@@ -180,6 +204,7 @@ class Table:
                 written=list(written.values()),
                 other_schemas=others,
                 batch_id=batch_id,
+                notes={name: note for name, note in notes.items() if note is not None},
             )
         )
 

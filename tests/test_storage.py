@@ -43,6 +43,13 @@ def test_a_period_is_replaced_emptied_or_withdrawn_alone(spark, store):
     assert store.read_period("numbers", "2024-03").columns == ["id"]
 
 
+def test_periods_with_different_columns_are_read_with_all_of_them(spark, store):
+    store.save_period("report", frame(spark, "december int, january int", [(1, 2)]), "2024-01")
+    store.save_period("report", frame(spark, "january int, february int", [(2, 3)]), "2024-02")
+    both = rows(store.read("report"), "period", "december", "january", "february")
+    assert both == [("2024-01", 1, 2, None), ("2024-02", None, 2, 3)]
+
+
 def test_appends_follow_the_tables_column_order_and_skip_a_replayed_batch(spark, store):
     table = store.table("pairs")
     table.append(frame(spark, "a int, b int", [(1, 2)]), batch_id=0)
