@@ -1,7 +1,7 @@
 """The monthly billing run: meter every client, apply its contract, and store what follows."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -14,6 +14,7 @@ from minutebook.jobs.client_files import ALL_TABLES, ClientFiles
 from minutebook.operators import clients, crm, invoicing, master_data, metering, reports
 from minutebook.session import side_by_side
 from minutebook.settings import BillingSettings, ClientRange, WriteSwitches
+from minutebook.sinks.ranges import RangedOutput
 from minutebook.sinks.store import Store
 from minutebook.sources import usage_files
 from minutebook.sources.tables import Tables
@@ -24,15 +25,13 @@ INVOICES = "invoice_documents"
 ATTACHMENTS = "invoice_attachments"
 BACKFILL = "billing_backfill"
 
-Writes = dict[str, Callable[[], object]]
-
 
 class Stopped(RuntimeError):
     """The run was asked to stop and did so between two writes. Running it again completes it."""
 
 
 class SettingsChanged(ValueError):
-    """The period was billed with other settings, so this run cannot complete that one."""
+    """Some of the clients were billed with other settings, so this run cannot complete that one."""
 
 
 def billed_minutes(tables: Tables, settings: BillingSettings) -> DataFrame:
@@ -64,88 +63,104 @@ def run_billing(
     redo: bool = False,
     should_stop: Callable[[], bool] = lambda: False,
 ) -> DataFrame:
-    """Bill one period and return one row per billable client.
+    """Bill a range of clients for one period, and return one row per billable client in it.
 
     The bills are stored first, and invoices and counters are made from the stored bills. Every
-    output appears whole or not at all, and one that the period already has is left alone. So a
-    stopped run can be started again, even after the inputs have moved on, and no client is invoiced
-    or counted twice. ``redo`` first withdraws the period's outputs, to bill it afresh.
+    write appears whole or not at all, and adds only the clients that its table still lacks. So a
+    month can be billed in batches, overlapping or not, and a stopped run can be started again, even
+    after the inputs have moved on: no client is invoiced or counted twice. ``redo`` first withdraws
+    all that is stored for the range, whatever the switches, to bill it afresh.
     """
     files = ClientFiles(tables, settings)
     if not switches.any:
         return with_report_flag(bills(tables, settings), files)
 
     usage_files.require_period(tables.usage_exports, settings.period)
-    missing = _missing_outputs(store, settings, switches, redo)
-    files.prepare(missing)
+    run = _Run(tables, files, store, settings)
+    if redo:
+        run.withdraw()
+    run.check_settings()
+    due = [name for name in _outputs(switches) if run.output(name).missing()]
+    files.prepare(due)
 
-    def unless_stopped(write: Callable[[], object]) -> None:
+    def unless_stopped(name: str) -> None:
         if should_stop():
             raise Stopped(f"billing for {settings.period.key} is not complete")
-        write()
+        run.write(name)
 
-    def complete(writes: Writes) -> None:
-        due = (write for name, write in writes.items() if name in missing)
-        side_by_side(store.spark, *(partial(unless_stopped, write) for write in due))
+    def complete(names: Iterable[str]) -> None:
+        side_by_side(store.spark, *(partial(unless_stopped, name) for name in names if name in due))
 
-    def bill() -> DataFrame:
-        complete({BILLS: lambda: _write_bills(tables, files, store, settings)})
-        stored = store.read_period(BILLS, settings.period.key).drop("settings")
-        complete(_writes_from_bills(stored, tables, store, settings))
-        return stored
+    def bill() -> None:
+        complete([BILLS])
+        complete(name for name in due if name != BILLS and name not in ALL_TABLES)
 
-    stored_bills, _ = side_by_side(store.spark, bill, lambda: complete(files.writes(store)))
-    return stored_bills
+    side_by_side(store.spark, bill, lambda: complete(ALL_TABLES))
+    return run.output(BILLS).read()
 
 
-def _missing_outputs(
-    store: Store, settings: BillingSettings, switches: WriteSwitches, redo: bool
-) -> list[str]:
-    """The tables that are switched on and lack the period."""
-    period = settings.period.key
-    outputs = [
+def _outputs(switches: WriteSwitches) -> list[str]:
+    return [
         *([INVOICES, ATTACHMENTS] if switches.invoices else []),
         *(ALL_TABLES if switches.files else []),
         *([counters.TOTALS, counters.ACCOUNTS] if switches.crm else []),
         REJECTS,
         BILLS,
     ]
-    if redo:
-        # The bills go last, so that a stop here never leaves invoices without their bills.
-        for name in outputs:
-            store.table(name).withdraw_partition(period)
-    elif store.has_period(BILLS, period):
-        earlier = store.read_period(BILLS, period).select("settings").first()
-        if earlier and earlier.settings != _as_text(settings):
-            raise SettingsChanged(f"{period} was billed with {earlier.settings}")
-    return [name for name in outputs if not store.has_period(name, period)]
-
-
-def _as_text(settings: BillingSettings) -> str:
-    invoice_month = {"invoice_month": f"{settings.invoice_month:%Y-%m}"}
-    return json.dumps(asdict(settings) | invoice_month, default=str)
-
-
-def _write_bills(
-    tables: Tables, files: ClientFiles, store: Store, settings: BillingSettings
-) -> None:
-    computed = with_report_flag(bills(tables, settings), files)
-    stamped = computed.withColumn("settings", F.lit(_as_text(settings)))
-    store.save_period(BILLS, stamped, settings.period.key)
-
-
-def _writes_from_bills(
-    bills: DataFrame, tables: Tables, store: Store, settings: BillingSettings
-) -> Writes:
-    period = settings.period.key
-    links = invoicing.attachment_links(bills, settings.period)
-    return {
-        INVOICES: lambda: write_documents(bills, store, settings),
-        ATTACHMENTS: lambda: store.save_period(ATTACHMENTS, links, period),
-        counters.TOTALS: lambda: counters.write_totals(bills, store, period),
-        counters.ACCOUNTS: lambda: counters.update(bills, tables.crm_accounts, store, period),
-        REJECTS: lambda: store.save_period(REJECTS, _rejects(tables, bills, settings), period),
-    }
+
+
+class _Run:
+    """What one call stores for its range of clients."""
+
+    def __init__(self, tables: Tables, files: ClientFiles, store: Store, settings: BillingSettings):
+        self._tables, self._files, self._store, self._settings = tables, files, store, settings
+        self._period = settings.period.key
+        terms = asdict(settings) | {"invoice_month": f"{settings.invoice_month:%Y-%m}"}
+        del terms["clients"]["lower"], terms["clients"]["upper"]
+        self._stamp = json.dumps(terms, default=str)
+
+    def output(self, name: str) -> RangedOutput:
+        if name in ALL_TABLES:
+            table = self._store.client_table(name)
+        else:
+            table = self._store.table(name, "period", "json" if name == INVOICES else "parquet")
+        return RangedOutput(table, self._period, self._settings.clients, self._stamp)
+
+    def check_settings(self) -> None:
+        if others := self.output(BILLS).other_stamps():
+            raise SettingsChanged(f"{self._period} was billed with {others[0]}")
+
+    def withdraw(self) -> None:
+        """The bills go last, so that a stop here never leaves anything without its bill."""
+        updates, accounts = self.output(counters.UPDATES), self.output(counters.ACCOUNTS)
+        counters.withdraw(self._tables.crm_accounts, self._store, updates, accounts)
+        derived = (INVOICES, ATTACHMENTS, *ALL_TABLES, counters.TOTALS, REJECTS)
+        side_by_side(self._store.spark, *(self.output(name).withdraw for name in derived))
+        self.output(BILLS).withdraw()
+
+    def write(self, name: str) -> None:
+        output, tables, settings = self.output(name), self._tables, self._settings
+        if name == BILLS:
+            output.add(with_report_flag(bills(tables, settings), self._files))
+        elif name in ALL_TABLES:
+            output.add(output.table.laid_out(self._files.rows(name), ALL_TABLES[name]))
+        else:
+            self._write_from_bills(name, output, self.output(BILLS).read())
+
+    def _write_from_bills(self, name: str, output: RangedOutput, stored: DataFrame) -> None:
+        tables, store, settings = self._tables, self._store, self._settings
+        if name == INVOICES:
+            output.add(invoicing.documents(stored, settings.invoice_month))
+        elif name == ATTACHMENTS:
+            output.add(invoicing.attachment_links(stored, settings.period))
+        elif name == REJECTS:
+            output.overlay(_rejects(tables, stored, settings))
+        elif name == counters.TOTALS:
+            counters.report_gaps(store.read_period(BILLS, self._period), store, settings.period)
+            output.add(counters.totals(stored, store, self._period))
+        else:
+            updates = self.output(counters.UPDATES)
+            counters.add(stored, tables.crm_accounts, store, updates, output)
 
 
 def _rejects(tables: Tables, bills: DataFrame, settings: BillingSettings) -> DataFrame:
@@ -171,17 +186,39 @@ def read_documents(store: Store, period: str) -> DataFrame:
 
 
 def stored_totals(store: Store, period: str) -> DataFrame:
-    """Per client, the invoices and the lifetime counter that are really stored for a period."""
-    invoices = (
-        invoicing.document_summary(read_documents(store, period))
-        .groupBy("client_number")
-        .agg(
-            F.count("*").alias("invoice_count"),
-            F.sum("total_amount").cast(MONEY).alias("total_amount"),
-        )
+    """The invoices and the lifetime counter of each client that has a stored invoice."""
+    invoiced = stored_overview(store, period).where(F.col("invoice_count") > 0)
+    return invoiced.select("client_number", "invoice_count", "total_amount", "lifetime_minutes")
+
+
+def stored_overview(store: Store, period: str) -> DataFrame:
+    """Per billed client, what the stored invoices, counters and report really hold for a period."""
+    invoices = invoicing.document_summary(read_documents(store, period)).groupBy("client_number")
+    invoices = invoices.agg(
+        F.count("*").alias("invoice_count"),
+        F.max("due_date").cast("date").alias("due_date"),
+        F.sum("total_amount").cast(MONEY).alias("total_amount"),
     )
     totals = store.read_period(counters.TOTALS, period).select("client_number", "lifetime_minutes")
-    return invoices.join(totals, "client_number", "left")
+    return with_report_size(
+        store.read_period(BILLS, period)
+        .select("client_number", "outcome")
+        .join(invoices, "client_number", "left")
+        .join(totals, "client_number", "left")
+        .fillna(0, "invoice_count"),
+        store,
+        period,
+    )
+
+
+def with_report_size(rows: DataFrame, store: Store, period: str) -> DataFrame:
+    """Add ``report_rows`` and ``report_minutes`` from each client's stored run data."""
+    sizes = (
+        store.read_period("run_data", period)
+        .groupBy("client_number")
+        .agg(F.count("*").alias("report_rows"), F.sum("runtime").alias("report_minutes"))
+    )
+    return rows.join(sizes, "client_number", "left").fillna(0, sizes.columns[1:])
 
 
 def write_back_usage(
@@ -211,7 +248,10 @@ def backfill(
     limits: ClientRange = ClientRange(),
     periods: Sequence[str] = (),
 ) -> DataFrame:
-    """Store minutes and overage, on today's terms, for all periods or only the named ones."""
+    """Store minutes and overage, on today's terms, for all periods or only the named ones.
+
+    Rows whose charge is too large for money have none, and are listed in a table of rejects.
+    """
     minutes = metering.billed_minutes_by_period(
         clients.billable(tables.client_orgs, limits), tables.usage_exports, tables.assistant_runs
     )
@@ -221,4 +261,6 @@ def backfill(
         *minutes.columns, "overage_minutes", "overage_amount"
     )
     store.table(BACKFILL, "period").replace_partitions(charged, periods)
-    return store.read(BACKFILL)
+    stored = store.read(BACKFILL)
+    store.save(f"{BACKFILL}_rejects", invoicing.too_large(stored, "overage_amount"))
+    return stored

@@ -1,6 +1,6 @@
 """Writing each client's monthly report tables and exports."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from minutebook.functions.paths import export_name
 from minutebook.operators import reports
 from minutebook.operators.clients import billable, for_clients
+from minutebook.operators.invoicing import ATTACHMENT_NAME
 from minutebook.operators.keyed import numbered, stacked, summed
+from minutebook.periods import BillingPeriod
 from minutebook.session import side_by_side
 from minutebook.settings import BillingSettings
 from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
-from minutebook.sinks.workbooks import ROWS_PER_FILE, Sheet, workbooks
+from minutebook.sinks.workbooks import MOST_ROWS, Sheet, workbooks
 from minutebook.sources.tables import Tables
 from minutebook.sources.usage_files import HEADERS
 
@@ -31,6 +33,7 @@ EXPORT_TABLES = {
 }
 ALL_TABLES = REPORT_TABLES | EXPORT_TABLES
 TABLE_OF_EXPORT = {kind: kind for kind in EXPORT_TABLES} | {"runtime_report": "run_data"}
+RUN_FILE = "Run Data %d.xlsx"
 
 
 class ClientFiles:
@@ -80,32 +83,41 @@ class ClientFiles:
     def unattended_processes(self) -> DataFrame:
         return reports.unattended_export(self.clients, self.tables.usage_exports, self.period)
 
-    def workbooks(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-        """The report as spreadsheet files, one sheet per table, for attaching or handing out."""
-        self.prepare(REPORT_TABLES)
-        months = {reports.month_column(m): f"{m:%Y-%m}" for m in self.period.reported.months}
-        pivot, compare = {"process": "Process", **months}, {"day_of_month": "Day", **months}
-        overage = {"label": "Item", "value": "Value"}
-        run_data = numbered(self.run_data(), ["client_number"], REPORT_TABLES["run_data"], "row_no")
-        # The titles are those under which clients know the sheets.
-        sheets = [
-            Sheet("Usage Pivot", self.usage_pivot(), pivot, line="row_no"),
-            Sheet("Two Month Run Compare", self.daily_compare(), compare, line="day_of_month"),
-            Sheet("Run Data", run_data, reports.RUN_DATA_HEADERS, line="row_no"),
-            Sheet("Overage Calculation", self.overage_sheet(), overage, line="line_no"),
-        ]
-        return workbooks(sheets, "client_number", rows_per_file)
-
-    def writes(self, store: Store) -> dict[str, Callable[[], None]]:
-        """Per table, the action that replaces this period in it."""
-        return {name: partial(self._write, store, name) for name in ALL_TABLES}
+    def rows(self, name: str) -> DataFrame:
+        return getattr(self, name)()
 
     def write(self, store: Store, names: Collection[str]) -> None:
         self.prepare(names)
         side_by_side(store.spark, *(partial(self._write, store, name) for name in names))
 
     def _write(self, store: Store, name: str) -> None:
-        store.client_table(name).write(getattr(self, name)(), self.period.key, ALL_TABLES[name])
+        store.client_table(name).write(self.rows(name), self.period.key, ALL_TABLES[name])
+
+
+def stored_workbooks(store: Store, period: BillingPeriod) -> DataFrame:
+    """A period's stored reports as spreadsheets: ``client_number``, ``file_name``, ``content``.
+
+    Every client gets the same layout: one file with the three summary sheets, and its run data in
+    files numbered from 1, since a sheet cannot hold any number of rows.
+    """
+    stored = {name: store.read_period(name, period.key) for name in REPORT_TABLES}
+    months = {reports.month_column(month): f"{month:%Y-%m}" for month in period.reported.months}
+    pivot, compare = {"process": "Process", **months}, {"day_of_month": "Day", **months}
+    overage = {"label": "Item", "value": "Value"}
+    run_data = numbered(stored["run_data"], ["client_number"], REPORT_TABLES["run_data"], "row_no")
+    # The titles are those under which clients know the sheets.
+    summary = [
+        Sheet("Usage Pivot", stored["usage_pivot"], pivot, line="row_no"),
+        Sheet("Two Month Run Compare", stored["daily_compare"], compare, line="day_of_month"),
+        Sheet("Overage Calculation", stored["overage_sheet"], overage, line="line_no"),
+    ]
+    runs = [Sheet("Run Data", run_data, reports.RUN_DATA_HEADERS, line="row_no")]
+    overflow = F.format_string("client %s has too many processes for a sheet", "client_number")
+    only_name = F.when(F.col("part") == 1, ATTACHMENT_NAME).otherwise(F.raise_error(overflow))
+    return stacked(
+        workbooks(summary, "client_number", MOST_ROWS).withColumn("file_name", only_name),
+        workbooks(runs, "client_number").withColumn("file_name", F.format_string(RUN_FILE, "part")),
+    ).select("client_number", "file_name", "content")
 
 
 def write_exports(files: ClientFiles, store: Store) -> DataFrame:

@@ -1,31 +1,81 @@
 """Writing a period's billed minutes into the CRM's usage counters, once however often it runs."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from minutebook.operators import crm
+from minutebook.operators.keyed import stacked
+from minutebook.periods import BillingPeriod, previous_month
+from minutebook.sinks.ranges import RangedOutput
 from minutebook.sinks.store import Store
 
 TOTALS = "usage_counters"
 UPDATES = "counter_updates"
 ACCOUNTS = "crm_accounts"
+FIRST_FOUND = "counters_first_found"
+GAPS = "counter_gaps"
+
+log = logging.getLogger(__name__)
 
 
 def planned(billed: DataFrame, accounts: DataFrame, store: Store, period: str) -> DataFrame:
     """The period's counter updates, starting from what its first run found in the accounts."""
-    return crm.counter_updates(billed, accounts, _earlier_updates(store, period))
+    return crm.counter_updates(billed, accounts, _first_found(store, period))
+
+
+def totals(bills: DataFrame, store: Store, period: str) -> DataFrame:
+    """Both counters as numbers, also for accounts that have no field to hold them."""
+    return crm.usage_counters(bills, _first_found(store, period))
 
 
 def update(billed: DataFrame, accounts: DataFrame, store: Store, period: str) -> DataFrame:
-    """Store the counter updates, then the accounts as they are after them; return the updates."""
+    """Store and return all the period's updates, and store the accounts as they are after them."""
     updates = store.save_period(UPDATES, planned(billed, accounts, store, period), period)
     store.save_period(ACCOUNTS, crm.with_counters_updated(accounts, updates), period)
     return updates
 
 
-def write_totals(bills: DataFrame, store: Store, period: str) -> None:
-    """Store both counters as numbers, also for accounts that have no field to hold them."""
-    store.save_period(TOTALS, crm.usage_counters(bills, _earlier_updates(store, period)), period)
+def add(
+    bills: DataFrame, accounts: DataFrame, store: Store, updates: RangedOutput, copy: RangedOutput
+) -> None:
+    """As :func:`update` for one range of clients; the stored ``copy`` shows all ranges' updates."""
+    updates.add(planned(bills, accounts, store, updates.period))
+    copy.rebuild(crm.with_counters_updated(accounts, store.read_period(UPDATES, updates.period)))
+
+
+def withdraw(accounts: DataFrame, store: Store, updates: RangedOutput, copy: RangedOutput) -> None:
+    """Take back a range's updates, but remember the values that they started from."""
+    period = updates.period
+    if updates.is_stored_in_part():
+        store.save_period(FIRST_FOUND, _first_found(store, period), period)
+        updates.withdraw()
+    if copy.is_stored_in_part():
+        copy.withdraw(crm.with_counters_updated(accounts, store.read_period(UPDATES, period)))
+
+
+def report_gaps(bills: DataFrame, store: Store, period: BillingPeriod) -> None:
+    """List the clients whose account does not show the lifetime stored for the month before.
+
+    A period starts from the accounts, so their new lifetime lacks that month's minutes.
+    """
+    before = BillingPeriod(previous_month(period.reference_date)).key
+    if not store.has_period(TOTALS, before):
+        return
+    expected = store.read_period(TOTALS, before).select(
+        "client_number", F.col("lifetime_minutes").alias("expected_minutes")
+    )
+    found = bills.select("client_number", F.col("lifetime_minutes").alias("found_minutes"))
+    gaps = found.join(expected, "client_number").where("found_minutes <> expected_minutes")
+    if count := store.save_period(GAPS, gaps, period.key).count():
+        log.warning("%d accounts lack the counters of %s; see %s", count, before, store.path(GAPS))
 
 
-def _earlier_updates(store: Store, period: str) -> DataFrame | None:
-    return store.read_period(UPDATES, period) if store.has_period(UPDATES, period) else None
+def _first_found(store: Store, period: str) -> DataFrame | None:
+    found = [
+        store.read_period(name, period).select("client_number", "field_name", "old_value")
+        for name in (FIRST_FOUND, UPDATES)
+        if store.has_period(name, period)
+    ]
+    return stacked(*found).distinct() if found else None

@@ -22,6 +22,7 @@ from minutebook.periods import BillingPeriod, Span, previous_month
 from minutebook.settings import BillingSettings
 
 INVOICED = "invoiced"
+TOO_LARGE = "amount_too_large"
 SALES_LINE = "SalesItemLineDetail"
 
 # The accounting system's items (id, name) and payment terms, and the report's attachment.
@@ -68,6 +69,11 @@ def with_overage(minutes: DataFrame, crm_accounts: DataFrame) -> DataFrame:
     )
 
 
+def too_large(rows: DataFrame, amount: str) -> DataFrame:
+    """The rows whose ``amount`` is null because it does not fit money, with that as ``reason``."""
+    return rows.where(F.col(amount).isNull()).withColumn("reason", F.lit(TOO_LARGE))
+
+
 def bills(
     billed: DataFrame, crm_accounts: DataFrame, matches: DataFrame, settings: BillingSettings
 ) -> DataFrame:
@@ -81,7 +87,7 @@ def bills(
         .when(F.col("day_to_bill") == 0, "bad_bill_day")
         .when(F.col("customer_id").isNull(), "no_customer")
         .when(F.col("email").isNull(), "no_email")
-        .when(total.isNull(), "amount_too_large")
+        .when(total.isNull(), TOO_LARGE)
         .otherwise(INVOICED)
     )
     txn_date = day_in_month(F.lit(settings.invoice_month), F.col("day_to_bill"))

@@ -1,6 +1,8 @@
 """Queries on the monthly bill: who is billed, for how many minutes, and on what terms."""
 
+from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from minutebook.functions.dates import utc_date
 from minutebook.jobs import billing
 from minutebook.jobs.client_files import ClientFiles
 from minutebook.operators import clients, invoicing, metering, reports, runs
-from minutebook.plans.example import ALL_WRITES, BILLING, NUMBER_RANGE
+from minutebook.plans.example import ALL_WRITES, BATCHES, BILLING, CORRECTION, NUMBER_RANGE
 from minutebook.settings import BillingSettings, ClientRange, WriteSwitches
 from minutebook.sinks.store import Store
 from minutebook.sources import usage_files
@@ -51,6 +53,7 @@ def client_overage(
         "consumption_rate",
         "overage_minutes",
         "overage_amount",
+        charged["overage_amount"].isNull().alias(invoicing.TOO_LARGE),
     )
 
 
@@ -94,6 +97,29 @@ def invoice_run_restart(
     return billing.stored_totals(store, settings.period.key)
 
 
+def invoice_run_batches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BillingSettings = BILLING,
+    batches: Sequence[ClientRange] = BATCHES,
+    correction: tuple[ClientRange, tuple[str, ...]] = CORRECTION,
+) -> DataFrame:
+    """Bill a month range by range, then redo one range with other net terms.
+
+    The redo first updates only the CRM, and a last call stores the rest. Returns what is then
+    stored for each client.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    for batch in batches:
+        billing.run_billing(tables, store, replace(settings, clients=batch), ALL_WRITES)
+    redone, net_terms = correction
+    corrected = replace(settings, clients=redone, net_terms_clients=net_terms)
+    billing.run_billing(tables, store, corrected, WriteSwitches(crm=True), redo=True)
+    billing.run_billing(tables, store, corrected, ALL_WRITES)
+    return billing.stored_overview(store, settings.period.key).drop("report_minutes")
+
+
 def invoice_lines(
     spark: SparkSession, data_dir: str, settings: BillingSettings = BILLING
 ) -> DataFrame:
@@ -159,15 +185,24 @@ def billing_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def period_alignment_gap(
-    spark: SparkSession, data_dir: str, settings: BillingSettings = BILLING
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BillingSettings = BILLING,
 ) -> DataFrame:
-    """How each bill would change if both kinds of minutes came from the same month."""
-    tables = Tables(spark, data_dir)
+    """How each bill would change if both kinds of minutes came from the same month.
+
+    Clients with a charge too large for money are also listed in ``alignment_gaps_rejects``.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     usage_files.require_period(tables.usage_exports, settings.period)
-    return invoicing.alignment_gap(
+    gaps = invoicing.alignment_gap(
         clients.billable(tables.client_orgs, settings.clients),
         tables.usage_exports,
         tables.assistant_runs,
         tables.crm_accounts,
         settings.period,
     )
+    stored = store.save("alignment_gaps", gaps)
+    store.save("alignment_gaps_rejects", invoicing.too_large(stored, "difference"))
+    return stored

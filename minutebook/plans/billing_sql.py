@@ -49,7 +49,7 @@ BILLED_MINUTES = f"""
 
 CLIENT_OVERAGE = f"""
     SELECT client_number, organization_name, total_minutes, included_minutes, consumption_rate,
-           {_OVERAGE}
+           {_OVERAGE}, false AS amount_too_large
     FROM ({BILLED_MINUTES}) JOIN ({CONTRACT_TERMS}) USING (client_number)"""
 
 _BILLS = f"""(
@@ -79,6 +79,16 @@ INVOICE_RUN_RESTART = f"""
            b.lifetime_minutes + total_minutes AS lifetime_minutes
     FROM {_INVOICED} b"""
 
+INVOICE_RUN_BATCHES = f"""
+    SELECT client_number, outcome, (outcome = 'invoiced')::BIGINT AS invoice_count,
+           if(client_number = '10002', (txn_date + INTERVAL 1 MONTH)::DATE, txn_date) AS due_date,
+           total_amount,
+           if(account_id IS NULL, NULL, b.lifetime_minutes + total_minutes) AS lifetime_minutes,
+           coalesce(runs, 0) AS report_rows
+    FROM {_BILLS} b
+    LEFT JOIN (SELECT client_number, count(*) AS runs FROM ({REPORT_RUN_DATA}) GROUP BY 1)
+    USING (client_number)"""
+
 INVOICE_LINES = f"""
     WITH invoiced AS {_INVOICED}
     SELECT client_number, 1 AS line_no, '11' AS item_id, 'Managed Automation Services' AS item_name,

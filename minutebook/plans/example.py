@@ -29,6 +29,14 @@ BILLING = BillingSettings(
 )
 ALL_WRITES = WriteSwitches(invoices=True, files=True, crm=True)
 NUMBER_RANGE = ClientRange(lower=10_000, upper=20_030, max_digits=18)
+# A trial with one client, then all of them in three ranges; and one range with other net terms.
+BATCHES = (
+    ClientRange(10_001, 10_002),
+    ClientRange(10_000, 10_030),
+    ClientRange(10_030, 20_030),
+    ClientRange(20_030),
+)
+CORRECTION = (BATCHES[1], parse_comma_list("10002"))
 SENDING = SendSettings(
     RUN_DATE,
     sender="billing@firm.example",

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from minutebook.periods import BillingPeriod, Span, previous_month
 
@@ -34,6 +35,14 @@ class BillingSettings:
     net_terms_clients: tuple[str, ...] = ()
     name_assistants: bool = True
 
+    @classmethod
+    def for_run(
+        cls, run_date: date, reference_date: date | None = None, aligned: bool = False, **others
+    ) -> Self:
+        """Invoices dated in the month of ``run_date``, by default for the month before."""
+        period = BillingPeriod(reference_date or previous_month(run_date), aligned)
+        return cls(period, invoice_month=run_date, **others)
+
 
 @dataclass(frozen=True)
 class WriteSwitches:
@@ -57,7 +66,6 @@ class SendSettings:
     bookkeeper: str
     excluded_customers: tuple[str, ...] = ()
     template_path: str | None = None
-    most_rows_in_mail: int = 1_000
 
 
 @dataclass(frozen=True)

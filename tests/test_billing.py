@@ -12,8 +12,10 @@ import pytest
 from minutebook.jobs import billing, counters
 from minutebook.jobs.client_files import ALL_TABLES
 from minutebook.operators import crm
+from minutebook.plans import billing as plans
 from minutebook.plans.example import ALL_WRITES, BILLING
-from minutebook.settings import ClientRange, WriteSwitches
+from minutebook.settings import BillingSettings, ClientRange, WriteSwitches
+from minutebook.sinks.store import Store
 from minutebook.sources.tables import Tables
 from minutebook.sources.usage_files import MissingUsageFile
 from tests.support.compare import by_key, rows, values
@@ -21,6 +23,7 @@ from tests.support.records import account, client, contract, customer, field, ru
 
 PERIOD = "2024-01"
 ONLY_INVOICES = WriteSwitches(invoices=True)
+TRIAL = ClientRange(10_001, 10_002)
 
 
 @pytest.fixture
@@ -162,10 +165,60 @@ def test_a_restart_completes_the_stopped_run_though_the_inputs_moved_on(
     assert set(Path(store.root).rglob("*")) == files
 
 
-def test_other_settings_cannot_complete_a_billed_period(firm, store):
+def test_other_settings_cannot_complete_clients_that_are_billed(firm, store):
     billing.run_billing(firm(), store, replace(BILLING, clients=ClientRange(10_002)), ONLY_INVOICES)
+    other_terms = replace(BILLING, net_terms_clients=())
     with pytest.raises(billing.SettingsChanged):
-        billing.run_billing(firm(), store, BILLING, ONLY_INVOICES)
+        billing.run_billing(firm(), store, other_terms, ONLY_INVOICES)
+    billing.run_billing(firm(), store, replace(other_terms, clients=TRIAL), ONLY_INVOICES)
+
+
+def test_overlapping_ranges_in_turn_store_what_one_run_does(spark, firm, store, tmp_path):
+    tables, whole = firm(), Store(spark, tmp_path / "whole")
+    billing.run_billing(tables, whole, BILLING, ALL_WRITES)
+    for batch in (ClientRange(10_002, 10_003), ClientRange()):
+        billing.run_billing(tables, store, replace(BILLING, clients=batch), ALL_WRITES)
+    assert stored_tables(store) == stored_tables(whole)
+    for name in stored_tables(whole):
+        assert rows(store.read(name)) == rows(whole.read(name)), name
+
+
+def test_a_redo_with_other_switches_leaves_nothing_outdated_and_other_clients_alone(firm, store):
+    billing.run_billing(firm(minutes="9000"), store, BILLING, ALL_WRITES)
+    trial = replace(BILLING, clients=TRIAL)
+    billing.run_billing(firm(), store, trial, WriteSwitches(crm=True), redo=True)
+    for name in (billing.INVOICES, billing.ATTACHMENTS, *ALL_TABLES):
+        assert "10001" not in values(store.read(name), "client_number")
+
+    billing.run_billing(firm(), store, trial, ONLY_INVOICES)
+    minutes = by_key(store.read(billing.BILLS), "client_number", "total_minutes", "total_amount")
+    assert minutes == {"10001": (103, Decimal("1000.38")), "10002": (9000, None)}
+    assert rows(billing.stored_totals(store, PERIOD)) == [("10001", 1, Decimal("1000.38"), 603)]
+    assert values(store.read("run_data"), "client_number") == ["10002"]
+
+
+def test_an_account_that_lacks_last_months_counter_is_reported(firm, make_tables, store):
+    tables, only_crm = firm(), WriteSwitches(crm=True)
+    billing.run_billing(tables, store, BILLING, only_crm)
+    usage = make_tables(usage_exports=[usage_line("50", file="account-usage-2024-1.csv")])
+    february = BillingSettings.for_run(date(2024, 3, 1))
+    tables = tables.replacing(usage_exports=usage.usage_exports)
+    billing.run_billing(tables, store, february, only_crm)
+    assert rows(store.read(counters.GAPS)) == [("10001", 500, 603, "2024-02")]
+
+
+def test_a_charge_too_large_for_money_is_flagged_wherever_it_is_null(spark, make_tables, store):
+    tables = make_tables(
+        client_orgs=[client("10001"), client("10002")],
+        usage_exports=[usage_line("999999999")],
+        crm_accounts=[contract("10001", price="999999999")],
+    )
+    flags = plans.client_overage(spark, tables.data_dir)
+    assert by_key(flags, "client_number", "amount_too_large") == {"10001": True, "10002": False}
+    plans.billing_backfill(spark, tables.data_dir, store.root)
+    plans.period_alignment_gap(spark, tables.data_dir, store.root)
+    for name in ("billing_backfill_rejects", "alignment_gaps_rejects"):
+        assert rows(store.read(name), "client_number", "reason") == [("10001", "amount_too_large")]
 
 
 def test_a_stopped_redo_leaves_no_old_invoice_and_adds_no_minutes_twice(firm, store):
