@@ -6,7 +6,7 @@ workspace's clients last.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.dates import month_key, utc_date, without_zones
@@ -14,7 +14,6 @@ from minutebook.functions.numbers import overage_minutes, sum_or_zero
 from minutebook.functions.text import display_width, text_or
 from minutebook.operators import crm, metering, runs
 from minutebook.operators.clients import for_clients, totals_for_clients
-from minutebook.operators.keyed import numbered
 from minutebook.periods import BillingPeriod
 from minutebook.sources import usage_files
 
@@ -80,14 +79,15 @@ def usage_pivot(reported: DataFrame, clients: DataFrame, period: BillingPeriod)
         .agg((F.grouping("process") == 1).alias("is_total"), *_minutes_per_month(period))
     )
     months = [name for name in sums.columns if name.startswith("minutes_")]
-    rows = numbered(sums, ["workspace_id"], ["is_total", "process"], "row_no").select(
+    by_name = Window.partitionBy("workspace_id").orderBy("is_total", "process")
+    rows = sums.withColumn("row_no", F.row_number().over(by_name)).select(
         "workspace_id",
         "is_total",
         text_or("process", TOTAL_LABEL).alias("process"),
-        F.col("row_no").cast("int"),
+        "row_no",
         *months,
     )
-    return for_clients(rows, clients)
+    return totals_for_clients(rows, clients)
 
 
 def daily_compare(reported: DataFrame, clients: DataFrame, period: BillingPeriod) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.dates import utc_month
 from minutebook.functions.numbers import sum_or_zero, whole_minutes
+from minutebook.operators.keyed import join_grouped
 from minutebook.periods import Span
 
 UNATTENDED = "unattended"
@@ -68,12 +69,25 @@ def step_totals(step_runs: DataFrame) -> DataFrame:
     )
 
 
+def steps_of(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame:
+    """All copies of the steps of which any copy names one of these runs.
+
+    A newer copy may move a step to another run, and a step counts whenever it started, so steps are
+    chosen by id and never by date. Only their keys are read to choose them.
+    """
+    run_ids = process_runs.select(F.col("id").alias("process_run_id"))
+    step_ids = step_runs.join(run_ids, "process_run_id", "left_semi").select("id").distinct()
+    return join_grouped(step_runs, step_ids, "id", "left_semi")
+
+
 def metered_process_runs(
     process_runs: DataFrame, step_runs: DataFrame, started_in: Span | None = None
 ) -> DataFrame:
     """Unattended runs with their step totals. Steps are summed first, so the join is one to one."""
     flat = flat_process(process_runs.withColumn("has_process", F.col("process").isNotNull()))
     runs = current_copies(flat, started_in).withColumnRenamed("id", "run_id")
+    if started_in:
+        step_runs = steps_of(process_runs.where(started_in.holds(F.col("started_at"))), step_runs)
     joined = runs.join(step_totals(step_runs), "run_id", "left")
     return joined.fillna(0, ["step_count", "timed_steps", "minutes"])
 

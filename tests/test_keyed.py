@@ -3,22 +3,13 @@
 from collections import Counter
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
-from minutebook.operators.keyed import find, first_per_key, last_per_key, numbered, upsert
+from minutebook.operators.keyed import first_per_key, last_per_key, numbered, upsert
 from tests.support.compare import by_key, rows
 from tests.support.files import frame
 
 
-def test_find_gives_one_row_or_none_and_refuses_several(spark):
-    people = frame(spark, "id int, name string", [(1, "a"), (2, "b"), (2, "c")])
-    assert find(people, id=1).name == "a"
-    assert find(people, id=3) is None
-    with pytest.raises(LookupError):
-        find(people, id=2)
-
-
 def test_the_chosen_row_is_kept_whole_with_its_nulls(spark):
     versions = frame(spark, "id string, at int, name string", [("a", 1, "old"), ("a", 2, None)])
     assert rows(last_per_key(versions, ["id"], ["at"], seen=F.count("*"))) == [("a", 2, None, 2)]

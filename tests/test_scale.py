@@ -10,9 +10,9 @@ from minutebook.operators.keyed import join_grouped
 from minutebook.plans import accounts, billing, usage
 from minutebook.plans.example import BILLING, RUN_DATE
 from minutebook.sources.tables import Tables
-from tests.support.compare import plan_text, rows
+from tests.support.compare import plan_text, rows, values
 from tests.support.files import write_rows
-from tests.support.records import assistant_run
+from tests.support.records import assistant_run, run, step
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -60,6 +60,26 @@ def test_a_month_is_metered_without_reading_the_older_history(spark, tmp_path):
     assert rows(billed, "id") == [("new",)]
 
 
+def test_a_report_meters_only_the_steps_of_its_runs_whenever_they_started(make_tables):
+    tables = make_tables(
+        process_runs=[run("reported"), run("old", "2020-01-01")],
+        step_runs=[
+            step(1, "reported", 60.0, "2020-01-01", fetched="2020-01-02"),
+            step(2, "reported", 600.0, fetched="2024-01-11"),
+            step(2, "old", 600.0),
+            step(3, "old", 6000.0, fetched="2024-01-11"),
+            step(3, "reported", 120.0),
+            *(step(number, "old", 1.0) for number in range(4, 50)),
+        ],
+    )
+    reported = tables.process_runs.where("id = 'reported'")
+    assert values(runs.steps_of(reported, tables.step_runs), "id") == [1, 2, 2, 3, 3]
+    span = BILLING.period.reported
+    metered = runs.metered_process_runs(tables.process_runs, tables.step_runs, span)
+    assert rows(metered, "run_id", "minutes") == [("reported", 3)]
+    assert "LeftSemi" in plan_text(metered)
+
+
 def test_copies_and_runners_up_are_dropped_before_their_shuffle(spark, small):
     plan = plan_text(usage.top_processes(spark, small))
     assert "partial_max_by(duration" in plan
