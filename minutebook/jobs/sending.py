@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from minutebook.operators import sending
-from minutebook.operators.keyed import upsert
 from minutebook.services import accounting
 from minutebook.services.http import Service
 from minutebook.session import side_by_side
@@ -14,6 +13,7 @@ from minutebook.sources.template_files import read_template
 
 STATUSES = "invoice_statuses"
 REQUESTS = "send_requests"
+LISTS = "bookkeeper_lists"
 MAILS = "bookkeeper_mails"
 
 
@@ -38,14 +38,16 @@ def send_invoices(
     if service is not None:
         requests = sending.send_requests(statuses_by(answers))
         receipts = accounting.send_invoices(requests, service, store, day)
-        fresh = receipts.select("invoice_id", "status").toDF(*answers.columns)
-        answers = upsert(answers, fresh, "id")
-
+        answers = sending.with_receipts(answers, receipts)
     statuses = store.save_period(STATUSES, statuses_by(answers), day)
-    mail = sending.summary_mail(statuses, template, settings, store.path(STATUSES))
-    side_by_side(
-        store.spark,
-        lambda: store.save_period(REQUESTS, sending.send_requests(statuses), day),
-        lambda: store.save_period(MAILS, mail, day),
-    )
+
+    def report() -> None:
+        lists = store.table(LISTS, "period", "csv")
+        listed = statuses.orderBy("id").withColumnsRenamed(sending.MAIL_HEADERS)
+        lists.replace_partition(listed, day)
+        mail = sending.summary_mail(statuses, template, settings, "".join(lists.paths(day)))
+        store.save_period(MAILS, mail, day)
+
+    requests = sending.send_requests(statuses)
+    side_by_side(store.spark, lambda: store.save_period(REQUESTS, requests, day), report)
     return statuses

@@ -7,15 +7,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions import markup, templates
+from minutebook.functions import templates
 from minutebook.functions.dates import utc_date
 from minutebook.functions.numbers import MONEY_SUM, money_text, sum_or_zero
 from minutebook.functions.text import text_or
 from minutebook.operators.books import booked
+from minutebook.operators.keyed import stacked
 from minutebook.settings import SendSettings
 from minutebook.sources.pages import of_endpoint
 
-# The statuses of an invoice, and the subject and columns of the mail, as the bookkeeper knows them.
+# The statuses of an invoice, and the mail's subject and list, as the bookkeeper knows them.
 ZERO_AMOUNT = "Zero Amount"
 EXCLUDED = "Excluded - Do Not Send"
 NOT_SENT = "Not Sent"
@@ -49,6 +50,14 @@ def landed_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_receipts(answers: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Landed answers together with the job's own receipts. A success in either is never undone."""
+    both = stacked(answers, receipts.select("invoice_id", "status").toDF("id", "receipt"))
+    landed, own = F.max("answer"), F.max("receipt")
+    answer = F.when(landed == 200, landed).otherwise(F.coalesce(own, landed))
+    return both.groupBy("id").agg(answer.alias("answer"))
+
+
 def _with_status(invoices: DataFrame, answers: DataFrame, excluded: Sequence[str]) -> DataFrame:
     """Add the ``status``: held back, or what became of the request to send the invoice."""
     answer = F.col("answer")
@@ -124,19 +133,15 @@ def summary_mail(
 ) -> DataFrame:
     """One mail record for a day's stored statuses, none if there are none.
 
-    The mail lists every invoice, or says where they are stored if they are too many for a mail.
+    It gives their count and total, and says where the complete list is stored.
     """
-    if statuses.count() <= settings.most_rows_in_mail:
-        cells = {header: markup.cell(F.col(name)) for name, header in MAIL_HEADERS.items()}
-        table = markup.html_table(cells, order="id")
-    else:
-        table = F.lit(f"<p>The status of each is stored at {html.escape(stored_at)}.</p>")
-    days = statuses.groupBy("invoice_date").agg(*_day_totals("amount"), table.alias("table"))
+    reference = F.lit(f"<p>Each invoice is listed with its status at {html.escape(stored_at)}</p>")
+    days = statuses.groupBy("invoice_date").agg(*_day_totals("amount"))
     return days.select(
         F.lit(settings.sender).alias("sender"),
         F.lit([settings.bookkeeper]).alias("recipients"),
         F.lit(MAIL_SUBJECT).alias("subject"),
-        _mail_text(template, invoices_table=F.col("table")).alias("body"),
+        _mail_text(template, invoices_table=reference).alias("body"),
         "invoice_count",
         "total_amount",
     )

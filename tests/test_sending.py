@@ -1,5 +1,6 @@
 """The daily sending job."""
 
+import csv
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -47,20 +48,20 @@ def test_each_invoice_gets_a_status_and_the_mail_totals_them_all(make_tables, st
     ]
 
 
-def test_the_mail_lists_all_invoices_or_else_says_where_they_are(make_tables, store):
-    tables = make_tables(invoices=[invoice("b"), invoice("a", name="<i>[[invoice_count]]")])
-    send_invoices(tables, store, replace(SENDING, most_rows_in_mail=2))
+@pytest.mark.parametrize("count", [2, 1001])
+def test_the_mail_leads_to_the_complete_list_at_every_size(make_tables, store, count):
+    ids = [f"{number:04}" for number in range(count)]
+    tables = make_tables(invoices=[invoice(each, name='A, "B"') for each in ids])
+    send_invoices(tables, store, SENDING)
     (body,) = values(store.read(MAILS), "body")
-    listed = [[cell.text for cell in row] for row in fromstring(f"<mail>{body}</mail>").iter("tr")]
-    assert listed[1:] == [
-        ["a", "N/A", "<i>[[invoice_count]]", "2024-02-01", None, "100.00", "Not Sent"],
-        ["b", "N/A", "Acme", "2024-02-01", None, "100.00", "Not Sent"],
+    totals, reference = (part.text for part in fromstring(f"<mail>{body}</mail>"))
+    assert totals == f"{count} invoices, {100 * count:,}.00 in all."
+    files = sorted(Path(reference.split()[-1]).glob("part-*"))
+    listed = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert [(row["Id"], row["Name"], row["Status"]) for row in listed] == [
+        (each, 'A, "B"', "Not Sent") for each in ids
     ]
 
-    send_invoices(tables, store, replace(SENDING, most_rows_in_mail=1))
-    (body,) = values(store.read(MAILS), "body")
-    assert "<table>" not in body and store.path(STATUSES) in body
-
 
 def test_a_rerun_replaces_only_its_day_and_no_invoices_mean_no_mail(make_tables, store):
     tables = make_tables(invoices=[invoice("first"), invoice("second", dated="2024-02-02")])
