@@ -1,37 +1,53 @@
-"""HTML and Markdown tables. Each is one text per group, so keep the groups small."""
+"""The pieces of HTML and Markdown tables."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from minutebook.functions.text import joined_in_order, replace_each, text_or
+from minutebook.functions.text import replace_each
 
 
-def escaped(text: Column) -> Column:
-    """The text made safe to stand between HTML or XML tags."""
-    return replace_each(text, {"&": "&amp;", "<": "&lt;", ">": "&gt;"})
+@dataclass(frozen=True)
+class TableStyle:
+    """The text around the cells of a table under a title. ``head`` takes title and header."""
+
+    head: str
+    header_cell: str
+    row_start: str
+    between: str
+    row_end: str
+    bottom: str
 
+    def top(self, title: Column, headers: Sequence[str]) -> Column:
+        """All that comes before the first row."""
+        header = "".join(map(self.header_cell.format, headers))
+        head = self.head.format(rule="---|" * len(headers))
+        return F.format_string(head, title, F.lit(header))
 
-def cell(value: Column) -> Column:
-    """A value as text that can break out of neither an HTML nor a Markdown table cell."""
-    one_line = F.regexp_replace(escaped(value.cast("string")), r"[\r\n]+", " ")
-    return replace_each(one_line, {"|": "&#124;"})
 
+MARKDOWN = TableStyle("## %s\n\n|%s\n|{rule}\n", " {} |", "| ", " | ", " |\n", "\n---\n\n")
+HTML = TableStyle(
+    head="<h2>%s</h2>\n<table>\n<tr>%s</tr>\n",
+    header_cell="<th>{}</th>",
+    row_start="<tr><td>",
+    between="</td><td>",
+    row_end="</td></tr>\n",
+    bottom="</table>\n",
+)
 
-def html_table(cells: dict[str, Column], order: Column | str) -> Column:
-    """Aggregate: the group's rows, sorted by ``order``. ``cells`` holds markup by header."""
-    head = _row("<tr><th>", "</th><th>", "</th></tr>", map(F.lit, cells))
-    body = joined_in_order(_row("<tr><td>", "</td><td>", "</td></tr>", cells.values()), order, "\n")
-    return F.concat_ws("\n", F.lit("<table>"), head, body, F.lit("</table>"))
+
+def escaped(text: Column) -> Column:
+    """The text made safe to stand between HTML or XML tags."""
+    return replace_each(text, {"&": "&amp;", "<": "&lt;", ">": "&gt;"})
 
 
-def markdown_table(cells: dict[str, Column], order: Column | str) -> Column:
-    """As :func:`html_table`, in Markdown."""
-    head = _row("| ", " | ", " |", map(F.lit, cells))
-    body = joined_in_order(_row("| ", " | ", " |", cells.values()), order, "\n")
-    return F.concat_ws("\n", head, F.lit("|" + "---|" * len(cells)), body)
+def in_one_cell(text: Column) -> Column:
+    """The text without what would end a Markdown cell or row."""
+    return replace_each(text, {"|": "&#124;", "\r": " ", "\n": " "})
 
 
-def _row(start: str, between: str, end: str, cells: Iterable[Column]) -> Column:
-    return F.concat(F.lit(start), F.concat_ws(between, *map(text_or, cells)), F.lit(end))
+def cell(text: Column) -> Column:
+    """Text that can break out of neither an HTML nor a Markdown table cell."""
+    return in_one_cell(escaped(text))

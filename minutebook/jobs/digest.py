@@ -1,21 +1,29 @@
 """The monthly digest of code changes, and its running archive page."""
 
-from pyspark.sql import DataFrame
+import html
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebook.functions import markup
+from minutebook.functions.text import text_or
 from minutebook.operators import digest
 from minutebook.services import summaries
 from minutebook.services.http import Service
 from minutebook.settings import DigestSettings
+from minutebook.sinks.files import save_files, text_parts
 from minutebook.sinks.store import Store
 from minutebook.sources import listings
 from minutebook.sources.tables import Tables
 
 LINES = "digest_lines"
 SUMMARIES = "digest_summaries"
+SUMMARY_TEXT = "digest_summary_text"
 MAILS = "digest_mails"
 SECTIONS = "digest_sections"
 PAGE = "digest_page"
+APP_SECTIONS = "digest_app_sections"
+APP_PAGE = "digest_app_page"
 
 
 def write_digest(
@@ -24,7 +32,7 @@ def write_digest(
     """Replace last month's lines and mail record, and return the lines.
 
     There is no mail without merges or without recipients. Given a language ``model``, the job also
-    stores a summary by app and mails its first page.
+    stores the complete summary by app, writes it as HTML, and has the mail refer to that.
     """
     period = f"{settings.month.first:%Y-%m}"
     pulls = digest.merged(tables.pull_requests, settings.branch, settings.month)
@@ -36,8 +44,11 @@ def write_digest(
     )
     if model is not None:
         described = summaries.describe_changes(pulls, names, model, store)
-        pages = store.save_period(SUMMARIES, summaries.summary_pages(described, names), period)
-        body = F.concat(body, F.lit(_first_page(pages)))
+        pieces = store.save_period(SUMMARIES, summaries.summary_pieces(described, names), period)
+        parts = text_parts(pieces.orderBy("piece_no"), "html", ".html")
+        if first_part := save_files(parts, store, SUMMARY_TEXT, period).first():
+            folder = html.escape(first_part.path.removesuffix(first_part.file_name))
+            body = F.concat(body, F.lit(f"\n<p>The summary of all of them is at {folder}</p>"))
     mail = lines.groupBy("month_label").agg(
         F.lit(settings.sender).alias("sender"),
         F.lit(list(settings.recipients)).cast("array<string>").alias("recipients"),
@@ -48,15 +59,26 @@ def write_digest(
     return lines
 
 
-def _first_page(pages: DataFrame) -> str:
-    count, table = pages.agg(F.count("*"), F.min_by("html", "page_no")).first()
-    return f"\n<p>Summary, page 1 of {count}:</p>\n{table}"
-
+def archive_digest(
+    tables: Tables, store: Store, settings: DigestSettings, by_app: bool = False
+) -> None:
+    """Put last month's section at the top of the archive page, and if ``by_app`` of the full page.
 
-def archive_digest(tables: Tables, store: Store, settings: DigestSettings) -> None:
-    """Put last month's section at the top of the archive page."""
-    archive_months(digest.merged(tables.pull_requests, settings.branch, settings.month), store)
+    The full page takes the month's stored summary if there is one, and else the changes' titles.
+    """
+    pulls = digest.merged(tables.pull_requests, settings.branch, settings.month)
+    archive_months(pulls, store)
     publish_page(store)
+    if not by_app:
+        return
+    period = f"{settings.month.first:%Y-%m}"
+    if store.has_period(SUMMARIES, period):
+        pieces = store.read_period(SUMMARIES, period).drop("html")
+        sections = store.table(APP_SECTIONS, "month")
+        sections.replace_partitions(pieces.withColumnRenamed("markdown", "piece"))
+    else:
+        archive_app_tables(pulls, listings.user_names(tables.api_responses), store)
+    publish_app_page(store)
 
 
 def archive_months(pulls: DataFrame, store: Store) -> None:
@@ -69,10 +91,30 @@ def publish_page(store: Store) -> DataFrame:
 
     A page too long for one task comes as several files, which follow each other in name order.
     """
-    newest_first = F.lit(store.table(SECTIONS).partitions()[::-1]).cast("array<string>")
-    section_no = F.array_position(newest_first, F.col("month")).cast("int")
-    sections = store.read(SECTIONS).select("month", section_no.alias("section_no"), "section")
+    sections = store.read(SECTIONS).select("month", _section_no(store, SECTIONS), "section")
     # The text writer ends each row with the line feed that is taken off here.
     text = F.left("section", F.length("section") - 1).alias("value")
     store.table(PAGE, file_format="text").replace(sections.orderBy("section_no").select(text))
     return sections
+
+
+def archive_app_tables(pulls: DataFrame, user_names: DataFrame, store: Store) -> None:
+    """Store each month's table of apps, contributors and titles, replacing an earlier one."""
+    titled = pulls.withColumn("update", text_or("title"))
+    pieces = digest.app_table_pieces(titled, user_names, piece=markup.MARKDOWN)
+    store.table(APP_SECTIONS, "month").replace_partitions(pieces)
+
+
+def publish_app_page(store: Store) -> DataFrame:
+    """Write all stored tables as one Markdown text, newest month first, and return its pieces."""
+    pieces = store.read(APP_SECTIONS).select(
+        "number", "month", "app", _section_no(store, APP_SECTIONS), "piece_no", "piece"
+    )
+    parts = text_parts(pieces.orderBy("section_no", "piece_no"), "piece", ".md")
+    save_files(parts, store, APP_PAGE, "all")
+    return pieces
+
+
+def _section_no(store: Store, name: str) -> Column:
+    newest_first = F.lit(store.table(name).partitions()[::-1]).cast("array<string>")
+    return F.array_position(newest_first, F.col("month")).cast("int").alias("section_no")

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebook.functions import markup
 from minutebook.functions.dates import month_label, utc_date, utc_month
 from minutebook.functions.fields import records_where
 from minutebook.functions.text import joined_in_order, stripped, text_or
@@ -12,6 +13,8 @@ from minutebook.operators.keyed import join_grouped, numbered, summed
 from minutebook.periods import Span
 
 NO_APP = "Unassigned"
+# The columns of the table by app.
+APP_HEADERS = ("App / Library", "Author/Reviewer", "Updates")
 
 # A whole word made of path characters that runs from libs/<module>/ to .py.
 _PATH_CHARACTER = "[A-Za-z0-9_./-]"
@@ -111,9 +114,53 @@ def contributors(
 def app_contributors(pulls: DataFrame, user_names: DataFrame) -> DataFrame:
     """The contributors of each app in each month, with the apps numbered in name order."""
     apps = contributors(pulls, user_names, ["month", "app"])
-    return numbered(apps, ["month"], ["app"], "app_order").select(
-        "month", "app", F.col("app_order").cast("int"), "pull_count", "contributors"
+    app_order = F.row_number().over(Window.partitionBy("month").orderBy("app"))
+    return apps.select("month", "app", app_order.alias("app_order"), "pull_count", "contributors")
+
+
+def app_table_pieces(
+    changes: DataFrame,
+    user_names: DataFrame,
+    shown: Callable[[Column], Column] = markup.in_one_cell,
+    **styles: markup.TableStyle,
+) -> DataFrame:
+    """Each month's table of apps, their contributors and every ``update``, one piece per change.
+
+    Returns ``number``, ``month``, ``app``, ``piece_no`` and a column of text for each style. In the
+    order of ``piece_no`` a month's pieces are its whole table, which no task ever has to hold.
+    ``shown`` makes a text safe for a cell.
+    """
+    by_name = Window.partitionBy("month").orderBy("app")
+    apps = (
+        changes.groupBy("month", "app")
+        .agg(F.min("number").alias("first"), F.max("number").alias("last"))
+        .join(contributors(changes, user_names, ["month", "app"], shown), ["month", "app"])
+        .withColumn("opens", F.lag("app").over(by_name).isNull())
+        .withColumn("closes", F.lead("app").over(by_name).isNull())
     )
+    # Only an app's first and last change look anything up, so a busy app is no hot key.
+    firsts = apps.select(F.col("first").alias("number"), "opens", "contributors")
+    lasts = apps.select(F.col("last").alias("number"), "closes")
+    narrow = changes.select("number", "month", "app", "update")
+    placed = numbered(narrow, ["month"], ["app", "number"], "piece_no")
+    placed = placed.join(firsts, "number", "left").join(lasts, "number", "left")
+
+    def piece(style: markup.TableStyle) -> Column:
+        top = style.top(month_label(F.col("month").cast("date")), APP_HEADERS)
+        new_row = F.concat(
+            F.when(F.col("opens"), top).otherwise(style.row_end),
+            F.lit(style.row_start),
+            F.concat_ws(style.between, shown(F.col("app")), "contributors", F.lit("")),
+        )
+        return F.concat(
+            F.when(F.col("opens").isNull(), "<br>").otherwise(new_row),
+            F.lit("- "),
+            shown(F.col("update")),
+            F.when(F.col("closes"), style.row_end + style.bottom).otherwise(""),
+        )
+
+    texts = (piece(style).alias(name) for name, style in styles.items())
+    return placed.select("number", "month", "app", "piece_no", *texts)
 
 
 def review_workload(pulls: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.jobs.digest import archive_months, publish_page, write_digest
+from minutebook.jobs.digest import (
+    archive_app_tables,
+    archive_months,
+    publish_app_page,
+    publish_page,
+    write_digest,
+)
 from minutebook.models.app_classifier import classify_pull_requests
 from minutebook.operators import digest
 from minutebook.plans.example import BILLED_MONTH, DIGEST
@@ -56,6 +62,14 @@ def digest_archive(
     return publish_page(store)
 
 
+def digest_app_page(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every month's table of apps, contributors and changes, and return its pieces."""
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    names = listings.user_names(tables.api_responses)
+    archive_app_tables(digest.merged(tables.pull_requests), names, store)
+    return publish_app_page(store)
+
+
 def pull_request_app_classifier(
     spark: SparkSession,
     data_dir: str,

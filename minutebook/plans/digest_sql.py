@@ -45,6 +45,24 @@ APP_CONTRIBUTORS = f"""
     FROM tagged JOIN (SELECT month, app, count(*) AS pull_count FROM merged GROUP BY 1, 2)
     USING (month, app) GROUP BY month, app, pull_count"""
 
+
+def _in_cell(text: str) -> str:
+    return f"replace(translate({text}, chr(10) || chr(13), '  '), '|', '&#124;')"
+
+
+DIGEST_APP_PAGE = f"""
+    WITH {_MERGED}
+    SELECT number, month, app, dense_rank() OVER (ORDER BY month DESC)::INT AS section_no,
+           row_number() OVER section AS piece_no,
+           CASE WHEN lag(app) OVER section = app THEN '<br>' ELSE
+               if(piece_no > 1, ' |\n', strftime((month || '-01')::DATE, '## %B %Y')
+                   || '\n\n| App / Library | Author/Reviewer | Updates |\n|---|---|---|\n')
+               || '| ' || {_in_cell("app")} || ' | ' || {_in_cell("contributors")} || ' | ' END
+           || '- ' || {_in_cell("coalesce(title, '')")}
+           || if(lead(app) OVER section IS NULL, ' |\n\n---\n\n', '') AS piece
+    FROM merged JOIN ({APP_CONTRIBUTORS}) USING (month, app)
+    WINDOW section AS (PARTITION BY month ORDER BY app_order, number)"""
+
 REVIEW_WORKLOAD = f"""
     WITH {_PEOPLE}
     SELECT month, login, count(*) FILTER (wrote) AS authored,

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions import markup
-from minutebook.functions.text import joined_in_order, stripped, text_or, without_fence
+from minutebook.functions.text import stripped, text_or, without_fence
 from minutebook.operators import digest
-from minutebook.operators.keyed import first_per_key, numbered
+from minutebook.operators.keyed import first_per_key
 from minutebook.services.http import Service, post_each
 from minutebook.sinks.store import Store
 from minutebook.sources.schemas import BODIES
@@ -22,9 +22,6 @@ INSTRUCTIONS = (
     'does. Reply with nothing but a JSON array of {"number", "app", "update"} objects.'
 )
 CHANGES_PER_PROMPT = 20
-CHANGES_PER_PAGE = 200
-# The columns of the summary table.
-HEADERS = ("App / Library", "Author/Reviewer", "Updates")
 
 _DESCRIPTIONS = "array<struct<number: bigint, app: string, update: string>>"
 
@@ -83,26 +80,7 @@ def _descriptions(answers: DataFrame) -> DataFrame:
     return first_per_key(usable.drop("asked"), ["number"], ["app", "update"])
 
 
-def summary_pages(
-    described: DataFrame, user_names: DataFrame, changes_per_page: int = CHANGES_PER_PAGE
-) -> DataFrame:
-    """Each month's changes by app as ``html`` and ``markdown`` tables, in pages of bounded size."""
-    narrow = described.select("month", "app", "number", "update", "by_model", "login", "approvers")
-    changes = numbered(narrow, ["month"], ["app", "number"], "place").withColumn(
-        "page_no", F.ceil(F.col("place") / changes_per_page).cast("int")
-    )
-    row = ["month", "page_no", "app"]
-    bullet = F.concat(F.lit("- "), markup.cell(F.col("update")))
-    updates = changes.groupBy(*row).agg(
-        joined_in_order(bullet, "number", "<br>").alias("updates"),
-        F.count_if("by_model").alias("described"),
-    )
-    rows = updates.join(digest.contributors(changes, user_names, row, shown=markup.cell), row)
-    cells = dict(zip(HEADERS, [markup.cell(F.col("app")), F.col("contributors"), F.col("updates")]))
-    return rows.groupBy("month", "page_no").agg(
-        F.count("*").alias("apps"),
-        F.sum("pull_count").alias("pull_count"),
-        F.sum("described").alias("described_count"),
-        markup.html_table(cells, order="app").alias("html"),
-        markup.markdown_table(cells, order="app").alias("markdown"),
-    )
+def summary_pieces(described: DataFrame, user_names: DataFrame) -> DataFrame:
+    """Each month's complete table by app, in ``html`` and ``markdown``, as one piece per change."""
+    styles = {"html": markup.HTML, "markdown": markup.MARKDOWN}
+    return digest.app_table_pieces(described, user_names, markup.cell, **styles)

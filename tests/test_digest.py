@@ -4,9 +4,22 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from minutebook.jobs.digest import LINES, MAILS, PAGE, archive_months, publish_page, write_digest
+from minutebook.jobs.digest import (
+    APP_PAGE,
+    LINES,
+    MAILS,
+    PAGE,
+    archive_months,
+    publish_page,
+    write_digest,
+)
 from minutebook.operators import digest
-from minutebook.plans.digest import app_contributors, changed_files_by_module, review_workload
+from minutebook.plans.digest import (
+    app_contributors,
+    changed_files_by_module,
+    digest_app_page,
+    review_workload,
+)
 from minutebook.plans.example import DIGEST
 from tests.support.compare import rows, values
 from tests.support.records import pull, response
@@ -74,3 +87,20 @@ def test_archiving_a_month_again_replaces_its_section(make_tables, store):
         "## January 2024\n\n| Ledger | 2 |\n| Unassigned | 1 |\n\n---\n\n"
         "## December 2023\n\n| Ledger | 1 |\n\n---\n\n"
     )
+
+
+def test_the_app_page_holds_every_change_and_a_month_stored_again_comes_once(make_tables, store):
+    def publish(*pulls):
+        tables = make_tables(pull_requests=pulls)
+        digest_app_page(tables.spark, tables.data_dir, store.root)
+        return "".join(Path(path).read_text() for path in values(store.read(APP_PAGE), "path"))
+
+    publish(pull(1, merged="2023-12-05", title=None), pull(2))
+    approved = pull(9, "bo", ["ada"], app="B|C", title="<a>\r\n")
+    page = publish(pull(10, app="B|C"), approved, pull(11))
+    head = "\n\n| App / Library | Author/Reviewer | Updates |\n|---|---|---|\n"
+    assert page == (
+        f"## January 2024{head}| B&#124;C | (A/R) ada<br>(A) bo | - <a>  <br>- Change 10 |\n"
+        "| Ledger | (A) ada | - Change 11 |\n\n---\n\n"
+        f"## December 2023{head}| Ledger | (A) ada | -  |\n\n---\n\n"
+    )
