@@ -1,44 +1,50 @@
 """Handing a period's invoices and reports over to the accounting system."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.jobs import billing
-from minutebook.jobs.client_files import ClientFiles
+from minutebook.jobs.client_files import stored_workbooks
 from minutebook.services import accounting
 from minutebook.services.http import PASSING_FAILURES, Service
-from minutebook.session import side_by_side
 from minutebook.settings import BillingSettings, WriteSwitches
 from minutebook.sinks.store import Store
 from minutebook.sources.tables import Tables
 
+OUTCOMES = ("posted", "try_again", "refused")
+
 
 def post_period(
     tables: Tables, store: Store, settings: BillingSettings, service: Service
 ) -> DataFrame:
     """Create the period's stored invoices, billing it first if need be, and attach the reports.
 
-    Returns one row per invoice. Its ``outcome`` is ``posted``, ``try_again`` after a passing
-    failure that outlasted the retries, or ``refused``. Running again finishes what is left.
+    Returns one row per invoice. Its ``outcome`` is ``posted`` once the invoice and all files of its
+    stored report are in, ``refused`` if the service turned one down, and else ``try_again``.
+    Running again finishes what is left.
     """
     period = settings.period.key
+    bills = billing.run_billing(tables, store, settings, WriteSwitches(invoices=True, files=True))
+    documents = billing.read_documents(store, period).join(bills, "client_number", "left_semi")
+    posted = accounting.post_invoices(documents, service, store, period)
 
-    def post_invoices() -> DataFrame:
-        billing.run_billing(tables, store, settings, WriteSwitches(invoices=True))
-        documents = billing.read_documents(store, period)
-        return accounting.post_invoices(documents, service, store, period)
-
-    files = ClientFiles(tables, settings)
-    posted, reports = side_by_side(store.spark, post_invoices, files.workbooks)
+    reports = stored_workbooks(store, settings.period)
     links = store.read_period(billing.ATTACHMENTS, period)
     attached = (
         accounting.attach_files(reports, links, posted, service, store, period)
         .groupBy("client_number")
-        .agg(F.count("*").alias("report_files"), F.count("attachment_id").alias("attached_files"))
-    )
-    outcome = (
-        F.when(F.col("invoice_id").isNotNull(), "posted")
-        .when(F.col("status").isin(200, *PASSING_FAILURES), "try_again")
-        .otherwise("refused")
+        .agg(
+            F.count("*").alias("report_files"),
+            F.count("attachment_id").alias("attached_files"),
+            F.max(_trouble("attachment_id")).alias("trouble"),
+        )
     )
-    return posted.withColumn("outcome", outcome).join(attached, "client_number", "left").fillna(0)
+    outcome = F.lit(list(OUTCOMES))[F.greatest(_trouble("invoice_id"), "trouble")]
+    both = posted.join(attached, "client_number", "left").fillna(0)
+    return both.withColumn("outcome", outcome).drop("trouble")
+
+
+def _trouble(created_id: str) -> Column:
+    """A receipt's place in ``OUTCOMES``."""
+    may_pass = F.col("status").isin(200, *PASSING_FAILURES)
+    return F.when(F.col(created_id).isNotNull(), 0).when(may_pass, 1).otherwise(2)

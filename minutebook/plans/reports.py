@@ -8,6 +8,7 @@ from minutebook.jobs.client_files import REPORT_TABLES, ClientFiles
 from minutebook.operators import reports
 from minutebook.plans.example import BILLING
 from minutebook.settings import BillingSettings
+from minutebook.sinks.files import save_files
 from minutebook.sinks.store import Store
 from minutebook.sources.tables import Tables
 
@@ -59,10 +60,12 @@ def report_workbooks(
     out_dir: str | None = None,
     settings: BillingSettings = BILLING,
 ) -> DataFrame:
-    """Store each client's report as spreadsheet files, and return their row counts and sizes."""
-    files = ClientFiles(Tables(spark, data_dir), settings).workbooks()
-    stored = Store(spark, out_dir).save_period("report_workbooks", files, settings.period.key)
-    return stored.withColumn("bytes", F.length("content")).drop("content")
+    """Write each client's report as spreadsheet files in a folder of its own, and list them."""
+    store = Store(spark, out_dir)
+    ClientFiles(Tables(spark, data_dir), settings).write(store, REPORT_TABLES)
+    files = client_files.stored_workbooks(store, settings.period)
+    in_folders = files.withColumn("file_name", F.concat_ws("/", "client_number", "file_name"))
+    return save_files(in_folders, store, "report_workbooks", settings.period.key).drop("path")
 
 
 def assistant_export(

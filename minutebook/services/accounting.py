@@ -35,13 +35,14 @@ def attach_files(
     store: Store,
     period: str,
 ) -> DataFrame:
-    """Upload each ``part`` of a client's report to its invoice; return its ``attachment_id``."""
-    invoices = posted.select("client_number", "invoice_id").dropna().join(links, "client_number")
+    """Upload each file of a client's report to its invoice; return its ``attachment_id``."""
+    invoices = posted.select("client_number", "invoice_id").dropna()
+    invoices = invoices.join(links.drop("file_name"), "client_number")
     # A file cannot hold its own hash, which makes that a safe boundary.
     boundary = F.sha2("content", 256)
     calls = files.join(invoices, "client_number").select(
         "client_number",
-        "part",
+        "file_name",
         F.lit("/upload").alias("path"),
         _upload_form(boundary).alias("body"),
         F.concat(F.lit("multipart/form-data; boundary="), boundary).alias("content_type"),
@@ -64,8 +65,7 @@ def send_invoices(requests: DataFrame, service: Service, store: Store, day: str)
 
 def _upload_form(boundary: Column) -> Column:
     """A multipart form of two fields: what the file belongs to, and the file itself."""
-    part_mark = F.when(F.col("part") > 1, F.format_string(" (%d)", "part")).otherwise("")
-    file_name = F.replace("file_name", F.lit(".xlsx"), F.concat(part_mark, F.lit(".xlsx")))
+    file_name = F.col("file_name")
     entity = F.struct(F.col("entity_type").alias("type"), F.col("invoice_id").alias("value"))
     link = F.struct(entity.alias("EntityRef"), F.col("include_on_send").alias("IncludeOnSend"))
     metadata = F.struct(

@@ -112,10 +112,12 @@ def test_a_client_gets_only_its_own_usage_lines_as_csv(spark, tables, store):
     assert rows(store.read("unattended_csv")) == [("10001", *line[:4], 5, 0, "2024-01")]
 
 
-def test_the_workbook_has_a_sheet_per_report_table(spark, tables, store):
-    sizes = reports.report_workbooks(spark, tables.data_dir, store.root)
-    assert rows(sizes, "client_number", "part", "row_count") == [("10001", 1, 4 + 2 + 4 + 5)]
-    sheets = sheets_of(*values(store.read("report_workbooks"), "content"))
+def test_a_client_gets_named_files_with_a_sheet_per_report_table(spark, tables, store):
+    listed = reports.report_workbooks(spark, tables.data_dir, store.root)
+    assert values(listed, "file_name") == ["10001/Run Data 1.xlsx", "10001/Runtime Detail.xlsx"]
+    paths = values(store.read("report_workbooks"), "path")
+    runs, summary = (Path(path).read_bytes() for path in paths)
+    sheets = sheets_of(summary) | sheets_of(runs)
     assert len(sheets) == len(REPORT_TABLES)
     assert sheets["Usage Pivot"][::4] == [["Process", "2023-12", "2024-01"], ["Total", "9", "2"]]
     assert sheets["Run Data"][-1] == ["", "2024-01-11", "4"]
