@@ -1,22 +1,31 @@
 """Jobs that turn what has landed into clean stored tables, and set aside what cannot be used."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from minutebook.functions.dates import utc_month
-from minutebook.functions.text import text_or
 from minutebook.operators import history
 from minutebook.operators.keyed import stacked
-from minutebook.periods import BillingPeriod
+from minutebook.periods import USAGE_PREFIX, BillingPeriod
 from minutebook.session import side_by_side
+from minutebook.sinks.months import MonthlyRows, start_month
+from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import listings, pages, usage_files
+from minutebook.sources.schemas import TABLES
 from minutebook.sources.tables import Tables
 
 RUN_TABLES = ("process_runs", "step_runs", "assistant_runs")
+USAGE_LINES = "usage_lines"
+FETCH_REQUESTS = "step_fetch_requests"
+TO_REFETCH = "listings_to_refetch"
+
+
+class IncompleteListings(RuntimeError):
+    """Pages are missing from a fetch, so loading it would meter too few minutes."""
 
 
 def quarantine(responses: DataFrame, endpoint: str, store: Store) -> None:
@@ -28,20 +37,32 @@ def quarantine(responses: DataFrame, endpoint: str, store: Store) -> None:
 def check_listings(responses: DataFrame, store: Store) -> DataFrame:
     """Store and return the state of every listing, and list the incomplete ones to fetch again."""
     checked = store.save("listing_checks", pages.listing_completeness(responses))
-    store.save("listings_to_refetch", checked.where("not complete"))
+    store.save(TO_REFETCH, checked.where("not complete"))
     return checked
 
 
-def load_usage_files(folder: str, store: Store, period: BillingPeriod | None = None) -> DataFrame:
-    """Load a download folder, or one period of it, into ``usage_lines`` and return that table.
+def load_drive_items(responses: DataFrame, store: Store) -> DataFrame:
+    """The document store's folders and files, with bad pages and broken listings set aside."""
+    side_by_side(
+        store.spark,
+        lambda: quarantine(responses, "drive-items", store),
+        lambda: check_listings(pages.of_endpoint(responses, "drive-items"), store),
+    )
+    return listings.drive_items(responses)
+
+
+def load_usage_files(
+    folder: str, store: Store, period: BillingPeriod | None = None, prefix: str = USAGE_PREFIX
+) -> DataFrame:
+    """Load a download folder, or one period of it, into ``usage_lines`` and return all its lines.
 
     Lines with unreadable numbers and files that were passed over are listed beside it.
     """
     spark = store.spark
-    typed = usage_files.typed_lines(usage_files.read_folder(spark, folder, period))
-    store.table("usage_lines", "period").replace_partitions(typed, [period.key] if period else [])
-    lines = store.read("usage_lines")
-    strays = F.lit(usage_files.stray_files(spark, folder)).cast("array<string>")
+    typed = usage_files.typed_lines(usage_files.read_folder(spark, folder, period, prefix))
+    store.table(USAGE_LINES, "period").replace_partitions(typed, [period.key] if period else [])
+    lines = store.read(USAGE_LINES).drop("row_id", "file_name")
+    strays = F.lit(usage_files.stray_files(spark, folder, prefix)).cast("array<string>")
     side_by_side(
         spark,
         lambda: store.save("usage_bad_numbers", lines.where("has_bad_number")),
@@ -50,30 +71,76 @@ def load_usage_files(folder: str, store: Store, period: BillingPeriod | None = N
     return lines
 
 
-def load_fetched_runs(fetched: DataFrame, store: Store) -> None:
-    """Append the runs and steps of a fetch to stored tables shaped like the input tables.
+def merge_poll(name: str, copies: DataFrame, responses: DataFrame, store: Store) -> DataFrame:
+    """Merge landed pages into the stored history of a run or step table, and return that history.
 
-    Loading a fetch twice adds exact repeats, which no job counts.
+    The first merge builds the history, by start month, from ``copies``. A later one reads only the
+    ids of the rest, and rewrites only the months that the polled rows come from or go to.
     """
+    endpoint, stored = name.replace("_", "-"), MonthlyRows(store, name)
+    without_id = pages.page_entries(responses, endpoint).where(F.col("entry.id").isNull())
 
-    def load(name: str) -> None:
-        store.table(name).append(listings.fetched_copies(fetched, name))
+    def merge() -> None:
+        polled, earlier, months = listings.polled(responses, name), copies, []
+        if stored.table.exists():
+            polled = materialize(polled)
+            months = stored.months_touched_by(polled.select("id", start_month()))
+            earlier = stored.table.read(months).drop("month")
+        stored.replace(history.merged_history(earlier, polled).select("*", start_month()), months)
 
-    side_by_side(store.spark, *(partial(load, name) for name in RUN_TABLES))
+    side_by_side(store.spark, merge, lambda: store.save(f"quarantined_{name}_entries", without_id))
+    return stored.read()
 
 
-def merge_run_history(process_runs: DataFrame, responses: DataFrame, store: Store) -> DataFrame:
-    """Store the history with the polled runs merged in, by start month, and return it."""
-    merged = history.merged_history(process_runs, listings.polled_runs(responses))
-    by_month = merged.withColumn("start_month", text_or(utc_month("started_at"), "undated"))
-    without_id = pages.page_entries(responses, "process-runs").where(F.col("entry.id").isNull())
-    side_by_side(
-        store.spark,
-        lambda: store.save("run_history", by_month, "start_month"),
-        lambda: quarantine(responses, "process-runs", store),
-        lambda: store.save("quarantined_run_entries", without_id),
-    )
-    return store.read("run_history").drop("start_month")
+def merge_polls(tables: Tables, store: Store, names: Sequence[str] = RUN_TABLES) -> list[DataFrame]:
+    """As :func:`merge_poll` for several tables, with each one's unusable responses quarantined."""
+    polls = {
+        name: tables.api_responses if name == "process_runs" else tables.run_responses
+        for name in names
+    }
+
+    def set_aside() -> None:
+        for name, responses in polls.items():
+            quarantine(responses, name.replace("_", "-"), store)
+
+    def merge(name: str) -> DataFrame:
+        return merge_poll(name, getattr(tables, name), polls[name], store)
+
+    return side_by_side(store.spark, set_aside, *(partial(merge, name) for name in names))[1:]
+
+
+def load_fetched_runs(
+    fetched: DataFrame, tables: Tables, store: Store, allow_incomplete: bool = False
+) -> list[DataFrame]:
+    """Merge a live fetch into the stored histories. One with missing pages is refused by default.
+
+    Either way its incomplete listings are stored, to be fetched again.
+    """
+    incomplete = check_listings(fetched, store).where("not complete").count()
+    if incomplete and not allow_incomplete:
+        raise IncompleteListings(f"{incomplete} listings; see {store.path(TO_REFETCH)}")
+    return merge_polls(tables.replacing(api_responses=fetched, run_responses=fetched), store)
+
+
+def plan_step_fetch(tables: Tables, store: Store) -> DataFrame:
+    """Store a fetch request for every run whose steps are not all in, and return each verdict."""
+    process_runs, steps = merge_polls(tables, store, ["process_runs", "step_runs"])
+    listed = pages.last_listings(tables.run_responses, "step-runs")
+    plan = store.save("step_fetch_plan", history.step_fetch_plan(process_runs, steps, listed))
+    due = plan.where(F.col("verdict") != history.DONE)
+    store.save(FETCH_REQUESTS, due.select("workspace_id", "run_id", "verdict"))
+    return plan
+
+
+def with_loaded(tables: Tables, store: Store) -> Tables:
+    """The input tables, with the usage, runs and steps that the store holds in place of theirs."""
+    stored_as = {"usage_exports": USAGE_LINES} | {name: name for name in RUN_TABLES}
+    loaded = {
+        name: store.read(stored).to(StructType.fromDDL(TABLES[name]))
+        for name, stored in stored_as.items()
+        if store.table(stored).exists()
+    }
+    return tables.replacing(**loaded)
 
 
 def validate_runs(tables: Tables, store: Store) -> DataFrame:

@@ -7,9 +7,10 @@ from minutebook.functions.dates import utc_date
 from minutebook.operators import runs
 from minutebook.operators.keyed import last_per_key, numbered, stacked, summed
 from minutebook.sinks.scratch import materialize
-from minutebook.sources.pages import LANDING_ORDER
 
 CLEAN = "ok"
+DONE = "done"
+FINISHED_STATES = ("completed", "failed")
 RUN_COLUMNS = ["id", "workspace_id", "process_id", "process_name", "state", "started_at"]
 RUN_LOG_SCHEMA = """
     id string, date_created string, organization_id string, client_number string,
@@ -17,20 +18,47 @@ RUN_LOG_SCHEMA = """
     process_name string, run_number bigint, run_uuid string, minutes bigint"""
 
 
-def merged_history(process_runs: DataFrame, polled: DataFrame) -> DataFrame:
-    """The history with each polled run replacing the row of its id, and each row's ``origin``.
+def merged_history(history: DataFrame, polled: DataFrame) -> DataFrame:
+    """The latest row of each id, with a polled row replacing it whole, and each row's ``origin``.
 
-    Dropping old copies, dropping repeated polls and the merge itself share one shuffle.
+    A history that came from an earlier merge keeps its origins, so merging again changes nothing.
+    Dropping old copies and the merge itself share one shuffle.
     """
+    if "origin" not in history.columns:
+        history = history.withColumn("origin", F.lit("kept"))
     versions = stacked(
-        runs.flat_process(process_runs).withColumn("polled", F.lit(False)),
-        polled.withColumn("polled", F.lit(True)),
+        history.withColumn("polled", F.lit(False)),
+        polled.withColumns({"polled": F.lit(True), "origin": F.lit("inserted")}),
     )
-    merged = last_per_key(
-        versions, ["id"], ["polled", "fetched_at", *LANDING_ORDER], is_new=F.bool_and("polled")
+    is_new = F.bool_and(F.col("origin") == "inserted")
+    merged = last_per_key(versions, ["id"], ["polled", "fetched_at"], is_new=is_new)
+    origin = F.when(F.col("polled") & ~F.col("is_new"), "replaced").otherwise(F.col("origin"))
+    return merged.select(*polled.columns, origin.alias("origin"))
+
+
+def step_fetch_plan(process_runs: DataFrame, steps: DataFrame, listings: DataFrame) -> DataFrame:
+    """For each run, ``done`` or the first reason why the next poll must fetch its steps.
+
+    Runs and steps come one row per id, and ``listings`` says per ``scope`` if it is ``complete``.
+    """
+    is_open = ~F.coalesce(F.col("state").isin(*FINISHED_STATES), F.lit(False))
+    counts = steps.groupBy(F.col("process_run_id").alias("id")).agg(
+        F.count("*").alias("step_count"), F.count_if(is_open).alias("open_steps")
+    )
+    verdict = (
+        F.when(is_open, "run_open")
+        .when(~F.col("complete"), "listing_incomplete")
+        .when(F.col("open_steps") > 0, "steps_open")
+        .when(F.col("complete").isNull() & (F.col("step_count") == 0), "never_fetched")
+        .otherwise(DONE)
+    )
+    return (
+        process_runs.join(counts, "id", "left")
+        .join(listings.withColumnRenamed("scope", "id"), "id", "left")
+        .fillna(0, ["step_count", "open_steps"])
+        .withColumn("verdict", verdict)
+        .select(F.col("id").alias("run_id"), "workspace_id", "step_count", "open_steps", "verdict")
     )
-    origin = F.when(F.col("is_new"), "inserted").when(F.col("polled"), "replaced").otherwise("kept")
-    return merged.select(*RUN_COLUMNS, origin.alias("origin"))
 
 
 def dangling(references: DataFrame, known: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 
+USAGE_PREFIX = "account-usage-"
+
 
 def add_months(day: date, months: int) -> date:
     """Move by calendar months, to the month's last day where it lacks that day."""
@@ -73,7 +75,7 @@ class BillingPeriod:
     @property
     def usage_file(self) -> str:
         """The provider's file for the period. The provider counts months from zero."""
-        return f"account-usage-{self.reference_date.year}-{self.reference_date.month - 1}.csv"
+        return f"{USAGE_PREFIX}{self.reference_date.year}-{self.reference_date.month - 1}.csv"
 
     @property
     def current(self) -> Span:

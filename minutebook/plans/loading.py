@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from minutebook.jobs import loading
 from minutebook.operators import history, runs
+from minutebook.operators.keyed import stacked
 from minutebook.periods import midnight
-from minutebook.plans.example import BILLED_MONTH
+from minutebook.plans.example import BILLED_MONTH, RUN_DATE
 from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import listings
@@ -34,6 +35,15 @@ def task_pages_load(
     return listings.tasks(responses, include_closed)
 
 
+def task_lookup(spark: SparkSession, data_dir: str, cutoff: date = RUN_DATE) -> DataFrame:
+    """What became of each CRM task that was open at a date, in whatever list it is now."""
+    responses = Tables(spark, data_dir).api_responses
+    is_earlier = F.col("fetched_at") < midnight(cutoff)
+    open_then = listings.tasks_by_id(responses.where(is_earlier)).where("not is_closed")
+    requested = open_then.select("task_id", F.col("status").alias("earlier_status"))
+    return listings.look_up_tasks(requested, responses.where(~is_earlier))
+
+
 def crm_folder_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM's folders and task lists, with counts of open and closed tasks."""
     return listings.folder_lists(Tables(spark, data_dir).api_responses)
@@ -64,7 +74,34 @@ def model_reply_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return the run history with the newest poll merged in."""
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    return loading.merge_run_history(tables.process_runs, tables.api_responses, store)
+    (merged,) = loading.merge_polls(tables, store, ["process_runs"])
+    return runs.flat_process(merged).select(*history.RUN_COLUMNS, "origin")
+
+
+def step_pages_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return the histories of steps and assistant runs with the newest poll merged in."""
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    steps, assistant_runs = loading.merge_polls(tables, store, ["step_runs", "assistant_runs"])
+    as_step = {"kind": F.lit("step"), "id": F.col("id").cast("string"), "name": F.col("step_name")}
+    as_run = {"kind": F.lit("assistant"), "name": F.col("assistant.name")}
+    return stacked(steps.withColumns(as_step), assistant_runs.withColumns(as_run)).select(
+        "kind",
+        "id",
+        "workspace_id",
+        "process_run_id",
+        F.col("assistant.id").alias("assistant_id"),
+        "name",
+        "state",
+        "started_at",
+        "duration",
+        "error",
+        "origin",
+    )
+
+
+def step_fetch_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the next poll must fetch each run's steps, and why."""
+    return loading.plan_step_fetch(Tables(spark, data_dir), Store(spark, out_dir))
 
 
 def run_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from minutebook.plans.shared_sql import (
     LIST_ITEMS,
     RESPONSES,
+    RUN_RESPONSES,
     UNATTENDED_RUNS,
     current,
     entries,
@@ -24,7 +25,7 @@ SCAN_COMPLETENESS = f"""
            list(page_no::BIGINT ORDER BY page_no) = range(pages) AND good_pages = pages
                AND last(is_final ORDER BY page_no) AS complete
     FROM (SELECT *, CASE
-              WHEN endpoint IN ('processes', 'assistants', 'process-runs')
+              WHEN endpoint IN ('processes', 'assistants', 'process-runs', 'step-runs')
                   THEN (doc->>'has_more') IS DISTINCT FROM 'true'
               WHEN endpoint = 'tasks'
                   THEN (doc->>'last_page') IS NOT DISTINCT FROM 'true' OR (doc->>'tasks') IS NULL
@@ -91,6 +92,57 @@ RUN_HISTORY_MERGE = f"""
     FROM {current("process_runs")} ANTI JOIN polled USING (id)"""
 
 
+def _merged_pages(kind: str, run: str, assistant: str, name: str, error: str) -> str:
+    """``run``, ``assistant``, ``name`` and ``error`` are the history's columns, or NULL."""
+    polled = last_entries(f"{kind}-runs", "$.data", "id", "endpoint", RUN_RESPONSES)
+    return f"""(
+        WITH polled AS (
+            SELECT '{kind}' AS kind, entry->>'id' AS id, workspace_id,
+                   if(kind = 'step', scope, NULL) AS process_run_id,
+                   entry->>'$.assistant.id' AS assistant_id, entry->>'$.{name}' AS name,
+                   entry->>'state' AS state, {instant("entry->>'started_at'")} AS started_at,
+                   (entry->>'duration')::DOUBLE AS duration, entry->>'error' AS error
+            FROM {polled}),
+        history AS (SELECT * REPLACE (id::VARCHAR AS id) FROM {current(f"{kind}_runs")})
+        SELECT *, if(id IN (SELECT id FROM history), 'replaced', 'inserted') AS origin FROM polled
+        UNION ALL
+        SELECT '{kind}', id, workspace_id, {run}, {assistant}, {name}, state, started_at, duration,
+               {error}, 'kept'
+        FROM history ANTI JOIN polled USING (id))"""
+
+
+_MERGED_STEPS = _merged_pages("step", "process_run_id", "NULL", "step_name", "error")
+_MERGED_ASSISTANTS = _merged_pages("assistant", "NULL", "assistant.id", "assistant.name", "NULL")
+STEP_PAGES_LOAD = f"{_MERGED_STEPS} UNION ALL {_MERGED_ASSISTANTS}"
+
+_IS_OPEN = "coalesce(state NOT IN ('completed', 'failed'), true)"
+STEP_FETCH_PLAN = f"""
+    SELECT id AS run_id, workspace_id, coalesce(steps, 0) AS step_count,
+           coalesce(unfinished, 0) AS open_steps,
+           CASE WHEN {_IS_OPEN} THEN 'run_open' WHEN NOT complete THEN 'listing_incomplete'
+                WHEN open_steps > 0 THEN 'steps_open'
+                WHEN complete IS NULL AND step_count = 0 THEN 'never_fetched'
+                ELSE 'done' END AS verdict
+    FROM ({RUN_HISTORY_MERGE})
+    LEFT JOIN (SELECT process_run_id, count(*) AS steps, count(*) FILTER ({_IS_OPEN}) AS unfinished
+               FROM {_MERGED_STEPS} GROUP BY 1) ON process_run_id = id
+    LEFT JOIN (SELECT scope, arg_max(complete, scan_id) AS complete
+               FROM ({SCAN_COMPLETENESS.replace("api_responses", "run_responses")})
+               WHERE endpoint = 'step-runs' GROUP BY 1) ON scope = id"""
+
+TASK_LOOKUP = f"""
+    WITH last AS (
+        SELECT entry->>'id' AS task_id, fetched_at >= '2024-02-01' AS is_later, scope AS list_id,
+               entry->>'name' AS name, entry->>'status' AS task_status
+        FROM {entries("'tasks'", "$.tasks")} WHERE task_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY task_id, is_later ORDER BY response_id DESC, position DESC) = 1)
+    SELECT task_id, earlier.task_status AS earlier_status, later.is_later IS NOT NULL AS found,
+           later.list_id, later.name, later.task_status AS status
+    FROM (FROM last WHERE NOT is_later AND task_status IS DISTINCT FROM 'closed') earlier
+    LEFT JOIN (FROM last WHERE is_later) later USING (task_id)"""
+
+
 def _verdicts(table: str, orphan: str, duration: str) -> str:
     return f"""
         SELECT '{table}' AS source, workspace_id, CASE

@@ -35,6 +35,7 @@ RESPONSES = """(
     SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at),
            CASE WHEN status = 200 AND json_valid(body) THEN body END AS doc
     FROM api_responses)"""
+RUN_RESPONSES = RESPONSES.replace("api_responses", "run_responses")
 
 
 def entries(endpoints: str, path: str, responses: str = RESPONSES) -> str:
@@ -45,10 +46,12 @@ def entries(endpoints: str, path: str, responses: str = RESPONSES) -> str:
               FROM {responses} WHERE endpoint IN ({endpoints})))"""
 
 
-def last_entries(endpoint: str, path: str, key: str, also_by: str = "scope") -> str:
+def last_entries(
+    endpoint: str, path: str, key: str, also_by: str = "scope", responses: str = RESPONSES
+) -> str:
     """The last landed of the entries that agree in the member ``key``."""
     return f"""(
-        SELECT *, count(*) OVER same AS times_seen FROM {entries(repr(endpoint), path)}
+        SELECT *, count(*) OVER same AS times_seen FROM {entries(repr(endpoint), path, responses)}
         WHERE (entry->>'{key}') IS NOT NULL
         WINDOW same AS (PARTITION BY {also_by}, entry->>'{key}')
         QUALIFY row_number() OVER (same ORDER BY response_id DESC, position DESC) = 1)"""

@@ -2,7 +2,7 @@
 
 A listing's pages have to be followed one by one, but listings run in parallel. A page that fails
 for good is landed too, and makes its listing incomplete. The landed table has the columns of
-``api_responses``, and also each page's ``workspace_id`` and the ``attempts`` that it took.
+``run_responses``, and also the ``attempts`` that each page took.
 """
 
 import json
@@ -15,18 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from minutebook.operators import catalogue
+from minutebook.operators import catalogue, history
 from minutebook.operators.keyed import join_grouped
 from minutebook.periods import Span
 from minutebook.services.http import Request, Response, Service
+from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import listings, pages
 from minutebook.sources.schemas import TABLES
 
 PAGE_SIZE = 500
 LANDED = "fetched_responses"
+SETTLED = "runs_with_all_steps"
 
-_LANDED_SCHEMA = f"{TABLES['api_responses']}, workspace_id string, attempts int"
+_LANDED_SCHEMA = f"{TABLES['run_responses']}, attempts int"
 _PAGE_SCHEMA = """
     workspace_id string, endpoint string, scope string, page_no int, status int,
     fetched_at timestamp_ltz, body string, attempts int"""
@@ -45,20 +47,28 @@ def fetch_runs(
     """Land the runs and steps of every workspace that has a key, and return the pages.
 
     The run pages are landed first; the step listings, one per run, are then spread over all tasks,
-    so a large workspace does not hold up the rest. ``steps_for`` asks for steps only of runs
-    started in it.
+    so a large workspace does not hold up the rest. A finished run whose steps have all landed and
+    finished is not asked for again. ``steps_for`` asks for steps only of runs started in it.
     """
     owners = catalogue.workspace_owners(client_orgs)
     run_listings = _workspace_listings(owners, ["process-runs", "assistant-runs"])
     run_pages = _land(run_listings, service, store)
 
-    runs = listings.polled_runs(run_pages)
+    runs, settled = listings.polled(run_pages, "process_runs"), store.table(SETTLED)
     if steps_for:
         runs = runs.where(steps_for.holds(F.col("started_at")))
-    run_ids = runs.select("workspace_id", F.col("id").alias("scope")).distinct()
+    if settled.exists():
+        runs = runs.join(settled.read(), "id", "left_anti")
+    runs = materialize(runs.select("id", "workspace_id", "state"))
+    run_ids = runs.select("workspace_id", F.col("id").alias("scope"))
     step_listings = join_grouped(run_ids, owners, "workspace_id")
     step_listings = step_listings.withColumn("endpoint", F.lit("step-runs"))
-    return run_pages.union(_land(step_listings, service, store, same_scan=True))
+    step_pages = _land(step_listings, service, store, same_scan=True)
+
+    steps = listings.polled(step_pages, "step_runs")
+    plan = history.step_fetch_plan(runs, steps, pages.last_listings(step_pages, "step-runs"))
+    settled.append(plan.where(F.col("verdict") == history.DONE).select(F.col("run_id").alias("id")))
+    return run_pages.union(step_pages)
 
 
 def fetch_report(landed: DataFrame) -> DataFrame:
@@ -104,8 +114,10 @@ def _land(wanted: DataFrame, service: Service, store: Store, same_scan: bool = F
     """Fetch listings into a new scan, or into the last one, and return their stored pages."""
     landed = store.table(LANDED)
     landed.create_if_absent(StructType.fromDDL(_LANDED_SCHEMA))
-    greatest = (F.zeroifnull(F.max(name)) for name in ("scan_id", "response_id"))
-    last_scan, last_response = landed.read().agg(*greatest).first()
+    # Each write notes its scan and the last id before it, so the earlier pages need not be read.
+    last_scan, earlier_response = landed.note() or (0, 0)
+    last_response = landed.last_written().agg(F.max("response_id")).first()[0] or earlier_response
+    scan = last_scan if same_scan else last_scan + 1
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asked = (listing for batch in batches for listing in batch.to_dict("records"))
@@ -120,7 +132,8 @@ def _land(wanted: DataFrame, service: Service, store: Store, same_scan: bool = F
         .withColumn("path", path)
         .mapInPandas(fetch, _PAGE_SCHEMA)
         .withColumn("response_id", F.monotonically_increasing_id() + last_response + 1)
-        .withColumn("scan_id", F.lit(last_scan if same_scan else last_scan + 1).cast("bigint"))
+        .withColumn("scan_id", F.lit(scan).cast("bigint")),
+        note=(scan, last_response),
     )
     return landed.last_written()
 

@@ -18,9 +18,8 @@ def identified_entries(responses: DataFrame, *endpoints: str) -> DataFrame:
     return pages.page_entries(responses, *endpoints).where(F.col("entry.id").isNotNull())
 
 
-def tasks(responses: DataFrame, include_closed: bool = True) -> DataFrame:
-    """The CRM's current tasks, with how often each was listed."""
-    listed = identified_entries(responses, "tasks").select(
+def _listed_tasks(responses: DataFrame) -> DataFrame:
+    return identified_entries(responses, "tasks").select(
         F.col("scope").alias("list_id"),
         F.col("entry.id").alias("task_id"),
         "entry.name",
@@ -28,10 +27,28 @@ def tasks(responses: DataFrame, include_closed: bool = True) -> DataFrame:
         F.col("entry.status").eqNullSafe("closed").alias("is_closed"),
         *LANDING_ORDER,
     )
+
+
+def tasks(responses: DataFrame, include_closed: bool = True) -> DataFrame:
+    """The CRM's current tasks, with how often each was listed."""
+    listed = _listed_tasks(responses)
     current = last_per_key(listed, ["list_id", "task_id"], LANDING_ORDER, times_seen=F.count("*"))
     return (current if include_closed else current.where("not is_closed")).drop(*LANDING_ORDER)
 
 
+def tasks_by_id(responses: DataFrame) -> DataFrame:
+    """The last entry of each ``task_id``, in whatever list."""
+    return last_per_key(_listed_tasks(responses), ["task_id"], LANDING_ORDER).drop(*LANDING_ORDER)
+
+
+def look_up_tasks(requested: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add ``found``, ``list_id``, ``name`` and ``status`` to any rows that have a ``task_id``."""
+    known = tasks_by_id(responses).select(
+        "task_id", F.lit(True).alias("found"), "list_id", "name", "status"
+    )
+    return join_grouped(requested, known, "task_id", "left").fillna({"found": False})
+
+
 def folder_lists(responses: DataFrame) -> DataFrame:
     """The task lists of every CRM folder, with their numbers of open and closed tasks."""
     lists = pages.latest_records(responses, "folder").select(
@@ -103,34 +120,18 @@ def pulls(responses: DataFrame) -> DataFrame:
     return last_per_key(numbered, ["repository", "number"], LANDING_ORDER).drop(*LANDING_ORDER)
 
 
-def polled_runs(responses: DataFrame) -> DataFrame:
-    """Every listed process run, repeats included, with its place in the landing order."""
-    return identified_entries(responses, "process-runs").select(
-        "entry.id",
-        F.col("scope").alias("workspace_id"),
-        F.col("entry.process.id").alias("process_id"),
-        F.col("entry.process.name").alias("process_name"),
-        "entry.state",
-        iso_instant(F.col("entry.started_at")).alias("started_at"),
-        *LANDING_ORDER,
-    )
-
-
-def fetched_copies(fetched: DataFrame, table: str) -> DataFrame:
-    """The rows of a run or step table in the pages that :mod:`~minutebook.services` fetched.
-
-    Each fetch gives a copy; of an id that one page lists twice, the later entry counts.
-    """
-    entries = identified_entries(fetched, table.replace("_", "-")).select(
+def polled(responses: DataFrame, table: str) -> DataFrame:
+    """The last listed entry of each run or step, shaped like the input table of that name."""
+    entries = identified_entries(responses, table.replace("_", "-")).select(
         "entry.*",
-        "workspace_id",
+        F.col("scope" if table == "process_runs" else "workspace_id").alias("workspace_id"),
         F.col("scope").alias("process_run_id"),
         "fetched_at",
         *LANDING_ORDER,
     )
+    columns = StructType.fromDDL(TABLES[table]).names
     typed = entries.withColumn("started_at", iso_instant(F.col("started_at")))
-    copies = last_per_key(typed, ["id", "fetched_at"], LANDING_ORDER)
-    return copies.select(StructType.fromDDL(TABLES[table]).names)
+    return last_per_key(typed.select(*columns, *LANDING_ORDER), ["id"], LANDING_ORDER)[columns]
 
 
 def workspace_attributes(record: str) -> list[Column]:

@@ -19,17 +19,26 @@ _ENTRIES = {
     "tasks": "tasks",
     "pulls": None,
 }
-_END_MARK = "end of the landed body"
+# Spark's JSON parsers may refuse a longer text for its size alone.
+_SURELY_READABLE_BYTES = 16_000_000
 
 
 def is_valid_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value.
 
     Spark's parsers stop after the first value and ignore what follows. So the text is parsed as
-    the first element of an array, and a mark must turn up as the second.
+    the first element of an array, and its own hash, which it cannot hold, must turn up as the
+    second. A huge text that does not parse may yet be valid, so it fails the job.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.try_variant_get(marked, "$[1]", "string").eqNullSafe(_END_MARK)
+    mark = F.sha1(text)
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    size = F.octet_length(text)
+    too_large = F.format_string("a body of %d bytes is too large to be read as JSON", size)
+    return (
+        F.when(F.try_variant_get(marked, "$[1]", "string") == mark, True)
+        .when(size > _SURELY_READABLE_BYTES, F.raise_error(too_large))
+        .otherwise(False)
+    )
 
 
 def is_good() -> Column:
@@ -118,3 +127,9 @@ def listing_completeness(responses: DataFrame) -> DataFrame:
         F.count_if("good").alias("good_pages"),
         is_whole_listing().alias("complete"),
     )
+
+
+def last_listings(responses: DataFrame, endpoint: str) -> DataFrame:
+    """Per ``scope``, whether its newest scan is ``complete``. An older one never stands in."""
+    listings = listing_completeness(of_endpoint(responses, endpoint))
+    return listings.groupBy("scope").agg(F.max_by("complete", "scan_id").alias("complete"))

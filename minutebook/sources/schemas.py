@@ -57,6 +57,9 @@ TABLES = {
     "api_responses": """
         response_id bigint, scan_id bigint, endpoint string, scope string, page_no int, status int,
         fetched_at timestamp_ltz, body string""",
+    "run_responses": """
+        response_id bigint, scan_id bigint, endpoint string, scope string, page_no int, status int,
+        fetched_at timestamp_ltz, body string, workspace_id string""",
 }
 
 

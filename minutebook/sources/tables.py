@@ -29,6 +29,7 @@ class Tables:
     pull_requests: DataFrame
     drive_items: DataFrame
     api_responses: DataFrame
+    run_responses: DataFrame
 
     def __init__(self, spark: SparkSession, data_dir: str, **replacements: DataFrame):
         if unknown := replacements.keys() - TABLES.keys():
@@ -44,6 +45,11 @@ class Tables:
         setattr(self, name, rows)
         return rows
 
+    def replacing(self, **replacements: DataFrame) -> "Tables":
+        """The same tables, but for those given."""
+        opened = {name: rows for name, rows in vars(self).items() if name in TABLES}
+        return Tables(self.spark, self.data_dir, **(opened | replacements))
+
     def check_schema(self, name: str) -> None:
         """Fail unless the files hold every declared column with its declared type.
 

@@ -10,7 +10,7 @@ from minutebook.folders import Folder
 from minutebook.functions.numbers import minutes_cell, sum_or_zero
 from minutebook.functions.text import text_or
 from minutebook.operators.keyed import stacked
-from minutebook.periods import BillingPeriod
+from minutebook.periods import USAGE_PREFIX, BillingPeriod
 from minutebook.sinks.table import FORMAT_OPTIONS, no_rows
 from minutebook.sources.schemas import TABLES
 
@@ -25,7 +25,7 @@ HEADERS = {
 }
 MINUTE_CELLS = ("total_minutes", "on_demand_minutes")
 
-_FILE_NAME = r"account-usage-([0-9]{4})-([0-9]|1[01])\.csv"
+_YEAR_AND_MONTH = r"([0-9]{4})-([0-9]|1[01])\.csv"
 
 
 class MissingUsageFile(FileNotFoundError):
@@ -34,7 +34,7 @@ class MissingUsageFile(FileNotFoundError):
 
 def file_period(file_name: Column | str) -> Column:
     """The calendar month of a usage file as ``2024-01``; null for any other file name."""
-    whole_name = rf"\A{_FILE_NAME}\z"
+    whole_name = rf"\A{USAGE_PREFIX}{_YEAR_AND_MONTH}\z"
     year = F.regexp_extract(file_name, whole_name, 1)
     month = F.regexp_extract(file_name, whole_name, 2).try_cast("int") + 1
     return F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
@@ -70,6 +70,8 @@ def typed_lines(usage_exports: DataFrame) -> DataFrame:
         (text_or(cell) != "") & minutes_cell(F.col(cell)).isNull() for cell in MINUTE_CELLS
     )
     flagged = usage_exports.select(
+        "row_id",
+        "file_name",
         file_period("file_name").alias("period"),
         *HEADERS,
         (total | on_demand).alias("has_bad_number"),
@@ -77,24 +79,32 @@ def typed_lines(usage_exports: DataFrame) -> DataFrame:
     return with_typed_minutes(flagged)
 
 
-def stray_files(spark: SparkSession, folder: str) -> list[str]:
+def stray_files(spark: SparkSession, folder: str, prefix: str = USAGE_PREFIX) -> list[str]:
     """The names in a download folder that stand for no period, such as a second download."""
-    return [name for name in Folder(spark, folder).names() if not re.fullmatch(_FILE_NAME, name)]
+    return [name for name in Folder(spark, folder).names() if not _names_a_period(name, prefix)]
 
 
-def read_folder(spark: SparkSession, folder: str, period: BillingPeriod | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    period: BillingPeriod | None = None,
+    prefix: str = USAGE_PREFIX,
+) -> DataFrame:
     """A download folder's usage files, or one period's, in the shape of ``usage_exports``.
 
+    ``prefix`` is what the files' names have before the year, such as the provider's account id. The
+    rows carry the name with the usual prefix, so no later step needs to know it.
+
     A missing folder or period, a wrong header and a malformed line each fail the read. Cells may
     hold line breaks, so Spark cannot split a file; a large month may come as a folder of parts
     under the file's name.
     """
     downloads = Folder(spark, folder)
-    required = period.usage_file if period else ""
+    required = prefix + period.usage_file.removeprefix(USAGE_PREFIX) if period else ""
     if not downloads.has(required):
         raise MissingUsageFile(f"{downloads.path}/{required}")
-    listed = [period.usage_file] if period else downloads.names()
-    names = [name for name in listed if re.fullmatch(_FILE_NAME, name)]
+    listed = [required] if period else downloads.names()
+    names = [name for name in listed if _names_a_period(name, prefix)]
     if not names:
         return no_rows(spark, StructType.fromDDL(TABLES["usage_exports"]))
 
@@ -103,6 +113,10 @@ def read_folder(spark: SparkSession, folder: str, period: BillingPeriod | None =
 
     def read(name: str) -> DataFrame:
         cells = spark.read.csv(f"{downloads.path}/{name}", schema, **strict).toDF(*HEADERS)
-        return cells.select(F.lit(name).alias("file_name"), "*")
+        return cells.select(F.lit(USAGE_PREFIX + name.removeprefix(prefix)).alias("file_name"), "*")
 
     return stacked(*map(read, names)).select(F.monotonically_increasing_id().alias("row_id"), "*")
+
+
+def _names_a_period(name: str, prefix: str) -> bool:
+    return re.fullmatch(re.escape(prefix) + _YEAR_AND_MONTH, name) is not None

@@ -19,6 +19,7 @@ INSTANTS = [
     *("2023-12-31 23:59:59.000001", "2024-01-01", "2024-01-15 11:59:30", "2024-01-15 12:00"),
     *("2024-01-31 23:59:59", "2024-01-31 23:59:59.5", "2024-02-01", "2024-02-29 23:00"),
 ]
+TIMES = ["2024-01-31T23:30:00-01:00", "2024-02-01T00:00:00.5Z", "2024-02-30T00:00:00Z", "now"]
 DAYS = ["2020-02-29", "2023-12-31", "2024-01-31", "2024-02-01", "2024-02-05", "2024-02-29"]
 SECONDS = [0.0, 0.0004, 0.0005, 0.01, 30.0, 59.9995, 60.0, 60.01, 61.0, -0.5, -70.0, 3600.0, 9e4]
 NUMBERS = ["0", "1", "5", "5", "007", "31", "40", "250", "1.5", "0.125", "0.0050", "123456"]
@@ -77,7 +78,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "dim_processes": [_dimension_row(dice, key) for key in [*PROCESSES[:9], "retired"]],
         "pull_requests": [_pull(dice, number) for number in [*range(120), 2**40]],
         "drive_items": drive_items,
-        "api_responses": _responses(dice, drive_items, paths),
+        "api_responses": _api_responses(dice, drive_items, paths),
+        "run_responses": _run_responses(dice),
     }
 
 
@@ -302,7 +304,6 @@ def _drive_items(dice):
 def _bodies(dice, drive_items, paths):
     """Per endpoint, the scopes that it is asked about and a maker of good bodies."""
     members, pick = dice.members, dice.pick
-    times = ["2024-01-31T23:30:00-01:00", "2024-02-01T00:00:00.5Z", "2024-02-30T00:00:00Z", "now"]
     urls = [f"https://h.example{rest}" for rest in ("//Ab%20/x/", ":8443/a b?x=1/2", "#/x")]
 
     def cursor_page(entry):
@@ -310,7 +311,7 @@ def _bodies(dice, drive_items, paths):
 
     def polled_run():
         process = _process(dice)
-        return members(id=pick(RUNS), state=pick(TEXTS), started_at=pick(times), process=process)
+        return members(id=pick(RUNS), state=pick(TEXTS), started_at=pick(TIMES), process=process)
 
     def task():
         return members(id=pick(RUNS[:6]), name=pick(TEXTS), status=pick(["closed", "Closed"]))
@@ -330,7 +331,7 @@ def _bodies(dice, drive_items, paths):
 
     def pull():
         number, user = pick([1, 2, 2**40]), dice.maybe(members(login=pick(LOGINS)))
-        return members(number=number, title=pick(TEXTS), merged_at=pick(times), user=user)
+        return members(number=number, title=pick(TEXTS), merged_at=pick(TIMES), user=user)
 
     def choice():
         pieces = ["```", "```html", "\n", "\u00a0", "x", "`"]
@@ -365,10 +366,36 @@ def _bodies(dice, drive_items, paths):
     }
 
 
-def _responses(dice, drive_items, paths):
+def _api_responses(dice, drive_items, paths):
     bodies = _bodies(dice, drive_items, paths)
     visit = ["workspace", "processes", "assistants"]
     scans = [visit] * 70 + [["invoice-send"]] * 200 + [[name] for name in list(bodies)[3:]] * 35
+    return _responses(dice, bodies, scans)
+
+
+def _run_responses(dice):
+    members, pick = dice.members, dice.pick
+
+    def page(own_members):
+        def entry():
+            state, started = pick(["completed", "failed", "Completed"]), pick(TIMES)
+            return members(state=state, started_at=started, duration=pick(SECONDS), **own_members())
+
+        return lambda: members(data=dice.several(entry, 3), has_more=pick([False] * 9 + [True]))
+
+    def step():
+        step_id = pick([*range(550, 700), 2**62])
+        return {"id": step_id, "step_name": pick(TEXTS), "error": pick(TEXTS)}
+
+    def assistant_run():
+        return {"id": pick(RUNS), "assistant": _process(dice)}
+
+    bodies = {"step-runs": (RUNS, page(step)), "assistant-runs": (WORKSPACES, page(assistant_run))}
+    responses = _responses(dice, bodies, [["step-runs"]] * 160 + [["assistant-runs"]] * 40)
+    return [response | {"workspace_id": dice.choice(WORKSPACES)} for response in responses]
+
+
+def _responses(dice, bodies, scans):
     pagings = [[0]] * 20 + [[0, 0], [0, 0], [0, 1], [0, 1, 1], [0, 2], []]
     responses = []
     for scan_id, endpoints in zip(dice.sample(range(20_000), len(scans)), scans):

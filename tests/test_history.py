@@ -18,14 +18,58 @@ def test_a_poll_replaces_whole_rows_and_merging_it_again_changes_nothing(make_ta
         ],
     )
     for _ in range(2):
-        loading.merge_run_history(tables.process_runs, tables.api_responses, store)
-        assert rows(store.read("run_history"), "id", "process_name", "origin", "start_month") == [
+        loading.merge_polls(tables, store, ["process_runs"])
+        assert rows(store.read("process_runs"), "id", "process.name", "origin", "month") == [
             ("a", "Payroll", "kept", "2024-01"),
             ("b", None, "replaced", "undated"),
             ("c", None, "inserted", "2024-02"),
         ]
     assert values(store.read("quarantined_responses"), "status") == [502]
-    assert values(store.read("quarantined_run_entries"), "entry.state") == ["new"]
+    assert values(store.read("quarantined_process_runs_entries"), "entry.state") == ["new"]
+
+
+def test_a_second_poll_rewrites_only_the_months_that_its_runs_leave_or_enter(make_tables, store):
+    def merge(*entries):
+        pages = [response("process-runs", "w", {"data": entries})]
+        known = [run("a", "2023-10-05"), run("b", "2023-11-05")]
+        (merged,) = loading.merge_polls(
+            make_tables(process_runs=known, api_responses=pages), store, ["process_runs"]
+        )
+        return by_key(merged, "id", "origin"), set(store.table("process_runs").live_folders())
+
+    _, before = merge({"id": "c", "started_at": "2023-12-05T00:00Z"})
+    origins, after = merge({"id": "b", "started_at": "2024-01-05T00:00Z"})
+    assert origins == {"a": "kept", "b": "replaced", "c": "inserted"}
+    assert sorted(folder[-7:] for folder in before ^ after) == ["2023-11", "2024-01"]
+
+
+def test_steps_are_fetched_again_until_run_listing_and_steps_are_all_finished(make_tables, store):
+    def listing(run_id, *steps, has_more=False, scan=1):
+        return response("step-runs", run_id, {"data": steps, "has_more": has_more}, scan)
+
+    names = ["broken", "waiting", "unseen", "empty", "archived", "mended"]
+    tables = make_tables(
+        process_runs=[run("open", state=None), *map(run, names)],
+        step_runs=[step(1, "archived", 1.0), step(2, "mended", 1.0, state="new")],
+        run_responses=[
+            listing("broken"),
+            listing("broken", has_more=True, scan=2),
+            listing("waiting", {"id": 3, "state": "Completed"}),
+            listing("empty"),
+            listing("mended", {"id": 2, "state": "failed"}),
+        ],
+    )
+    assert by_key(loading.plan_step_fetch(tables, store), "run_id", "step_count", "verdict") == {
+        "open": (0, "run_open"),
+        "broken": (0, "listing_incomplete"),
+        "waiting": (1, "steps_open"),
+        "unseen": (0, "never_fetched"),
+        "empty": (0, "done"),
+        "archived": (1, "done"),
+        "mended": (1, "done"),
+    }
+    requested = values(store.read(loading.FETCH_REQUESTS), "run_id")
+    assert requested == ["broken", "open", "unseen", "waiting"]
 
 
 def test_every_landed_row_gets_one_verdict(make_tables, store):

@@ -4,13 +4,14 @@ import json
 from datetime import date
 from email import message_from_bytes
 from io import BytesIO
+from pathlib import Path
 from urllib.error import HTTPError, URLError
 from zipfile import ZipFile
 
 import pytest
 
 from minutebook.jobs import loading, posting, sending, sync
-from minutebook.jobs.digest import MAILS, SUMMARIES, write_digest
+from minutebook.jobs.digest import APP_PAGE, MAILS, archive_digest, write_digest
 from minutebook.operators import digest, runs
 from minutebook.periods import Span
 from minutebook.plans.example import BILLING, DIGEST, SENDING, SYNCED_AT
@@ -108,9 +109,26 @@ def test_fetched_runs_and_steps_can_be_metered(make_tables, store, log):
     assert sorted(call.account for call in log.calls()) == ["10001"] * 4 + ["10002"] * 3
     assert len(by_key(landed, "response_id", "scope")) == 6
 
-    loading.load_fetched_runs(landed, store)
-    metered = runs.metered_runs(*map(store.read, loading.RUN_TABLES))
-    assert by_key(metered, "run_id", "minutes") == {"old": 0, "a&b": 2, "h": 1}
+    with pytest.raises(loading.IncompleteListings, match="3 listings"):
+        loading.load_fetched_runs(landed, make_tables(), store)
+    assert not store.table("process_runs").exists()
+    loaded = loading.load_fetched_runs(landed, make_tables(), store, allow_incomplete=True)
+    assert by_key(runs.metered_runs(*loaded), "run_id", "minutes") == {"old": 0, "a&b": 2, "h": 1}
+
+
+def test_a_second_fetch_skips_the_runs_whose_steps_are_all_in(make_tables, store, log):
+    states = {"done": "completed", "running": "in_progress", "lost": "failed"}
+    pages = {
+        "w/process-runs": {"data": [{"id": key, "state": state} for key, state in states.items()]},
+        "w/step-runs&process_run_id=done": {"data": [{"id": 1, "state": "failed"}]},
+        "w/step-runs&process_run_id=running": {"data": []},
+    }
+    clients = make_tables(client_orgs=[client("10001")]).client_orgs
+    for expected in (["done", "lost", "running"], ["lost", "running"]):
+        landed = run_fetch.fetch_runs(clients, log.service(provider(pages)), store)
+        assert values(landed.where("endpoint = 'step-runs'"), "scope") == expected
+    scans = by_key(store.read(run_fetch.LANDED), "response_id", "scan_id")
+    assert list(scans.values()) == [1] * 5 + [2] * 4
 
 
 def test_the_sync_takes_the_newest_fetched_catalogue(spark, make_tables, store, log):
@@ -141,11 +159,11 @@ def test_posting_again_repeats_only_failed_calls_under_their_first_id(make_table
 
     second = posting.post_period(tables, store, BILLING, log.service(accounting_system))
     outcomes = by_key(second, "client_number", "outcome", "attached_files")
-    assert outcomes == {"10001": ("posted", 0), "10002": ("posted", 1)}
+    assert outcomes == {"10001": ("posted", 0), "10002": ("posted", 2)}
     urls = [call.url for call in log.calls("/invoice")]
     assert sorted(map(urls.count, set(urls))) == [1, 3]
 
-    (upload,) = log.calls("/upload")
+    (upload,) = (call for call in log.calls("/upload") if b"Run Data 1.xlsx" not in call.body)
     form = message_from_bytes(f"Content-Type: {upload.content_type}\r\n\r\n".encode() + upload.body)
     metadata, file = form.get_payload()
     (link,) = json.loads(metadata.get_payload())["AttachableRef"]
@@ -154,6 +172,37 @@ def test_posting_again_repeats_only_failed_calls_under_their_first_id(make_table
     assert ZipFile(BytesIO(file.get_payload(decode=True))).testzip() is None
 
 
+def test_a_failed_upload_is_tried_again_with_the_report_that_was_billed(make_tables, store, log):
+    def no_uploads(call):
+        return Response(503) if "/upload" in call.url else accounting_system(call)
+
+    tables = make_tables(
+        client_orgs=[client("10001")],
+        crm_accounts=[contract("10001")],
+        accounting_customers=[customer("c", "10001")],
+        usage_exports=[usage_line("1")],
+        process_runs=[run("r")],
+    )
+    first = posting.post_period(tables, store, BILLING, log.service(no_uploads))
+    assert rows(first, "outcome", "attached_files") == [("try_again", 0)]
+
+    moved_on = tables.replacing(process_runs=make_tables().process_runs)
+    second = posting.post_period(moved_on, store, BILLING, log.service(accounting_system))
+    assert rows(second, "outcome", "attached_files") == [("posted", 2)]
+    assert len({call.body for call in log.calls("/upload")}) == 2
+    assert len(log.calls("/invoice")) == 1
+
+
+def test_a_landed_success_outweighs_an_earlier_failed_call(make_tables, store, log):
+    down = log.service(lambda call: Response(503))
+    failed = sending.send_invoices(make_tables(invoices=[invoice("a")]), store, SENDING, down)
+    assert values(failed, "status") == ["Error: 503"]
+
+    tables = make_tables(invoices=[invoice("a")], api_responses=[response("invoice-send", "a", {})])
+    assert values(sending.send_invoices(tables, store, SENDING, down), "status") == ["Sent"]
+    assert values(store.read(sending.REQUESTS), "already_sent") == [True]
+
+
 def test_no_invoice_is_mailed_twice(make_tables, store, log):
     tables = make_tables(
         invoices=[invoice("new"), invoice("earlier"), invoice("zero", "0")],
@@ -182,18 +231,30 @@ def test_a_summary_holds_every_change_whatever_the_model_answers(make_tables, st
     tables = make_tables(pull_requests=[pull(1, "ada", ["bo"]), pull(2, "cy"), pull(40, "cy")])
     pulls, names = digest.merged(tables.pull_requests), listings.user_names(tables.api_responses)
     write_digest(tables, store, DIGEST, log.service(forgetful_model))
-
-    ((html, markdown),) = rows(store.read(SUMMARIES), "html", "markdown")
-    assert markdown.splitlines() == [
+    archive_digest(tables, store, DIGEST, by_app=True)
+    (page,) = values(store.read(APP_PAGE), "path")
+    assert Path(page).read_text().splitlines()[2:6] == [
         "| App / Library | Author/Reviewer | Updates |",
         "|---|---|---|",
         "| Ledger | (A) cy | - Change 2<br>- Change 40 |",
         "| Payroll | (A) ada<br>(R) bo | - Handles &lt;b&gt; &#124; pipes |",
     ]
-    assert "<tr><td>Ledger</td><td>(A) cy</td><td>- Change 2<br>- Change 40</td></tr>" in html
-    assert values(store.read(MAILS), "body")[0].endswith(html)
+    row = "<tr><td>Ledger</td><td>(A) cy</td><td>- Change 2<br>- Change 40</td></tr>"
+    assert row in mailed_summary(store)
 
     described = summaries.describe_changes(pulls, names, log.service(forgetful_model), store)
+    assert by_key(described, "number", "by_model") == {1: True, 2: False, 40: False}
     assert sum(b"PR #1:" in call.body for call in log.calls()) == 1
-    paged = summaries.summary_pages(described, names, changes_per_page=2)
-    assert rows(paged, "page_no", "pull_count", "described_count") == [(1, 2, 0), (2, 1, 1)]
+
+
+def test_the_digest_mail_leads_to_every_change_and_names_an_app_once(make_tables, store, log):
+    tables = make_tables(pull_requests=[pull(n, "ada" if n < 240 else "bo") for n in range(250)])
+    write_digest(tables, store, DIGEST, log.service(lambda call: Response(400)))
+    updates = "<br>".join(f"- Change {number}" for number in range(250))
+    assert f"<td>Ledger</td><td>(A) ada<br>(A) bo</td><td>{updates}</td>" in mailed_summary(store)
+
+
+def mailed_summary(store):
+    (body,) = values(store.read(MAILS), "body")
+    folder = Path(body.split()[-1].removesuffix("</p>"))
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, datetime
+from hashlib import sha1
 
 import pytest
 
@@ -146,3 +147,16 @@ def test_a_wrong_header_or_a_missing_period_fails_the_read(spark, tmp_path):
         usage_files.read_folder(spark, tmp_path).collect()
     with pytest.raises(MissingUsageFile):
         usage_files.read_folder(spark, tmp_path, BillingPeriod(date(2024, 2, 1)))
+
+
+def test_a_body_cannot_pass_for_json_by_ending_like_the_check(make_tables):
+    # Deliberately broken bodies, made up for the test.
+    bodies = ['1,"end of the landed body"', f'1,"{sha1(b"1").hexdigest()}"', "1]"]
+    landed = make_tables(api_responses=[response("user", "u", body) for body in bodies])
+    assert values(pages.bad_responses(landed.api_responses), "reason") == ["invalid_json"] * 3
+
+
+def test_a_body_too_large_to_parse_fails_the_job_with_that_reason(make_tables):
+    landed = make_tables(api_responses=[response("user", "u", {"name": "x" * 21_000_000})])
+    with pytest.raises(Exception, match="too large to be read as JSON"):
+        pages.listing_completeness(landed.api_responses).collect()
