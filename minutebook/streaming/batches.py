@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from minutebook.operators.keyed import stacked
+from minutebook.functions.numbers import sum_or_zero
+from minutebook.sinks.scratch import materialize_measured
 from minutebook.sinks.store import Store
 
 
@@ -20,22 +21,33 @@ def resumable(stream: DataFrame, store: Store, name: str, every: str | None) ->
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def for_each_batch(
-    store: Store,
-    name: str,
-    apply_batch: Callable[..., None],
-    streams: Sequence[DataFrame],
-    every: str | None,
+def current_records(copies: DataFrame, key: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """Per key, the latest fetched copy, any running ``sums``, and all ``months`` of its copies.
+
+    This is a streaming aggregate, so the state is in Spark's state store and a batch looks up only
+    its own keys. It has no watermark, because a row may come or be corrected at any delay.
+    """
+    # With the fetch time first in a record, the greatest record is the latest copy.
+    copy = F.struct("fetched_at", *copies.drop(*key, "fetched_at", *sums).columns)
+    grouped = copies.groupBy(*key).agg(
+        F.max(copy).alias("copy"),
+        F.collect_set("month").alias("months"),
+        *(sum_or_zero(name).alias(name) for name in sums),
+    )
+    return grouped.select(*key, "copy.*", *sums, "months")
+
+
+def for_each_change(
+    writer: DataStreamWriter, apply_changes: Callable[[DataFrame, list[str], int], None]
 ) -> StreamingQuery:
-    """Start streams that share their batches, calling ``apply_batch(*rows_of_each, batch_id)``.
+    """Start a stream of :func:`current_records`, calling ``apply_changes(rows, months, batch_id)``.
 
-    After a stop, Spark may hand over the last batch again, with the same rows and id.
+    ``rows`` are the records that the batch bears on, and ``months`` all those in which they are or
+    were stored. After a stop, Spark may hand over the last batch again, with the same rows and id.
     """
-    slots = [f"stream_{number}" for number in range(len(streams))]
-    records = (stream.select(F.struct("*").alias(slot)) for slot, stream in zip(slots, streams))
 
-    def apply_to_parts(batch: DataFrame, batch_id: int) -> None:
-        parts = (batch.where(F.col(slot).isNotNull()).select(f"{slot}.*") for slot in slots)
-        apply_batch(*parts, batch_id)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        rows, seen = materialize_measured(batch, months=F.collect_set(F.sort_array("months")))
+        apply_changes(rows.drop("months"), sorted(set().union(*seen["months"])), batch_id)
 
-    return resumable(stacked(*records), store, name, every).foreachBatch(apply_to_parts).start()
+    return writer.outputMode("update").foreachBatch(apply_batch).start()

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.operators import catalogue
+from minutebook.operators.keyed import last_per_key, stacked
 from minutebook.session import side_by_side
 from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import pages
-from minutebook.streaming.batches import for_each_batch
-from minutebook.streaming.state import LatestRows
+from minutebook.streaming.batches import resumable
 
 
 class DimensionUpserts:
@@ -24,28 +24,30 @@ class DimensionUpserts:
         self._store = store
         self._workspaces = materialize(catalogue.owned_workspaces(client_orgs, directory))
         self._quarantine = store.table("live_dimension_quarantine")
-        self.rows = LatestRows(store.table("live_dimension"), "process_id", pages.LANDING_ORDER)
+        self._rows = store.table("live_dimension")
 
     def start(
         self, responses: DataFrame, dim_processes: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume. The first start copies ``dim_processes``, ranked below any upsert."""
-        if not self.rows.table.exists():
+        if not self._rows.exists():
             null = F.lit(None)
             unranked = {"response_id": null.cast("bigint"), "position": null.cast("int")}
-            self.rows.put(dim_processes.withColumns(unranked))
+            self._rows.replace(dim_processes.withColumns(unranked))
         listed = pages.of_endpoint(responses, *catalogue.LISTS)
-        return for_each_batch(self._store, "dimension_upserts", self._apply, [listed], every)
+        writer = resumable(listed, self._store, "dimension_upserts", every)
+        return writer.foreachBatch(self._apply).start()
 
     def dimension(self) -> DataFrame:
-        return self.rows.read().select(catalogue.DIMENSION_COLUMNS)
+        return self._rows.read().select(catalogue.DIMENSION_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         return self._quarantine.read()
 
     def _apply(self, responses: DataFrame, batch_id: int) -> None:
+        versions = stacked(self._rows.read(), catalogue.page_upserts(responses, self._workspaces))
         side_by_side(
             self._store.spark,
-            lambda: self.rows.upsert(catalogue.page_upserts(responses, self._workspaces), batch_id),
+            lambda: self._rows.replace(last_per_key(versions, ["process_id"], pages.LANDING_ORDER)),
             lambda: self._quarantine.append(pages.bad_responses(responses), batch_id),
         )

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutebook.functions.dates import utc_month
+from minutebook.folders import Folder
 from minutebook.functions.text import text_or
 from minutebook.operators import runs
 from minutebook.operators.history import RUN_COLUMNS
-from minutebook.operators.keyed import join_grouped, stacked
+from minutebook.operators.keyed import stacked, summed
+from minutebook.sinks.months import UNDATED, MonthlyRows, start_month
 from minutebook.sinks.store import Store
-from minutebook.streaming.batches import for_each_batch
-from minutebook.streaming.state import LatestRows, Ledger, MonthlyTotals, months_of
+from minutebook.streaming.batches import current_records, for_each_change, resumable
+
+# Where a run is stored while only its steps have arrived.
+_AWAITED = "awaited"
 
 
 class RunLanding:
@@ -19,61 +22,83 @@ class RunLanding:
 
     def __init__(self, store: Store):
         self._store = store
-        self.runs = LatestRows(store.table("landed_runs"), "id", ["fetched_at"])
+        self._runs = MonthlyRows(store, "landed_runs")
 
     def start(self, process_runs: DataFrame, every: str | None = None) -> StreamingQuery:
-        flat = runs.flat_process(process_runs).select(*RUN_COLUMNS, "fetched_at")
-        return for_each_batch(self._store, "run_landing", self.runs.upsert, [flat], every)
+        copies = runs.flat_process(process_runs).select(*RUN_COLUMNS, "fetched_at", start_month())
+        writer = resumable(current_records(copies, ["id"]), self._store, "run_landing", every)
+        return for_each_change(writer, lambda rows, months, _: self._runs.upsert(rows, months))
+
+    def runs(self) -> DataFrame:
+        return self._runs.read().select(*RUN_COLUMNS, "fetched_at")
 
 
 class RunMinutes:
-    """Keeps runs, steps and minutes per workspace, process and month.
+    """Keeps runs, steps and minutes per workspace, process and month, with two streams in a row.
 
-    Steps are summed per run whether or not the run has arrived. When it does, or when a newer copy
-    moves it to another month, its whole sum goes with it.
+    The first keeps each step's latest copy, and logs what a batch adds to each run or takes back.
+    The second sums that log per run, whether or not the run has arrived. When it does, or when a
+    newer copy moves it to another month, its whole sum goes with it.
     """
 
-    _KEYS = ("workspace_id", "process_id", "month")
-
     def __init__(self, store: Store):
         self._store = store
-        self._steps = Ledger(store.table("run_minutes_steps"))
-        self._runs = Ledger(store.table("run_minutes_runs"), sums=["steps", "minutes"])
-        self._totals = MonthlyTotals(store.table("run_minutes", "month"), self._KEYS, count="runs")
+        self._steps = MonthlyRows(store, "run_minutes_steps")
+        self._runs = MonthlyRows(store, "run_minutes_runs")
+        self._totals = store.table("run_minutes", "month")
+        self._log = Folder(store.spark, store.path("run_minutes_changes"))
 
     def start(
         self, process_runs: DataFrame, step_runs: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        run_copies = process_runs.select(
-            "id",
-            "fetched_at",
-            "workspace_id",
-            text_or("process.id").alias("process_id"),
-            utc_month("started_at").alias("month"),
-        )
-        step_copies = step_runs.select(
-            "id", "fetched_at", "process_run_id", runs.record_minutes().alias("minutes")
-        )
-        streams = [run_copies, step_copies]
-        return for_each_batch(self._store, "run_minutes", self._apply, streams, every)
+        """Start both streams and return the second. Without ``every`` the first ends before it.
+
+        With ``every`` both keep running, so watch them with ``spark.streams.awaitAnyTermination``.
+        """
+        minutes = runs.record_minutes().alias("minutes")
+        step_copies = step_runs.select("id", "fetched_at", "process_run_id", minutes, start_month())
+        steps = resumable(current_records(step_copies, ["id"]), self._store, "step_changes", every)
+        first = for_each_change(steps, self._apply_steps)
+        if not every:
+            first.awaitTermination()
+
+        process_id = text_or("process.id").alias("process_id")
+        copies = process_runs.select("id", "fetched_at", "workspace_id", process_id, start_month())
+        metered = current_records(stacked(copies, self._changes()), ["id"], ["steps", "minutes"])
+        return for_each_change(resumable(metered, self._store, "run_minutes", every), self._apply)
 
     def process_minutes(self) -> DataFrame:
-        return self._totals.table.read()
+        return self._totals.read()
 
     def waiting_steps(self) -> DataFrame:
         """The steps whose run has not arrived."""
-        awaited = self._runs.current().where(F.col("fetched_at").isNull())
-        run_ids = awaited.select(F.col("id").alias("process_run_id"))
-        return join_grouped(self._steps.current(), run_ids, "process_run_id", "left_semi")
-
-    def _apply(self, run_copies: DataFrame, step_copies: DataFrame, batch_id: int) -> None:
-        sign = F.col("sign")
-        minutes = (sign * F.col("minutes")).alias("minutes")
-        step_amounts = self._steps.update(step_copies, batch_id).select(
-            F.col("process_run_id").alias("id"), sign.alias("steps"), minutes
-        )
-        changed_runs = self._runs.update(stacked(run_copies, step_amounts), batch_id)
-        amounts = changed_runs.where(F.col("month").isNotNull()).select(
-            *self._KEYS, sign.alias("runs"), (sign * F.col("steps")).alias("steps"), minutes
+        run_ids = self._runs.table.read([_AWAITED]).select(F.col("id").alias("process_run_id"))
+        return self._steps.read().join(run_ids, "process_run_id", "left_semi")
+
+    def _changes(self) -> DataFrame:
+        """The log as a stream. A replayed batch may log its rows again, and they count once."""
+        self._log.create()
+        schema = "id string, steps bigint, minutes bigint, batch_id bigint"
+        logged = self._store.spark.readStream.schema(schema).parquet(self._log.path)
+        once = logged.dropDuplicates(["id", "batch_id"]).drop("batch_id")
+        return once.withColumn("month", F.lit(_AWAITED))
+
+    def _apply_steps(self, steps: DataFrame, months: list[str], batch_id: int) -> None:
+        def signed(rows: DataFrame, sign: int) -> DataFrame:
+            amounts = rows.select("process_run_id", F.lit(sign), sign * F.col("minutes"))
+            return amounts.toDF("id", "steps", "minutes")
+
+        both = stacked(signed(steps, 1), signed(self._steps.replaced_by(steps, months), -1))
+        changes = summed(both, ["id"]).where("steps <> 0 OR minutes <> 0")
+        # The log comes first: once the steps are stored, a replay finds nothing left to log.
+        logged = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        logged.write.parquet(self._log.path, mode="append")
+        self._steps.upsert(steps, months)
+
+    def _apply(self, metered: DataFrame, months: list[str], batch_id: int) -> None:
+        self._runs.upsert(metered, months)
+        dated = [month for month in months if month not in (UNDATED, _AWAITED)]
+        counted = self._runs.table.read(dated).select(
+            "workspace_id", "process_id", "month", F.lit(1).alias("runs"), "steps", "minutes"
         )
-        self._totals.add(amounts, months_of(amounts), batch_id)
+        self._totals.replace_partitions(summed(counted, counted.columns[:3]), dated)

@@ -6,66 +6,66 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from minutebook.functions.dates import month_key, utc_date
+from minutebook.functions.dates import utc_date
 from minutebook.operators import crm, runs
 from minutebook.operators.clients import for_clients
 from minutebook.operators.keyed import stacked, summed
-from minutebook.session import side_by_side
+from minutebook.sinks.months import UNDATED, MonthlyRows, start_month
 from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
-from minutebook.streaming.batches import for_each_batch
-from minutebook.streaming.state import Ledger, MonthlyTotals, months_of
+from minutebook.streaming.batches import current_records, for_each_change, resumable
 
 
 class _ClientDays(ABC):
-    """Keeps records and minutes per client and day, and a second table made from each month."""
+    """Keeps records and minutes per client and day, and a second table made from each month.
+
+    A batch works its months out afresh from their stored records, so applying it twice is harmless.
+    """
 
     def __init__(self, store: Store, name: str, clients: DataFrame):
         self._store = store
         self._name = name
         self._clients = clients
-        self._steps = Ledger(store.table(f"{name}_steps"))
-        self._assistant_runs = Ledger(store.table(f"{name}_assistant_runs"))
-        self._days = MonthlyTotals(
-            store.table(f"{name}_days", "month"), ["client_number", "month", "day"], count="records"
-        )
+        self._records = MonthlyRows(store, f"{name}_records", key=["is_step", "id"])
+        self._days = store.table(f"{name}_days", "month")
         self._months = store.table(f"{name}_months", "month")
 
     def start(
         self, step_runs: DataFrame, assistant_runs: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        day, minutes = utc_date("started_at").alias("day"), runs.record_minutes().alias("minutes")
-        columns = ["id", "fetched_at", "workspace_id", day, minutes]
-        streams = [step_runs.select(columns), assistant_runs.select(columns)]
-        return for_each_batch(self._store, self._name, self._apply, streams, every)
-
-    def _apply(self, steps: DataFrame, assistant_runs: DataFrame, batch_id: int) -> None:
-        changed_steps, changed_runs = side_by_side(
-            self._store.spark,
-            lambda: self._steps.update(steps, batch_id),
-            lambda: self._assistant_runs.update(assistant_runs, batch_id),
+        copies = stacked(_metered(step_runs, is_step=True), _metered(assistant_runs, is_step=False))
+        records = current_records(copies, self._records.key)
+        return for_each_change(resumable(records, self._store, self._name, every), self._apply)
+
+    def _apply(self, records: DataFrame, months: list[str], batch_id: int) -> None:
+        self._records.upsert(records, months)
+        dated = [month for month in months if month != UNDATED]
+        by_workspace = (
+            self._records.table.read(dated)
+            .groupBy("workspace_id", "month", "day")
+            .agg(
+                F.count("*").alias("records"),
+                runs.minutes_where(F.col("is_step")).alias("step_minutes"),
+                runs.minutes_where(~F.col("is_step")).alias("assistant_minutes"),
+            )
         )
-        amounts = stacked(
-            _amounts(changed_steps, "step_minutes"), _amounts(changed_runs, "assistant_minutes")
-        ).fillna(0)
-        month = month_key("day").alias("month")
-        months = months_of(amounts.select("day").distinct().select(month))
-
-        by_workspace = summed(amounts, ["workspace_id", "day"]).select("*", month)
-        self._days.add(for_clients(by_workspace, self._clients), months, batch_id)
-        whole_months = self._from_days(self._days.table.read(months))
-        self._months.replace_partitions(whole_months, months, batch_id)
+        self._days.replace_partitions(for_clients(by_workspace, self._clients), dated)
+        self._months.replace_partitions(self._from_days(self._days.read(dated)), dated)
 
     @abstractmethod
     def _from_days(self, days: DataFrame) -> DataFrame:
         """The second table's rows, with their ``month``, from all the days of some months."""
 
 
-def _amounts(changed: DataFrame, minutes_name: str) -> DataFrame:
-    """What each changed record adds to its day, or takes back."""
-    sign = F.col("sign")
-    return changed.where(F.col("day").isNotNull()).select(
-        "workspace_id", "day", sign.alias("records"), (sign * F.col("minutes")).alias(minutes_name)
+def _metered(copies: DataFrame, is_step: bool) -> DataFrame:
+    return copies.select(
+        F.lit(is_step).alias("is_step"),
+        F.col("id").cast("string"),
+        "fetched_at",
+        "workspace_id",
+        utc_date("started_at").alias("day"),
+        runs.record_minutes().alias("minutes"),
+        start_month(),
     )
 
 
@@ -76,7 +76,7 @@ class DailyUsage(_ClientDays):
         super().__init__(store, "live_usage", client_orgs)
 
     def daily(self) -> DataFrame:
-        return self._days.table.read().drop("month")
+        return self._days.read().drop("month")
 
     def monthly(self) -> DataFrame:
         return self._months.read()

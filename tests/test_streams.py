@@ -14,10 +14,9 @@ from minutebook.sources.tables import arriving
 from minutebook.streaming.dimension import DimensionUpserts
 from minutebook.streaming.outbox import InvoiceOutbox
 from minutebook.streaming.runs import RunLanding, RunMinutes
-from minutebook.streaming.state import Ledger
 from minutebook.streaming.usage import AllowanceAlerts, DailyUsage
 from tests.support.compare import by_key, rows, values
-from tests.support.files import frame, write_rows
+from tests.support.files import write_rows
 from tests.support.records import (
     assistant_run,
     catalogue_page,
@@ -61,10 +60,36 @@ def test_an_older_copy_that_lands_later_replaces_nothing(deliver, store):
         landing.start,
         process_runs=[run("a", None, fetched=LATER), run("b", state="new", fetched=EARLIER)],
     )
-    current = {"a": "completed", "b": "completed"}
-    assert by_key(landing.runs.read(), "id", "state") == current
-    landing.runs.compact()
-    assert by_key(store.read("landed_runs"), "id", "state") == current
+    assert by_key(landing.runs(), "id", "state") == {"a": "completed", "b": "completed"}
+
+
+def test_a_small_batch_reads_and_rewrites_no_other_month(deliver, store):
+    minutes = RunMinutes(store)
+    old_step = step(1, "old", 60.0, "2023-10-05")
+    deliver(minutes.start, process_runs=[run("old", "2023-10-05")], step_runs=[old_step])
+
+    # Deliberately spoilt for the test, so that reading any file of that month would fail.
+    october = {file: file.read_bytes() for file in Path(store.root).rglob("month=2023-10/part-*")}
+    for file in october:
+        file.write_bytes(b"unreadable")
+    deliver(minutes.start, process_runs=[run("new")], step_runs=[step(2, "new", 61.0)])
+    assert set(Path(store.root).rglob("month=2023-10/part-*")) == october.keys() and october
+
+    for file, content in october.items():
+        file.write_bytes(content)
+    assert by_key(minutes.process_minutes(), "month", "minutes") == {"2023-10": 1, "2024-01": 2}
+
+
+def test_step_changes_that_are_logged_twice_count_once(deliver, store, monkeypatch):
+    def fail(*_):
+        raise OSError("storage is gone")
+
+    minutes = RunMinutes(store)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
+        patch.setattr(Table, "replace_partitions", fail)
+        deliver(minutes.start, process_runs=[run("r")], step_runs=[step(1, "r", 61.0)])
+    deliver(minutes.start, process_runs=[], step_runs=[])
+    assert rows(minutes.process_minutes(), "runs", "steps", "minutes") == [(1, 1, 2)]
 
 
 def test_steps_wait_for_their_run_and_move_with_it(deliver, store):
@@ -165,19 +190,3 @@ def test_an_invoice_is_queued_once_even_if_back_dated(deliver, store, ids_may_re
     ]
     held = by_key(outbox.held_back(), "id", "held")
     assert held == {"zero": "Zero Amount", "exempt": "Excluded - Do Not Send"}
-
-
-def test_a_ledger_reports_the_same_changes_on_replay_and_survives_compaction(spark, store):
-    table = store.table("ledger")
-    ledger = Ledger(table, sums=["total"], compact_at=2)
-
-    def update(batch_id, *arrived):
-        batch = frame(spark, "id int, fetched_at int, name string, total bigint", arrived)
-        return rows(ledger.update(batch, batch_id), "sign", "name", "total")
-
-    assert update(0, (1, 5, "first", 1), (2, 5, "other", 0)) == [(1, "first", 1), (1, "other", 0)]
-    assert update(1, (1, 4, "older", 0)) == []
-    for _ in range(2):
-        assert update(2, (1, 6, "newer", 2)) == [(-1, "first", 1), (1, "newer", 3)]
-    assert len(table.live_folders()) == 2
-    assert rows(ledger.current()) == [(1, 6, "newer", 3), (2, 5, "other", 0)]
