@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# Date, time and zone, each with or without separators.
+_ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -41,7 +44,8 @@ def iso_instant(text: Column) -> Column:
 
     A bare cast would also take ``now``, ``2024`` and times without a zone.
     """
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    extended = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7\\0$8")
+    with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
     return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp_ltz"))
 
 

@@ -10,6 +10,8 @@ from minutebook.operators.keyed import stacked
 
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
+# A step this long outlasts every date, so a longer one overlaps no more, and its end fits 64 bits.
+_ENDLESS_SECONDS = 1e12
 # 2**14 registers give a standard error of 0.8 percent in at most 16 KiB per sketch.
 _SKETCH_BITS = 14
 
@@ -22,7 +24,7 @@ def peak_concurrency(step_runs: DataFrame) -> DataFrame:
     """
     steps = runs.started(runs.current_copies(step_runs)).where(F.col("duration") > 0)
     start = F.unix_micros("started_at")
-    end = start + F.ceil("duration") * _MICROS_PER_SECOND
+    end = start + F.ceil(F.least("duration", F.lit(_ENDLESS_SECONDS))) * _MICROS_PER_SECOND
     changes = (
         steps.select("workspace_id", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)))
         .toDF("workspace_id", "at", "change")

@@ -142,7 +142,7 @@ def rounding_uplift(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame:
 
     Durations are taken as decimals first, so that the sums are exact in any order.
     """
-    seconds = F.col("duration").cast("decimal(18,3)")
+    seconds = F.col("duration").cast("decimal(28,3)")
     per_run = (
         runs.current_copies(step_runs)
         .where(F.col("duration") > 0)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.models.usage_forecast import forecast_usage
-from minutebook.operators import load, runs, usage
+from minutebook.operators import load, restatement, runs, usage
 from minutebook.plans.example import RUN_DATE
 from minutebook.sinks.store import Store
 from minutebook.sources.tables import Tables
@@ -53,6 +53,12 @@ def usage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_reconciliation(unattended, tables.usage_exports)
 
 
+def usage_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and corrected records changed each workspace's months after they were billed."""
+    tables = Tables(spark, data_dir)
+    return restatement.restatement(tables.process_runs, tables.step_runs, tables.assistant_runs)
+
+
 def rounding_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many minutes come from rounding up each step rather than each run."""
     tables = Tables(spark, data_dir)

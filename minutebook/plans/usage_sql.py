@@ -3,6 +3,7 @@
 from minutebook.plans.shared_sql import (
     ASSISTANT_RUNS,
     IS_BILLABLE,
+    MINUTES,
     UNATTENDED_RUNS,
     USAGE_LINES,
     current,
@@ -139,3 +140,38 @@ FORECAST_ACTUALS = f"""
            coalesce(sum(minutes) FILTER (month = '2024-01'), 0)::BIGINT AS last_minutes,
            coalesce(sum(minutes) FILTER (month = '2024-02'), 0)::BIGINT AS actual_minutes
     FROM {ALL_RUNS} GROUP BY 1 HAVING min(started_at) < '2024-02-01'"""
+
+
+def _viewed(table: str) -> str:
+    return f"""(
+        SELECT * FROM views JOIN {table} ON is_current OR timezone('UTC', fetched_at) <= closes
+        QUALIFY row_number() OVER (
+            PARTITION BY month, is_current, id ORDER BY fetched_at DESC) = 1)"""
+
+
+_START_MONTH = "strftime(timezone('UTC', started_at), '%Y-%m')"
+USAGE_RESTATEMENT = f"""
+    WITH views AS (
+        SELECT month, unnest([false, true]) AS is_current,
+               (month || '-04 10:00:00')::TIMESTAMP + INTERVAL 1 MONTH AS closes
+        FROM (SELECT {_START_MONTH} AS month FROM process_runs
+              UNION SELECT {_START_MONTH} FROM assistant_runs)),
+    viewed AS (
+        SELECT workspace_id, month, is_current, 'unattended' AS kind, id, coalesce(total, 0) AS used
+        FROM {_viewed("process_runs")}
+        LEFT JOIN (SELECT month, is_current, process_run_id AS id, sum({MINUTES}) AS total
+                   FROM {_viewed("step_runs")} GROUP BY 1, 2, 3) USING (month, is_current, id)
+        WHERE month = {_START_MONTH}
+        UNION ALL
+        SELECT workspace_id, month, is_current, 'assistant', id, {MINUTES}
+        FROM {_viewed("assistant_runs")} WHERE month = {_START_MONTH})
+    SELECT workspace_id, month, coalesce(sum(was), 0)::BIGINT AS closed_minutes,
+           coalesce(sum(now), 0)::BIGINT AS current_minutes,
+           current_minutes - closed_minutes AS difference,
+           count(*) FILTER (was IS NULL) AS added_runs,
+           count(*) FILTER (now IS NULL) AS removed_runs,
+           count(*) FILTER (was <> now) AS changed_runs
+    FROM (SELECT workspace_id, month, max(used) FILTER (NOT is_current) AS was,
+                 max(used) FILTER (is_current) AS now
+          FROM viewed GROUP BY workspace_id, month, kind, id)
+    GROUP BY 1, 2"""

@@ -68,6 +68,8 @@ def test_an_instant_needs_a_zone(check, configure, default_type):
         "2024-01-31T23:30:00-01:00": datetime(2024, 2, 1, 0, 30),
         "2024-01-31T23:30+0530": datetime(2024, 1, 31, 18),
         "2024-02-01T00:00:00.5Z": datetime(2024, 2, 1, microsecond=500_000),
+        "2024-01-10T10:00:00,5Z": datetime(2024, 1, 10, 10, microsecond=500_000),
+        "20240110T100000Z": datetime(2024, 1, 10, 10),
     }
     unreadable = ["2024-02-01T00:00:00", "2024-02-30T00:00:00Z", "2024", "now", "", None]
     check(dates.iso_instant, readable | dict.fromkeys(unreadable))

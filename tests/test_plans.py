@@ -28,16 +28,30 @@ def queries_and_sql():
 STATED = [pytest.param(query, sql, id=query.__name__) for query, sql in queries_and_sql() if sql]
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every DataFrame that is written during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return plans
+
+
 def test_only_the_known_queries_lack_sql():
     assert {query.__name__ for query, sql in queries_and_sql() if not sql} == WITHOUT_SQL
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query_matches_its_sql_without_pairing_all_rows(spark, data_dir, query, sql):
+def test_query_matches_its_sql_without_pairing_all_rows(spark, data_dir, written_plans, query, sql):
     result = query(spark, data_dir)
     assert_matches_sql(result, data_dir, sql)
-    assert "NestedLoopJoin" not in plan_text(result)
-    assert "CartesianProduct" not in plan_text(result)
+    for plan in [plan_text(result), *written_plans]:
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_invoice_documents_hold_the_stated_members(spark, data_dir):
