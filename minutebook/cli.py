@@ -8,25 +8,19 @@ import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from minutebook import options
 from minutebook.folders import Folder
-from minutebook.functions.text import parse_comma_list
-from minutebook.jobs import billing, digest, sending, sync
+from minutebook.jobs import billing, digest, loading, month_end, sending, sync
 from minutebook.operators.invoicing import is_invoiced
 from minutebook.operators.sending import ERROR, SENT
-from minutebook.periods import BillingPeriod, previous_month
+from minutebook.periods import USAGE_PREFIX
 from minutebook.session import build_session
-from minutebook.settings import (
-    BillingSettings,
-    ClientRange,
-    DigestSettings,
-    SendSettings,
-    WriteSwitches,
-)
+from minutebook.settings import WriteSwitches
 from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import usage_files
@@ -61,16 +55,14 @@ def _counted(rows: DataFrame, done: Column, problem: Column) -> JobResult:
 
 def _create_invoices(tables: Tables, store: Store, args: argparse.Namespace) -> JobResult:
     """meter all clients and bill a month"""
-    reference_date = args.reference_date or previous_month(args.run_date)
-    settings = BillingSettings(
-        BillingPeriod(reference_date, aligned=args.aligned),
-        invoice_month=args.run_date,
-        clients=ClientRange(args.lower_client, args.upper_client),
-        net_terms_clients=args.net_terms,
-    )
-    if args.usage_folder:
-        lines = usage_files.read_folder(tables.spark, args.usage_folder, settings.period)
-        tables = Tables(tables.spark, tables.data_dir, usage_exports=materialize(lines))
+    settings = options.billing_settings(args)
+    if args.load_landed:
+        tables = month_end.load_landed(tables, store, args.usage_folder, args.usage_prefix)
+    else:
+        tables = loading.with_loaded(tables, store)
+        if folder := args.usage_folder:
+            lines = usage_files.read_folder(store.spark, folder, settings.period, args.usage_prefix)
+            tables = tables.replacing(usage_exports=materialize(lines))
     switches = WriteSwitches(args.write_invoices, args.write_files, args.update_crm)
     bills = billing.run_billing(tables, store, settings, switches, args.redo, _termination.is_set)
     return _counted(bills, is_invoiced(), ~is_invoiced())
@@ -78,10 +70,7 @@ def _create_invoices(tables: Tables, store: Store, args: argparse.Namespace) ->
 
 def _send_invoices(tables: Tables, store: Store, args: argparse.Namespace) -> JobResult:
     """queue the day's invoices and report to the bookkeeper"""
-    settings = SendSettings(
-        args.run_date, args.sender, args.bookkeeper, args.exclude, args.template
-    )
-    statuses = sending.send_invoices(tables, store, settings)
+    statuses = sending.send_invoices(tables, store, options.send_settings(args))
     return _counted(statuses, F.col("status") == SENT, F.col("status").startswith(ERROR))
 
 
@@ -95,9 +84,9 @@ def _sync_processes(tables: Tables, store: Store, args: argparse.Namespace) -> J
 
 def _digest(tables: Tables, store: Store, args: argparse.Namespace) -> JobResult:
     """list last month's merged pull requests and add them to the archive page"""
-    settings = DigestSettings(args.run_date, args.sender, args.recipients, args.branch)
+    settings = options.digest_settings(args)
     lines = digest.write_digest(tables, store, settings)
-    digest.archive_digest(tables, store, settings)
+    digest.archive_digest(tables, store, settings, args.app_page)
     return JobResult("succeeded", lines.count())
 
 
@@ -109,13 +98,7 @@ JOBS = {
 }
 
 
-def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-
-
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    now = datetime.now(timezone.utc)
     parser = argparse.ArgumentParser(prog="minutebook", description=__doc__)
     parser.set_defaults(actions=[])
 
@@ -126,30 +109,19 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     option = parser.add_argument_group("all jobs").add_argument
     option("--data", required=True, help="folder of the input tables")
     option("--out", required=True, help="folder of the stored outputs")
-    option("--run-date", type=date.fromisoformat, default=now.date(), help="default: today, UTC")
     option("--name", help="name of this call in the run log; default: the action")
+    options.add_settings(parser)
 
-    option = parser.add_argument_group("billing").add_argument
-    option("--reference-date", type=date.fromisoformat, help="default: first of last month")
+    option = parser.add_argument_group("what the jobs read and store").add_argument
     option("--usage-folder", help="read the provider's CSV files there, not usage_exports")
-    option("--lower-client", type=int, default=ClientRange.lower, help="lowest client number")
-    option("--upper-client", type=int, help="first client number that is left out")
-    option("--net-terms", type=parse_comma_list, default=(), help="clients with a month to pay")
-    option("--aligned", action="store_true", help="bill assistant runs of the usage file's month")
+    option("--usage-prefix", default=USAGE_PREFIX, help="what their names have before the year")
+    option("--load-landed", action="store_true", help="first store those files and new polls")
     option("--write-invoices", action="store_true", help="store invoices and attachment links")
     option("--write-files", action="store_true", help="store reports and exports")
     option("--update-crm", action="store_true", help="store the new usage counters")
     option("--client-folders", action="store_true", help="give each client's files a folder")
     option("--redo", action="store_true", help="replace what the period already has")
-
-    option = parser.add_argument_group("sending, sync and digest").add_argument
-    option("--sender", default="", help="address that mails come from")
-    option("--bookkeeper", default="", help="address that gets the daily summary")
-    option("--exclude", type=parse_comma_list, default=(), help="customers that get no invoice")
-    option("--template", help="text file with the daily summary's template")
-    option("--synced-at", type=_instant, default=now, help="time stamp of the sync; default: now")
-    option("--recipients", type=parse_comma_list, default=(), help="addresses for the digest")
-    option("--branch", default=DigestSettings.branch, help="branch that the digest covers")
+    option("--app-page", action="store_true", help="also keep the digest's full page by app")
     return parser.parse_args(argv)
 
 

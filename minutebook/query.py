@@ -1,6 +1,7 @@
 """Run one ready-made query and show or store its rows. Without a name, list them all.
 
-Queries that take dates or lists use the worked example; call them from Python to choose others.
+A query gets its dates and lists from the same options as the scheduled jobs, so by default it
+covers last month.
 """
 
 import argparse
@@ -9,9 +10,10 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from minutebook import plans
+from minutebook import options, plans
+from minutebook.periods import add_months
 from minutebook.session import build_session
 from minutebook.sinks.store import Store
 
@@ -30,10 +32,28 @@ def ready_made() -> dict[str, Query]:
     }
 
 
-def store_result(spark: SparkSession, query: Query, data_dir: str, out_dir: str) -> DataFrame:
-    """Store a query's rows as ``<name>_result``, beside any tables that it writes itself."""
-    options = {"out_dir": out_dir} if "out_dir" in inspect.signature(query).parameters else {}
-    return Store(spark, out_dir).save(f"{query.__name__}_result", query(spark, data_dir, **options))
+def arguments_for(query: Query, args: argparse.Namespace) -> dict[str, object]:
+    """The values that the options give to a query's parameters, by their names or types."""
+    billing = options.billing_settings(args)
+    this_month = args.run_date.replace(day=1)
+    by_name = {
+        "out_dir": args.out,
+        "limits": billing.clients,
+        "excluded": args.exclude,
+        "template_path": args.template,
+        "periods": (billing.period.key,),
+        "first": add_months(this_month, 1),
+        **dict.fromkeys(("synced_at", "moment"), args.synced_at),
+        **dict.fromkeys(("cutover", "train_before"), billing.period.reference_date),
+        **dict.fromkeys(("cutoff", "active_since", "month"), this_month),
+    }
+    settings = (billing, options.send_settings(args), options.digest_settings(args))
+    by_type = {type(each): each for each in settings}
+    return {
+        name: by_type[parameter.annotation] if name == "settings" else by_name[name]
+        for name, parameter in inspect.signature(query).parameters.items()
+        if name == "settings" or name in by_name
+    }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,6 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("name", nargs="?", help="the query to run")
     parser.add_argument("--data", help="folder of the input tables")
     parser.add_argument("--out", help="folder to store the rows in; default: show the first few")
+    options.add_settings(parser)
     args, queries = parser.parse_args(argv), ready_made()
 
     if args.name is None:
@@ -50,11 +71,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no query {args.name}; leave out the name to list them")
     elif args.data is None:
         parser.error("a query needs --data")
-    elif args.out is None:
-        queries[args.name](build_session(), args.data).show()
     else:
-        stored = store_result(build_session(), queries[args.name], args.data, args.out)
-        print(f"{stored.count()} rows stored")
+        spark, query = build_session(), queries[args.name]
+        rows = query(spark, args.data, **arguments_for(query, args))
+        if args.out is None:
+            rows.show()
+        else:
+            stored = Store(spark, args.out).save(f"{args.name}_result", rows)
+            print(f"{stored.count()} rows stored")
 
 
 if __name__ == "__main__":

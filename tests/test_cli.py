@@ -9,7 +9,17 @@ from minutebook.cli import JobResult
 from minutebook.jobs import billing, digest
 from minutebook.sources.usage_files import HEADERS
 from tests.support.compare import rows
-from tests.support.records import JANUARY_FILE, client, contract, customer, pull, usage_line, visit
+from tests.support.files import write_rows
+from tests.support.records import (
+    JANUARY_FILE,
+    client,
+    contract,
+    customer,
+    pull,
+    response,
+    usage_line,
+    visit,
+)
 
 
 @pytest.fixture
@@ -51,6 +61,23 @@ def test_billing_can_read_the_providers_own_file(call, tables, store, tmp_path):
     assert rows(invoiced, "period", "total_minutes", "total_amount") == [("2024-01", 104, 1001)]
 
 
+def test_another_month_is_billed_from_prefixed_files_and_stored_runs(call, tables, store, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    (downloads / "usage+7-2024-5.csv").write_text(f"{','.join(HEADERS.values())}\no,A,P,p,100,0\n")
+    polled = {"data": [{"id": "h", "started_at": "2024-05-09T08:00:00Z", "duration": 181}]}
+    page = response("assistant-runs", "w", polled) | {"workspace_id": "w"}
+    write_rows(Path(tables.data_dir, "run_responses.parquet"), "run_responses", [page])
+
+    june = ["--create-invoices", "--run-date=2024-07-02"]
+    loads = ["--load-landed", f"--usage-folder={downloads}", "--usage-prefix=usage+7-"]
+    assert call(tables.data_dir, *june).error_type == "MissingUsageFile"
+    assert call(tables.data_dir, *june, *loads).exit_code == 0
+    assert call(tables.data_dir, *june, "--write-invoices").exit_code == 0
+    invoiced = store.read(billing.BILLS).dropna(subset="total_amount")
+    assert rows(invoiced, "period", "total_minutes", "total_amount") == [("2024-06", 104, 1001)]
+
+
 def test_a_sync_that_misses_a_client_exits_with_one(call, tables):
     result = call(tables.data_dir, "--sync-processes")
     assert (result, result.exit_code) == (JobResult("incomplete", 2, 1), 1)
@@ -85,3 +112,15 @@ def test_a_query_is_stored_beside_its_own_tables(spark, tables, store, monkeypat
     query.main(["customer_match", "--data", tables.data_dir, "--out", store.root])
     assert store.read("customer_match_result").count() == 3
     assert store.read("customer_matches_rejects").count() == 2
+
+
+def test_a_query_takes_its_month_and_range_from_the_options(spark, make_tables, store, monkeypatch):
+    monkeypatch.setattr(query, "build_session", lambda: spark)
+    tables = make_tables(
+        client_orgs=[client("10001"), client("10002")],
+        usage_exports=[usage_line("1"), usage_line("6", file="account-usage-2024-5.csv")],
+    )
+    options = ["--run-date=2024-07-02", "--lower-client=10002"]
+    query.main(["billed_minutes", "--data", tables.data_dir, "--out", store.root, *options])
+    stored = store.read("billed_minutes_result")
+    assert rows(stored, "client_number", "total_minutes") == [("10002", 6)]
