@@ -112,9 +112,9 @@ def invoice_run_batches(
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     for batch in batches:
-        billing.run_billing(tables, store, replace(settings, clients=batch), ALL_WRITES)
+        billing.run_billing(tables, store, settings.for_batch(batch), ALL_WRITES)
     redone, net_terms = correction
-    corrected = replace(settings, clients=redone, net_terms_clients=net_terms)
+    corrected = replace(settings.for_batch(redone), net_terms_clients=net_terms)
     billing.run_billing(tables, store, corrected, WriteSwitches(crm=True), redo=True)
     billing.run_billing(tables, store, corrected, ALL_WRITES)
     return billing.stored_overview(store, settings.period.key).drop("report_minutes")

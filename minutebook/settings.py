@@ -1,6 +1,6 @@
 """The parameters of the jobs. They hold no credentials."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
@@ -43,6 +43,12 @@ class BillingSettings:
         period = BillingPeriod(reference_date or previous_month(run_date), aligned)
         return cls(period, invoice_month=run_date, **others)
 
+    def for_batch(self, batch: ClientRange) -> Self:
+        """The same run, for only those of its clients that are in the batch's range too."""
+        uppers = [upper for upper in (self.clients.upper, batch.upper) if upper is not None]
+        lower, upper = max(self.clients.lower, batch.lower), min(uppers, default=None)
+        return replace(self, clients=replace(self.clients, lower=lower, upper=upper))
+
 
 @dataclass(frozen=True)
 class WriteSwitches:
