@@ -23,7 +23,8 @@ class Permuter:
         The cipher puts the range in a secret order, and a value moves on to the next valid one in
         that order. A plain encryption would leave a value in place now and then.
         """
-        secret = hashlib.shake_256(b"%d:%b:%b:%x" % (len(self.key), self.key, domain.encode(), size))
+        seed = b"%d:%b:%b:%x" % (len(self.key), self.key, domain.encode(), size)
+        secret = hashlib.shake_256(seed)
         place = _encrypt(secret, value, size, range(_ROUNDS), 1)
         while True:
             place = (place + (-1 if self.backwards else 1)) % size

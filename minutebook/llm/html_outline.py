@@ -88,7 +88,7 @@ def outline(html: str) -> list[Node]:
 
 
 class _Reader:
-    """Keeps the open elements, each with the block that it is or lies in and whether it is muted."""
+    """Keeps the open elements, each with its nearest block and whether it is muted."""
 
     def __init__(self):
         self.nodes = [Node("html", None)]

@@ -2,8 +2,8 @@
 
 Lines are parsed as log messages are, by a tree of fixed depth: the first level is a line's token
 count and the next are its leading tokens. Within a leaf, a position where few lines agree is a
-variable field. The tree is never built in one place: a line's path is its grouping key, and a leaf's
-templates follow from counts, so no leaf has to fit a task and the order of lines does not matter.
+variable field. The tree is never built in one place: a line's path is its grouping key, and a
+leaf's templates follow from counts, so no leaf has to fit a task and no order of lines matters.
 """
 
 import re
@@ -55,9 +55,9 @@ def drop_recurring_lines(
     With ``keep_first`` a template stays in the text of the smallest id that has it, so that no
     passage leaves the corpus altogether. Equal texts always stay equal.
 
-    Lines end at a line feed. Blank lines stay, a null text stays null, and a text that loses all its
-    lines is empty. Rows may be repeated or have a null id. Other columns are passed on, except one
-    named ``n_dropped_lines``, which is replaced.
+    Lines end at a line feed. Blank lines stay, a null text stays null, and a text that loses all
+    its lines is empty. Rows may be repeated or have a null id. Other columns are passed on, except
+    one named ``n_dropped_lines``, which is replaced.
     """
     lines = recurring_lines(documents, tree)
     dropped = (
@@ -119,7 +119,7 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
 def _parsed_lines(
     texts: DataFrame, tree: TemplateTree, sieve: np.ndarray | None = None
 ) -> DataFrame:
-    """The ``leaf`` of every line; or, given a sieve, also the ``shape`` of the lines that pass it."""
+    """The ``leaf`` of every line; given a sieve, leaf and ``shape`` of the lines that pass it."""
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,8 @@ def _templates(shapes: DataFrame, leaves: DataFrame, tree: TemplateTree) -> Data
         tokens, "constants", lambda token, some: F.when(F.array_contains(some, token), token)
     )
     enough = F.greatest(F.size("kept") * tree.similarity, F.lit(tree.leading_tokens + 2))
-    template = F.when(F.size(F.array_compact("kept")) >= enough, F.array_join("kept", " ", WILDCARD))
+    generalised = F.array_join("kept", " ", WILDCARD)
+    template = F.when(F.size(F.array_compact("kept")) >= enough, generalised)
     return (
         salted_lookup(shapes, constants, "leaf", spread_by="shape")
         .select("shape", kept.alias("kept"))

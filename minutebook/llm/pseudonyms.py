@@ -57,7 +57,7 @@ def pseudonymize(documents: DataFrame, key: bytes, undo: bool = False) -> DataFr
 
     A span is a ``kind``, a ``start`` in code points from 0 and a ``length``. ``undo`` applies the
     inverse permutations. A null or empty text stays as it is and has no spans. Each row gives one
-    row, repeated or not. Other columns are passed on, except one named ``spans``, which is replaced.
+    row, repeated or not. Other columns are passed on, but one named ``spans`` is replaced.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
@@ -193,7 +193,8 @@ def _date(value: str, permuter: Permuter) -> str | None:
         return other.month < 10, other.day < 10, other.day < 13
 
     days = (day - _FIRST_DAY).days
-    moved = _FIRST_DAY + timedelta(permuter.number("date", days, _DAYS, lambda d: form(d) == form(days)))
+    moved_days = permuter.number("date", days, _DAYS, lambda other: form(other) == form(days))
+    moved = _FIRST_DAY + timedelta(moved_days)
     fields = {"y": moved.year, "m": moved.month, "d": moved.day}
     parts[::2] = [
         _MONTHS[moved.month - 1] if part in _MONTHS else f"{fields[field]:0{len(part)}}"

@@ -118,7 +118,7 @@ def score(documents: DataFrame, model: NeighbourModel, neighbours: int = 15) ->
 
 
 def vote_weight(cosine: np.ndarray) -> np.ndarray:
-    """Rises steeply with similarity, so a few close examples of a rare kind outvote distant ones."""
+    """Rises steeply with similarity, so that close examples of a rare kind outvote distant ones."""
     return (cosine / (1.01 - cosine)) ** 4
 
 

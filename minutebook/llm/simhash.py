@@ -36,7 +36,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = [_fingerprint(text, shingle_words) for text in utf8(part["text"])]
-            yield part.drop_columns("text").append_column("fingerprint", pa.array(found, pa.int64()))
+            yield part.drop_columns("text").append_column("fingerprint", pa.array(found))
 
     schema = "doc_id long, text_hash long, fingerprint long"
     rows = keyed_texts(documents).mapInArrow(fingerprinted, schema)

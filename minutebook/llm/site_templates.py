@@ -41,7 +41,7 @@ def main_texts(
     inside: Recurrence = INSIDE_ARTICLE,
     broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """``page_id``, ``url``, the main ``text``, ``n_chars`` and ``n_templates``, the subtrees deleted.
+    """``page_id``, ``url``, the main ``text``, ``n_chars`` and the deleted ``n_templates``.
 
     Blocks come in page order, one per line, with character references decoded and white space made
     single. The hosts' templates are broadcast if they take at most ``broadcast_bytes``, and are

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert without_lines[10] == good[10] and without_lines[11] == prose(11)
     assert without_lines.keys() - distinct.keys() == {22} and len(kept) == len(distinct)
     assert [doc_id for doc_id in private if private[doc_id] != distinct[doc_id]] == [21]
-    assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, "unused").collect()} == {*private}
+    pieces = corpus_pipeline.pack(spark, docs, "unused").collect()
+    assert {piece.doc_id for piece in pieces} == private.keys()
 
 
 def test_stages_that_rewrite_texts_pass_null_and_empty_ones(spark):

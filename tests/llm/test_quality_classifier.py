@@ -18,7 +18,8 @@ def junk(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    documents = frame(spark, [(n, prose(n) if n % 4 else junk(n)) for n in range(60)], clashing=True)
+    rows = [(n, prose(n) if n % 4 else junk(n)) for n in range(60)]
+    documents = frame(spark, rows, clashing=True)
     labels = [(n, int(n % 4 > 0)) for n in range(60)] + [(1, 1), (2, None), (None, 0), (999, 0)]
     return classifier.fit(documents, spark.createDataFrame(labels, LABELS), max_examples=40)
 
@@ -34,7 +35,8 @@ def test_scores_equal_a_vote_taken_one_example_at_a_time(spark, model):
     for number, terms in enumerate(classifier.term_matrix(pa.array(texts))):
         vector = terms @ model.projection
         cosines = [vector @ example / np.linalg.norm(vector) for example in model.examples]
-        weights, labels = zip(*sorted(zip(map(classifier.vote_weight, cosines), model.labels))[-13:])
+        votes = sorted(zip(map(classifier.vote_weight, cosines), model.labels))
+        weights, labels = zip(*votes[-13:])
         vote = np.average(labels, weights=weights)
         assert found[number] == pytest.approx(vote, abs=1e-8)
     assert len(set(found.values())) > 5

@@ -30,7 +30,7 @@ def unmarked_page(text):
         f"<table><tr><td><a href=/>Home</a><td><h1>Title</h1>{ONE}<br>{TWO}<tr><td>{OTHER}</table>",
         f"<article><header><h1>Title</h1></header><div>{ONE}</div><div>{TWO}</div>"
         "<div><a href=/1>Previous</a> <a href=/3>Next</a></div></article>",
-        f"<body class=has-menu><ul><li><a href=/>Home</a></ul>{BODY}<div class=cookieNotice>OK</div>",
+        f"<body class=has-menu><ul><li><a href=/>Home</a></ul>{BODY}<div class=cookieNotice>OK",
         "<div>" * 5000 + BODY,
     ],
     ids=range(10),
@@ -61,7 +61,8 @@ def test_subtrees_go_only_where_they_recur_on_their_own_host(spark, broadcast_by
     rows += [(n, "http://b.example/", unmarked_page("copied")) for n in range(6, 12)]
     pages = spark.createDataFrame(rows, PAGES)
     found = sorted(main_texts(pages, broadcast_bytes=broadcast_bytes).collect())
-    assert [(row.text, row.n_templates) for row in found[:6]] == [(prose(n, 20), 2) for n in range(6)]
+    assert [row.text for row in found[:6]] == [prose(n, 20) for n in range(6)]
+    assert [row.n_templates for row in found] == [2] * 6 + [0] * 6
     assert all(prose("notice", 200) in row.text for row in found[6:])
 
 
