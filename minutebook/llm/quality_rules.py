@@ -4,13 +4,16 @@ Policies and what-if reports then work on the bits alone and never read a text a
 here is built from Spark's own functions, and measuring needs no shuffle.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import IntFlag
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minutebook.functions.text import replace_each
 from minutebook.llm.batches import text_or_empty
 
 
@@ -54,8 +57,6 @@ INSULTS = (
     "worthless",
 )
 
-_SPACE = r"\x20\x09-\x0D"
-
 
 @dataclass(frozen=True)
 class Policy:
@@ -87,26 +88,27 @@ def with_ledger(documents: DataFrame, insults: tuple[str, ...] = INSULTS) -> Dat
     """
     text = text_or_empty("row.text")
     rows = documents.select(F.struct("*").alias("row"))
+    spaced = replace_each(text, dict.fromkeys("\t\n\x0b\x0c\r", " "))
     parts = _computed_once(
         rows,
-        words=F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
+        words=F.array_remove(F.split(spaced, " "), ""),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+        rest=_without_plain_words(spaced),
     )
-    parts = _computed_once(parts, windows=_sorted_windows(F.col("words")))
+    parts = _computed_once(parts, hashed=_hashed_windows(F.col("words")))
+    parts = _computed_once(parts, suspects=_suspect_windows(F.col("words"), F.col("hashed")))
     word_chars = F.length(F.array_join("words", ""))
-    # Small letters, which are most of a text, are cut once; the three counts search what is left.
-    rest = F.array_join(F.regexp_extract_all(text, F.lit(f"[^a-z{_SPACE}]+"), 0), "")
-    parts = _computed_once(parts, chars=word_chars, rest=rest)
+    any_insult = "|".join(map(re.escape, insults)) or "(?!)"
     measures = {
         "n_words": F.size("words"),
-        "word_chars": F.col("chars"),
+        "word_chars": word_chars,
         "n_symbols": F.regexp_count("rest", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("suspects")),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("rest", F.lit(r"\p{Lu}")),
-        "n_letters": F.col("chars") - F.regexp_count("rest", F.lit(r"[^\p{L}\p{M}]")),
-        "n_insults": _listed_words(F.col("words"), insults),
+        "n_letters": word_chars - F.regexp_count("rest", F.lit(r"[^\p{L}\p{M}]")),
+        "n_insults": F.regexp_count(text, F.lit(rf"(?i)\b(?:{any_insult})\b")),
     }
     measured = _computed_once(parts, **{name: m.cast("long") for name, m in measures.items()})
     bits = sum(F.when(F.expr(fails), int(rule)).otherwise(0) for rule, fails in FAILURES.items())
@@ -171,30 +173,48 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(values)))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its place, sorted so that equal windows are neighbours."""
+def _without_plain_words(spaced: Column) -> Column:
+    """A text less its spaces and a-z, which are most of it, for several counts to search."""
+    # Spelled out, the class is one table lookup per character, which a range in a class is not.
+    return F.regexp_replace(spaced, f"[ {ascii_lowercase}]+", "")
+
+
+def _window_at(words: Column, at: Column) -> list[Column]:
+    return [F.get(words, at + step) for step in range(3)]
 
-    def window(word: Column, at: Column) -> Column:
-        joined = F.concat_ws(" ", word, F.get(words, at + 1), F.get(words, at + 2))
-        return F.struct(F.hash(joined).alias("hash"), joined.alias("text"), at.alias("at"))
+
+def _hashed_windows(words: Column) -> Column:
+    """Every three-word window as one number, its hash above its place, in sort order."""
+
+    def packed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(words, at)), 32).bitwiseOR(at)
 
     starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(starts, window))
+    return F.sort_array(F.transform(starts, packed))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-        return (window["text"] == before["text"]) | (window["text"] == after["text"])
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The few windows whose hash is not unique, spelled out and sorted for an exact comparison."""
 
-    covered = F.transform(
-        F.filter(windows, has_twin), lambda window: F.sequence(window["at"], window["at"] + 2)
-    )
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_at(words, at)).alias("text"), at.alias("at"))
+
+    suspects = _with_twin(hashed, lambda packed: F.shiftright(packed, 32))
+    return F.sort_array(F.transform(suspects, spelled))
+
+
+def _words_in_repeats(windows: Column) -> Column:
+    repeated = _with_twin(windows, lambda window: window["text"])["at"]
+    covered = F.transform(repeated, lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _listed_words(words: Column, listed: tuple[str, ...]) -> Column:
-    def is_listed(word: Column) -> Column:
-        return F.lower(F.btrim(word, F.lit(".,;:!?\"'()"))).isin(*listed)
+def _with_twin(in_order: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their key with a neighbour."""
+
+    def has_twin(element: Column, index: Column) -> Column:
+        before, after = F.get(in_order, index - 1), F.get(in_order, index + 1)
+        return (key(element) == key(before)) | (key(element) == key(after))
 
-    return F.size(F.filter(words, is_listed))
+    return F.filter(in_order, has_twin)

@@ -3,7 +3,9 @@ from collections import Counter
 from functools import reduce
 from operator import and_, or_
 
-from minutebook.llm import quality_rules, queries
+import duckdb
+
+from minutebook.llm import quality_rules, queries, queries_sql
 from minutebook.llm.quality_rules import POLICIES, Rule
 from tests.llm.corpus import WORD, frame, odd_rows, prose
 
@@ -72,7 +74,7 @@ def test_no_documents_give_no_rows(spark):
 def test_filtering_measures_once_without_python_or_a_shuffle(spark, corpus_dir, capsys):
     quality_rules.passing(queries.table(spark, corpus_dir, "documents")).explain()
     plan = capsys.readouterr().out
-    assert plan.count("sort_array") == 1 and not re.search("Exchange|Python|Arrow", plan)
+    assert plan.count("xxhash64") == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
 def test_the_sample_corpus_loses_its_junk_and_keeps_its_clean_documents(spark, corpus_dir):
@@ -83,3 +85,12 @@ def test_the_sample_corpus_loses_its_junk_and_keeps_its_clean_documents(spark, c
         assert row[1:6] == plain_measures(row.text)
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert row.kept == (row.quality == 1 and not row.base_failed)
+
+
+def test_the_verdicts_equal_their_sql(spark, corpus_dir):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
+        stated = database.sql(queries_sql.QUALITY_VERDICTS)
+        columns, expected = stated.columns, sorted(stated.fetchall())
+    verdicts = queries.quality_verdicts(spark, corpus_dir)
+    assert (verdicts.columns, sorted(verdicts.collect())) == (columns, expected)
