@@ -120,15 +120,10 @@ class _Reader:
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
         _, block, muted = self._open[-1]
-        names = _names(attributes) if attributes and tag not in ("html", "body") else set()
-        furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
-        if tag == "header" or "header" in names:
-            furniture |= not (self._open_count.get("article") or self._open_count.get("main"))
+        furniture = muted or self._is_furniture(tag, attributes)
         if tag in _BLOCKS:
             block = self._attach(Node(tag, block, furniture=furniture))
-        elif self._open_count.get("pre") or self._open_count.get("code"):
-            furniture = False
-        self._open.append((tag, block, muted or furniture and tag not in _BLOCKS))
+        self._open.append((tag, block, furniture and tag not in _BLOCKS))
         self._open_count[tag] = self._open_count.get(tag, 0) + 1
 
     def close(self, tag: str) -> None:
@@ -141,6 +136,16 @@ class _Reader:
             if closed == tag:
                 break
 
+    def _is_furniture(self, tag: str, attributes: str) -> bool:
+        inside = self._open_count.get
+        names = _names(attributes) if attributes and tag not in ("html", "body") else set()
+        if tag == "header" or "header" in names:
+            return not (inside("article") or inside("main"))
+        # A heading is named after its subject, and a piece of code after its syntax.
+        if tag in HEADINGS or inside("pre") or inside("code"):
+            names &= {"hidden"}
+        return tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
+
     def _attach(self, node: Node) -> Node:
         node.parent.children.append(node)
         self.nodes.append(node)

@@ -46,10 +46,11 @@ def test_the_article_is_found_in_many_layouts(html):
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', "yes"),
         ("<p><b>open<br><p>next</i></span></div>", "open\nnext"),
         ('<p>1 < 2 <span class="ad">buy</span>holds<script>cut off', "1 < 2 holds"),
+        ('<h2 id="related-work">A</h2><pre><span class="comment"># b</span></pre>', "A\n# b"),
         ("<title>only a title</title>", ""),
         ("text" + '<a href="' * 50_000, "text"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_markup_is_read_leniently(html, text):
     assert Page(html).main_text() == text
