@@ -47,12 +47,10 @@ def add(
 
 def withdraw(accounts: DataFrame, store: Store, updates: RangedOutput, copy: RangedOutput) -> None:
     """Take back a range's updates, but remember the values that they started from."""
-    period = updates.period
     if updates.is_stored_in_part():
-        store.save_period(FIRST_FOUND, _first_found(store, period), period)
+        store.save_period(FIRST_FOUND, _first_found(store, updates.period), updates.period)
+        copy.withdraw(crm.with_counters_updated(accounts, updates.read_others()))
         updates.withdraw()
-    if copy.is_stored_in_part():
-        copy.withdraw(crm.with_counters_updated(accounts, store.read_period(UPDATES, period)))
 
 
 def report_gaps(bills: DataFrame, store: Store, period: BillingPeriod) -> None:

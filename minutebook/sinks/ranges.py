@@ -49,6 +49,9 @@ class RangedOutput:
     def read(self) -> DataFrame:
         return self.table.read_partition(self.period).where(_within([self._own]))
 
+    def read_others(self) -> DataFrame:
+        return self.table.read_partition(self.period).where(~_within([self._own]))
+
     def add(self, rows: DataFrame) -> None:
         """Store those of the range's rows that are missing. No earlier file is rewritten."""
         if missing := self.missing():
@@ -72,9 +75,8 @@ class RangedOutput:
         if not self.is_stored_in_part():
             return
         if others := _without(self._stored(), self._own):
-            if remaining is None:
-                remaining = self.table.read_partition(self.period).where(~_within([self._own]))
-            self.table.replace_partition(remaining, self.period, others)
+            rows = self.read_others() if remaining is None else remaining
+            self.table.replace_partition(rows, self.period, others)
         else:
             self.table.withdraw_partition(self.period)
 
