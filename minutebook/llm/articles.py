@@ -20,7 +20,7 @@ class Page:
         # What wraps the title is no furniture, whatever its name, like a form round the whole page.
         titles = [node for node in self._nodes if node.tag in ("h1", "main") and node.hash]
         for node in _with_ancestors(title for title in titles if not title.furniture):
-            node.furniture &= node.tag in _NEVER_CONTENT
+            node.furniture &= node.tag in _NEVER_CONTENT and not _heads_paragraphs(node)
 
     def subtree_hashes(self) -> set[int]:
         return {node.hash for node in self._nodes if node.tag and node.hash}
@@ -117,6 +117,13 @@ def _holder(nodes: list[Node], prose: Counter) -> Node:
     return holder
 
 
+def _heads_paragraphs(node: Node) -> bool:
+    """Whether this is the header of a box of text, and not of the page."""
+    if node.tag != "header" or node.parent.tag in _WHOLE_PAGE:
+        return False
+    return any(sibling.tag == "p" for sibling in node.parent.children)
+
+
 def _is_plain_box(node: Node) -> bool:
     return len(node.children) == 1 and not node.children[0].tag
 

@@ -31,10 +31,11 @@ _FURNITURE_TAGS = frozenset(
     "nav aside footer form menu dialog button select label svg canvas audio video object".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer hidden masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+    footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""

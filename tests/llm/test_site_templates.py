@@ -31,9 +31,10 @@ def unmarked_page(text):
         f"<article><header><h1>Title</h1></header><div>{ONE}</div><div>{TWO}</div>"
         "<div><a href=/1>Previous</a> <a href=/3>Next</a></div></article>",
         f"<body class=has-menu><ul><li><a href=/>Home</a></ul>{BODY}<div class=cookieNotice>OK",
+        f"<div><header><h1>Title</h1></header><p>{ONE}<p>{TWO}</div>",
         "<div>" * 5000 + BODY,
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_the_article_is_found_in_many_layouts(html):
     assert Page(html).main_text() == f"Title\n{ONE}\n{TWO}"
