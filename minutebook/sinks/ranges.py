@@ -21,6 +21,9 @@ class Stretch(NamedTuple):
     upper: float
     stamp: str
 
+    def overlaps(self, other: "Stretch") -> bool:
+        return max(self.lower, other.lower) < min(self.upper, other.upper)
+
 
 @dataclass(frozen=True)
 class RangedOutput:
@@ -92,19 +95,18 @@ class RangedOutput:
         return [Stretch(*part) for part in noted]
 
     def _overlapping(self) -> list[Stretch]:
-        return [part for part in self._stored() if _without([part], self._own) != [part]]
+        return [part for part in self._stored() if part.overlaps(self._own)]
 
 
 def _without(stretches: list[Stretch], removed: Stretch) -> list[Stretch]:
-    sides = (
-        side
-        for stretch in stretches
-        for side in (
-            stretch._replace(upper=min(stretch.upper, removed.lower)),
-            stretch._replace(lower=max(stretch.lower, removed.upper)),
-        )
-    )
-    return [side for side in sides if side.lower < side.upper]
+    left = []
+    for stretch in stretches:
+        if not stretch.overlaps(removed):
+            left.append(stretch)
+            continue
+        sides = stretch._replace(upper=removed.lower), stretch._replace(lower=removed.upper)
+        left += [side for side in sides if side.lower < side.upper]
+    return left
 
 
 def _within(stretches: list[Stretch]) -> Column:

@@ -176,7 +176,7 @@ def test_other_settings_cannot_complete_clients_that_are_billed(firm, store):
 def test_overlapping_ranges_in_turn_store_what_one_run_does(spark, firm, store, tmp_path):
     tables, whole = firm(), Store(spark, tmp_path / "whole")
     billing.run_billing(tables, whole, BILLING, ALL_WRITES)
-    for batch in (ClientRange(10_002, 10_003), ClientRange()):
+    for batch in (ClientRange(20_000, 20_001), ClientRange(10_002, 10_003), ClientRange()):
         billing.run_billing(tables, store, replace(BILLING, clients=batch), ALL_WRITES)
     assert stored_tables(store) == stored_tables(whole)
     for name in stored_tables(whole):
