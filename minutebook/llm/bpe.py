@@ -7,7 +7,6 @@ padding. Words are merged by :mod:`minutebook.llm.merges`.
 import json
 import re
 from collections.abc import Iterator
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +21,8 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from minutebook.llm.batches import byte_strings, id_and_text, lists, offsets_of, slices, utf8
 from minutebook.llm.merges import MergeTable
 
+ENCODED_BYTES = 2 << 20
+
 _REMEMBERED = 600_000
 _REMEMBERED_LENGTH = 32
 _DECODED_ROWS = 256
@@ -42,7 +43,7 @@ class WordSplitter:
         self._around_added = re.compile(f"({'|'.join(map(re.escape, self._added)) or '(?!)'})")
 
     def split(self, stretches: pa.Array) -> pa.ListArray:
-        """The words of each stretch. All Latin stretches share one search over their joined text."""
+        """The words of each stretch. The Latin ones share one search over their joined text."""
         latin = pc.match_substring_regex(stretches, _LATIN_ONLY)
         for token in self._added:
             latin = pc.and_not(latin, pc.match_substring(stretches, token))
@@ -97,16 +98,11 @@ class Vocabulary:
         Each distinct stretch between white space is encoded once. A fixed number of short ones are
         remembered for later calls: the first seen, which are mostly the frequent ones.
         """
-        known, stretches = self._known, [text.split() for text in utf8(texts)]
-        fresh = list(set(filterfalse(known.__contains__, chain.from_iterable(stretches))))
-        ids = self._encode_stretches(pa.array(fresh, pa.string()))
-        known.update(zip(fresh, utf8(byte_strings(ids.offsets.to_numpy(), ids.values.to_numpy()))))
-        rows = [b"".join(map(known.__getitem__, some)) for some in stretches]
-        for stretch in fresh:
-            if len(known) > _REMEMBERED or len(stretch) > _REMEMBERED_LENGTH:
-                del known[stretch]
-        values = np.frombuffer(b"".join(rows), np.int32)
-        return lists(offsets_of([len(row) for row in rows]) // values.itemsize, values)
+        stretches = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = stretches.flatten().dictionary_encode()
+        packed = self._packed_ids(coded.dictionary).take(coded.indices)
+        ends = offsets_of(pc.binary_length(packed).to_numpy())[stretches.offsets.to_numpy()] // 4
+        return lists(ends, np.frombuffer(packed.buffers()[2], np.int32, ends[-1]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's tokens, joined by spaces. Ids that the vocabulary lacks are passed over."""
@@ -118,6 +114,17 @@ class Vocabulary:
             offsets = offsets_of(names.is_valid().to_numpy(zero_copy_only=False))[offsets]
         return pc.binary_join(lists(offsets, names.drop_null()), " ")
 
+    def _packed_ids(self, distinct: pa.Array) -> pa.BinaryArray:
+        """Each stretch's ids as raw 32-bit numbers, from memory where they are there."""
+        packed = pa.array(list(map(self._known.get, utf8(distinct))), pa.binary())
+        fresh = distinct.filter(packed.is_null())
+        ids = self._encode_stretches(fresh)
+        found = byte_strings(ids.offsets.to_numpy(), ids.values.to_numpy())
+        if len(self._known) < _REMEMBERED:
+            short = pc.less_equal(pc.binary_length(fresh), _REMEMBERED_LENGTH)
+            self._known.update(zip(utf8(fresh.filter(short)), utf8(found.filter(short))))
+        return pc.replace_with_mask(packed, packed.is_null(), found)
+
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         words = self._splitter.split(stretches)
         coded = pa.concat_arrays([self._added, words.flatten()]).dictionary_encode()
@@ -146,7 +153,7 @@ def encode(documents: DataFrame, vocabulary_path: str, decoded: bool = False) ->
     vocabulary = shared_vocabulary(documents.sparkSession, vocabulary_path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, ENCODED_BYTES):
             columns = {"doc_id": part["doc_id"], "ids": vocabulary.value.encode(part["text"])}
             if decoded:
                 columns["decoded"] = vocabulary.value.decode(columns["ids"])
@@ -157,7 +164,7 @@ def encode(documents: DataFrame, vocabulary_path: str, decoded: bool = False) ->
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``doc_id`` and the ``decoded`` text of each row's ``ids``. A null list gives an empty text."""
+    """``doc_id`` and the ``decoded`` text of each row's ``ids``. A null list is an empty one."""
     vocabulary = shared_vocabulary(encoded.sparkSession, vocabulary_path)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

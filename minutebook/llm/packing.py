@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.llm.batches import byte_strings, id_and_text, offsets_of, slices
-from minutebook.llm.bpe import shared_vocabulary
+from minutebook.llm.bpe import ENCODED_BYTES, shared_vocabulary
 from minutebook.operators.keyed import numbered
 from minutebook.sinks.scratch import materialize
 
@@ -36,7 +36,7 @@ def cut(
     vocabulary = shared_vocabulary(documents.sparkSession, vocabulary_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, ENCODED_BYTES):
             encoded = vocabulary.value.encode(part["text"])
             bounds = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype(ID_TYPE)
@@ -132,8 +132,8 @@ def plan(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
 def closest_fill(stock: Mapping[int, int], room: int) -> Counter:
     """The copies of each length whose sum comes closest to ``room`` without passing it.
 
-    Bit ``s`` of ``sums`` says that the lengths so far can make ``s``. Lengths are tried in the order
-    of ``stock``, and going back takes as few of the later ones as it can.
+    Bit ``s`` of ``sums`` says that the lengths so far can make ``s``. Lengths are tried in the
+    order of ``stock``, and going back takes as few of the later ones as it can.
     """
     sums, within_room, steps = 1, (2 << room) - 1, []
     for length, count in stock.items():
