@@ -8,37 +8,37 @@ gives the same scores.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from minutebook.llm import bloom
-from minutebook.llm.batches import (
-    byte_strings,
-    id_and_text,
-    lists,
-    mixed,
-    offsets_of,
-    slices,
-    utf8,
-    word_hashes,
-)
+from minutebook.llm.batches import byte_strings, id_and_text, lists, mixed, offsets_of, slices, utf8
 from minutebook.llm.joins import keyed_texts
 from minutebook.operators.keyed import stacked
 from minutebook.session import shuffle_tasks
 from minutebook.sinks.scratch import materialize, materialize_measured
 
-END = np.zeros(1, np.uint64)
-COUNTED_BYTES = 8 << 20
-
+_COUNTED_BYTES = 8 << 20
 _TEXT_BYTES_PER_SHARD = 2 << 20
 # The lowest bit of a key says whether it stands for more than one token.
 _LONGER = np.uint64(1)
 _SCORES = "doc_id long, text_hash long, n_tokens long, score double"
 
 
+class Tokens(NamedTuple):
+    """The ``distinct`` keys of some texts, each token's place there, and where each text begins."""
+
+    distinct: np.ndarray
+    places: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """All that is needed besides the counts to turn them into probabilities.
@@ -57,20 +57,19 @@ class Smoothing:
     def scored(
         self, part: pa.RecordBatch, levels_of: Callable[[np.ndarray], np.ndarray]
     ) -> pa.RecordBatch:
-        tokens, offsets = token_stream(part["text"])
-        shorter = None
-        for keys, whole in _ngrams(tokens, offsets, self.order):
+        tokens = tokenized(part["text"])
+        offsets = tokens.offsets
+        counts = bloom.expected_counts(levels_of(tokens.distinct), self.growth)[tokens.places]
+        chances = (counts + 1) / (self.tokens + self.vocabulary + 1)
+        for keys, whole in _ngrams(tokens, self.order)[1:]:
             distinct, places = np.unique(keys, return_inverse=True)
+            context = np.roll(counts, 1)
+            # No n-gram is more frequent than its parts, which undoes many false positives.
+            at_most = np.minimum(context, counts)
             counts = bloom.expected_counts(levels_of(distinct), self.growth)[places]
-            if shorter is None:
-                chances = (counts + 1) / (self.tokens + self.vocabulary + 1)
-            else:
-                context = np.roll(shorter, 1)
-                # No n-gram is more frequent than its parts, which undoes many false positives.
-                counts = np.minimum(counts, np.minimum(context, shorter))
-                longer = (counts + self.prior * chances) / (context + self.prior)
-                chances = np.where(whole, longer, chances)
-            shorter = counts
+            counts = np.minimum(counts, at_most)
+            longer = (counts + self.prior * chances) / (context + self.prior)
+            chances = np.where(whole, longer, chances)
         scores = np.add.reduceat(np.log10(chances), offsets[:-1])
         names = ["doc_id", "text_hash", "n_tokens", "score"]
         return pa.record_batch([part["doc_id"], part["text_hash"], np.diff(offsets), scores], names)
@@ -78,9 +77,13 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The filter as a stored table of ``shard`` and ``words``, its size, and the smoothing."""
+    """The filter as a stored table of ``shard`` and ``words``, its size, and the smoothing.
+
+    ``token_counts`` holds the exact ``count`` of each single ``token``, which scoring does not use.
+    """
 
     shards: DataFrame
+    token_counts: DataFrame
     shard_count: int
     filter_bytes: int
     smoothing: Smoothing
@@ -102,9 +105,12 @@ def fit(
     shard_count = 1 + text_bytes // _TEXT_BYTES_PER_SHARD
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, COUNTED_BYTES):
-            for keys, whole in _ngrams(*token_stream(part["text"]), order):
-                keys, counts = np.unique(keys[whole], return_counts=True)
+        for part in slices(batches, _COUNTED_BYTES):
+            # Pieces that fit the processor's cache are tokenised alone and counted together.
+            by_piece = [_ngrams(tokenized(piece["text"]), order) for piece in slices([part])]
+            for pieces in zip(*by_piece):
+                found = np.concatenate([keys[whole] for keys, whole in pieces])
+                keys, counts = np.unique(found, return_counts=True)
                 yield _by_shard(shard_count, keys=keys, counts=counts.astype(np.uint32))
 
     def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,29 +119,37 @@ def fit(
             more = _numbers(batch["keys"], np.uint64), _numbers(batch["counts"], np.uint32)
             keys, places = np.unique(np.append(keys, more[0]), return_inverse=True)
             counts = np.bincount(places, np.append(counts, more[1]))
-        single = counts[keys & _LONGER == 0]
-        words = bloom.build_shard(keys, bloom.quantized(counts.astype(np.int64), growth))
-        row = {"shard": key[0].as_py(), "words": words.tobytes()}
-        totals = {"tokens": int(single.sum()), "vocabulary": len(single)}
-        yield pa.RecordBatch.from_pylist([row | totals])
+        counts, single = counts.astype(np.int64), keys & _LONGER == 0
+        shard = {
+            "shard": [key[0].as_py()],
+            "words": [bloom.build_shard(keys, bloom.quantized(counts, growth)).tobytes()],
+            "token": [keys[single].view(np.int64)],
+            "count": [counts[single]],
+        }
+        yield pa.record_batch(shard)
 
     shards, totals = materialize_measured(
         texts.mapInArrow(count, "shard long, keys binary, counts binary")
         .groupBy("shard")
-        .applyInArrow(build, "shard long, words binary, tokens long, vocabulary long"),
+        .applyInArrow(build, "shard long, words binary, token array<long>, count array<long>"),
         size=F.sum(F.length("words")),
-        tokens=F.sum("tokens"),
-        vocabulary=F.sum("vocabulary"),
+        tokens=F.sum(F.aggregate("count", F.lit(0).cast("long"), lambda total, one: total + one)),
+        vocabulary=F.sum(F.size("count")),
+    )
+    return NgramModel(
+        shards.select("shard", "words"),
+        shards.select(F.inline(F.arrays_zip("token", "count"))),
+        shard_count,
+        totals["size"] or 0,
+        Smoothing(order, growth, prior, totals["tokens"] or 0, totals["vocabulary"] or 0),
     )
-    smoothing = Smoothing(order, growth, prior, totals["tokens"] or 0, totals["vocabulary"] or 0)
-    return NgramModel(shards.select("shard", "words"), shard_count, totals["size"] or 0, smoothing)
 
 
 def score(documents: DataFrame, model: NgramModel, broadcast_bytes: int = 192 << 20) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_tokens`` and ``score``, each whole text's log10 probability.
 
     The filter is broadcast only if it has at most ``broadcast_bytes``. A null or empty text is the
-    end token alone. Each row gives one row, repeated or with a null id, and no other column is read.
+    end token alone. Each row gives one row, repeated or with a null id; no other column is read.
     A model of no texts knows a single, unknown token and so scores every text 0.
     """
     texts, smoothing = keyed_texts(documents), model.smoothing
@@ -150,27 +164,33 @@ def score(documents: DataFrame, model: NgramModel, broadcast_bytes: int = 192 <<
     return texts.mapInArrow(scored, _SCORES)
 
 
-def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' tokens in one array, and where each text's begin."""
-    words = [word_hashes(text) for text in utf8(texts)]
-    tokens = np.concatenate([part for some in words for part in (some, END)])
-    return tokens, offsets_of([len(some) + 1 for some in words])
+def tokenized(texts: pa.Array) -> Tokens:
+    """Each distinct spelling is lower-cased and hashed once. The end token's key is zero."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten()
+    is_word = pc.binary_length(words).to_numpy() > 0
+    bounds = offsets_of(is_word)[split.offsets.to_numpy()]
+    coded = words.dictionary_encode()
+    hashes = map(xxh3_64_intdigest, utf8(pc.ascii_lower(coded.dictionary)))
+    distinct = np.append(np.fromiter(hashes, np.uint64) & ~_LONGER, np.uint64(0))
+    places = np.insert(coded.indices.to_numpy()[is_word], bounds[1:], len(distinct) - 1)
+    return Tokens(distinct, places, bounds + np.arange(len(bounds)))
 
 
-def _ngrams(
-    tokens: np.ndarray, offsets: np.ndarray, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(tokens: Tokens, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length the key of the n-gram that ends at each token, and whether its text holds it.
 
     The stream ends with an end token, so rolling it round puts one before the first text too.
     """
-    keys, whole = tokens & ~_LONGER, np.ones(len(tokens), bool)
-    yield keys, whole
+    keys = singles = tokens.distinct[tokens.places]
+    whole = np.ones(len(keys), bool)
+    found = [(keys, whole)]
     for _ in range(1, order):
-        keys = mixed(mixed(np.roll(keys, 1) + _LONGER) + tokens) | _LONGER
-        yield keys, whole
+        keys = mixed(mixed(np.roll(keys, 1) + _LONGER) + singles) | _LONGER
+        found.append((keys, whole))
         whole = np.roll(whole, 1)
-        whole[offsets[:-1]] = False
+        whole[tokens.offsets[:-1]] = False
+    return found
 
 
 def _gathered(model: NgramModel) -> bloom.LogFrequencyFilter:
@@ -195,7 +215,7 @@ def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in _rows(batches):
-            for keys, _ in _ngrams(*token_stream(rows.values.field("text")), smoothing.order):
+            for keys, _ in _ngrams(tokenized(rows.values.field("text")), smoothing.order):
                 blocks = _by_shard(shard_count, keys=np.unique(keys))
                 yield blocks.append_column("bundle", pa.repeat(number, len(blocks)))
 

@@ -94,9 +94,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability by a bigram and a unigram model; a seventh are held out."""
     documents, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=7)
-    training = documents.where(~held_out)
-    baseline = materialize(unigram_baseline.score(documents, training))
-    scores = materialize(ngram_model.score(documents, ngram_model.fit(training)))
+    model = ngram_model.fit(documents.where(~held_out))
+    baseline = materialize(unigram_baseline.score(documents, model))
+    scores = materialize(ngram_model.score(documents, model))
     return salted_lookup(scores, baseline, "text_hash", spread_by="doc_id").select(
         "doc_id",
         held_out.alias("held_out"),

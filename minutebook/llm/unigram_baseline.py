@@ -4,36 +4,29 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.llm.batches import id_and_text, lists, offsets_of, slices
+from minutebook.llm.batches import lists, offsets_of, slices
 from minutebook.llm.joins import keyed_texts
-from minutebook.llm.ngram_model import COUNTED_BYTES, token_stream
-from minutebook.sinks.scratch import materialize, materialize_measured
+from minutebook.llm.ngram_model import NgramModel, tokenized
+from minutebook.sinks.scratch import materialize
 
 
-def score(documents: DataFrame, training: DataFrame, frequent_tokens: int = 1 << 21) -> DataFrame:
-    """One row per distinct ``text_hash`` of the documents, scored with the counts of ``training``.
+def score(documents: DataFrame, model: NgramModel, frequent_tokens: int = 1 << 22) -> DataFrame:
+    """One row per distinct ``text_hash`` of the documents, scored with a model's exact counts.
 
-    ``n_known`` tokens occur there, ``train_tokens`` is how many it has in all, and ``base_score`` is
-    the sum of ``log10((count + 1) / (train_tokens + distinct tokens + 1))``. Tokens are told apart
-    by a 64-bit hash, and a null or empty text is the end token alone.
+    ``n_known`` tokens occur in its training texts, ``train_tokens`` is how many these have, and
+    ``base_score`` is the sum of ``log10((count + 1) / (train_tokens + distinct tokens + 1))``.
+    Tokens are told apart by a 63-bit hash, and a null or empty text is the end token alone.
 
-    The counts of at most ``frequent_tokens`` of the most frequent tokens are broadcast, which takes
-    the hot keys out of the join that looks up all the others.
+    Tokens with a share above ``1 / frequent_tokens``, of which there cannot be more than that
+    number, are broadcast. This takes the hot keys out of the join that looks up all the others.
     """
-    counts, totals = materialize_measured(
-        id_and_text(training)
-        .mapInArrow(_counted, "token long, count long")
-        .groupBy("token")
-        .agg(F.sum("count").alias("count")),
-        tokens=F.sum("count"),
-        distinct=F.count("*"),
-    )
-    tokens = totals["tokens"] or 0
-    is_frequent = F.col("count") > _rare_up_to(counts, frequent_tokens)
+    counts, tokens = model.token_counts, model.smoothing.tokens
+    is_frequent = F.col("count") > tokens // frequent_tokens
     partial = _with_frequent(keyed_texts(documents), counts.where(is_frequent))
     partial = materialize(partial.dropDuplicates(["text_hash"]))
     rare = (
@@ -43,7 +36,7 @@ def score(documents: DataFrame, training: DataFrame, frequent_tokens: int = 1 <<
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
     above = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    below = F.col("n_tokens") * math.log10(tokens + totals["distinct"] + 1)
+    below = F.col("n_tokens") * math.log10(tokens + model.smoothing.vocabulary + 1)
     return partial.join(rare, "text_hash", "left").select(
         "text_hash",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
@@ -52,36 +45,19 @@ def score(documents: DataFrame, training: DataFrame, frequent_tokens: int = 1 <<
     )
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, COUNTED_BYTES):
-        tokens, counts = np.unique(token_stream(part["text"])[0], return_counts=True)
-        yield pa.record_batch({"token": tokens.view(np.int64), "count": counts})
-
-
-def _rare_up_to(counts: DataFrame, frequent_tokens: int) -> int:
-    """A count that at most so many tokens exceed, from the tokens per power of two."""
-    bands = counts.groupBy(F.floor(F.log2("count"))).agg(F.max("count"), F.count("*")).collect()
-    for _, largest, size in sorted(bands, reverse=True):
-        frequent_tokens -= size
-        if frequent_tokens < 0:
-            return largest
-    return 0
-
-
 def _with_frequent(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each text's sums over its frequent tokens, and the list of its ``rare`` ones."""
-    table = frequent.toArrow().sort_by("token")
-    # A last entry of count zero is where the search for a token beyond all the others ends.
-    arrays = [np.append(table[name].to_numpy(), 0) for name in ("token", "count")]
-    shared = texts.sparkSession.sparkContext.broadcast(arrays)
+    table = frequent.toArrow()
+    # A token that is not found gets index -1, and so the count of zero at the end.
+    lookup = pd.Index(table["token"].to_numpy()), np.append(table["count"].to_numpy(), 0)
+    shared = texts.sparkSession.sparkContext.broadcast(lookup)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_counts = shared.value
         for part in slices(batches):
-            tokens, offsets = token_stream(part["text"])
-            distinct, places = np.unique(tokens.view(np.int64), return_inverse=True)
-            found = np.searchsorted(known[:-1], distinct)
-            counts = (known_counts[found] * (known[found] == distinct))[places]
+            distinct, places, offsets = tokenized(part["text"])
+            distinct = distinct.view(np.int64)
+            counts = known_counts[known.get_indexer(distinct)][places]
             rare_offsets = offsets_of(counts == 0)[offsets]
             yield pa.record_batch(
                 {
@@ -89,7 +65,7 @@ def _with_frequent(texts: DataFrame, frequent: DataFrame) -> DataFrame:
                     "n_tokens": np.diff(offsets),
                     "n_frequent": np.diff(offsets - rare_offsets),
                     "logs": np.add.reduceat(np.log10(counts + 1), offsets[:-1]),
-                    "rare": lists(rare_offsets, tokens[counts == 0].view(np.int64)),
+                    "rare": lists(rare_offsets, distinct[places[counts == 0]]),
                 }
             )
 

@@ -65,7 +65,8 @@ def test_scores_follow_the_counts_and_prefer_a_known_word_order(spark):
     fluent = " ".join(sentences[:8])
     texts = [fluent, " ".join(sorted(fluent.split())), prose("unseen"), training[0], ""]
     model = ngram_model.fit(frame(spark, enumerate(training)), order=3, prior=5)
-    found = [row.score for row in ngram_model.score(frame(spark, enumerate(texts)), model).collect()]
+    scores = ngram_model.score(frame(spark, enumerate(texts)), model)
+    found = [row.score for row in scores.collect()]
     assert found == pytest.approx(list(plain_trigram_scores(training, texts, 5)), rel=0.02)
     assert found[0] > found[1] / 3
 
@@ -82,10 +83,11 @@ def test_odd_rows_score_alike_with_the_filter_broadcast_or_left_in_shards(spark,
     assert all(-math.inf < row.score < 0 for row in broadcast)
 
 
-@pytest.mark.parametrize("frequent_tokens", [0, 300])
+@pytest.mark.parametrize("frequent_tokens", [1, 3000])
 def test_the_baseline_is_exact_however_many_counts_are_broadcast(spark, frequent_tokens):
     documents = frame(spark, odd_rows(), clashing=True)
-    scores = unigram_baseline.score(documents, documents.where("doc_id > 4"), frequent_tokens)
+    model = ngram_model.fit(documents.where("doc_id > 4"))
+    scores = unigram_baseline.score(documents, model, frequent_tokens)
     counts = Counter(t for doc_id, text in odd_rows() if (doc_id or 0) > 4 for t in tokens(text))
     found = keyed_texts(documents).join(scores, "text_hash").collect()
     assert len(found) == len(odd_rows())
@@ -96,8 +98,9 @@ def test_without_training_texts_every_text_scores_zero_and_no_documents_give_no_
     none, one = frame(spark, []), frame(spark, [(1, "some text")])
     model = ngram_model.fit(none)
     assert ngram_model.score(one, model).first().score == 0
-    assert unigram_baseline.score(one, none).first()[1:] == (0, 0, 0)
-    assert ngram_model.score(none, model).count() == unigram_baseline.score(none, none).count() == 0
+    assert unigram_baseline.score(one, model).first()[1:] == (0, 0, 0)
+    assert ngram_model.score(none, model).count() == 0
+    assert unigram_baseline.score(none, model).count() == 0
 
 
 def test_on_held_out_sample_texts_the_model_is_no_worse_than_the_exact_baseline(spark, corpus_dir):
