@@ -127,8 +127,10 @@ class _Run:
         return RangedOutput(table, self._period, self._settings.clients, self._stamp)
 
     def check_settings(self) -> None:
-        if others := self.output(BILLS).other_stamps():
-            raise SettingsChanged(f"{self._period} was billed with {others[0]}")
+        """The files are written beside the bills, so a stopped run may have left only them."""
+        for name in (BILLS, *ALL_TABLES):
+            if others := self.output(name).other_stamps():
+                raise SettingsChanged(f"{name} of {self._period} was stored with {others[0]}")
 
     def withdraw(self) -> None:
         """The bills go last, so that a stop here never leaves anything without its bill."""
