@@ -6,6 +6,7 @@ that is small enough is broadcast. A larger one stays in shards and the probes t
 gives the same scores.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -44,8 +45,11 @@ class Smoothing:
     """All that is needed besides the counts to turn them into probabilities.
 
     A single token has ``(count + 1) / (tokens + vocabulary + 1)``. Each longer context gives
-    ``(count + prior * shorter) / (count of the context + prior)``, with ``shorter`` the probability
-    after the next shorter one. A text's first token follows an end token.
+    ``(count + unseen * shorter) / (count of the context + unseen)``, with ``shorter`` the
+    probability after the next shorter one. A text's first token follows an end token.
+
+    As in Witten-Bell smoothing, ``unseen`` follows the number of distinct tokens after the context,
+    times ``prior``. That number is estimated from the context's count by Heaps' law.
     """
 
     order: int
@@ -54,6 +58,11 @@ class Smoothing:
     tokens: int
     vocabulary: int
 
+    @property
+    def heaps_exponent(self) -> float:
+        """The power of the corpus's length that gives the size of its vocabulary."""
+        return math.log(self.vocabulary + 2, self.tokens + 2)
+
     def scored(
         self, part: pa.RecordBatch, levels_of: Callable[[np.ndarray], np.ndarray]
     ) -> pa.RecordBatch:
@@ -68,7 +77,8 @@ class Smoothing:
             at_most = np.minimum(context, counts)
             counts = bloom.expected_counts(levels_of(distinct), self.growth)[places]
             counts = np.minimum(counts, at_most)
-            longer = (counts + self.prior * chances) / (context + self.prior)
+            unseen = self.prior * (context + 1) ** self.heaps_exponent
+            longer = (counts + unseen * chances) / (context + unseen)
             chances = np.where(whole, longer, chances)
         scores = np.add.reduceat(np.log10(chances), offsets[:-1])
         names = ["doc_id", "text_hash", "n_tokens", "score"]
@@ -90,7 +100,7 @@ class NgramModel:
 
 
 def fit(
-    documents: DataFrame, order: int = 2, growth: float = 1.5, prior: float = 1000.0
+    documents: DataFrame, order: int = 2, growth: float = 1.5, prior: float = 2.0
 ) -> NgramModel:
     """Count all n-grams up to ``order`` and store them in levels that widen by ``growth``.
 

@@ -24,7 +24,7 @@ def plain_baseline(counts, text):
     return known, counts.total(), pytest.approx(score)
 
 
-def plain_trigram_scores(training, texts, prior):
+def plain_trigram_scores(training, texts, smoothing):
     def ngrams(text):
         stream = [END, *tokens(text)]
         for at in range(1, len(stream)):
@@ -39,7 +39,8 @@ def plain_trigram_scores(training, texts, prior):
         for single, *longer in ngrams(text):
             chance = (counts[single] + 1) / below
             for gram in longer:
-                chance = (counts[gram] + prior * chance) / (counts[gram[:-1]] + prior)
+                unseen = smoothing.prior * (counts[gram[:-1]] + 1) ** smoothing.heaps_exponent
+                chance = (counts[gram] + unseen * chance) / (counts[gram[:-1]] + unseen)
             score += math.log10(chance)
         yield score
 
@@ -64,10 +65,11 @@ def test_scores_follow_the_counts_and_prefer_a_known_word_order(spark):
     training = [" ".join(random.Random(n).sample(sentences, 6)) for n in range(60)] + [""]
     fluent = " ".join(sentences[:8])
     texts = [fluent, " ".join(sorted(fluent.split())), prose("unseen"), training[0], ""]
-    model = ngram_model.fit(frame(spark, enumerate(training)), order=3, prior=5)
+    model = ngram_model.fit(frame(spark, enumerate(training)), order=3, prior=0.5)
     scores = ngram_model.score(frame(spark, enumerate(texts)), model)
     found = [row.score for row in scores.collect()]
-    assert found == pytest.approx(list(plain_trigram_scores(training, texts, 5)), rel=0.02)
+    expected = plain_trigram_scores(training, texts, model.smoothing)
+    assert found == pytest.approx(list(expected), rel=0.02)
     assert found[0] > found[1] / 3
 
 
