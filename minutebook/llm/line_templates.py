@@ -95,18 +95,22 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     lines = materialize(_parsed_lines(texts, tree, _sieve(leaves)))
     shapes = lines.groupBy("leaf", "shape").agg(F.count_distinct("text_hash").alias("texts"))
     templates = _templates(materialize(shapes), leaves, tree).select(
-        F.xxhash64("shape").alias("shape_id"), F.xxhash64("template").alias("template_id")
+        F.xxhash64("shape").alias("shape_id"),
+        F.xxhash64("template").alias("template_id"),
+        (F.col("template") != F.col("shape")).alias("generalised"),
     )
     places = lines.select("doc_id", "text_hash", "line_no", F.xxhash64("shape").alias("shape_id"))
     uses = materialize(salted_lookup(places, templates, "shape_id", spread_by="doc_id"))
 
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    # Only recurring tokens are constant, so a rare variant of a frequent line recurs with it.
+    recurs = (F.count("*") >= tree.min_texts) | F.bool_or("generalised")
     recurring = (
         uses.groupBy("template_id", "text_hash")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.bool_or("generalised").alias("generalised"))
         .groupBy("template_id")
-        .agg(F.count("*").alias("texts"), F.min(first)["text_hash"].alias("first_text"))
-        .where(F.col("texts") >= tree.min_texts)
+        .agg(recurs.alias("recurs"), F.min(first)["text_hash"].alias("first_text"))
+        .where("recurs")
     )
     return salted_lookup(uses, recurring, "template_id", spread_by="doc_id").select(
         F.struct("doc_id", "text_hash").alias("row_key"),

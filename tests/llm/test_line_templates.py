@@ -27,6 +27,12 @@ def test_two_templates_share_a_leaf_and_an_unlike_line_there_stays(spark):
     ]
 
 
+def test_a_rare_variant_goes_with_the_line_that_it_varies(spark):
+    names = ["admin"] * 9 + ["Ada"]
+    texts = [f"Posted by {name} in the news\n{prose(n)}" for n, name in enumerate(names)]
+    assert cleaned(spark, texts) == [prose(n) for n in range(10)]
+
+
 def test_only_distinct_texts_count_towards_recurring(spark):
     texts = [f"{prose(n)}\nseen in three" for n in range(3)]
     texts += [f"{prose(n)}\nseen in two\nseen in two" for n in (3, 4)] + [prose("copy")] * 9
