@@ -194,7 +194,7 @@ def stored_totals(store: Store, period: str) -> DataFrame:
 
 
 def stored_overview(store: Store, period: str) -> DataFrame:
-    """Per billed client, what the stored invoices, counters and report really hold for a period."""
+    """Per billed client, what the stored invoices and counters really hold for a period."""
     invoices = invoicing.document_summary(read_documents(store, period)).groupBy("client_number")
     invoices = invoices.agg(
         F.count("*").alias("invoice_count"),
@@ -202,14 +202,12 @@ def stored_overview(store: Store, period: str) -> DataFrame:
         F.sum("total_amount").cast(MONEY).alias("total_amount"),
     )
     totals = store.read_period(counters.TOTALS, period).select("client_number", "lifetime_minutes")
-    return with_report_size(
+    return (
         store.read_period(BILLS, period)
         .select("client_number", "outcome")
         .join(invoices, "client_number", "left")
         .join(totals, "client_number", "left")
-        .fillna(0, "invoice_count"),
-        store,
-        period,
+        .fillna(0, "invoice_count")
     )
 
 

@@ -117,7 +117,8 @@ def invoice_run_batches(
     corrected = replace(settings.for_batch(redone), net_terms_clients=net_terms)
     billing.run_billing(tables, store, corrected, WriteSwitches(crm=True), redo=True)
     billing.run_billing(tables, store, corrected, ALL_WRITES)
-    return billing.stored_overview(store, settings.period.key).drop("report_minutes")
+    stored = billing.stored_overview(store, settings.period.key)
+    return billing.with_report_size(stored, store, settings.period.key).drop("report_minutes")
 
 
 def invoice_lines(
