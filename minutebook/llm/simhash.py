@@ -65,9 +65,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, the one with the smallest id, with all its columns."""
     _, classes, leaders = _linked_classes(documents, shingle_words, max_distance)
-    staying = classes.join(leaders, "id", "left_anti").select(
-        F.struct("id.doc_id", "id.text_hash").alias("row_key")
-    )
+    # A stored hash counts as nullable, and keys of two types would shuffle the texts a second time.
+    key = F.struct("id.doc_id", F.zeroifnull("id.text_hash").alias("text_hash"))
+    staying = classes.join(leaders, "id", "left_anti").select(key.alias("row_key"))
     kept = keyed_rows(documents).dropDuplicates(["row_key"]).join(staying, "row_key", "left_semi")
     return kept.select("row.*")
 
