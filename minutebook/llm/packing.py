@@ -2,11 +2,12 @@
 
 Pieces of equal length are interchangeable, so the plan is made from the count of each length,
 which is one number per token of capacity however large the corpus is. Spark then numbers the pieces
-of each length and looks up where that number goes.
+of each length and looks up where that number goes. What no choice of whole pieces can fill well
+may be closed up by further cuts.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,13 @@ from minutebook.operators.keyed import numbered
 from minutebook.sinks.scratch import materialize
 
 CAPACITY = 2048
+MAX_PADDING = 0.01
 ID_TYPE = np.dtype("<u4")
 
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+# The copies of each length in a sequence, and the number of sequences that are filled so.
+Filling = tuple[Counter, int]
+
+_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_token", "stride")
 
 
 def cut(
@@ -67,24 +72,38 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     start, so the result does not depend on partitioning; repeated pieces each get a place. A length
     that is null or not from 1 to ``capacity`` is refused. No pieces give no sequences.
     """
-    stored = materialize(pieces.select("length", "doc_id", "start", F.struct("*").alias("piece")))
-    fits = F.col("length").between(1, capacity)
-    counts = dict(stored.groupBy(F.when(fits, F.col("length"))).count().collect())
-    if None in counts:
-        raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    slots = pieces.sparkSession.createDataFrame(_slots(plan(counts, capacity)))
+    stored = materialize(_enclosed(pieces))
+    fillings = plan(_length_counts(stored, capacity), capacity)
+    return _in_slots(stored, _slots(fillings, (), capacity), capacity)
 
-    rank = F.col("number") - 1
-    within = rank - F.col("first_rank")
-    placed = (
-        numbered(stored, ["length"], ["doc_id", "start"], "number")
-        .join(F.broadcast(slots), "length")
-        .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
-    )
-    sequence = F.col("first_sequence") + F.call_function("div", within, F.col("copies"))
-    offset = F.col("first_offset") + within % F.col("copies") * F.col("length")
-    piece = F.col("piece").withField("sequence_id", sequence).withField("offset", offset)
-    return placed.select(piece.alias("piece")).select("piece.*")
+
+def place_tightly(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    with_ids: bool = True,
+) -> DataFrame:
+    """As :func:`place` for the result of :func:`cut`, with little padding whatever the lengths.
+
+    The planned sequences that would be padding to more than the share ``max_padding`` are laid end
+    to end instead, and a piece that then runs past the end of a sequence is cut there. So only the
+    last sequence has more padding than that, and no piece of a well filled one is cut.
+
+    Adds ``ids_crc32``. Unless ``with_ids``, that is all that remains of the ids, and only those
+    that a cut might need are shuffled. Columns that :func:`cut` does not return are not read.
+    """
+    own = pieces.select("doc_id", "start", "length", "doc_tokens", "ids")
+    stored = materialize(own.withColumn("ids_crc32", F.crc32("ids")))
+    filled, loose = [], []
+    for filling, repeats in plan(_length_counts(stored, capacity), capacity):
+        is_loose = capacity - sum(filling.elements()) > max_padding * capacity
+        (loose if is_loose else filled).append((filling, repeats))
+    if not with_ids:
+        may_be_cut = F.col("length").isin(*{length for filling, _ in loose for length in filling})
+        stored = stored.withColumn("ids", F.when(may_be_cut, F.col("ids")))
+    placed = _in_slots(_enclosed(stored), _slots(filled, loose, capacity), capacity)
+    parts = _cut_at_sequence_ends(placed, capacity)
+    return parts if with_ids else parts.drop("ids")
 
 
 def sequences(placed: DataFrame, pad_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
@@ -105,7 +124,7 @@ def sequences(placed: DataFrame, pad_id: int = 0, capacity: int = CAPACITY) -> D
     )
 
 
-def plan(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+def plan(counts: Mapping[int, int], capacity: int) -> list[Filling]:
     """Fillings of a sequence, as copies by length, each with the number of sequences that get it.
 
     A sequence starts with the longest piece left and is filled as closely as the rest allows. The
@@ -155,15 +174,70 @@ def closest_fill(stock: Mapping[int, int], room: int) -> Counter:
     return filling
 
 
-def _slots(fillings: list[tuple[Counter, int]]) -> pa.Table:
-    """For each filling and length, the ranks of the pieces that it takes and where they begin."""
-    slots, used, sequence = [], Counter(), 0
-    for filling, repeats in fillings:
-        offset = 0
+def _enclosed(pieces: DataFrame) -> DataFrame:
+    return pieces.select("length", "doc_id", "start", F.struct("*").alias("piece"))
+
+
+def _length_counts(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    fits = F.col("length").between(1, capacity)
+    counts = dict(pieces.groupBy(F.when(fits, F.col("length"))).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
+    return counts
+
+
+def _slots(apart: Sequence[Filling], end_to_end: Sequence[Filling], capacity: int) -> pa.Table:
+    """For each filling and length, the ranks of the pieces that it takes and where they begin.
+
+    Tokens are counted through all sequences, and a filling begins anew every ``stride`` of them.
+    """
+    strides = [capacity] * len(apart) + [sum(filling.elements()) for filling, _ in end_to_end]
+    slots, used, begin = [], Counter(), 0
+    for (filling, repeats), stride in zip([*apart, *end_to_end], strides):
+        token = begin
         for length, copies in sorted(filling.items(), reverse=True):
             end = used[length] + copies * repeats
-            slots.append((length, used[length], end, copies, sequence, offset))
-            used[length], offset = end, offset + copies * length
-        sequence += repeats
+            slots.append((length, used[length], end, copies, token, stride))
+            used[length], token = end, token + copies * length
+        begin += repeats * stride
     columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
     return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
+
+
+def _in_slots(enclosed: DataFrame, slots: pa.Table, capacity: int) -> DataFrame:
+    """Each piece with the ``sequence_id`` and ``offset`` of its first token."""
+    rank = F.col("number") - 1
+    placed = (
+        numbered(enclosed, ["length"], ["doc_id", "start"], "number")
+        .join(F.broadcast(enclosed.sparkSession.createDataFrame(slots)), "length")
+        .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
+    )
+    within, copies = rank - F.col("first_rank"), F.col("copies")
+    repeat = F.call_function("div", within, copies)
+    token = F.col("first_token") + repeat * F.col("stride") + within % copies * F.col("length")
+    piece = (
+        F.col("piece")
+        .withField("sequence_id", F.call_function("div", token, F.lit(capacity)))
+        .withField("offset", token % capacity)
+    )
+    return placed.select(piece.alias("piece")).select("piece.*")
+
+
+def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
+    """What does not fit its sequence becomes a piece of its own, which opens the next."""
+    room, is_rest = capacity - F.col("offset"), F.col("is_rest")
+    parts = F.when(F.col("length") > room, F.lit([False, True])).otherwise(F.lit([False]))
+    skipped = F.when(is_rest, room).otherwise(0)
+    length = F.when(is_rest, F.col("length") - room).otherwise(F.least("length", room))
+    ids = F.substring("ids", skipped * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize)
+    checksum = F.when(length < F.col("length"), F.crc32(ids)).otherwise(F.col("ids_crc32"))
+    return placed.withColumn("is_rest", F.explode(parts)).select(
+        "doc_id",
+        (F.col("start") + skipped).alias("start"),
+        length.alias("length"),
+        checksum.alias("ids_crc32"),
+        "doc_tokens",
+        (F.col("sequence_id") + is_rest.cast("long")).alias("sequence_id"),
+        F.when(is_rest, 0).otherwise(F.col("offset")).alias("offset"),
+        ids.alias("ids"),
+    )

@@ -125,8 +125,7 @@ def with_current_length(documents: DataFrame) -> DataFrame:
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids, which then need not be shuffled."""
     pieces = packing.cut(documents, vocabulary_path(), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.place_tightly(pieces, with_ids=False)
 
 
 def vocabulary_path(folder: str | None = None) -> str:

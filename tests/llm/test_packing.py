@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from minutebook.llm import packing, queries
-from tests.llm.corpus import frame, in_any_order, odd_rows
+from tests.llm.corpus import frame, in_any_order, odd_rows, prose
 
 STOCKS = st.dictionaries(st.integers(1, 30), st.integers(1, 5), max_size=5)
 PIECES = "doc_id long, start long, length long"
@@ -59,6 +60,35 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, tokenizer):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_further_cuts_close_the_gaps_that_a_flood_of_one_length_leaves(spark, tokenizer):
+    rows = [(n, prose("copy")) for n in range(40)] + [(None, None), (50, prose("long", 400))]
+    ids = {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in rows}
+    capacity = 2 * len(ids[0]) - 7
+    pieces = packing.cut(frame(spark, rows), queries.vocabulary_path(), 1, capacity)
+    pieces = pieces.withColumns(dict.fromkeys(["ids_crc32", "offset", "is_rest"], F.lit("mine")))
+    placed = packing.place_tightly(pieces, capacity)
+
+    found = {doc_id: [] for doc_id in ids}
+    for piece in (parts := sorted(placed.collect(), key=lambda piece: piece.start)):
+        assert (piece.start, piece.doc_tokens) == (len(found[piece.doc_id]), len(ids[piece.doc_id]))
+        assert (piece.length, piece.ids_crc32) == (len(piece.ids) // 4, zlib.crc32(piece.ids))
+        found[piece.doc_id] += np.frombuffer(piece.ids, packing.ID_TYPE).tolist()
+    assert found == ids
+
+    filled = filled_lengths(parts)
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) == capacity
+    assert all(filled[number] >= 0.99 * capacity for number in range(len(filled) - 1))
+    manifest = packing.place_tightly(pieces, capacity, with_ids=False)
+    assert in_any_order(manifest.collect()) == in_any_order(piece[:-1] for piece in parts)
+
+
+def test_pieces_that_fill_their_sequences_are_not_cut_again(spark):
+    rows = [(7, 0, length, length, bytes(4 * length)) for length in (7, 7, 6, 4, 3, 3, 2)]
+    pieces = spark.createDataFrame(rows, f"{PIECES}, doc_tokens long, ids binary")
+    placed = packing.place_tightly(pieces, 10, with_ids=False).collect()
+    assert len(placed) == len(rows) and filled_lengths(placed) == {0: 10, 1: 10, 2: 10, 3: 2}
+
+
 def test_placing_ignores_partitioning_and_replaces_only_its_own_columns(spark):
     rows = [(n, 0, 3 if n % 3 else 1 + n % 10, "old", "mine") for n in range(300)]
     pieces = spark.createDataFrame(rows, f"{PIECES}, offset string, number string")
