@@ -6,8 +6,9 @@ values is kept, so there is no shuffle, and whoever holds the key can undo the c
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -21,11 +22,14 @@ from minutebook.llm.feistel import Permuter
 _MONTHS = (
     "January February March April May June July August September October November December".split()
 )
+_MONTH_NUMBERS = {name[:end]: number for number, name in enumerate(_MONTHS, 1) for end in (None, 3)}
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _FIRST_DAY = date(1900, 1, 1)
 _DAYS = (date(2100, 1, 1) - _FIRST_DAY).days
 _ALPHANUMERIC = (digits, ascii_lowercase, ascii_uppercase)
 
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(name[:3] for name in _MONTHS)})\.?)"
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
 # Prefixes by which public services mark their access keys.
 _KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16}\b)|gh[pousr]_|sk_live_|xox[abp]-"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?[ \t]{0,4}[=:][ \t]{0,4}["']?"""
@@ -37,11 +41,13 @@ _PATTERNS = {
     "card": r"\b(?:[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3}"
     r"|[2-6][0-9]{3}(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5}))\b",
     "ssn": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
-    "phone": r"(?<!\w)(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
+    "phone": r"(?<!\w)(?:(?:\+1[ .-]?)?"
+    r"(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[ .-][0-9]{3}[.-])[0-9]{4}"
     r"|\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9])\b",
     "ip": r"\b(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b(?!\.[0-9])",
-    "date": r"\b(?:[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
-    rf"|(?:{_MONTH} [0-9]{{1,2}},|[0-9]{{1,2}} {_MONTH}) [0-9]{{4}})(?![0-9])",
+    "ipv6": r"\b(?i:(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4})\b",
+    "date": r"\b(?:[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"
+    rf"|(?:{_MONTH} {_DAY},?|{_DAY} {_MONTH}) [0-9]{{4}})(?![0-9])",
 }
 _KINDS = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 _ANY_KIND = re.compile("|".join(f"(?:{pattern})" for pattern in _PATTERNS.values()))
@@ -109,8 +115,7 @@ def _email(value: str, permuter: Permuter) -> str:
     name, dot, last_label = value.rpartition(".")
     folded = name.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
     moved = permuter.characters("email", folded, digits, ascii_lowercase)
-    cased = (new.upper() if old in ascii_uppercase else new for old, new in zip(name, moved))
-    return "".join(cased) + dot + last_label
+    return _cased_like(name, moved) + dot + last_label
 
 
 def _secret(value: str, permuter: Permuter) -> str:
@@ -171,16 +176,39 @@ def _ip(value: str, permuter: Permuter) -> str | None:
     return ".".join(f"{number:0{len(part)}}" for number, part in zip(moved, parts))
 
 
+def _ipv6(value: str, permuter: Permuter) -> str | None:
+    """The first group and leading zeros stay, so an address is linked however it is shortened."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    letters, options = list(value.lower()), {}
+    for group in re.compile("[1-9a-f][0-9a-f]*").finditer(value.lower(), 4):
+        for at in range(*group.span()):
+            numerals = digits[1:] if at == group.start() else digits
+            options[at] = numerals if letters[at] in digits else ascii_lowercase[:6]
+    moved = permuter.choices("ipv6", [letters[at] for at in options], [*options.values()])
+    for at, letter in zip(options, moved):
+        letters[at] = letter
+    return _cased_like(value, letters)
+
+
+def _cased_like(original: str, letters: Iterable[str]) -> str:
+    pairs = zip(original, letters)
+    return "".join(new.upper() if old in ascii_uppercase else new for old, new in pairs)
+
+
 def _date(value: str, permuter: Permuter) -> str | None:
     """A day from 1900 to 2099 becomes the same other day in whichever form it is written.
 
-    With slashes the month comes first unless that cannot be. So that a pseudonym reads the same way
-    round and has as many digits, its day and month stay on their side of 10 and of 13.
+    With slashes or hyphens the month comes first unless that cannot be. So that a pseudonym reads
+    the same way round and has as many digits, its day and month stay on their side of 10 and of 13.
+    "May" counts as spelled out, so a short month that became May is spelled out when undone.
     """
     parts = re.split(r"(\W+)", value)
-    numbers = [_MONTHS.index(part) + 1 if part in _MONTHS else int(part) for part in parts[::2]]
-    month_first = parts[0] in _MONTHS or parts[1] == "/" and numbers[0] <= 12
-    order = "mdy" if month_first else "ymd" if len(parts[0]) == 4 else "dmy"
+    numbers = [_MONTH_NUMBERS.get(part) or int(part.rstrip(ascii_lowercase)) for part in parts[::2]]
+    month_first = parts[0] in _MONTH_NUMBERS or parts[1] in ("/", "-") and numbers[0] <= 12
+    order = "mdy" if month_first else "ymd" if numbers[0] > 31 else "dmy"
     try:
         day = date(*(numbers[order.index(field)] for field in "ymd"))
     except ValueError:
@@ -196,13 +224,18 @@ def _date(value: str, permuter: Permuter) -> str | None:
     moved_days = permuter.number("date", days, _DAYS, lambda other: form(other) == form(days))
     moved = _FIRST_DAY + timedelta(moved_days)
     fields = {"y": moved.year, "m": moved.month, "d": moved.day}
-    parts[::2] = [
-        _MONTHS[moved.month - 1] if part in _MONTHS else f"{fields[field]:0{len(part)}}"
-        for part, field in zip(parts[::2], order)
-    ]
+    parts[::2] = [_written_like(part, fields[field]) for part, field in zip(parts[::2], order)]
     return "".join(parts)
 
 
+def _written_like(part: str, number: int) -> str:
+    """One field of a date: as a month's long or short name, an ordinal or a padded number."""
+    if part in _MONTH_NUMBERS:
+        return _MONTHS[number - 1] if part in _MONTHS else _MONTHS[number - 1][:3]
+    ending = "" if part.isdigit() else _ORDINAL_ENDINGS.get(number, "th")
+    return f"{number}{ending}".zfill(len(part))
+
+
 _PSEUDONYMS = {
     "email": _email,
     "secret": _secret,
@@ -211,5 +244,6 @@ _PSEUDONYMS = {
     "ssn": _ssn,
     "phone": _phone,
     "ip": _ip,
+    "ipv6": _ipv6,
     "date": _date,
 }
