@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from minutebook.functions.dates import iso_instant
 from minutebook.functions.paths import tenant_slug
 from minutebook.functions.text import is_fenced, text_or, without_fence
+from minutebook.operators.drive import FOUND, sole_match
 from minutebook.operators.keyed import join_grouped, last_per_key
 from minutebook.sources import pages
 from minutebook.sources.pages import LANDING_ORDER
@@ -72,6 +73,46 @@ def folder_lists(responses: DataFrame) -> DataFrame:
     )
 
 
+def site_lists(responses: DataFrame) -> DataFrame:
+    """Each site's lists by its newest scan, so that a deleted list does not linger."""
+    scans = pages.of_endpoint(responses, "site-lists").groupBy("scope")
+    newest = scans.agg(F.max("scan_id").alias("scan_id"))
+    entries = identified_entries(responses, "site-lists")
+    listed = join_grouped(entries, newest, ["scope", "scan_id"], "left_semi").select(
+        F.col("scope").alias("site_id"),
+        F.col("entry.id").alias("list_id"),
+        F.col("entry.name").alias("list_name"),
+        *LANDING_ORDER,
+    )
+    return last_per_key(listed, ["site_id", "list_id"], LANDING_ORDER).drop(*LANDING_ORDER)
+
+
+def look_up_lists(requested: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add ``outcome`` and ``list_id`` to any rows that have a ``site_id`` and a ``list_name``.
+
+    A list is ``found`` if it alone in its site has exactly that name, else ``missing`` or
+    ``ambiguous``. It is ``unknown`` unless the site's newest listing is whole, since a lost page
+    may hold the list or a namesake.
+    """
+    lists = site_lists(responses).toDF("site_id", "id", "name")
+    matches = sole_match(lists, F.struct("site_id", "name").alias("key"), "_match").select(
+        "key.site_id", F.col("key.name").alias("list_name"), "_match"
+    )
+    whole = pages.last_listings(responses, "site-lists").toDF("site_id", "_whole")
+    matched = join_grouped(requested, matches, ["site_id", "list_name"], "left")
+    outcome = (
+        F.when(~F.col("_whole").eqNullSafe(True), "unknown")
+        .when(F.col("_match").isNull(), "missing")
+        .when(F.col("_match.count") > 1, "ambiguous")
+        .otherwise(FOUND)
+    )
+    return (
+        join_grouped(matched, whole, "site_id", "left")
+        .withColumns({"outcome": outcome, "list_id": F.when(outcome == FOUND, F.col("_match.id"))})
+        .drop("_match", "_whole")
+    )
+
+
 def list_items(responses: DataFrame, with_fields: bool = True) -> DataFrame:
     """The current items of the request lists. The ``fields`` map keeps the JSON text's order."""
     keys = ["list_id", "item_id"]

@@ -11,7 +11,7 @@ LISTING = ["scan_id", "scope", "endpoint"]
 
 # Listings that page by cursor, and those that page by a link to the next.
 _BY_CURSOR = ("processes", "assistants", "process-runs", "assistant-runs", "step-runs")
-_BY_LINK = ("list-items", "drive-items")
+_BY_LINK = ("site-lists", "list-items", "drive-items")
 # The member of a page that holds its entries; pages of pulls are bare arrays.
 _ENTRIES = {
     **dict.fromkeys(_BY_CURSOR, "data"),

@@ -89,6 +89,7 @@ BODIES = {
     "tasks": """struct<
         tasks: array<struct<id: string, name: string, status: string>>, last_page: boolean>""",
     "folder": f"struct<id: string, name: string, lists: array<{_ID_AND_NAME}>>",
+    "site-lists": _linked_page(_ID_AND_NAME),
     "list-items": _linked_page("struct<id: string, fields: map<string, string>>"),
     "drive-items": _linked_page(
         """struct<id: string, name: string, size: bigint, folder: struct<childCount: bigint>,

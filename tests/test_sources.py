@@ -122,6 +122,35 @@ def test_drive_pages_give_each_item_where_it_was_last_seen(make_tables):
     ]
 
 
+def test_a_list_is_found_by_its_sole_name_in_the_newest_whole_listing(spark, make_tables):
+    def page(site, names, scan=2, number=0, link=None):
+        entries = [{"id": list_id, "name": name} for list_id, name in names.items()]
+        body = {"value": entries, "@odata.nextLink": link}
+        return response("site-lists", site, body, scan, number)
+
+    tables = make_tables(
+        api_responses=[
+            page("s", {"old": "Letters", "gone": "Deleted"}, scan=1),
+            page("s", {"a": "Letters", "b": "Twice"}, link="more"),
+            page("s", {"a": "Letters", "c": "Twice", "d": "Bob's"}, number=1),
+            page("cut", {"e": "Letters"}, scan=3, link="more"),
+        ]
+    )
+    expected = {
+        ("s", "Letters"): ("found", "a"),
+        ("s", "Bob's"): ("found", "d"),
+        ("s", "Twice"): ("ambiguous", None),
+        ("s", "letters"): ("missing", None),
+        ("s", "Deleted"): ("missing", None),
+        ("s", None): ("missing", None),
+        ("cut", "Letters"): ("unknown", None),
+        ("never listed", "Letters"): ("unknown", None),
+    }
+    requested = spark.createDataFrame(list(expected), "site_id string, list_name string")
+    found = listings.look_up_lists(requested, tables.api_responses).collect()
+    assert {row[:2]: row[2:] for row in found} == expected and len(found) == len(expected)
+
+
 def test_usage_files_load_with_their_text_unchanged(tmp_path, store):
     downloads, odd_name = tmp_path / "downloads", ' Büro, "Süd"\nzwei\\ '
     write_csv(downloads / JANUARY_FILE, [["o", odd_name, "", "p", "007", ""]] * 2)
