@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,7 +27,13 @@ _EVIDENT_FIELD = re.compile(rb"[0-9@]|://")
 _FIELD_SIGNS = b"0123456789@/"
 _SIEVE_WORDS = 1 << 20
 _PARSED = pa.struct(
-    {"row": pa.int32(), "line_no": pa.int32(), "leaf": pa.int64(), "shape": pa.string()}
+    {
+        "row": pa.int32(),
+        "line_no": pa.int32(),
+        "leaf": pa.int64(),
+        "is_long": pa.bool_(),
+        "shape": pa.string(),
+    }
 )
 
 
@@ -39,12 +45,16 @@ class TemplateTree:
     ``min_texts``: the distinct texts in which a template recurs. Exact copies count once.
     ``constant_share``: the share of a leaf's lines that a token needs to be constant at its place.
     ``similarity``: the share of a line that must be constant for the rest to be generalised.
+    ``short_tokens``: the most tokens of a line that may repeat by chance.
+    ``min_texts_if_long``: the distinct texts that suffice for a longer line.
     """
 
     leading_tokens: int = 2
     min_texts: int = 5
     constant_share: float = 0.2
     similarity: float = 0.6
+    short_tokens: int = 50
+    min_texts_if_long: int = 2
 
 
 def drop_recurring_lines(
@@ -89,8 +99,8 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     leaves = materialize(
         _parsed_lines(texts, tree)
         .groupBy("leaf")
-        .agg(F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= tree.min_texts)
+        .agg(F.count_distinct("text_hash").alias("texts"), F.bool_or("is_long").alias("is_long"))
+        .where(_often_enough(F.col("texts"), F.col("is_long"), tree))
     )
     lines = materialize(_parsed_lines(texts, tree, _sieve(leaves)))
     shapes = lines.groupBy("leaf", "shape").agg(F.count_distinct("text_hash").alias("texts"))
@@ -99,14 +109,16 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
         F.xxhash64("template").alias("template_id"),
         (F.col("template") != F.col("shape")).alias("generalised"),
     )
-    places = lines.select("doc_id", "text_hash", "line_no", F.xxhash64("shape").alias("shape_id"))
+    places = lines.select(
+        "doc_id", "text_hash", "line_no", "is_long", F.xxhash64("shape").alias("shape_id")
+    )
     uses = materialize(salted_lookup(places, templates, "shape_id", spread_by="doc_id"))
 
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     # Only recurring tokens are constant, so a rare variant of a frequent line recurs with it.
-    recurs = (F.count("*") >= tree.min_texts) | F.bool_or("generalised")
+    recurs = _often_enough(F.count("*"), F.bool_or("is_long"), tree) | F.bool_or("generalised")
     recurring = (
-        uses.groupBy("template_id", "text_hash")
+        uses.groupBy("template_id", "is_long", "text_hash")
         .agg(F.min("doc_id").alias("doc_id"), F.bool_or("generalised").alias("generalised"))
         .groupBy("template_id")
         .agg(recurs.alias("recurs"), F.min(first)["text_hash"].alias("first_text"))
@@ -120,10 +132,14 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     )
 
 
+def _often_enough(texts: Column, is_long: Column, tree: TemplateTree) -> Column:
+    return (texts >= tree.min_texts) | (is_long & (texts >= tree.min_texts_if_long))
+
+
 def _parsed_lines(
     texts: DataFrame, tree: TemplateTree, sieve: np.ndarray | None = None
 ) -> DataFrame:
-    """The ``leaf`` of every line; given a sieve, leaf and ``shape`` of the lines that pass it."""
+    """Each line's ``leaf`` and ``is_long``; given a sieve, the lines that pass, with ``shape``."""
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,15 +151,16 @@ def _parsed_lines(
                     if tokens := _tokens(line):
                         path = b" ".join(tokens[: tree.leading_tokens])
                         leaf = xxh3_64_intdigest(path, seed=len(tokens)) >> 1
+                        is_long = len(tokens) > tree.short_tokens
                         if words is None:
-                            found.append((row, line_no, leaf, None))
+                            found.append((row, line_no, leaf, is_long, None))
                         elif words.item((leaf >> 6) % _SIEVE_WORDS) >> leaf % 64 & 1:
-                            found.append((row, line_no, leaf, b" ".join(tokens)))
+                            found.append((row, line_no, leaf, is_long, b" ".join(tokens)))
             rows, *parsed = pa.array(found, _PARSED).flatten()
             keys = [part["doc_id"].take(rows), part["text_hash"].take(rows)]
             yield pa.record_batch([*keys, *parsed], ["doc_id", "text_hash", *_PARSED.names[1:]])
 
-    schema = "doc_id long, text_hash long, line_no int, leaf long, shape string"
+    schema = "doc_id long, text_hash long, line_no int, leaf long, is_long boolean, shape string"
     return texts.mapInArrow(parse, schema)
 
 

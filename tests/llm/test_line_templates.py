@@ -40,6 +40,16 @@ def test_only_distinct_texts_count_towards_recurring(spark):
     assert cleaned(spark, texts, tree=TemplateTree(min_texts=3)) == expected
 
 
+def test_a_line_of_over_fifty_words_recurs_from_two_distinct_texts(spark):
+    shared = [prose("two", 51)] * 2 + [prose("four", 80)] * 4 + [prose("short", 50)] * 4
+    texts = [f"{prose(n)}\n{line}" for n, line in enumerate(shared)] + [prose("copy")] * 3
+    texts += [f"Same start {prose(n, 60)}" for n in range(2)]
+    expected = [*map(prose, range(6)), *texts[6:]]
+    assert cleaned(spark, texts) == expected
+    expected[0], expected[2] = texts[0], texts[2]
+    assert cleaned(spark, texts, keep_first=True) == expected
+
+
 def test_the_first_text_and_its_copies_may_keep_a_template(spark):
     texts = [f"All rights reserved.\n{prose(n % 6)}" for n in range(7)]
     expected = [texts[0], *map(prose, range(1, 6)), texts[0]]
