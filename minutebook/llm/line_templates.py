@@ -9,6 +9,7 @@ leaf's templates follow from counts, so no leaf has to fit a task and no order o
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from minutebook.llm.batches import slices, utf8
 from minutebook.llm.joins import keyed_rows, keyed_texts, salted_lookup
-from minutebook.sinks.scratch import materialize
+from minutebook.sinks.scratch import materialize, materialize_measured
 
 WILDCARD = "<*>"
 
@@ -176,32 +177,92 @@ def _tokens(line: bytes) -> list[bytes]:
 def _templates(shapes: DataFrame, leaves: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each shape with its ``template``: itself, or its constant tokens if there are enough.
 
-    The leading tokens agree by construction, so at least two further ones must be constant.
+    Other lines of a leaf can keep a template below its share, so the shapes that found none are
+    counted again among themselves. Each pass shrinks or splits every leaf that it leaves open.
+    """
+    shapes, found = shapes.withColumn("depth", F.lit(tree.leading_tokens)), []
+    is_open = F.col("template").isNull() & F.col("branch").isNotNull()
+    while True:
+        matched, seen = materialize_measured(
+            _matched(shapes, leaves, tree), open=F.count_if(is_open)
+        )
+        template = F.coalesce("template", "shape").alias("template")
+        found.append(matched.where(~is_open).select("shape", template))
+        if not seen["open"]:
+            return reduce(DataFrame.union, found)
+        shapes = materialize(_regrouped(matched.where(is_open), matched, tree))
+        leaves = shapes.groupBy("leaf").agg(F.sum("texts").alias("texts"))
+
+
+def _matched(shapes: DataFrame, leaves: DataFrame, tree: TemplateTree) -> DataFrame:
+    """One count per position: the shapes with their ``template``, if any, and their ``branch``.
+
+    ``depth`` tokens agree by construction, so at least two further ones must be constant. A branch
+    stands for the shape's token at the place where most, but not all, of the leaf agrees. It is
+    null where the share hides nothing, or where too few tokens recur to make any template.
     """
     needed = F.greatest(F.col("texts") * tree.constant_share, F.lit(tree.min_texts))
-    thresholds = leaves.select("leaf", needed.alias("needed"))
+    thresholds = leaves.where(F.col("texts") >= tree.min_texts).select(
+        "leaf", needed.alias("needed")
+    )
     tokens = F.split("shape", " ")
+    recurs, constant = F.col("texts") >= tree.min_texts, F.col("texts") >= F.col("needed")
     by_place = F.array_sort(F.collect_list(F.struct("place", "tokens")))
+    divides = recurs & (F.col("choices") > 1)
     constants = (
         salted_lookup(shapes, thresholds, "leaf", spread_by="shape")
         .select("leaf", "needed", "texts", F.posexplode(tokens).alias("place", "token"))
         .groupBy("leaf", "place", "token")
-        .agg((F.sum("texts") >= F.max("needed")).alias("constant"))
+        .agg(F.sum("texts").alias("texts"), F.max("needed").alias("needed"))
         .groupBy("leaf", "place")
-        .agg(F.collect_list(F.when(F.col("constant"), F.col("token"))).alias("tokens"))
+        .agg(
+            F.collect_list(F.when(constant, F.col("token"))).alias("tokens"),
+            F.bool_or(recurs & ~constant).alias("hides"),
+            F.count("*").alias("choices"),
+            F.max("texts").alias("texts"),
+        )
         .groupBy("leaf")
-        .agg(by_place["tokens"].alias("constants"))
+        .agg(
+            by_place["tokens"].alias("constants"),
+            F.bool_or("hides").alias("hides"),
+            F.count_if(recurs).alias("recurring"),
+            F.max(F.when(divides, F.struct("texts", "place")))["place"].alias("fork"),
+        )
     )
     kept = F.zip_with(
         tokens, "constants", lambda token, some: F.when(F.array_contains(some, token), token)
     )
-    enough = F.greatest(F.size("kept") * tree.similarity, F.lit(tree.leading_tokens + 2))
+    enough = F.greatest(F.size("kept") * tree.similarity, F.col("depth") + 2)
     generalised = F.array_join("kept", " ", WILDCARD)
     template = F.when(F.size(F.array_compact("kept")) >= enough, generalised)
+    may_hold_more = F.col("hides") & (F.col("recurring") >= enough)
+    branch = F.when(may_hold_more, F.xxhash64("leaf", "fork", F.get(tokens, "fork")))
     return (
-        salted_lookup(shapes, constants, "leaf", spread_by="shape")
-        .select("shape", kept.alias("kept"))
-        .select("shape", F.coalesce(template, "shape").alias("template"))
+        salted_lookup(shapes, constants, "leaf", spread_by="shape", how="left")
+        .withColumn("kept", kept)
+        .select(*shapes.columns, template.alias("template"), branch.alias("branch"))
+    )
+
+
+def _regrouped(remaining: DataFrame, matched: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes for the next count. Where a leaf gave no template, its branches become leaves.
+
+    Rare branches stay together, since their token may be a variable field.
+    """
+    fruitful = matched.dropna(subset=["template", "branch"]).select("leaf").distinct()
+    branches = (
+        remaining.groupBy("leaf", "branch")
+        .agg((F.sum("texts") >= tree.min_texts).alias("splits"))
+        .where("splits")
+        .join(fruitful, "leaf", "left_anti")
+        .drop("leaf")
+    )
+    splits = F.col("splits").isNotNull()
+    return salted_lookup(remaining, branches, "branch", spread_by="shape", how="left").select(
+        F.when(splits, F.col("branch")).otherwise(F.col("leaf")).alias("leaf"),
+        "shape",
+        "texts",
+        (F.col("depth") + splits.cast("int")).alias("depth"),
     )
 
 

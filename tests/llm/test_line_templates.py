@@ -1,3 +1,5 @@
+from itertools import product
+
 from minutebook.llm.line_templates import TemplateTree, drop_recurring_lines
 from tests.llm.corpus import frame, in_any_order, odd_rows, prose
 
@@ -27,6 +29,21 @@ def test_two_templates_share_a_leaf_and_an_unlike_line_there_stays(spark):
     ]
 
 
+def test_a_small_template_is_found_beside_a_hot_line_in_its_leaf(spark):
+    lines = ["Log entry user admin has signed in"] * 200 + ["Log entry a job was run again"] * 40
+    lines += [f"Log entry disk is full on {name}" for name in NAMES]
+    texts = [f"{line}\n{prose(n)}" for n, line in enumerate(lines)]
+    unlike = "Log entry writing is a fine art"
+    assert cleaned(spark, [*texts, unlike]) == [*map(prose, range(len(lines))), unlike]
+
+
+def test_templates_are_found_in_a_leaf_where_none_reaches_the_share(spark):
+    kinds = ["".join(letters) for letters in product("abc", "defg")]
+    texts = [f"Log entry {k}s {k}ed {k}ly {k}ing {name}{k}" for k in kinds for name in NAMES]
+    unlike = [f"Log entry {prose(n, 5)}" for n in range(60)]
+    assert cleaned(spark, texts + unlike) == [""] * len(texts) + unlike
+
+
 def test_a_rare_variant_goes_with_the_line_that_it_varies(spark):
     names = ["admin"] * 9 + ["Ada"]
     texts = [f"Posted by {name} in the news\n{prose(n)}" for n, name in enumerate(names)]
