@@ -1,9 +1,9 @@
 """The main text of web pages, by removing what a site repeats from page to page.
 
-Every element's subtree is hashed, Spark counts the hashes per host, and the subtrees that recur are
-deleted. Counting cannot see what differs on each page, such as adverts and reader comments, nor the
-template of a host with one page. So what a page itself marks as furniture goes too, and of the rest
-the element that holds the article is kept.
+Every element's subtree is hashed, Spark counts the hashes per host and per section, which is any
+folder in a URL's path, and the subtrees that recur are deleted. Counting cannot see what differs on
+each page, such as adverts and reader comments, nor the template of a host with one page. So what a
+page itself marks as furniture goes too, and of the rest the element that holds the article is kept.
 """
 
 from collections.abc import Iterator
@@ -18,13 +18,13 @@ from minutebook.llm.batches import slices, text_or_empty
 from minutebook.llm.joins import salted_lookup
 from minutebook.sinks.scratch import materialize, materialize_measured
 
-# Every page has this subtree, so its count is the number of the host's pages.
+# Every page has this subtree, so its count is the number of the host's or section's pages.
 _ANY_PAGE = -1
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's distinct pages, and on what share of them, a subtree recurs."""
+    """On how many distinct pages of a host or section, and on what share, a subtree recurs."""
 
     pages: int
     share: float
@@ -33,6 +33,8 @@ class Recurrence:
 # Articles quote one another, so a piece of an article must recur far more to count as template.
 AROUND_ARTICLE = Recurrence(pages=3, share=0.02)
 INSIDE_ARTICLE = Recurrence(pages=3, share=0.8)
+# A small folder may hold nothing but a few edits of one article, so a section needs more pages.
+IN_SECTION = Recurrence(pages=5, share=0.8)
 
 
 def main_texts(
@@ -40,32 +42,34 @@ def main_texts(
     around: Recurrence = AROUND_ARTICLE,
     inside: Recurrence = INSIDE_ARTICLE,
     broadcast_bytes: int = 32 << 20,
+    in_section: Recurrence = IN_SECTION,
 ) -> DataFrame:
     """``page_id``, ``url``, the main ``text``, ``n_chars`` and the deleted ``n_templates``.
 
     Blocks come in page order, one per line, with character references decoded and white space made
     single. The hosts' templates are broadcast if they take at most ``broadcast_bytes``, and are
-    otherwise joined with the pages of each host spread over all tasks.
+    otherwise joined with the pages of each host spread over all tasks. So are the sections'.
 
     A null or empty page gives an empty text. A page without a readable host has no template. Each
     row gives one row, but copies of a page count once. No other column is read.
     """
     keyed = _with_host(pages)
-    size = F.octet_length("host") + 8 * (F.size("around") + F.size("inside"))
-    found, seen = materialize_measured(templates(pages, around, inside), size=F.sum(size))
-    if (seen["size"] or 0) <= broadcast_bytes:
-        joined = keyed.join(F.broadcast(found), "host", "left")
-    else:
-        joined = salted_lookup(keyed, found, "host", spread_by="page_id", how="left")
+    found = materialize(templates(pages, around, inside, in_section))
+    of_hosts = found.where(_is_host()).withColumnRenamed("scope", "host")
+    joined = _with_hashes(keyed, of_hosts, "host", broadcast_bytes)
+    joined = _with_hashes(joined, _of_sections(keyed, found), "section", broadcast_bytes)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts, counts, by_host = [], [], {}
-            for row, (host, html) in enumerate(zip(part["host"].to_pylist(), part["text"])):
-                if host not in by_host:
-                    by_host[host] = [_hash_set(part[name][row]) for name in ("around", "inside")]
+            texts, counts, by_section = [], [], {}
+            for row, (section, html) in enumerate(zip(part["section"].to_pylist(), part["text"])):
+                if section not in by_section:
+                    local = _hash_set(part["in_section"][row])
+                    by_section[section] = [
+                        _hash_set(part[name][row]) | local for name in ("around", "inside")
+                    ]
                 page = Page(html.as_py())
-                counts.append(page.delete_templates(*by_host[host]))
+                counts.append(page.delete_templates(*by_section[section]))
                 texts.append(page.main_text())
             ids = {"page_id": part["page_id"], "url": part["url"]}
             yield pa.record_batch(ids | {"text": texts, "n_templates": counts})
@@ -76,10 +80,14 @@ def main_texts(
 
 
 def templates(
-    pages: DataFrame, around: Recurrence = AROUND_ARTICLE, inside: Recurrence = INSIDE_ARTICLE
+    pages: DataFrame,
+    around: Recurrence = AROUND_ARTICLE,
+    inside: Recurrence = INSIDE_ARTICLE,
+    in_section: Recurrence = IN_SECTION,
 ) -> DataFrame:
-    """Per ``host`` the hashes of the subtrees that recur as often as ``around`` and ``inside`` ask.
+    """Per ``scope`` the hashes of the subtrees to delete ``around`` and ``inside`` its articles.
 
+    A scope is a host, or a section such as ``host/en/news``, where ``in_section`` holds for both.
     A list is no longer than the subtrees of an average page divided by the share asked for.
     """
 
@@ -90,38 +98,84 @@ def templates(
                 page = Page(html)
                 contents.append(page.content_hash())
                 subtrees.append([_ANY_PAGE, *page.subtree_hashes()])
-            yield pa.record_batch({"host": part["host"], "content": contents, "subtrees": subtrees})
+            yield pa.record_batch(
+                {"section": part["section"], "content": contents, "subtrees": subtrees}
+            )
 
     counts = materialize(
         _with_host(pages)
         .where(F.col("host").isNotNull())
-        .select("host", "text")
-        .mapInArrow(hashed, "host string, content long, subtrees array<long>")
-        .select("host", "content", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
+        .select("section", "text")
+        .mapInArrow(hashed, "section string, content long, subtrees array<long>")
+        .withColumn("scope", _each_scope())
+        .select("scope", "content", F.explode("subtrees").alias("subtree"))
+        .groupBy("scope", "subtree")
         .agg(F.count_distinct("content").alias("pages"))
-        .where(F.col("pages") >= min(around.pages, inside.pages))
+        .where(F.col("pages") >= min(around.pages, inside.pages, in_section.pages))
     )
     is_total = F.col("subtree") == _ANY_PAGE
-    totals = counts.where(is_total).select("host", F.col("pages").alias("all_pages"))
+    totals = counts.where(is_total).select("scope", F.col("pages").alias("all_pages"))
+
+    def enough(often: Recurrence) -> Column:
+        return F.greatest(F.lit(often.pages), F.col("all_pages") * often.share)
 
-    def recurring(often: Recurrence) -> Column:
-        enough = F.greatest(F.lit(often.pages), F.col("all_pages") * often.share)
-        return F.collect_list(F.when(F.col("pages") >= enough, F.col("subtree")))
+    def recurring(on_host: Recurrence) -> Column:
+        needed = F.when(_is_host(), enough(on_host)).otherwise(enough(in_section))
+        return F.collect_list(F.when(F.col("pages") >= needed, F.col("subtree")))
 
     return (
-        salted_lookup(counts.where(~is_total), totals, "host", spread_by="subtree")
-        .groupBy("host")
+        salted_lookup(counts.where(~is_total), totals, "scope", spread_by="subtree")
+        .groupBy("scope")
         .agg(recurring(around).alias("around"), recurring(inside).alias("inside"))
     )
 
 
+def _of_sections(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """Per ``section``, what it and the sections above it add to the templates of its host."""
+
+    def gathered(wanted: Column) -> Column:
+        return F.flatten(F.collect_list(F.when(wanted, F.col("inside"))))
+
+    scopes = keyed.select("section").distinct().withColumn("scope", _each_scope())
+    return (
+        salted_lookup(scopes, found.drop("around"), "scope", spread_by="section")
+        .groupBy("section")
+        .agg(F.array_except(gathered(~_is_host()), gathered(_is_host())).alias("in_section"))
+        .where(F.size("in_section") > 0)
+    )
+
+
+def _with_hashes(keyed: DataFrame, lists: DataFrame, key: str, broadcast_bytes: int) -> DataFrame:
+    size = F.octet_length(key) + 8 * sum(map(F.size, lists.drop(key).columns))
+    lists, seen = materialize_measured(lists, size=F.sum(size))
+    if (seen["size"] or 0) <= broadcast_bytes:
+        return keyed.join(F.broadcast(lists), key, "left")
+    return salted_lookup(keyed, lists, key, spread_by="page_id", how="left")
+
+
+def _each_scope() -> Column:
+    """A row for the host of ``section``, and one for each folder on the way down to it."""
+    section = F.col("section")
+    depths = F.sequence(F.lit(1), F.array_size(F.split(section, "/")))
+    return F.explode(
+        F.transform(depths, lambda n: F.call_function("substring_index", section, F.lit("/"), n))
+    )
+
+
+def _is_host() -> Column:
+    return ~F.col("scope").contains("/")
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    host = F.nullif(F.lower(host), F.lit(""))
+    # The last part of a path names the page itself, with or without a closing slash.
+    folders = F.regexp_extract("url", r"^[^/]*//[^/?#]*+([^?#]*)/[^/?#]", 1)
     return pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
-        F.nullif(F.lower(host), F.lit("")).alias("host"),
+        host.alias("host"),
+        F.concat(host, folders).alias("section"),
         text_or_empty("html").alias("text"),
     )
 

@@ -75,6 +75,22 @@ def test_a_paragraph_that_some_articles_share_stays(spark):
     assert [row.text.split("\n") for row in sorted(main_texts(pages).collect())] == texts
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_a_paragraph_on_nearly_all_pages_of_a_section_goes_only_there(spark, broadcast_bytes):
+    notices = [(f"en/{n}/story", "A notice.") for n in range(7)]
+    notices += [(f"fr/sport/{n}/?from=/a/b", "Un avis.") for n in range(5)]
+    others = [(f"fr/arts/{n}", prose(-n, 9)) for n in range(1, 7)] + [("en/plain", OTHER)]
+    others += [("fr/arts/quote", "A notice."), *((f"edits/{n}", ONE) for n in range(3))]
+    rows = [
+        (n, f"https://a.example/{path}", f"<article><p>{prose(n)}<p>{last}")
+        for n, (path, last) in enumerate(notices + others)
+    ]
+    found = main_texts(spark.createDataFrame(rows, PAGES), broadcast_bytes=broadcast_bytes)
+    expected = [prose(n) for n in range(len(notices))]
+    expected += [f"{prose(n)}\n{last}" for n, (_, last) in enumerate(others, len(notices))]
+    assert [row.text for row in sorted(found.collect())] == expected
+
+
 def test_odd_rows_each_give_one_row(spark):
     long = prose("long", 40_000)
     rows = [(1, None, "<p>😀</p>"), (2, "no url", None), (None, "", ""), *[(3, "//x", long)] * 2]
