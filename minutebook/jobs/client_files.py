@@ -16,7 +16,7 @@ from minutebook.session import side_by_side
 from minutebook.settings import BillingSettings
 from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
-from minutebook.sinks.workbooks import MOST_ROWS, Sheet, workbooks
+from minutebook.sinks.workbooks import Sheet, workbooks
 from minutebook.sources.tables import Tables
 from minutebook.sources.usage_files import HEADERS
 
@@ -34,6 +34,7 @@ EXPORT_TABLES = {
 ALL_TABLES = REPORT_TABLES | EXPORT_TABLES
 TABLE_OF_EXPORT = {kind: kind for kind in EXPORT_TABLES} | {"runtime_report": "run_data"}
 RUN_FILE = "Run Data %d.xlsx"
+FURTHER_SUMMARY_FILE = "Runtime Detail %d.xlsx"
 
 
 class ClientFiles:
@@ -98,7 +99,8 @@ def stored_workbooks(store: Store, period: BillingPeriod) -> DataFrame:
     """A period's stored reports as spreadsheets: ``client_number``, ``file_name``, ``content``.
 
     Every client gets the same layout: one file with the three summary sheets, and its run data in
-    files numbered from 1, since a sheet cannot hold any number of rows.
+    files numbered from 1, since a sheet cannot hold any number of rows. A usage pivot that is too
+    long for the first file goes on in files numbered from 2.
     """
     stored = {name: store.read_period(name, period.key) for name in REPORT_TABLES}
     months = {reports.month_column(month): f"{month:%Y-%m}" for month in period.reported.months}
@@ -112,10 +114,10 @@ def stored_workbooks(store: Store, period: BillingPeriod) -> DataFrame:
         Sheet("Overage Calculation", stored["overage_sheet"], overage, line="line_no"),
     ]
     runs = [Sheet("Run Data", run_data, reports.RUN_DATA_HEADERS, line="row_no")]
-    overflow = F.format_string("client %s has too many processes for a sheet", "client_number")
-    only_name = F.when(F.col("part") == 1, ATTACHMENT_NAME).otherwise(F.raise_error(overflow))
+    further_name = F.format_string(FURTHER_SUMMARY_FILE, "part")
+    summary_name = F.when(F.col("part") == 1, ATTACHMENT_NAME).otherwise(further_name)
     return stacked(
-        workbooks(summary, "client_number", MOST_ROWS).withColumn("file_name", only_name),
+        workbooks(summary, "client_number").withColumn("file_name", summary_name),
         workbooks(runs, "client_number").withColumn("file_name", F.format_string(RUN_FILE, "part")),
     ).select("client_number", "file_name", "content")
 

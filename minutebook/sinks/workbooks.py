@@ -20,8 +20,7 @@ from minutebook.functions.text import display_width, joined_in_order, text_or
 from minutebook.operators.keyed import stacked
 
 ROWS_PER_FILE = 50_000
-# Limits of the file format: rows below a header, and the width of a column.
-MOST_ROWS = 1_048_575
+# A limit of the file format.
 _WIDEST_COLUMN = 255
 
 # Namespaces and content types of the file format (ECMA-376).

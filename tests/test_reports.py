@@ -11,11 +11,11 @@ from zipfile import ZipFile
 
 import pytest
 
-from minutebook.jobs.client_files import REPORT_TABLES, ClientFiles, write_exports
+from minutebook.jobs.client_files import REPORT_TABLES, ClientFiles, stored_workbooks, write_exports
 from minutebook.periods import BillingPeriod
 from minutebook.plans import reports
 from minutebook.plans.example import BILLING
-from minutebook.sinks.workbooks import Sheet, workbooks
+from minutebook.sinks.workbooks import ROWS_PER_FILE, Sheet, workbooks
 from minutebook.sources.usage_files import HEADERS
 from tests.support.compare import by_key, rows, values
 from tests.support.files import frame
@@ -124,6 +124,25 @@ def test_a_client_gets_named_files_with_a_sheet_per_report_table(spark, tables,
     assert sheets["Overage Calculation"][-1] == ["Total Overage Cost", "0.1250"]
 
 
+def test_a_long_usage_pivot_goes_on_in_a_numbered_file(spark, tables, store):
+    ClientFiles(tables, BILLING).write(store, REPORT_TABLES)
+    pivot = spark.range(1, ROWS_PER_FILE + 3).selectExpr(
+        "'10001' AS client_number",
+        "string(id) AS process",
+        "id AS row_no",
+        "0 AS minutes_2023_12",
+        "1 AS minutes_2024_01",
+    )
+    store.client_table("usage_pivot").write(pivot, BILLING.period.key, ["row_no"])
+    files = by_key(stored_workbooks(store, BILLING.period), "file_name", "content")
+    assert files.keys() == {"Run Data 1.xlsx", "Runtime Detail.xlsx", "Runtime Detail 2.xlsx"}
+    first = sheets_of(files["Runtime Detail.xlsx"])
+    header, *lines = first["Usage Pivot"]
+    expected = [[str(n), "0", "1"] for n in range(1, ROWS_PER_FILE + 3)]
+    assert len(first) == 3 and lines == expected[:-2]
+    assert sheets_of(files["Runtime Detail 2.xlsx"]) == {"Usage Pivot": [header, *expected[-2:]]}
+
+
 def test_a_long_sheet_goes_on_in_further_files_with_its_text_intact(spark):
     texts = ["=1+1", " <a>&amp; ", "cr\r\nlf", "😀", "bell\x07"]
     lines = [(7, *line) for line in enumerate(texts, 1)]
