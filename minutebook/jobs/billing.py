@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.numbers import MONEY
 from minutebook.jobs import counters
-from minutebook.jobs.client_files import ALL_TABLES, ClientFiles
-from minutebook.operators import clients, crm, invoicing, master_data, metering, reports
+from minutebook.jobs.client_files import ALL_TABLES, REPORT_TABLES, ClientFiles
+from minutebook.operators import clients, crm, invoicing, master_data, metering, reports, runs
 from minutebook.session import side_by_side
 from minutebook.settings import BillingSettings, ClientRange, WriteSwitches
 from minutebook.sinks.ranges import RangedOutput
+from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import usage_files
 from minutebook.sources.tables import Tables
@@ -25,6 +26,9 @@ INVOICES = "invoice_documents"
 ATTACHMENTS = "invoice_attachments"
 BACKFILL = "billing_backfill"
 
+# Beyond this share of the clients, extracting a range's runs saves too little to pay for itself.
+_NARROW_SHARE = 1 / 3
+
 
 class Stopped(RuntimeError):
     """The run was asked to stop and did so between two writes. Running it again completes it."""
@@ -71,17 +75,16 @@ def run_billing(
     after the inputs have moved on: no client is invoiced or counted twice. ``redo`` first withdraws
     all that is stored for the range, whatever the switches, to bill it afresh.
     """
-    files = ClientFiles(tables, settings)
     if not switches.any:
-        return with_report_flag(bills(tables, settings), files)
+        return with_report_flag(bills(tables, settings), ClientFiles(tables, settings))
 
     usage_files.require_period(tables.usage_exports, settings.period)
-    run = _Run(tables, files, store, settings)
+    run = _Run(tables, store, settings)
     if redo:
         run.withdraw()
     run.check_settings()
     due = [name for name in _outputs(switches) if run.output(name).missing()]
-    files.prepare(due)
+    run.prepare(due)
 
     def unless_stopped(name: str) -> None:
         if should_stop():
@@ -109,11 +112,29 @@ def _outputs(switches: WriteSwitches) -> list[str]:
     ]
 
 
+def _with_own_runs(tables: Tables, settings: BillingSettings, with_steps: bool) -> Tables:
+    """The tables without the runs of other clients, if the range holds only a small share."""
+    orgs, period = tables.client_orgs, settings.period
+    own, total = orgs.agg(F.count_if(clients.is_billable(settings.clients)), F.count("*")).first()
+    if own > total * _NARROW_SHARE:
+        return tables
+    workspaces = materialize(clients.billable(orgs, settings.clients).select("workspace_id"))
+    assistant_spans = period.billed_assistants, period.reported_assistants
+    unattended, assisted = side_by_side(
+        tables.spark,
+        lambda: runs.extract_runs(tables.process_runs, workspaces, period.reported),
+        lambda: runs.extract_runs(tables.assistant_runs, workspaces, *assistant_spans),
+    )
+    steps = runs.extract_steps(unattended, tables.step_runs) if with_steps else tables.step_runs
+    return tables.replacing(process_runs=unattended, assistant_runs=assisted, step_runs=steps)
+
+
 class _Run:
     """What one call stores for its range of clients."""
 
-    def __init__(self, tables: Tables, files: ClientFiles, store: Store, settings: BillingSettings):
-        self._tables, self._files, self._store, self._settings = tables, files, store, settings
+    def __init__(self, tables: Tables, store: Store, settings: BillingSettings):
+        self._tables, self._store, self._settings = tables, store, settings
+        self._files = ClientFiles(tables, settings)
         self._period = settings.period.key
         terms = asdict(settings) | {"invoice_month": f"{settings.invoice_month:%Y-%m}"}
         del terms["clients"]["lower"], terms["clients"]["upper"]
@@ -140,6 +161,14 @@ class _Run:
         side_by_side(self._store.spark, *(self.output(name).withdraw for name in derived))
         self.output(BILLS).withdraw()
 
+    def prepare(self, names: Sequence[str]) -> None:
+        """Meter once for all the named outputs, and for this range rather than for everyone."""
+        if {BILLS, *ALL_TABLES}.intersection(names):
+            with_steps = bool(REPORT_TABLES.keys() & names)
+            self._tables = _with_own_runs(self._tables, self._settings, with_steps)
+            self._files = ClientFiles(self._tables, self._settings)
+            self._files.prepare(names)
+
     def write(self, name: str) -> None:
         output, tables, settings = self.output(name), self._tables, self._settings
         if name == BILLS:

@@ -4,6 +4,9 @@ An unattended run's minutes are those of its steps, each rounded up. An assistan
 as a whole. Neither is the provider's own count, which comes from the usage files.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +14,11 @@ from minutebook.functions.dates import utc_month
 from minutebook.functions.numbers import sum_or_zero, whole_minutes
 from minutebook.operators.keyed import join_grouped
 from minutebook.periods import Span
+from minutebook.sinks.scratch import materialize
 
 UNATTENDED = "unattended"
 ASSISTANT = "assistant"
+METERED_STEP_COLUMNS = ["id", "fetched_at", "process_run_id", "duration"]
 
 
 def current_copies(copies: DataFrame, started_in: Span | None = None) -> DataFrame:
@@ -59,7 +64,7 @@ def record_minutes() -> Column:
 def step_totals(step_runs: DataFrame) -> DataFrame:
     """Per ``run_id``: its steps, those of them with a duration, and their minutes."""
     return (
-        current_copies(step_runs.select("id", "fetched_at", "process_run_id", "duration"))
+        current_copies(step_runs.select(METERED_STEP_COLUMNS))
         .groupBy(F.col("process_run_id").alias("run_id"))
         .agg(
             F.count("*").alias("step_count"),
@@ -75,9 +80,30 @@ def steps_of(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame:
     A newer copy may move a step to another run, and a step counts whenever it started, so steps are
     chosen by id and never by date. Only their keys are read to choose them.
     """
+    return join_grouped(step_runs, _step_ids(process_runs, step_runs), "id", "left_semi")
+
+
+def _step_ids(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame:
     run_ids = process_runs.select(F.col("id").alias("process_run_id"))
-    step_ids = step_runs.join(run_ids, "process_run_id", "left_semi").select("id").distinct()
-    return join_grouped(step_runs, step_ids, "id", "left_semi")
+    return step_runs.join(run_ids, "process_run_id", "left_semi").select("id").distinct()
+
+
+def extract_runs(copies: DataFrame, workspaces: DataFrame, *spans: Span) -> DataFrame:
+    """A scratch table of the copies that decide which runs some workspaces have in the spans.
+
+    A newer copy may move a run to another workspace or date, so copies are chosen by id. The ids
+    are stored first: Spark then knows if they are few, and picks their rows without a shuffle.
+    """
+    inside = copies.where(reduce(or_, (span.holds(F.col("started_at")) for span in spans)))
+    chosen = materialize(inside.join(workspaces, "workspace_id", "left_semi")["id", "fetched_at"])
+    recent = copies.where(F.col("fetched_at") >= chosen.agg(F.min("fetched_at")).scalar())
+    return materialize(recent.join(chosen, "id", "left_semi"))
+
+
+def extract_steps(process_runs: DataFrame, step_runs: DataFrame) -> DataFrame:
+    """A scratch table of what metering reads from the :func:`steps_of` some extracted runs."""
+    step_ids = materialize(_step_ids(process_runs, step_runs))
+    return materialize(step_runs.select(METERED_STEP_COLUMNS).join(step_ids, "id", "left_semi"))
 
 
 def metered_process_runs(

@@ -11,7 +11,7 @@ import pytest
 
 from minutebook.jobs import billing, counters
 from minutebook.jobs.client_files import ALL_TABLES
-from minutebook.operators import crm
+from minutebook.operators import crm, reports
 from minutebook.plans import billing as plans
 from minutebook.plans.example import ALL_WRITES, BILLING
 from minutebook.settings import BillingSettings, ClientRange, WriteSwitches
@@ -19,7 +19,17 @@ from minutebook.sinks.store import Store
 from minutebook.sources.tables import Tables
 from minutebook.sources.usage_files import MissingUsageFile
 from tests.support.compare import by_key, rows, values
-from tests.support.records import account, client, contract, customer, field, run, step, usage_line
+from tests.support.records import (
+    account,
+    assistant_run,
+    client,
+    contract,
+    customer,
+    field,
+    run,
+    step,
+    usage_line,
+)
 
 PERIOD = "2024-01"
 ONLY_INVOICES = WriteSwitches(invoices=True)
@@ -272,3 +282,37 @@ def test_redoing_one_period_of_a_backfill_leaves_the_others(make_tables, store):
     billing.backfill(tables("10"), store)
     redone = billing.backfill(tables("20"), store, periods=[PERIOD])
     assert by_key(redone, "period", "overage_amount") == {"2023-12": 5, PERIOD: 10}
+
+
+def test_a_small_range_meters_only_its_own_runs(make_tables, store, monkeypatch):
+    earlier = "2024-01-11"
+    tables = make_tables(
+        client_orgs=[client("10001"), *(client(f"1000{n}", "other") for n in range(2, 6))],
+        usage_exports=[usage_line("1")],
+        process_runs=[
+            run("came", workspace="other", fetched=earlier),
+            run("came"),
+            run("left", fetched=earlier),
+            run("left", workspace="other"),
+            run("foreign", workspace="other"),
+        ],
+        step_runs=[
+            step(1, "came", 61.0, workspace="other"),
+            step(2, "came", 600.0, fetched=earlier),
+            step(2, "foreign", 600.0),
+            step(3, "foreign", 600.0),
+        ],
+        assistant_runs=[assistant_run("own", 1.0), assistant_run("far", 1.0, workspace="other")],
+    )
+    metered, report_runs = [], reports.report_runs
+
+    def watched(*arguments):
+        metered.extend(set(values(copies, "id")) for copies in arguments[:3])
+        return report_runs(*arguments)
+
+    monkeypatch.setattr(reports, "report_runs", watched)
+    bills = billing.run_billing(tables, store, BILLING.for_batch(TRIAL), WriteSwitches(files=True))
+    assert metered == [{"came", "left"}, {1, 2}, {"own"}]
+    assert rows(bills, "total_minutes", "has_report") == [(2, True)]
+    run_data = store.read_period("run_data", PERIOD)
+    assert by_key(run_data, "run_id", "runtime") == {"came": 2, "own": 1}
