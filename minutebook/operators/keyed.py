@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from minutebook.sinks.scratch import materialize
 
+# The Bloom filter of repeated keys has at most so many 64-bit words, however many keys there are.
+_FILTER_WORDS = 2**20
+
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
@@ -41,6 +44,34 @@ def _one_per_key(
     return grouped.select(*keys, "_row.*", *totals)
 
 
+def split_repeats(rows: DataFrame, key: str, *others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely comes once, counting those of ``others`` too, and the rest.
+
+    Only the rest need a shuffle to get one row per key. Here just the keys' hashes are shuffled,
+    and the repeated ones are broadcast as a Bloom filter. The fuller that is, the more single rows
+    end up among the rest, which costs time but changes no result. The rows are read three times.
+    """
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    hashes = stacked(*(part.select(hashed.alias("hash")) for part in (rows, *others)))
+    # Most keys come once, so counting them before the shuffle would save nothing.
+    repeated = hashes.repartition("hash").groupBy("hash").count().where(F.col("count") > 1)
+    word, bits = _filter_place(F.col("hash"))
+    words = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+    word, bits = _filter_place(hashed)
+    looked_up = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return looked_up.where(~may_repeat)[rows.columns], looked_up.where(may_repeat)[rows.columns]
+
+
+def _filter_place(hashed: Column) -> tuple[Column, Column]:
+    """The word of the filter that a hash falls in, and its two bits there."""
+    places = (F.shiftrightunsigned(hashed, shift) % 64 for shift in (52, 58))
+    one = F.lit(1).cast("bigint")
+    first, second = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return F.pmod(hashed, F.lit(_FILTER_WORDS)), first.bitwiseOR(second)
+
+
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every other column by ``keys``."""
     measures = (name for name in rows.columns if name not in keys)

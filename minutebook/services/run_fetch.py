@@ -19,7 +19,7 @@ from minutebook.operators import catalogue, history
 from minutebook.operators.keyed import join_grouped
 from minutebook.periods import Span
 from minutebook.services.http import Request, Response, Service
-from minutebook.sinks.scratch import materialize
+from minutebook.sinks.scratch import DENSE, materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import listings, pages
 from minutebook.sources.schemas import TABLES
@@ -54,18 +54,19 @@ def fetch_runs(
     run_listings = _workspace_listings(owners, ["process-runs", "assistant-runs"])
     run_pages = _land(run_listings, service, store)
 
-    runs, settled = listings.polled(run_pages, "process_runs"), store.table(SETTLED)
+    runs = listings.polled(run_pages, "process_runs", "workspace_id", "state", "started_at")
+    settled = store.table(SETTLED)
     if steps_for:
         runs = runs.where(steps_for.holds(F.col("started_at")))
     if settled.exists():
         runs = runs.join(settled.read(), "id", "left_anti")
-    runs = materialize(runs.select("id", "workspace_id", "state"))
+    runs = materialize(runs.select("id", "workspace_id", "state"), **DENSE)
     run_ids = runs.select("workspace_id", F.col("id").alias("scope"))
     step_listings = join_grouped(run_ids, owners, "workspace_id")
     step_listings = step_listings.withColumn("endpoint", F.lit("step-runs"))
     step_pages = _land(step_listings, service, store, same_scan=True)
 
-    steps = listings.polled(step_pages, "step_runs")
+    steps = listings.polled(step_pages, "step_runs", "process_run_id", "state")
     plan = history.step_fetch_plan(runs, steps, pages.last_listings(step_pages, "step-runs"))
     settled.append(plan.where(F.col("verdict") == history.DONE).select(F.col("run_id").alias("id")))
     return run_pages.union(step_pages)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SINGLE_MACHINE_VARIABLE = "MINUTEBOOK_LOCAL_SCRATCH"
+# Snappy, the default, cannot shrink random ids, which are most of a run or step.
+DENSE = {"compression": "zstd"}
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -25,15 +27,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/minutebook-{context.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute rows once into a scratch table, with any Parquet ``options``, and read them back.
 
     This cuts lineage like ``checkpoint()``. In addition each later reader scans only its own
     columns, and Spark sees the true size when it decides whether a join may broadcast.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

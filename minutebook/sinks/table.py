@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from minutebook.folders import Folder
+from minutebook.sinks.scratch import DENSE
 
 # Options under which text comes back from a file exactly as it went in.
 FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": DENSE,
     "text": {},
     "json": {"ignoreNullFields": True},
     "csv": {

@@ -8,7 +8,8 @@ from minutebook.functions.dates import iso_instant
 from minutebook.functions.paths import tenant_slug
 from minutebook.functions.text import is_fenced, text_or, without_fence
 from minutebook.operators.drive import FOUND, sole_match
-from minutebook.operators.keyed import join_grouped, last_per_key
+from minutebook.operators.keyed import join_grouped, last_per_key, split_repeats, stacked
+from minutebook.sinks.scratch import DENSE, materialize
 from minutebook.sources import pages
 from minutebook.sources.pages import LANDING_ORDER
 from minutebook.sources.schemas import TABLES
@@ -161,8 +162,11 @@ def pulls(responses: DataFrame) -> DataFrame:
     return last_per_key(numbered, ["repository", "number"], LANDING_ORDER).drop(*LANDING_ORDER)
 
 
-def polled(responses: DataFrame, table: str) -> DataFrame:
-    """The last listed entry of each run or step, shaped like the input table of that name."""
+def polled(responses: DataFrame, table: str, *only: str) -> DataFrame:
+    """The last listed entry of each run or step, shaped like the input table of that name.
+
+    The pages are parsed once, into scratch space. ``only`` limits the columns beside ``id``.
+    """
     entries = identified_entries(responses, table.replace("_", "-")).select(
         "entry.*",
         F.col("scope" if table == "process_runs" else "workspace_id").alias("workspace_id"),
@@ -170,9 +174,10 @@ def polled(responses: DataFrame, table: str) -> DataFrame:
         "fetched_at",
         *LANDING_ORDER,
     )
-    columns = StructType.fromDDL(TABLES[table]).names
+    columns = ["id", *only] if only else StructType.fromDDL(TABLES[table]).names
     typed = entries.withColumn("started_at", iso_instant(F.col("started_at")))
-    return last_per_key(typed.select(*columns, *LANDING_ORDER), ["id"], LANDING_ORDER)[columns]
+    once, again = split_repeats(materialize(typed.select(*columns, *LANDING_ORDER), **DENSE), "id")
+    return stacked(once, last_per_key(again, ["id"], LANDING_ORDER))[columns]
 
 
 def workspace_attributes(record: str) -> list[Column]:

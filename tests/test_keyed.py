@@ -3,8 +3,10 @@
 from collections import Counter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from minutebook.operators import keyed
 from minutebook.operators.keyed import first_per_key, last_per_key, numbered, upsert
 from tests.support.compare import by_key, rows
 from tests.support.files import frame
@@ -34,3 +36,15 @@ def test_numbering_runs_on_across_the_tasks_that_share_a_large_group(spark, conf
         reached[group] += 1
         expected[item] = reached[group]
     assert by_key(numbered(items, ["team"], ["item"], "n", after=earlier), "item", "n") == expected
+
+
+@pytest.mark.parametrize(("words", "least_set_apart"), [(2**20, 990), (8, 0)])
+def test_no_repeated_key_passes_as_single_however_full_the_filter(
+    spark, monkeypatch, words, least_set_apart
+):
+    monkeypatch.setattr(keyed, "_FILTER_WORDS", words)
+    keys = frame(spark, "id bigint", [(key,) for key in (None, None, *range(1200), *range(100))])
+    once, rest = keyed.split_repeats(keys, "id", spark.range(100, 200))
+    singles = {key for (key,) in rows(once)}
+    assert singles <= set(range(200, 1200)) and len(singles) >= least_set_apart
+    assert rows(once.union(rest)) == rows(keys)

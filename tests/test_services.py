@@ -32,6 +32,7 @@ from tests.support.records import (
     usage_line,
 )
 from tests.support.services import BASE_URL, CallLog, accounting_system, ok
+from tests.support.traffic import noise, shuffled_bytes
 
 
 @pytest.fixture
@@ -131,6 +132,18 @@ def test_a_second_fetch_skips_the_runs_whose_steps_are_all_in(make_tables, store
     assert list(scans.values()) == [1] * 5 + [2] * 4
 
 
+def test_a_fetch_shuffles_none_of_the_text_of_its_steps(spark, make_tables, store, log):
+    steps = [{"id": n, "state": "failed", "error": noise(n, 2000)} for n in range(100)]
+    pages = {
+        "w/process-runs": {"data": [{"id": "r", "state": "failed"}]},
+        "w/step-runs&process_run_id=r": {"data": steps},
+    }
+    clients = make_tables(client_orgs=[client("10001")]).client_orgs
+    service = log.service(provider(pages))
+    assert 0 < shuffled_bytes(spark, lambda: run_fetch.fetch_runs(clients, service, store)) < 20_000
+    assert values(store.read(run_fetch.SETTLED), "id") == ["r"]
+
+
 def test_the_sync_takes_the_newest_fetched_catalogue(spark, make_tables, store, log):
     tables = make_tables(client_orgs=[client("10001")])
     for name in ("First", "Renamed"):
