@@ -37,11 +37,6 @@ class MonthlyRows:
         """Replace the named months and those of the rows, in files of even size."""
         self.table.replace_partitions(rows.hint("rebalance", "month"), months)
 
-    def replaced_by(self, rows: DataFrame, months: Sequence[str]) -> DataFrame:
-        """The stored rows, all in ``months``, that have the keys of these."""
-        self.table.create_if_absent(rows.schema)
-        return self.table.read(months).join(rows, self.key, "left_semi")
-
     def upsert(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Put the rows in place of those with their keys. No month but ``months`` is read."""
         self.table.create_if_absent(rows.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from minutebook.functions.numbers import sum_or_zero
-from minutebook.sinks.scratch import materialize
+from minutebook.sinks.scratch import DENSE, materialize
 from minutebook.sinks.store import Store
 
 
@@ -47,7 +47,7 @@ def for_each_change(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
+        rows = materialize(batch, **DENSE)
         months = rows.select(F.explode("months").alias("month")).agg(F.collect_set("month"))
         apply_changes(rows.drop("months"), months.first()[0], batch_id)
 

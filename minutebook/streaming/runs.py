@@ -1,6 +1,6 @@
 """Current process runs, and their minutes per process, kept from copies as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,11 +10,11 @@ from minutebook.operators import runs
 from minutebook.operators.history import RUN_COLUMNS
 from minutebook.operators.keyed import stacked, summed
 from minutebook.sinks.months import UNDATED, MonthlyRows, start_month
+from minutebook.sinks.scratch import DENSE, materialize
 from minutebook.sinks.store import Store
 from minutebook.streaming.batches import current_records, for_each_change, resumable
 
-# Where a run is stored while only its steps have arrived.
-_AWAITED = "awaited"
+_TOTALS_KEY = ["workspace_id", "process_id", "month"]
 
 
 class RunLanding:
@@ -39,66 +39,110 @@ class RunMinutes:
     The first keeps each step's latest copy, and logs what a batch adds to each run or takes back.
     The second sums that log per run, whether or not the run has arrived. When it does, or when a
     newer copy moves it to another month, its whole sum goes with it.
+
+    A third stream beside them notes which runs have arrived. No stored run or step is rewritten,
+    and only the steps that have come more than once are looked up.
     """
 
     def __init__(self, store: Store):
         self._store = store
-        self._steps = MonthlyRows(store, "run_minutes_steps")
-        self._runs = MonthlyRows(store, "run_minutes_runs")
+        self._steps = store.table("run_minutes_steps", "month")
+        self._arrived = store.table("run_minutes_arrived")
         self._totals = store.table("run_minutes", "month")
         self._log = Folder(store.spark, store.path("run_minutes_changes"))
 
     def start(
         self, process_runs: DataFrame, step_runs: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Start both streams and return the second. Without ``every`` the first ends before it.
+        """Start the streams and return the second. Without ``every`` the others end before it.
 
-        With ``every`` both keep running, so watch them with ``spark.streams.awaitAnyTermination``.
+        With ``every`` all keep running, so watch them with ``spark.streams.awaitAnyTermination``.
         """
         minutes = runs.record_minutes().alias("minutes")
         step_copies = step_runs.select("id", "fetched_at", "process_run_id", minutes, start_month())
-        steps = resumable(current_records(step_copies, ["id"]), self._store, "step_changes", every)
-        first = for_each_change(steps, self._apply_steps)
-        if not every:
-            first.awaitTermination()
+        counted = current_records(step_copies.withColumn("copies", F.lit(1)), ["id"], ["copies"])
+        steps = resumable(counted, self._store, "step_changes", every)
+        self._run_ahead(for_each_change(steps, self._apply_steps), every)
+        arrivals = resumable(process_runs.select("id"), self._store, "run_arrivals", every)
+        self._run_ahead(arrivals.foreachBatch(self._arrived.append).start(), every)
 
         process_id = text_or("process.id").alias("process_id")
-        copies = process_runs.select("id", "fetched_at", "workspace_id", process_id, start_month())
-        metered = current_records(stacked(copies, self._changes()), ["id"], ["steps", "minutes"])
-        return for_each_change(resumable(metered, self._store, "run_minutes", every), self._apply)
+        copy = F.struct("fetched_at", "workspace_id", process_id, start_month()).alias("copy")
+        shifts = _shifts_in_totals(stacked(process_runs.select("id", copy), self._changes()))
+        writer = resumable(shifts, self._store, "run_minutes", every)
+        return writer.outputMode("update").foreachBatch(self._apply).start()
 
     def process_minutes(self) -> DataFrame:
         return self._totals.read()
 
     def waiting_steps(self) -> DataFrame:
         """The steps whose run has not arrived."""
-        run_ids = self._runs.table.read([_AWAITED]).select(F.col("id").alias("process_run_id"))
-        return self._steps.read().join(run_ids, "process_run_id", "left_semi")
+        run_ids = self._arrived.read().select(F.col("id").alias("process_run_id"))
+        steps = runs.current_copies(self._steps.read().drop("month"))
+        return steps.join(run_ids, "process_run_id", "left_anti")
+
+    @staticmethod
+    def _run_ahead(query: StreamingQuery, every: str | None) -> None:
+        if not every:
+            query.awaitTermination()
 
     def _changes(self) -> DataFrame:
-        """The log as a stream. A replayed batch may log its rows again, and they count once."""
+        """The log as a stream. A replayed batch may log its rows again."""
         self._log.create()
         schema = "id string, steps bigint, minutes bigint, batch_id bigint"
         logged = self._store.spark.readStream.schema(schema).parquet(self._log.path)
-        once = logged.dropDuplicates(["id", "batch_id"]).drop("batch_id")
-        return once.withColumn("month", F.lit(_AWAITED))
+        return logged.select("id", F.struct("batch_id", "steps", "minutes").alias("change"))
 
-    def _apply_steps(self, steps: DataFrame, months: list[str], batch_id: int) -> None:
+    def _apply_steps(self, counted: DataFrame, months: list[str], batch_id: int) -> None:
         def signed(rows: DataFrame, sign: int) -> DataFrame:
             amounts = rows.select("process_run_id", F.lit(sign), sign * F.col("minutes"))
             return amounts.toDF("id", "steps", "minutes")
 
-        both = stacked(signed(steps, 1), signed(self._steps.replaced_by(steps, months), -1))
+        if self._steps.has_batch(batch_id):
+            return
+        steps = counted.drop("copies")
+        self._steps.create_if_absent(steps.schema)
+        repeated = materialize(counted.where("copies > 1").select("id"), **DENSE)
+        earlier = self._steps.read(months).join(repeated, "id", "left_semi")
+        both = stacked(signed(steps, 1), signed(runs.current_copies(earlier), -1))
         changes = summed(both, ["id"]).where("steps <> 0 OR minutes <> 0")
-        # The log comes first: once the steps are stored, a replay finds nothing left to log.
+        # The log comes first: once the steps are stored, a replay passes over the batch.
         logged = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        logged.write.parquet(self._log.path, mode="append")
-        self._steps.upsert(steps, months)
-
-    def _apply(self, metered: DataFrame, months: list[str], batch_id: int) -> None:
-        self._runs.upsert(metered, months)
-        dated = [month for month in months if month not in (UNDATED, _AWAITED)]
-        counted = self._runs.table.read(dated).select(
-            "workspace_id", "process_id", "month", F.lit(1).alias("runs"), "steps", "minutes"
-        )
-        self._totals.replace_partitions(summed(counted, counted.columns[:3]), dated)
+        logged.write.parquet(self._log.path, mode="append", **DENSE)
+        self._steps.append(steps, batch_id)
+
+    def _apply(self, shifts: DataFrame, batch_id: int) -> None:
+        added = materialize(summed(shifts, _TOTALS_KEY), **DENSE)
+        months = added.agg(F.collect_set("month")).first()[0]
+        self._totals.create_if_absent(added.schema)
+        totals = summed(stacked(self._totals.read(months), added), _TOTALS_KEY)
+        self._totals.replace_partitions(totals.where("runs > 0"), months, batch_id)
+
+
+def _shifts_in_totals(events: DataFrame) -> DataFrame:
+    """For each run that a batch bears on, what it counts for now and, negated, what it did before.
+
+    An event is a ``copy`` of the run or a ``change`` in its steps. The state keeps a run's events,
+    one per fetch or batch, and tells the new ones by the time, which is fixed within a batch.
+    """
+    event = F.struct("arrival", "copy", "change")
+    histories = (
+        events.withColumn("arrival", F.current_timestamp())
+        .groupBy("id")
+        .agg(F.collect_set(event).alias("events"))
+        .withColumn("now", F.current_timestamp())
+    )
+    earlier = F.filter("events", lambda each: each["arrival"] != F.col("now"))
+    shares = histories.select(F.inline(F.array(_share(F.col("events"), 1), _share(earlier, -1))))
+    dated = shares.where(F.col("copy.month") != UNDATED)
+    return dated.select(*(f"copy.{name}" for name in _TOTALS_KEY), "runs", "steps", "minutes")
+
+
+def _share(events: Column, sign: int) -> Column:
+    """A run's latest ``copy`` and its signed amounts. A change logged twice counts once."""
+    changes = F.array_distinct(F.array_compact(events["change"]))
+    amounts = (
+        (sign * F.aggregate(changes[name], F.lit(0).cast("bigint"), lambda a, b: a + b)).alias(name)
+        for name in ("steps", "minutes")
+    )
+    return F.struct(F.array_max(events["copy"]).alias("copy"), F.lit(sign).alias("runs"), *amounts)

@@ -92,6 +92,34 @@ def test_step_changes_that_are_logged_twice_count_once(deliver, store, monkeypat
     assert rows(minutes.process_minutes(), "runs", "steps", "minutes") == [(1, 1, 2)]
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_stop_around_storing_the_steps_counts_them_once(deliver, store, monkeypatch, stored):
+    append = Table.append
+
+    def fail(*arguments):
+        if stored:
+            append(*arguments)
+        raise OSError("storage is gone")
+
+    minutes = RunMinutes(store)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is gone"):
+        patch.setattr(Table, "append", fail)
+        deliver(minutes.start, process_runs=[run("r")], step_runs=[step(1, "r", 61.0)])
+    deliver(minutes.start, process_runs=[], step_runs=[])
+    assert rows(minutes.process_minutes(), "runs", "steps", "minutes") == [(1, 1, 2)]
+
+
+def test_new_and_corrected_steps_rewrite_no_stored_ones(deliver, store):
+    minutes, stored = RunMinutes(store), store.table("run_minutes_steps")
+    deliver(minutes.start, process_runs=[run("r")], step_runs=[step(1, "x", 1.0, fetched=EARLIER)])
+    first = set(stored.live_folders())
+    deliver(minutes.start, process_runs=[], step_runs=[step(1, "r", 600.0), step(2, "r", 1.0)])
+    deliver(minutes.start, process_runs=[], step_runs=[step(1, "r", 61.0, fetched=LATER)])
+    assert first < set(stored.live_folders())
+    assert rows(minutes.process_minutes(), "runs", "steps", "minutes") == [(1, 2, 3)]
+    assert minutes.waiting_steps().isEmpty()
+
+
 def test_steps_wait_for_their_run_and_move_with_it(deliver, store):
     minutes = RunMinutes(store)
     deliver(minutes.start, process_runs=[], step_runs=[step(1, "r", 61.0), step(2, "other", 1.0)])
