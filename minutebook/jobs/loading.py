@@ -12,7 +12,6 @@ from minutebook.operators.keyed import stacked
 from minutebook.periods import USAGE_PREFIX, BillingPeriod
 from minutebook.session import side_by_side
 from minutebook.sinks.months import MonthlyRows, start_month
-from minutebook.sinks.scratch import materialize
 from minutebook.sinks.store import Store
 from minutebook.sources import listings, pages, usage_files
 from minutebook.sources.schemas import TABLES
@@ -83,10 +82,11 @@ def merge_poll(name: str, copies: DataFrame, responses: DataFrame, store: Store)
     def merge() -> None:
         polled, earlier, months = listings.polled(responses, name), copies, []
         if stored.table.exists():
-            polled = materialize(polled)
             months = stored.months_touched_by(polled.select("id", start_month()))
             earlier = stored.table.read(months).drop("month")
-        stored.replace(history.merged_history(earlier, polled).select("*", start_month()), months)
+        merged = history.merged_history(earlier, polled).select("*", start_month())
+        # Each task writes its own rows; evening out the files would shuffle the whole history.
+        stored.table.replace_partitions(merged, months)
 
     side_by_side(store.spark, merge, lambda: store.save(f"quarantined_{name}_entries", without_id))
     return stored.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from minutebook.functions.dates import utc_date
 from minutebook.operators import runs
-from minutebook.operators.keyed import last_per_key, numbered, stacked, summed
+from minutebook.operators.keyed import last_per_key, numbered, split_repeats, stacked, summed
 from minutebook.sinks.scratch import materialize
 
 CLEAN = "ok"
@@ -22,18 +22,20 @@ def merged_history(history: DataFrame, polled: DataFrame) -> DataFrame:
     """The latest row of each id, with a polled row replacing it whole, and each row's ``origin``.
 
     A history that came from an earlier merge keeps its origins, so merging again changes nothing.
-    Dropping old copies and the merge itself share one shuffle.
+    Dropping old copies and the merge itself share one shuffle, which rows without a rival skip.
     """
     if "origin" not in history.columns:
         history = history.withColumn("origin", F.lit("kept"))
+    unrivalled, rivalled = split_repeats(history, "id", polled)
     versions = stacked(
-        history.withColumn("polled", F.lit(False)),
+        rivalled.withColumn("polled", F.lit(False)),
         polled.withColumns({"polled": F.lit(True), "origin": F.lit("inserted")}),
     )
     is_new = F.bool_and(F.col("origin") == "inserted")
     merged = last_per_key(versions, ["id"], ["polled", "fetched_at"], is_new=is_new)
     origin = F.when(F.col("polled") & ~F.col("is_new"), "replaced").otherwise(F.col("origin"))
-    return merged.select(*polled.columns, origin.alias("origin"))
+    settled = merged.withColumn("origin", origin)
+    return stacked(unrivalled, settled).select(*polled.columns, "origin")
 
 
 def step_fetch_plan(process_runs: DataFrame, steps: DataFrame, listings: DataFrame) -> DataFrame:

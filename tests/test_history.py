@@ -6,6 +6,7 @@ from minutebook.jobs import loading
 from minutebook.operators import history, runs
 from tests.support.compare import by_key, rows, values
 from tests.support.records import client, response, run, step
+from tests.support.traffic import noise, shuffled_bytes
 
 
 def test_a_poll_replaces_whole_rows_and_merging_it_again_changes_nothing(make_tables, store):
@@ -43,6 +44,19 @@ def test_a_second_poll_rewrites_only_the_months_that_its_runs_leave_or_enter(mak
     assert sorted(folder[-7:] for folder in before ^ after) == ["2023-11", "2024-01"]
 
 
+def test_a_merge_shuffles_only_the_rows_that_have_a_rival(spark, make_tables, store):
+    steps = [step(n, "r", 1.0) | {"error": noise(n, 2000)} for n in range(100)]
+    tables = make_tables(
+        step_runs=[*steps, step(0, "r", 9.0, fetched="2024-01-11")],
+        run_responses=[response("step-runs", "r", {"data": [{"id": 1}, {"id": 100}]})],
+    )
+    shuffled = shuffled_bytes(spark, lambda: loading.merge_polls(tables, store, ["step_runs"]))
+    assert 0 < shuffled < 20_000
+    kept = dict.fromkeys(range(100), (1.0, "kept"))
+    polled = {1: (None, "replaced"), 100: (None, "inserted")}
+    assert by_key(store.read("step_runs"), "id", "duration", "origin") == kept | polled
+
+
 def test_steps_are_fetched_again_until_run_listing_and_steps_are_all_finished(make_tables, store):
     def listing(run_id, *steps, has_more=False, scan=1):
         return response("step-runs", run_id, {"data": steps, "has_more": has_more}, scan)
