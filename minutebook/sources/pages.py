@@ -115,7 +115,14 @@ def listing_completeness(responses: DataFrame) -> DataFrame:
     Only the last response for a page counts, so a good retry makes up for a failure. Bodies are
     reduced to two flags before the shuffle.
     """
-    flags = with_page_flags(responses).select(*LISTING, "page_no", "response_id", "good", "final")
+    return _completeness(_flags(responses))
+
+
+def _flags(responses: DataFrame) -> DataFrame:
+    return with_page_flags(responses).select(*LISTING, "page_no", "response_id", "good", "final")
+
+
+def _completeness(flags: DataFrame) -> DataFrame:
     pages = flags.groupBy(*LISTING, "page_no").agg(
         F.count("*").alias("responses"),
         F.max_by("good", "response_id").alias("good"),
@@ -131,5 +138,6 @@ def listing_completeness(responses: DataFrame) -> DataFrame:
 
 def last_listings(responses: DataFrame, endpoint: str) -> DataFrame:
     """Per ``scope``, whether its newest scan is ``complete``. An older one never stands in."""
-    listings = listing_completeness(of_endpoint(responses, endpoint))
+    # One shuffle by scope serves the groupings by page, by listing and by scope.
+    listings = _completeness(_flags(of_endpoint(responses, endpoint)).repartition("scope"))
     return listings.groupBy("scope").agg(F.max_by("complete", "scan_id").alias("complete"))

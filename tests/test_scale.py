@@ -9,10 +9,11 @@ from minutebook.operators import runs, sending
 from minutebook.operators.keyed import join_grouped
 from minutebook.plans import accounts, billing, usage
 from minutebook.plans.example import BILLING, RUN_DATE
+from minutebook.sources import pages
 from minutebook.sources.tables import Tables
 from tests.support.compare import plan_text, rows, values
 from tests.support.files import write_rows
-from tests.support.records import assistant_run, run, step
+from tests.support.records import assistant_run, response, run, step
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -86,6 +87,13 @@ def test_copies_and_runners_up_are_dropped_before_their_shuffle(spark, small):
     assert re.search(r"row_number\(\), 5, Partial", plan)
 
 
+def test_the_last_listing_of_each_run_takes_one_shuffle(make_tables):
+    scans = [response("step-runs", "r", {"has_more": scan == 2}, scan) for scan in (1, 2)]
+    last = pages.last_listings(make_tables(run_responses=scans).run_responses, "step-runs")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_text(last))) == 1
+    assert rows(last) == [("r", False)]
+
+
 def test_a_hot_key_is_split_over_several_tasks_when_joined_to_its_group(spark, configure):
     configure(
         NO_BROADCAST
