@@ -8,7 +8,9 @@ from tests.llm.corpus import frame, odd_rows, prose
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rows = [(n, f"{prose(n)}\nSign up for our letter") for n in range(10, 16)]
     # Deliberately corrupted text and an address, both made up for the test.
-    rows += [(20, prose(20).upper()), (21, f"{prose(21)} someone@example.com"), (22, prose(11))]
+    rows += [(20, prose(20).upper()), (21, f"{prose(21)} someone@example.com")]
+    # The same words in other lines, so that only the search for near duplicates can drop them.
+    rows += [(22, prose(11).replace(". ", ".\n"))]
     docs = frame(spark, rows + odd_rows(), clashing=True).withColumn("n_chars", F.length("text"))
     columns, texts = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -27,6 +29,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert {piece.doc_id for piece in pieces} == private.keys()
 
 
+def test_a_text_that_only_repeats_a_long_line_goes_with_that_line(spark):
+    rows = [(11, f"{prose(11)}\nSign up for our letter"), (22, prose(11))]
+    kept = corpus_pipeline.drop_recurring_lines(spark, frame(spark, rows), "unused")
+    assert kept.collect() == rows[:1]
+
+
 def test_stages_that_rewrite_texts_pass_null_and_empty_ones(spark):
     rows = [(1, None), (2, "")]
     for stage in (corpus_pipeline.drop_recurring_lines, corpus_pipeline.pseudonymize):
